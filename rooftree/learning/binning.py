@@ -1,0 +1,82 @@
+"""Coding each feature of each cell as one byte, and packing the cells into blocks."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rooftree.learning.cells import PARTS
+from rooftree.learning.features import FEATURES
+from rooftree.workspace import Pinned, pin
+
+N_BINS = 256
+
+PART = np.dtype([("cell", "i4"), ("fold", "i4"), ("n_rows", "f8"), ("mean", "f8"), ("scatter", "f8")])
+
+
+@dataclass(frozen=True)
+class BinnedCells:
+    """Blocks of cells, one per row with binary `bins` and `parts`, and the edges of the bins."""
+
+    blocks: Pinned
+    edges: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, cells: DataFrame, n_features: int) -> BinnedCells:
+        """Choose the bins from all cells, and pack each Arrow batch of cells as one block."""
+        edges = _bin_edges(cells, n_features)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                listed = batch[PARTS].flatten()
+                parts = np.empty(len(listed), PART)
+                parts["cell"] = batch[PARTS].value_parent_indices()
+                for name in PART.names[1:]:
+                    parts[name] = listed.field(name)
+                bins = to_bins(batch[FEATURES], edges)
+                yield pa.record_batch({"bins": [bins.tobytes()], "parts": [parts.tobytes()]})
+
+        blocks = cells.select(FEATURES, PARTS).mapInArrow(pack, "bins binary, parts binary")
+        return cls(pin(blocks), edges)
+
+
+def _bin_edges(cells: DataFrame, n_features: int) -> list[np.ndarray]:
+    """Put an edge between neighbouring values of each feature, or between their quantiles.
+
+    A feature with few enough distinct values is coded without loss. The first edge lies below
+    every number and separates the missing values.
+    """
+    probabilities = ", ".join(f"{(no + 0.5) / (N_BINS - 1)}D" for no in range(N_BINS - 1))
+    found = (
+        cells.select(F.posexplode(FEATURES).alias("feature", "value"))
+        .where("value IS NOT NULL")
+        .distinct()
+        .groupBy("feature")
+        .agg(F.expr(f"array_distinct(percentile_approx(value, array({probabilities}), 100000))"))
+    )
+    values = {feature: np.array(quantiles) for feature, quantiles in found.collect()}
+    ascending = [values.get(feature, np.empty(0)) for feature in range(n_features)]
+    return [np.append(-np.inf, known[:-1] / 2 + known[1:] / 2) for known in ascending]
+
+
+def to_bins(vectors: pa.ListArray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """Code feature vectors as a byte matrix with one row per feature. Bin 0 means missing."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges))
+    values = np.where(np.isfinite(values), values, -np.inf)
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, values.T)], np.uint8)
+
+
+def unpack(blocks: Sequence[dict], n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the byte matrix and the parts of one or more blocks, taken together."""
+    bins, parts, n_cells = [], [], 0
+    for block in blocks:
+        bins.append(np.frombuffer(block["bins"], np.uint8).reshape(n_features, -1))
+        parts.append(np.frombuffer(block["parts"], PART).copy())
+        parts[-1]["cell"] += n_cells
+        n_cells += bins[-1].shape[1]
+    return np.hstack(bins), np.concatenate(parts)

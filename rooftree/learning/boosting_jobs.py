@@ -1,0 +1,256 @@
+"""The Spark jobs that grow boosted trees from blocks of binned cells.
+
+The blocks' measured size decides how the work is partitioned. Both ways grow the same trees.
+
+* By block: for each tree level, tasks add up the split statistics of their own blocks, and a
+  shuffle by fold and node merges them and chooses the splits. This has no size limit.
+* By fold: blocks that are small enough to broadcast are sent to one task per fold, which then
+  needs no exchange between levels.
+"""
+
+from __future__ import annotations
+
+import copy
+import itertools
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rooftree.learning.binning import BinnedCells, unpack
+from rooftree.learning.trees import (
+    SPLIT,
+    SplitCandidates,
+    best_splits,
+    candidate_ids,
+    descend,
+    leaf_steps,
+    leaves,
+)
+from rooftree.sources.tables import write_table
+from rooftree.workspace import new_folder
+
+TASK_BYTES_SETTING = "spark.rooftree.maxBoostingTaskBytes"
+DEFAULT_TASK_BYTES = 256 << 20
+# When partitioned by block, the cells' running predictions are stored after this many trees.
+TREES_PER_SAVE = 5
+
+
+class GrowthRules(NamedTuple):
+    """What tasks need to know of `BoostedTrees`, whose fields of the same names these are."""
+
+    depth: int
+    learning_rate: float
+    max_trees: int
+    patience: int
+    l2: float
+    min_rows: int
+
+
+@dataclass
+class Course:
+    """One model's trees so far, with the squared error that each left on the `watched` fold.
+
+    The model starts from `base`, and learns from all rows outside the `left_out` folds.
+    """
+
+    rules: GrowthRules
+    base: float
+    left_out: Sequence[int]
+    watched: int | None
+    trees: list[np.ndarray] = field(default_factory=list)
+    errors: list[float] = field(default_factory=list)
+    best_iteration: int = 0
+
+    def record(self, error: float) -> None:
+        """Note the error after the next tree. Without a watched fold, every tree is kept."""
+        is_gain = not self.errors or error < self.errors[self.best_iteration - 1]
+        self.errors.append(error)
+        if is_gain or self.watched is None:
+            self.best_iteration = len(self.errors)
+
+    @property
+    def finished(self) -> bool:
+        """Whether the patience or the allowed number of trees has run out."""
+        last = min(self.rules.max_trees, self.best_iteration + self.rules.patience)
+        return len(self.errors) >= last
+
+
+class _Labels:
+    """The labels of some cells as one model sees them: partly to learn from, partly held out."""
+
+    def __init__(self, parts: np.ndarray, n_cells: int, course: Course) -> None:
+        fit = parts[~np.isin(parts["fold"], course.left_out)]
+        held = parts[parts["fold"] == course.watched]
+        self._rows = np.bincount(fit["cell"], fit["n_rows"], n_cells)
+        self._totals = np.bincount(fit["cell"], fit["n_rows"] * fit["mean"], n_cells)
+        self._held = held["cell"].astype(np.intp), held["n_rows"].copy(), held["mean"].copy()
+        self._scatter = held["scatter"].sum()
+
+    def mass(self, scores: np.ndarray) -> np.ndarray:
+        mass = np.empty(len(scores), complex)
+        mass.real, mass.imag = self._rows, self._totals - self._rows * scores
+        return mass
+
+    def held_out_error(self, scores: np.ndarray) -> float:
+        cells, n_rows, means = self._held
+        return float(self._scatter + n_rows @ (means - scores[cells]) ** 2)
+
+
+def grow_trees(binned: BinnedCells, courses: Sequence[Course]) -> None:
+    """Extend the courses, whose rules differ at most in `max_trees`, until all are done."""
+    blocks, n_cuts = binned.blocks.frame, [len(edges) for edges in binned.edges]
+    limit = int(blocks.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    grow = _grow_by_fold if binned.blocks.n_bytes <= limit else _grow_by_block
+    grow(blocks, n_cuts, courses)
+
+
+def _grow_by_block(blocks: DataFrame, n_cuts: Sequence[int], courses: Sequence[Course]) -> None:
+    folder = new_folder(blocks.sparkSession, "boosting")
+    names = itertools.cycle(["scores_a", "scores_b"])
+    state = _ScoredBlocks(blocks, _BlockReader(len(n_cuts), courses, n_applied=0))
+    while growing := {no: np.empty(0, SPLIT) for no, c in enumerate(courses) if not c.finished}:
+        n_trees = max(len(course.trees) for course in courses)
+        if n_trees and n_trees % TREES_PER_SAVE == 0:
+            stored = write_table(state.with_current_scores(), folder, next(names))
+            state = _ScoredBlocks(stored, _BlockReader(len(n_cuts), courses, n_trees))
+        for _ in range(courses[0].rules.depth):
+            level = state.next_splits(growing, n_cuts)
+            growing = {no: np.concatenate([tree, *level[no]]) for no, tree in growing.items()}
+        for number, tree in growing.items():
+            courses[number].trees.append(tree)
+        for number, error in state.held_out_errors(list(growing)).items():
+            courses[number].record(error)
+
+
+@dataclass(frozen=True)
+class _BlockReader:
+    """Unpacks blocks in a task. Their stored scores cover the first `n_applied` trees."""
+
+    n_features: int
+    courses: Sequence[Course]
+    n_applied: int
+
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield each block's bins, its parts, and its current scores in every course."""
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            bins, parts = unpack([block], self.n_features)
+            if self.n_applied:
+                scores = np.frombuffer(block["scores"]).reshape(len(self.courses), -1).copy()
+            else:
+                bases = [course.base for course in self.courses]
+                scores = np.outer(bases, np.ones(bins.shape[1]))
+            for row, course in zip(scores, self.courses):
+                for tree in course.trees[self.n_applied :]:
+                    row += (course.rules.learning_rate * leaf_steps(tree))[leaves(bins, tree)]
+            yield bins, parts, scores
+
+
+@dataclass(frozen=True)
+class _ScoredBlocks:
+    """The passes over all blocks. Courses are referred to by their position."""
+
+    blocks: DataFrame
+    reader: _BlockReader
+
+    def next_splits(
+        self, growing: Mapping[int, np.ndarray], n_cuts: Sequence[int]
+    ) -> dict[int, list[np.ndarray]]:
+        """Choose the next level of each course's growing tree, node by node."""
+        reader, rules = self.reader, self.reader.courses[0].rules
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = defaultdict(float)
+            for bins, parts, scores in reader.read(batches):
+                candidates = SplitCandidates(bins, n_cuts, bundle=False)
+                for no, tree in growing.items():
+                    mass = _Labels(parts, bins.shape[1], reader.courses[no]).mass(scores[no])
+                    totals[no] += candidates.sums(leaves(bins, tree), len(tree) + 1, mass)
+            for no, sums in totals.items():
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {"course": no, "node": node, "sums": sums[:, node].tobytes()}
+                        for node in range(sums.shape[1])
+                    ]
+                )
+
+        def choose(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            shares = (share for batch in batches for share in batch["sums"].to_pylist())
+            sums = sum(map(np.frombuffer, shares)).reshape(2, 1, -1)
+            ids = candidate_ids(n_cuts, range(len(n_cuts)))
+            split = best_splits(sums, ids, rules.l2, rules.min_rows).tobytes()
+            no, node = (part.as_py() for part in key)
+            yield pa.RecordBatch.from_pylist([{"course": no, "node": node, "split": split}])
+
+        chosen = (
+            self.blocks.mapInArrow(add_up, "course bigint, node bigint, sums binary")
+            .groupBy("course", "node")
+            .applyInArrow(choose, "course bigint, node bigint, split binary")
+        )
+        level = defaultdict(list)
+        for number, _, split in sorted(chosen.collect()):
+            level[number].append(np.frombuffer(split, SPLIT))
+        return level
+
+    def held_out_errors(self, numbers: Sequence[int]) -> dict[int, float]:
+        """Add up the squared error that each of the named courses has on its held-out rows."""
+        reader = self.reader
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bins, parts, scores in reader.read(batches):
+                labels = [_Labels(parts, bins.shape[1], reader.courses[no]) for no in numbers]
+                errors = [part.held_out_error(scores[no]) for no, part in zip(numbers, labels)]
+                yield pa.record_batch({"course": numbers, "error": errors})
+
+        errors = self.blocks.mapInArrow(measure, "course bigint, error double")
+        return dict(errors.groupBy("course").sum("error").collect())
+
+    def with_current_scores(self) -> DataFrame:
+        """Give the blocks with scores that cover all trees so far."""
+        reader = self.reader
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for arrays in reader.read(batches):
+                yield pa.record_batch([[a.tobytes()] for a in arrays], ["bins", "parts", "scores"])
+
+        return self.blocks.mapInArrow(update, "bins binary, parts binary, scores binary")
+
+
+def _grow_by_fold(blocks: DataFrame, n_cuts: Sequence[int], courses: Sequence[Course]) -> None:
+    def grow(received: pa.Table) -> pa.Table:
+        number = received["course"][0].as_py()
+        course = copy.deepcopy(courses[number])
+        rules = course.rules
+        bins, parts = unpack(received.to_pylist(), len(n_cuts))
+        candidates = SplitCandidates(bins, n_cuts, bundle=True)
+        labels = _Labels(parts, bins.shape[1], course)
+        scores = np.full(bins.shape[1], course.base)
+        while not course.finished:
+            mass, nodes, levels = labels.mass(scores), np.zeros(len(scores), np.intp), []
+            for level in range(rules.depth):
+                sums = candidates.sums(nodes, 2**level, mass)
+                levels.append(best_splits(sums, candidates.ids, rules.l2, rules.min_rows))
+                nodes = descend(bins, nodes, levels[-1])
+            course.trees.append(np.concatenate(levels))
+            scores += (rules.learning_rate * leaf_steps(course.trees[-1]))[nodes]
+            course.record(labels.held_out_error(scores))
+        trees = np.array(course.trees).tobytes()
+        return pa.table({"course": [number], "trees": [trees], "errors": [course.errors]})
+
+    grown = (
+        blocks.selectExpr("*", f"explode(sequence(0, {len(courses) - 1})) AS course")
+        .repartitionById(len(courses), "course")
+        .groupBy("course")
+        .applyInArrow(grow, "course bigint, trees binary, errors array<double>")
+    )
+    for number, trees, errors in grown.collect():
+        courses[number].trees.extend(np.frombuffer(trees, SPLIT).reshape(len(errors), -1))
+        for error in errors:
+            courses[number].record(error)
