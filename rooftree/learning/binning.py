@@ -67,7 +67,7 @@ def _bin_edges(cells: DataFrame, n_features: int) -> list[np.ndarray]:
 def to_bins(vectors: pa.ListArray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """Code feature vectors as a byte matrix with one row per feature. Bin 0 means missing."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges))
-    values = np.where(np.isfinite(values), values, -np.inf)
+    values = np.where(np.isnan(values), -np.inf, values)
     return np.array([np.searchsorted(*pair) for pair in zip(edges, values.T)], np.uint8)
 
 

@@ -21,12 +21,10 @@ from rooftree.learning.binning import BinnedCells, to_bins
 from rooftree.learning.boosting_jobs import Course, GrowthRules, grow_trees
 from rooftree.learning.features import FEATURES
 from rooftree.learning.training import TrainingData
-from rooftree.learning.trees import leaf_steps, leaves
+from rooftree.learning.trees import MAX_DEPTH, leaf_steps, leaves
 
 log = logging.getLogger(__name__)
 
-MAX_DEPTH = 10
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -105,7 +103,7 @@ class Booster:
         """Yield the predictions for binned cells after each tree."""
         scores = np.full(bins.shape[1], self.base)
         for tree in self.trees[:n_trees]:
-            scores = scores + (self.learning_rate * leaf_steps(tree))[leaves(bins, tree)]
+            scores = scores + (self.learning_rate * leaf_steps(tree)).take(leaves(bins, tree))
             yield scores
 
     def predict(self, bins: np.ndarray) -> np.ndarray:

@@ -147,7 +147,7 @@ class _BlockReader:
                 scores = np.outer(bases, np.ones(bins.shape[1]))
             for row, course in zip(scores, self.courses):
                 for tree in course.trees[self.n_applied :]:
-                    row += (course.rules.learning_rate * leaf_steps(tree))[leaves(bins, tree)]
+                    row += (course.rules.learning_rate * leaf_steps(tree)).take(leaves(bins, tree))
             yield bins, parts, scores
 
 
@@ -233,13 +233,15 @@ def _grow_by_fold(blocks: DataFrame, n_cuts: Sequence[int], courses: Sequence[Co
         labels = _Labels(parts, bins.shape[1], course)
         scores = np.full(bins.shape[1], course.base)
         while not course.finished:
-            mass, nodes, levels = labels.mass(scores), np.zeros(len(scores), np.intp), []
-            for level in range(rules.depth):
-                sums = candidates.sums(nodes, 2**level, mass)
+            mass, nodes, levels = labels.mass(scores), np.zeros(len(scores), np.uint8), []
+            sums = candidates.sums(nodes, 1, mass)
+            for _ in range(rules.depth):
+                if levels:
+                    sums = candidates.child_sums(sums, levels[-1], nodes, mass)
                 levels.append(best_splits(sums, candidates.ids, rules.l2, rules.min_rows))
                 nodes = descend(bins, nodes, levels[-1])
             course.trees.append(np.concatenate(levels))
-            scores += (rules.learning_rate * leaf_steps(course.trees[-1]))[nodes]
+            scores += (rules.learning_rate * leaf_steps(course.trees[-1])).take(nodes)
             course.record(labels.held_out_error(scores))
         trees = np.array(course.trees).tobytes()
         return pa.table({"course": [number], "trees": [trees], "errors": [course.errors]})

@@ -31,12 +31,16 @@ _MAX_VALUES_PER_TASK = 16_000_000
 
 @dataclass(frozen=True)
 class FoldedRows:
-    """Labelled rows with their folds, and the cells that they reduce to."""
+    """Labelled rows with their folds, and the cells that they reduce to.
+
+    A model is fitted for each fold in `held_out`, which is all `folds` unless it is narrowed.
+    """
 
     rows: DataFrame
     input_cols: Sequence[str]
     label: str
     folds: Sequence[int]
+    held_out: Sequence[int]
     cells: Pinned
 
     @classmethod
@@ -60,7 +64,7 @@ class FoldedRows:
             .groupBy(*keys)
             .agg(F.sort_array(F.collect_list("_part")).alias(PARTS))
         )
-        return cls(rows, input_cols, label, split.folds, pin(cells))
+        return cls(rows, input_cols, label, split.folds, split.folds, pin(cells))
 
     def fold_totals(self) -> dict[int, FoldTotals]:
         """Give each fold's size, and the mean label of the rows outside it."""
@@ -69,7 +73,7 @@ class FoldedRows:
         sums = dict.fromkeys([NEVER_HELD_OUT, *self.folds], (0, 0.0))
         sums.update({fold: (n_rows, total) for fold, n_rows, total in found})
         totals = {}
-        for fold in self.folds:
+        for fold in self.held_out:
             n_fit, total = map(sum, zip(*(part for other, part in sums.items() if other != fold)))
             if not n_fit:
                 raise ValueError(f"holding out fold {fold} leaves no labelled row to learn from")

@@ -28,7 +28,7 @@ class FeatureSet(Fitted):
     """An ordered list of features that depend on nothing but `input_cols`.
 
     The same fitted set serves training and test rows, so their features always line up.
-    `transform` adds them as one `array<double>`, in which a missing feature is null.
+    `transform` adds them as one `array<double>`, in which a feature that is not finite is null.
     """
 
     input_cols: Sequence[str]
@@ -63,7 +63,8 @@ class FeatureSet(Fitted):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.input_cols)
         values = ", ".join(f"double({sql})" for _, sql in self.features)
-        vector = f"array({values}) AS {FEATURES}"
+        finite_only = "value -> if(abs(value) < double('Infinity'), value, NULL)"
+        vector = f"transform(array({values}), {finite_only}) AS {FEATURES}"
         return self.prepare(dataset).selectExpr(*map(quoted, dataset.columns), vector)
 
 

@@ -25,8 +25,8 @@ _VECTOR, _PREDICTION = "_vector", "_prediction"
 class MLlibRegressor:
     """Fit a copy of `estimator` for each fold.
 
-    With `on_cells` it learns from the weighted cells in place of the rows. That is exact for
-    unpenalised least squares, but not for learners that resample rows or use another loss.
+    With `on_cells` it learns from the weighted cells in place of the rows. That changes nothing
+    for a squared-error fit, except that a learner which resamples draws a cell's rows together.
     """
 
     estimator: Estimator

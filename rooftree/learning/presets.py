@@ -19,21 +19,24 @@ MODEL_NAMES = (*BOOSTERS, "forest", "linear")
 ModelChoice = str | Learner | Regressor
 
 
+def check_model(model: ModelChoice) -> None:
+    """Refuse anything but a model's name, a learner or a `pyspark.ml` regressor."""
+    if not isinstance(model, ModelChoice):
+        raise TypeError(f"{type(model).__name__} is not a regression model")
+    if isinstance(model, str) and model not in MODEL_NAMES:
+        raise ValueError(f"unknown model {model!r}; choose one of {', '.join(MODEL_NAMES)}")
+
+
 def learner_for(model: ModelChoice, seed: int = 42) -> Learner:
-    """Accept a model's name, a learner or a `pyspark.ml` regressor, and refuse anything else."""
+    """Turn a choice of model into a learner. The seed matters only to the forest."""
+    check_model(model)
     if isinstance(model, Regressor):
         return MLlibRegressor(model)
-    if isinstance(model, Learner):
-        return model
-    if not isinstance(model, str):
-        raise TypeError(f"{type(model).__name__} is not a regression model")
-    if model in BOOSTERS:
-        return BOOSTERS[model]
     if model == "forest":
         forest = RandomForestRegressor(
             numTrees=100, featureSubsetStrategy="all", maxDepth=8, maxBins=64, seed=seed
         )
-        return MLlibRegressor(forest)
+        return MLlibRegressor(forest, on_cells=True)
     if model == "linear":
         return MLlibRegressor(LinearRegression(solver="normal", tol=1e-12), on_cells=True)
-    raise ValueError(f"unknown model {model!r}; choose one of {', '.join(MODEL_NAMES)}")
+    return BOOSTERS[model] if isinstance(model, str) else model

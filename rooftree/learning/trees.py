@@ -1,58 +1,98 @@
-"""The array arithmetic that a task does on a block of binned cells for one level of a tree.
+"""The array arithmetic that a task does on its binned cells for one level of a tree.
 
-A tree is an array of `SPLIT` records in heap order, so level `d` is `tree[2**d - 1 : 2**(d+1) - 1]`.
+A tree is an array of `SPLIT` records in heap order: the root, its two children, and so on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from rooftree.learning.binning import N_BINS
 
 # Cells whose bin of `feature` is above `cut` go right. `steps` are the two sides' mean residuals.
-SPLIT = np.dtype([("feature", "i8"), ("cut", "u1"), ("gain", "f8"), ("steps", "f8", 2)])
+SPLIT = np.dtype(
+    [("feature", "i4"), ("cut", "u1"), ("gain", "f8"), ("steps", "f8", 2), ("smaller_side", "u1")]
+)
+# A cell's node is held in one byte.
+MAX_DEPTH = 8
 
-# Gains this close count as equal, so that the order of summation never decides a split.
+# Scores this close count as equal, so that the order of summation never decides a split.
 _TIE = 1e-11
 
 
+class _Bundle(NamedTuple):
+    """Features whose bins are all fixed by one code per cell."""
+
+    features: list[int]
+    codes: np.ndarray
+    n_codes: int
+
+
 class SplitCandidates:
     """Adds up, for each node and each possible split, the rows and residuals that would go left.
 
-    With `bundle`, features that take at most `N_BINS` joint values share one histogram. A
-    hundred features that all derive from one category then cost no more than a single one.
+    With `bundle`, features that have few joint values share one histogram. A hundred features
+    that all derive from one category then cost little more than a single one.
     """
 
     def __init__(self, bins: np.ndarray, n_cuts: Sequence[int], bundle: bool) -> None:
-        groups = _bundles(bins) if bundle else [([no], row) for no, row in enumerate(bins)]
-        self.ids = candidate_ids(n_cuts, [feature for members, _ in groups for feature in members])
-        self._histograms = []
-        for members, codes in groups:
-            if len(members) == 1:
-                self._histograms.append((bins[members[0]], n_cuts[members[0]] + 1, None))
-                continue
-            examples = np.unique(codes, return_index=True)[1]
-            goes_left = [bins[no, examples, None] <= np.arange(n_cuts[no]) for no in members]
-            self._histograms.append((codes, len(examples), np.hstack(goes_left).astype(float)))
+        bundles = [_Bundle([no], row, n_cuts[no] + 1) for no, row in enumerate(bins)]
+        if bundle:
+            # First join features that imply each other, then what is still small.
+            bundles = _merged(bundles, lambda a, b: max(a.n_codes, b.n_codes))
+            bundles = _merged(bundles, lambda a, b: N_BINS * (len(a.features + b.features) <= 32))
+        self._codes = np.array([each.codes for each in bundles])
+        self._layouts, ids = [], []
+        for features, codes, n_codes in bundles:
+            goes_left, distinct = None, slice(None)
+            if len(features) > 1:
+                examples = np.unique(codes, return_index=True)[1]
+                sides = [bins[no, examples, None] <= np.arange(n_cuts[no]) for no in features]
+                goes_left, distinct = np.unique(np.hstack(sides), axis=1, return_index=True)
+                goes_left = goes_left.astype(float)
+            self._layouts.append((n_codes, goes_left))
+            ids.append(candidate_ids(n_cuts, features)[distinct])
+        self.ids = np.concatenate(ids)
 
     def sums(self, nodes: np.ndarray, n_nodes: int, mass: np.ndarray) -> np.ndarray:
         """Give an array indexed by (rows or residuals, node, candidate), then each node's total.
 
         `mass` holds each cell's rows and residual as one complex number, to add both at once.
         """
-        sums = np.empty((2 * n_nodes, len(self.ids) + 1))
-        slots, start = nodes * N_BINS, 0
-        for codes, n_codes, goes_left in self._histograms:
-            counted = np.zeros((n_nodes, N_BINS), complex)
-            np.add.at(counted.ravel(), slots + codes, mass)
-            histogram = np.vstack([counted.real[:, :n_codes], counted.imag[:, :n_codes]])
-            left = histogram[:, :-1].cumsum(axis=1) if goes_left is None else histogram @ goes_left
-            sums[:, start : start + left.shape[1]] = left
-            start += left.shape[1]
-        sums[:, -1] = histogram.sum(axis=1)
-        return sums.reshape(2, n_nodes, -1)
+        return self._add_up(self._codes, nodes, mass, np.empty((2, n_nodes, len(self.ids) + 1)))
+
+    def child_sums(
+        self, parent_sums: np.ndarray, splits: np.ndarray, nodes: np.ndarray, mass: np.ndarray
+    ) -> np.ndarray:
+        """Give `sums` one level down, by adding up each smaller child and subtracting it."""
+        smaller = 2 * np.arange(len(splits)) + splits["smaller_side"]
+        is_counted = np.zeros(len(nodes), bool)
+        for node in smaller.tolist():
+            is_counted |= nodes == node
+        cells = np.flatnonzero(is_counted)
+        counted = self._add_up(
+            self._codes.take(cells, axis=1), nodes[cells] // 2, mass[cells], np.empty_like(parent_sums)
+        )
+        sums = np.empty((2, 2 * len(splits), len(self.ids) + 1))
+        sums[:, smaller], sums[:, smaller ^ 1] = counted, parent_sums - counted
+        return sums
+
+    def _add_up(
+        self, all_codes: np.ndarray, nodes: np.ndarray, mass: np.ndarray, sums: np.ndarray
+    ) -> np.ndarray:
+        slots, start = nodes.astype(np.uint16) * N_BINS, 0
+        for codes, (n_codes, goes_left) in zip(all_codes, self._layouts):
+            counted = np.zeros((sums.shape[1], N_BINS), complex)
+            np.add.at(counted.ravel(), (slots + codes).astype(np.intp), mass)
+            histogram = np.array([counted.real[:, :n_codes], counted.imag[:, :n_codes]])
+            left = histogram[..., :-1].cumsum(axis=2) if goes_left is None else histogram @ goes_left
+            sums[..., start : start + left.shape[2]] = left
+            start += left.shape[2]
+        sums[..., -1] = histogram.sum(axis=2)
+        return sums
 
 
 def candidate_ids(n_cuts: Sequence[int], features: Sequence[int]) -> np.ndarray:
@@ -60,22 +100,20 @@ def candidate_ids(n_cuts: Sequence[int], features: Sequence[int]) -> np.ndarray:
     return np.concatenate([feature * N_BINS + np.arange(n_cuts[feature]) for feature in features])
 
 
-def _bundles(bins: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
-    """Put each feature with the group whose joint values it multiplies least."""
-    groups: list[tuple[list[int], np.ndarray]] = []
-    for feature, row in enumerate(bins):
-        options = []
-        for number, (_, codes) in enumerate(groups):
-            joint = codes.astype(np.intp) * N_BINS + row
+def _merged(bundles: list[_Bundle], allowed: Callable[[_Bundle, _Bundle], int]) -> list[_Bundle]:
+    """Join each bundle to the latest one with which it has at most `allowed` joint codes."""
+    kept: list[_Bundle] = []
+    for new in bundles:
+        for place in reversed(range(len(kept))):
+            old = kept[place]
+            joint = (old.codes.astype(np.uint16) * new.n_codes + new.codes).astype(np.intp)
             ranks = np.cumsum(np.bincount(joint) > 0)
-            if ranks[-1] <= N_BINS:
-                options.append((ranks[-1] / (int(codes.max()) + 1), number, ranks, joint))
-        if options:
-            _, number, ranks, joint = min(options, key=lambda option: option[:2])
-            groups[number] = ([*groups[number][0], feature], (ranks - 1).astype(np.uint8)[joint])
-        else:
-            groups.append(([feature], row))
-    return groups
+            if ranks[-1] <= allowed(old, new):
+                codes = (ranks - 1).astype(np.uint8)[joint]
+                new = _Bundle(sorted(kept.pop(place).features + new.features), codes, int(ranks[-1]))
+                break
+        kept.append(new)
+    return kept
 
 
 def best_splits(sums: np.ndarray, ids: np.ndarray, l2: float, min_rows: int) -> np.ndarray:
@@ -83,37 +121,47 @@ def best_splits(sums: np.ndarray, ids: np.ndarray, l2: float, min_rows: int) ->
 
     A node that no split improves sends all its cells left.
     """
-    (left_rows, left_sum), (rows, total) = sums[:, :, :-1], sums[:, :, -1:]
-    right_rows, right_sum = rows - left_rows, total - left_sum
-    penalty = l2 or 1e-12
-    scores = left_sum**2 / (left_rows + penalty) + right_sum**2 / (right_rows + penalty)
-    scores *= np.minimum(left_rows, right_rows) >= min_rows
-    best, unsplit = scores.max(axis=1), (total**2 / (rows + penalty))[:, 0]
-    chosen = np.where(scores >= best[:, None] * (1 - _TIE), ids, ids.max() + 1).argmin(axis=1)
+    (left_rows, left_sum), (rows, total) = sums, sums[..., -1:]
+    right_rows, penalty = rows - left_rows, l2 or 1e-12
+    scores = left_sum**2 / (left_rows + penalty) + (total - left_sum) ** 2 / (right_rows + penalty)
+    unsplit = scores[:, -1].copy()
+    scores[(left_rows < min_rows) | (right_rows < min_rows)] = 0
+    best = scores.max(axis=1)
     improves = best > unsplit * (1 + _TIE)
-
-    left = sums[:, np.arange(len(best)), np.where(improves, chosen, -1)]
-    side_rows, side_sums = np.stack([left, sums[:, :, -1] - left], axis=-1)
+    is_best = scores >= best[:, None] * (1 - _TIE)
+    chosen = np.full(len(best), -1)
+    for node in np.flatnonzero(improves):
+        tied = np.flatnonzero(is_best[node])
+        chosen[node] = tied[ids[tied].argmin()]
+
+    left = sums[:, np.arange(len(best)), chosen]
+    side_rows, side_sums = np.stack([left, sums[..., -1] - left], axis=-1)
     splits = np.empty(len(best), SPLIT)
     splits["feature"], splits["cut"] = np.divmod(np.where(improves, ids[chosen], N_BINS - 1), N_BINS)
     splits["gain"] = np.where(improves, best - unsplit, 0)
-    splits["steps"] = side_sums / (side_rows + penalty)
+    splits["steps"] = np.where(side_rows > 0, side_sums, 0) / (side_rows + penalty)
+    splits["smaller_side"] = side_rows.argmin(axis=1)
     return splits
 
 
 def descend(bins: np.ndarray, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
     """Move each cell from its node in one level to its node in the next."""
-    n_cells = bins.shape[1]
-    tested = bins.ravel()[(splits["feature"] * n_cells)[nodes] + np.arange(n_cells)]
-    return 2 * nodes + (tested > splits["cut"][nodes])
+    goes_right = np.zeros(len(nodes), bool)
+    for node, (feature, cut) in enumerate(zip(splits["feature"].tolist(), splits["cut"].tolist())):
+        if cut < N_BINS - 1:
+            goes_right |= (nodes == node) & (bins[feature] > cut)
+    return nodes + nodes + goes_right.view(np.uint8)
 
 
 def leaves(bins: np.ndarray, tree: np.ndarray) -> np.ndarray:
     """Find the leaf of each cell. The tree may still be growing."""
-    nodes = np.zeros(bins.shape[1], np.intp)
-    for level in range(len(tree).bit_length()):
-        nodes = descend(bins, nodes, tree[2**level - 1 : 2 ** (level + 1) - 1])
-    return nodes
+    goes_right = (bins[tree["feature"]] > tree["cut"][:, None]).view(np.uint8)
+    # From the bottom up, each node picks the leaf that one of its two children would reach.
+    reached = np.arange(len(tree) + 1, dtype=np.uint8)[:, None]
+    while len(reached) > 1:
+        left, right = reached[::2], reached[1::2]
+        reached = left + goes_right[len(left) - 1 : len(reached) - 1] * (right - left)
+    return np.broadcast_to(reached[0], bins.shape[1])
 
 
 def leaf_steps(tree: np.ndarray) -> np.ndarray:

@@ -6,3 +6,17 @@ writes something takes an `output_dir`, which defaults to a new folder in shared
 A module `<name>_sql` states what the jobs of `<name>` return, as plain DuckDB SQL over the same
 tables. The tests compare each job with its SQL.
 """
+
+JOB_MODULES = (
+    "deliveries",
+    "encodings",
+    "experiment_logs",
+    "exploration",
+    "feature_tables",
+    "feed",
+    "models",
+    "reshaping",
+    "segments",
+    "streams",
+    "submissions",
+)

@@ -129,7 +129,7 @@ def holdout_score(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def boosting_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the errors on the first fold after every tree, and save the best `model`."""
     folded, features = prepare(spark, data_dir, "baseline", FIVE_FOLDS)
-    fitted = Experiment(replace(folded, folds=[1]), features).run("fast_boost")
+    fitted = Experiment(replace(folded, held_out=[1]), features).run("fast_boost")
     save = partial(fitted.ensemble.save, f"{output_dir or new_folder(spark, 'curve')}/model")
     _, curve = concurrently(spark, [save, fitted.curves])
     return curve.drop(FOLD)

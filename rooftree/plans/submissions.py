@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rooftree.learning.cells import FoldedRows
 from rooftree.learning.ensemble import PREDICTION, FoldEnsemble
-from rooftree.learning.presets import ModelChoice, learner_for
+from rooftree.learning.presets import ModelChoice, check_model, learner_for
 from rooftree.learning.validation import Experiment, check_scaler
 from rooftree.operators.ordering import number_rows
 from rooftree.operators.relational import split_by_tag, stack_tables
@@ -48,8 +48,8 @@ class PricingSettings:
 
     def __post_init__(self) -> None:
         self.split()
-        learner_for(self.scoring_model)
-        learner_for(self.predicting_model)
+        check_model(self.scoring_model)
+        check_model(self.predicting_model)
         check_feature_set(self.feature_set)
         check_scaler(self.scaler)
 

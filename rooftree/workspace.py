@@ -22,6 +22,7 @@ from rooftree.functions.columns import quoted
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 
+_VARIABLE_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType)
 _folder_lock = threading.Lock()
 
 
@@ -70,7 +71,7 @@ def pin(df: DataFrame, **figures: Column) -> Pinned:
     observed = df.observe(
         observation,
         F.expr("count(1) AS n_rows"),
-        F.expr(f"coalesce(sum({_row_bytes(df.schema)}), 0) AS n_bytes"),
+        F.expr(f"coalesce(sum({_size_sql('', df.schema)}), 0) AS n_bytes"),
         *[figure.alias(name) for name, figure in figures.items()],
     )
     frame = observed.checkpoint()
@@ -78,26 +79,33 @@ def pin(df: DataFrame, **figures: Column) -> Pinned:
     return Pinned(frame, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
 
 
-def _row_bytes(schema: T.StructType, prefix: str = "") -> str:
-    sizes = [_value_bytes(prefix + quoted(field.name), field.dataType) for field in schema]
-    return " + ".join([f"{8 * (len(schema) + 1)}L", *filter(None, sizes)])
-
-
-def _value_bytes(value: str, data_type: T.DataType) -> str | None:
-    """SQL for the bytes that a value needs besides its eight-byte slot, if it needs any."""
+def _size_sql(value: str, data_type: T.DataType) -> str:
+    """SQL for a value's size in Spark's row format, in which every field has an 8-byte slot."""
+    if (size := _fixed_size(data_type)) is not None:
+        return f"{size}L"
+    if isinstance(data_type, T.StructType):
+        prefix = f"{value}." if value else ""
+        parts = [_size_sql(prefix + quoted(field.name), field.dataType) for field in data_type]
+    elif isinstance(data_type, T.MapType):
+        parts = [
+            _size_sql(f"map_keys({value})", T.ArrayType(data_type.keyType)),
+            _size_sql(f"map_values({value})", T.ArrayType(data_type.valueType)),
+        ]
+    elif not isinstance(data_type, T.ArrayType):
+        parts = [f"coalesce(octet_length({value}), 0)"]
+    elif (size := _fixed_size(data_type.elementType)) is not None:
+        parts = [f"{size}L * coalesce(array_size({value}), 0)"]
+    else:
+        each = _size_sql("item", data_type.elementType)
+        parts = [f"coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"]
+    return " + ".join(["16L", *parts])
+
+
+def _fixed_size(data_type: T.DataType) -> int | None:
     if isinstance(data_type, T.StructType):
-        return _row_bytes(data_type, f"{value}.")
-    if isinstance(data_type, (T.StringType, T.BinaryType)):
-        return f"coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, T.MapType):
-        keys = _value_bytes(f"map_keys({value})", T.ArrayType(data_type.keyType))
-        return f"{keys} + {_value_bytes(f'map_values({value})', T.ArrayType(data_type.valueType))}"
-    if isinstance(data_type, T.ArrayType):
-        each = _value_bytes("item", data_type.elementType)
-        if each is None:
-            return f"8L * coalesce(array_size({value}), 0)"
-        return f"coalesce(aggregate({value}, 0L, (total, item) -> total + 8 + {each}), 0)"
-    return None
+        sizes = [_fixed_size(field.dataType) for field in data_type]
+        return None if None in sizes else 16 + sum(sizes)
+    return None if isinstance(data_type, _VARIABLE_SIZE) else 8
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -5,6 +5,8 @@ import io
 import math
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 from tests.handmade import SCHEMAS
 
@@ -45,6 +47,22 @@ def _close(left, right, tolerance):
     return type(left) is type(right) and left == right
 
 
+def assert_sensible_prices(prices, train, test, min_correlation):
+    """Every test listing has a price, and the prices follow those of locations and titles."""
+    assert sorted(prices["id"]) == sorted(test["id"]) and np.isfinite(prices["price"]).all()
+    assert math.isclose(prices["price"].mean(), train["price"].mean(), rel_tol=0.1)
+    inputs = ["loc", "title", "bedroom", "bathroom", "parking_space"]
+    rows = test.drop_duplicates("id", keep=False)[["id", *inputs]].merge(prices, on="id")
+    assert rows.groupby(inputs, dropna=False)["price"].nunique().max() == 1
+    by_loc, by_title = (rows[key].map(train.groupby(key)["price"].mean()) for key in inputs[:2])
+    assert rows["price"].corr(by_loc * by_title) >= min_correlation
+
+
+def read_export(folder):
+    parts = [pd.read_csv(part, float_precision="round_trip") for part in folder.glob("part-*")]
+    return pd.concat(parts)
+
+
 def plan_of(df, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as text:
         df.explain(mode)
