@@ -14,6 +14,7 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
