@@ -29,10 +29,7 @@ class OrdinalEncoder(Fitter):
     columns: Sequence[str]
 
     def _fit(self, dataset: DataFrame) -> LookupModel:
-        vocabulary = Vocabulary.learn(dataset, self.columns)
-        return LookupModel(
-            [vocabulary.codes(name, f"{name}_code", match_nulls=False) for name in self.columns]
-        )
+        return Vocabulary.learn(dataset, self.columns).coder("code", match_nulls=False)
 
 
 @dataclass(eq=False)
@@ -60,7 +57,7 @@ class OneHotModel(Fitted):
             f"coalesce(int({quoted(f'{name}_level_no')}) + {self.vocabulary.start_of(name)}, -1)"
             for name in self.vocabulary.columns
         )
-        return self.vocabulary.transform(dataset).selectExpr(
+        return self.vocabulary.coder().transform(dataset).selectExpr(
             *map(quoted, dataset.columns),
             f"{self.vocabulary.width} AS width",
             f"array_remove(array({positions}), -1) AS hot_positions",
@@ -79,7 +76,7 @@ class OneHotModel(Fitted):
             indicator_sql(name, level_no, (weights or {}).get(name))
             for _, name, level_no, _ in levels
         ]
-        return self.vocabulary.transform(df).selectExpr(
+        return self.vocabulary.coder().transform(df).selectExpr(
             *map(quoted, df.columns),
             *(f"{formula} AS {quoted(name)}" for formula, name in zip(formulas, names)),
         )
@@ -91,7 +88,7 @@ def hot_value_sql(name: str, weight_col: str | None) -> str:
 
 
 def indicator_sql(name: str, level_no: int, weight_col: str | None = None) -> str:
-    """SQL for one level's indicator, on rows that a `Vocabulary` has transformed."""
+    """SQL for one level's indicator, on rows that a vocabulary's `coder` has transformed."""
     is_hot = f"{quoted(f'{name}_level_no')} = {level_no}"
     return f"if({is_hot}, double({hot_value_sql(name, weight_col)}), 0D)"
 

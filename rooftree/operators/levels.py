@@ -12,10 +12,8 @@ from pyspark.sql import types as T
 
 from rooftree.functions.aggregates import weighted_count
 from rooftree.functions.columns import ColumnOrName, column, number_text, quoted
-from rooftree.operators.lookup import Lookup
+from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.ordering import number_rows
-from rooftree.operators.relational import require_columns
-from rooftree.stages import Fitted
 
 MISSING_LEVEL_NAME = "nan"
 # Layouts with one column or array element per level are refused beyond this width.
@@ -68,13 +66,13 @@ def check_dense_width(width: int) -> None:
         )
 
 
-@dataclass(eq=False)
-class Vocabulary(Fitted):
+@dataclass(frozen=True, eq=False)
+class Vocabulary:
     """The sorted levels of some columns, with null last where it occurs.
 
     `levels` is a `per_level` table with `level_no`, counted from 0 within each column, and
     `position`, counted from 0 through all of them. It stays on the cluster, so there may be any
-    number of levels. `transform` adds `<column>_level_no`, which is null for unknown values.
+    number of levels.
     """
 
     columns: Sequence[str]
@@ -113,10 +111,14 @@ class Vocabulary(Fitted):
         """Give the rows of `levels` that belong to one column."""
         return self.levels.where(f"column_no = {self.columns.index(name)}")
 
-    def codes(self, name: str, output: str, match_nulls: bool) -> Lookup:
-        """Give the lookup from one column's values to their `level_no`, as `output`."""
-        table = self.levels_of(name).selectExpr(quoted(name), f"level_no AS {quoted(output)}")
-        return Lookup(table, [name], self.n_bytes, match_nulls)
+    def coder(self, suffix: str = "level_no", match_nulls: bool = True) -> LookupModel:
+        """Give a model that adds each value's `level_no` as `<column>_<suffix>`, null if unknown."""
+        lookups = []
+        for name in self.columns:
+            code = f"level_no AS {quoted(f'{name}_{suffix}')}"
+            table = self.levels_of(name).selectExpr(quoted(name), code)
+            lookups.append(Lookup(table, [name], self.n_bytes, match_nulls))
+        return LookupModel(lookups)
 
     def describe(self) -> DataFrame:
         """List the levels with `text_level`, `number_level` and a name such as `bedroom_3.0`."""
@@ -125,12 +127,6 @@ class Vocabulary(Fitted):
         name = F.concat_ws("_", "column_name", level)
         return listed.drop(*self.columns).withColumn("indicator", name)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.columns)
-        for name in self.columns:
-            dataset = self.codes(name, f"{name}_level_no", match_nulls=True).attach(dataset)
-        return dataset
-
 
 def compare_levels(
     df: DataFrame, columns: Sequence[str], sides: Mapping[str, Column]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.columns import quoted
+from rooftree.operators.relational import require_columns, where_present
 from rooftree.stages import Fitted
-from rooftree.workspace import pin
+from rooftree.workspace import concurrently, pin
 
 BROADCAST_SETTING = "spark.rooftree.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -55,10 +58,28 @@ class LookupModel(Fitted):
 
     @classmethod
     def combine(cls, models: Sequence[LookupModel]) -> LookupModel:
-        """Make one model that does the work of several."""
-        return cls([lookup for model in models for lookup in model.lookups])
+        """Make one model that does the work of several, with a single join for each key."""
+        by_keys = defaultdict(list)
+        for lookup in (lookup for model in models for lookup in model.lookups):
+            by_keys[tuple(lookup.keys)].append(lookup)
+        steps = [partial(_merge, lookups) for lookups in by_keys.values()]
+        return cls(concurrently(models[0].lookups[0].table.sparkSession, steps))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, dict.fromkeys(key for each in self.lookups for key in each.keys))
         for lookup in self.lookups:
             dataset = lookup.attach(dataset)
         return dataset
+
+
+def _merge(lookups: Sequence[Lookup]) -> Lookup:
+    if len(lookups) == 1:
+        return lookups[0]
+    keys = lookups[0].keys
+    tables = [where_present(each.table, [] if each.match_nulls else keys) for each in lookups]
+    stacked = reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+    values = [quoted(name) for name in stacked.columns if name not in keys]
+    merged = stacked.groupBy(*map(quoted, keys)).agg(
+        *(F.expr(f"first({name}, true) AS {name}") for name in values)
+    )
+    return Lookup.of(merged, keys, any(each.match_nulls for each in lookups))

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.functions.columns import portable_name
 from rooftree.learning.features import FeatureSet
+from rooftree.learning.screening import correlate_with_label
 from rooftree.operators.levels import Vocabulary
 from rooftree.operators.relational import fill_missing, split_by_tag, stack_tables
-from rooftree.plans.listings import DATASET, KEY, LABEL, TEST, TRAIN, read_stacked
+from rooftree.plans.listings import DATASET, KEY, LABEL, TEST, TRAIN, read_priced, read_stacked
 from rooftree.plans.recipes import (
     FIXED_FEATURES,
     INDICATOR_BLOCKS,
     learn_features,
     list_level_features,
 )
-from rooftree.profiling.correlation import correlate_pairs
 from rooftree.sources.tables import write_tables
 from rooftree.workspace import new_folder, small_table
 
@@ -79,7 +79,5 @@ def engineered_matrix(
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the 27 fixed features by their correlation with the training price."""
-    listings = read_stacked(spark, data_dir)
-    train, _ = build_feature_tables(listings, learn_features(listings, "fixed"))
-    correlations = correlate_pairs(train, [(name, LABEL) for name in FIXED_FEATURES])
-    return correlations.selectExpr("column_a AS feature", "n_pairs", "correlation")
+    features = learn_features(read_stacked(spark, data_dir), "fixed")
+    return correlate_with_label(read_priced(spark, data_dir), features, LABEL)

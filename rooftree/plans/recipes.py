@@ -26,7 +26,6 @@ from rooftree.plans.listings import (
     TRAIN,
     with_pair,
 )
-from rooftree.stages import Fitted
 from rooftree.workspace import concurrently, pin
 
 TARGET_ENCODED = ("loc", "title", "bedroom")
@@ -126,12 +125,11 @@ class BaselineFeatures(FeatureSet):
 class EngineeredFeatures(FeatureSet):
     """Ranks, group statistics, interactions, indicators and target encodings.
 
-    `statistics` describe training and test listings together and know no price. Only `targets`
-    does, so it is all that has to be fitted again to keep a fold's prices out of its features.
+    The statistics describe training and test listings together. Only the target encodings know
+    prices, so they are all that must be fitted again to keep a fold's prices out of its features.
     """
 
-    statistics: Sequence[Fitted]
-    targets: LookupModel
+    statistics: LookupModel
     features: Sequence[Feature]
 
     input_cols = INPUTS
@@ -161,19 +159,20 @@ class EngineeredFeatures(FeatureSet):
         ]
         if "pair_code" in fixed:
             steps.append(partial(OrdinalEncoder([PAIR]).fit, summary.where("in_train")))
-        (level_models, per_level), targets, *models = concurrently(listings.sparkSession, steps)
+        (level_models, per_level), *models = concurrently(listings.sparkSession, steps)
         features = [*(Feature(name, name) for name in fixed), *per_level]
-        return cls([*models, *level_models], targets, features)
+        return cls(LookupModel.combine([*models, *level_models]), features)
 
     def with_targets_from(self, rows: DataFrame, weight_col: str) -> EngineeredFeatures:
         """Give the same recipe with target encodings learned from other weighted rows."""
-        return replace(self, targets=TargetEncoder(TARGET_ENCODED, LABEL, weight_col).fit(rows))
+        targets = TargetEncoder(TARGET_ENCODED, LABEL, weight_col).fit(rows)
+        outdated = [f"{name}_target" for name in TARGET_ENCODED]
+        kept = [replace(each, table=each.table.drop(*outdated)) for each in self.statistics.lookups]
+        return replace(self, statistics=LookupModel([*kept, *targets.lookups]))
 
     def prepare(self, df: DataFrame) -> DataFrame:
         """Look up everything that was learned, and combine it."""
-        df = with_pair(null_non_finite(df))
-        for model in (*self.statistics, self.targets):
-            df = model.transform(df)
+        df = self.statistics.transform(with_pair(null_non_finite(df)))
         weights = [f"map_{key}_sum_weighted" for key in CATEGORIES]
         logs = {f"n_{key}_weighted": rowwise.log1p_product(rank_cols(key)) for key in CATEGORIES}
         checks = {f"{name}_check": rowwise.threshold_flag(name, SMALL_COUNT) for name in COUNTS}
@@ -238,7 +237,9 @@ def list_level_features(vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _learn_level_features(summary: DataFrame, prune: bool) -> tuple[list[Fitted], list[Feature]]:
+def _learn_level_features(
+    summary: DataFrame, prune: bool
+) -> tuple[list[LookupModel], list[Feature]]:
     vocabulary = Vocabulary.learn(summary, INDICATOR_BLOCKS, weight_col="n_listings")
     check_dense_width(vocabulary.width)
     steps = [
@@ -258,7 +259,7 @@ def _learn_level_features(summary: DataFrame, prune: bool) -> tuple[list[Fitted]
         for family, name, level_no, feature, kept in levels
         if kept or not prune
     ]
-    return [vocabulary, *counts], features
+    return [vocabulary.coder(), *counts], features
 
 
 def _level_sql(family: str, name: str, level_no: int) -> str:

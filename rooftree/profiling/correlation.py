@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.columns import quoted
+from rooftree.functions.columns import finite, quoted
+from rooftree.workspace import small_table
 
 
 def correlate_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -30,17 +31,19 @@ def correlate_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
             F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS ratio"),
         )
     )
-    names = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b")) for a, b in pairs]
-    listed = df.sparkSession.range(0, 1, 1, 1).select(
-        F.posexplode(F.array(*names)).alias("pair_no", "names")
-    )
-    return listed.join(moments, "pair_no", "left").selectExpr(
-        "names.*",
-        "coalesce(n_pairs, 0) AS n_pairs",
-        """CASE WHEN varies AND names.column_a = names.column_b THEN 1D
-                WHEN varies AND abs(ratio) > 1 AND NOT isnan(ratio) THEN signum(ratio)
-                WHEN varies THEN ratio END AS correlation""",
-    )
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    listed = small_table(df.sparkSession, numbered, "pair_no int, column_a string, column_b string")
+    ratio = F.when(F.col("column_a") == F.col("column_b"), 1.0).otherwise(F.col("ratio"))
+    return finish_correlations(listed.join(moments, "pair_no", "left").withColumn("ratio", ratio))
+
+
+def finish_correlations(moments: DataFrame) -> DataFrame:
+    """Turn `ratio` and `varies` into a `correlation` that rounding cannot push beyond ±1."""
+    ratio = finite("ratio")
+    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+    return moments.withColumns(
+        {"n_pairs": F.coalesce("n_pairs", F.lit(0)), "correlation": F.when(F.col("varies"), bounded)}
+    ).drop("pair_no", "varies", "ratio")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
