@@ -18,6 +18,7 @@ from rooftree.plans.recipes import FEATURE_SETS
 from rooftree.plans.submissions import PricingSettings, predict_from_csv
 from rooftree.session import build_session
 from rooftree.sources.tables import write_table
+from rooftree.workspace import new_folder
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -100,11 +101,12 @@ def _pricing_settings(options: argparse.Namespace) -> PricingSettings:
 
 
 def _run_job(name: str, data_dir: str, output_dir: str) -> None:
-    job = find_jobs()[name]
+    spark, job = build_session(), find_jobs()[name]
     takes_folder = "output_dir" in inspect.signature(job).parameters
-    result = job(build_session(), data_dir, **({"output_dir": output_dir} if takes_folder else {}))
-    write_table(result, output_dir, name).show()
-    print(f"wrote {output_dir}/{name}.parquet")
+    result = job(spark, data_dir, output_dir) if takes_folder else job(spark, data_dir)
+    folder = new_folder(spark, "result", output_dir)
+    write_table(result, folder, name).show()
+    print(f"wrote {folder}/{name}.parquet")
 
 
 if __name__ == "__main__":

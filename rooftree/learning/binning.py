@@ -16,7 +16,10 @@ from rooftree.workspace import Pinned, pin
 
 N_BINS = 256
 
-PART = np.dtype([("cell", "i4"), ("fold", "i4"), ("n_rows", "f8"), ("mean", "f8"), ("scatter", "f8")])
+# One fold's share of one cell, as it is packed.
+PART = np.dtype(
+    [("cell", "i4"), ("fold", "i4"), ("n_rows", "f8"), ("mean", "f8"), ("scatter", "f8")]
+)
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rooftree.learning.binning import BinnedCells, unpack
 from rooftree.learning.trees import (
@@ -32,7 +31,6 @@ from rooftree.learning.trees import (
     leaf_steps,
     leaves,
 )
-from rooftree.sources.tables import write_table
 from rooftree.workspace import new_folder
 
 TASK_BYTES_SETTING = "spark.rooftree.maxBoostingTaskBytes"
@@ -112,12 +110,13 @@ def grow_trees(binned: BinnedCells, courses: Sequence[Course]) -> None:
 
 def _grow_by_block(blocks: DataFrame, n_cuts: Sequence[int], courses: Sequence[Course]) -> None:
     folder = new_folder(blocks.sparkSession, "boosting")
-    names = itertools.cycle(["scores_a", "scores_b"])
+    paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
     state = _ScoredBlocks(blocks, _BlockReader(len(n_cuts), courses, n_applied=0))
     while growing := {no: np.empty(0, SPLIT) for no, c in enumerate(courses) if not c.finished}:
         n_trees = max(len(course.trees) for course in courses)
         if n_trees and n_trees % TREES_PER_SAVE == 0:
-            stored = write_table(state.with_current_scores(), folder, next(names))
+            state.with_current_scores().write.parquet(path := next(paths), mode="overwrite")
+            stored = blocks.sparkSession.read.parquet(path)
             state = _ScoredBlocks(stored, _BlockReader(len(n_cuts), courses, n_trees))
         for _ in range(courses[0].rules.depth):
             level = state.next_splits(growing, n_cuts)

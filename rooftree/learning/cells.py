@@ -48,6 +48,8 @@ class FoldedRows:
         cls, df: DataFrame, input_cols: Sequence[str], label: str, key: str, split: Split
     ) -> FoldedRows:
         """Split and summarise the rows that have a finite label."""
+        if FOLD in (key, *input_cols, label):
+            raise ValueError(f"the column name {FOLD!r} is reserved")
         labelled = align_columns(df, list(dict.fromkeys([key, *input_cols, label])))
         rows = split.assign(null_non_finite(labelled.where(is_finite(label))), key)
         keys, value = list(map(column, input_cols)), column(label).cast("double")

@@ -97,12 +97,11 @@ class ClusterModel(Fitted):
             f"_axis_{no}": F.coalesce(finite(column(name).cast("double")), F.lit(0.0))
             for no, name in enumerate(self.columns)
         }
-        distances = [
-            " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(point, centre))
-            for centre in self.centres
-        ]
+        squared = "({0} - {1!r}D) * ({0} - {1!r}D)"
+        distances = [" + ".join(map(squared.format, point, centre)) for centre in self.centres]
         listed = F.expr(f"array({', '.join(distances)})").cast("array<double>")
-        return dataset.withColumns(point).withColumn("_distances", listed).selectExpr(
+        measured = dataset.withColumns(point).withColumn("_distances", listed)
+        return measured.selectExpr(
             *map(quoted, dataset.columns),
             "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_no",
             "array_min(_distances) AS squared_distance",

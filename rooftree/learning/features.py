@@ -62,6 +62,8 @@ class FeatureSet(Fitted):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, self.input_cols)
+        if FEATURES in dataset.columns:
+            raise ValueError(f"the column name {FEATURES!r} is reserved")
         values = ", ".join(f"double({sql})" for _, sql in self.features)
         finite_only = "value -> if(abs(value) < double('Infinity'), value, NULL)"
         vector = f"transform(array({values}), {finite_only}) AS {FEATURES}"

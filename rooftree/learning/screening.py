@@ -34,7 +34,8 @@ def correlate_with_label(df: DataFrame, features: FeatureSet, label: str) -> Dat
         )
     )
     vectors = pin(features.transform(cells).select("_label.*", FEATURES)).frame
-    points = vectors.select("*", F.posexplode(FEATURES).alias("pair_no", "x")).where("x IS NOT NULL")
+    values = vectors.select("*", F.posexplode(FEATURES).alias("pair_no", "x"))
+    points = values.where("x IS NOT NULL")
     centres = points.groupBy("pair_no").agg(
         weighted_mean("x", "n").alias("x_mean"), weighted_mean("y", "n").alias("y_mean")
     )

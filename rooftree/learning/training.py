@@ -16,7 +16,7 @@ from rooftree.workspace import pin
 
 
 class TrainingData:
-    """The cells with their feature vectors, computed once for all folds and models that use them."""
+    """The cells with their feature vectors, computed once for all their folds and models."""
 
     def __init__(
         self, folded: FoldedRows, features: FeatureSet, totals: Mapping[int, FoldTotals]

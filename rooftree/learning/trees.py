@@ -21,6 +21,8 @@ MAX_DEPTH = 8
 
 # Scores this close count as equal, so that the order of summation never decides a split.
 _TIE = 1e-11
+# No bin lies above this cut.
+_NO_CUT = N_BINS - 1
 
 
 class _Bundle(NamedTuple):
@@ -62,7 +64,7 @@ class SplitCandidates:
 
         `mass` holds each cell's rows and residual as one complex number, to add both at once.
         """
-        return self._add_up(self._codes, nodes, mass, np.empty((2, n_nodes, len(self.ids) + 1)))
+        return self._add_up(self._codes, nodes, n_nodes, mass)
 
     def child_sums(
         self, parent_sums: np.ndarray, splits: np.ndarray, nodes: np.ndarray, mass: np.ndarray
@@ -73,25 +75,25 @@ class SplitCandidates:
         for node in smaller.tolist():
             is_counted |= nodes == node
         cells = np.flatnonzero(is_counted)
-        counted = self._add_up(
-            self._codes.take(cells, axis=1), nodes[cells] // 2, mass[cells], np.empty_like(parent_sums)
-        )
+        codes = self._codes.take(cells, axis=1)
+        counted = self._add_up(codes, nodes[cells] // 2, len(splits), mass[cells])
         sums = np.empty((2, 2 * len(splits), len(self.ids) + 1))
         sums[:, smaller], sums[:, smaller ^ 1] = counted, parent_sums - counted
         return sums
 
     def _add_up(
-        self, all_codes: np.ndarray, nodes: np.ndarray, mass: np.ndarray, sums: np.ndarray
+        self, all_codes: np.ndarray, nodes: np.ndarray, n_nodes: int, mass: np.ndarray
     ) -> np.ndarray:
+        sums = np.empty((2, n_nodes, len(self.ids) + 1))
         slots, start = nodes.astype(np.uint16) * N_BINS, 0
         for codes, (n_codes, goes_left) in zip(all_codes, self._layouts):
-            counted = np.zeros((sums.shape[1], N_BINS), complex)
+            counted = np.zeros((n_nodes, N_BINS), complex)
             np.add.at(counted.ravel(), (slots + codes).astype(np.intp), mass)
-            histogram = np.array([counted.real[:, :n_codes], counted.imag[:, :n_codes]])
-            left = histogram[..., :-1].cumsum(axis=2) if goes_left is None else histogram @ goes_left
+            by_code = np.array([counted.real[:, :n_codes], counted.imag[:, :n_codes]])
+            left = by_code[..., :-1].cumsum(axis=2) if goes_left is None else by_code @ goes_left
             sums[..., start : start + left.shape[2]] = left
             start += left.shape[2]
-        sums[..., -1] = histogram.sum(axis=2)
+        sums[..., -1] = by_code.sum(axis=2)
         return sums
 
 
@@ -109,8 +111,8 @@ def _merged(bundles: list[_Bundle], allowed: Callable[[_Bundle, _Bundle], int])
             joint = (old.codes.astype(np.uint16) * new.n_codes + new.codes).astype(np.intp)
             ranks = np.cumsum(np.bincount(joint) > 0)
             if ranks[-1] <= allowed(old, new):
-                codes = (ranks - 1).astype(np.uint8)[joint]
-                new = _Bundle(sorted(kept.pop(place).features + new.features), codes, int(ranks[-1]))
+                features = sorted(kept.pop(place).features + new.features)
+                new = _Bundle(features, (ranks - 1).astype(np.uint8)[joint], int(ranks[-1]))
                 break
         kept.append(new)
     return kept
@@ -137,7 +139,7 @@ def best_splits(sums: np.ndarray, ids: np.ndarray, l2: float, min_rows: int) ->
     left = sums[:, np.arange(len(best)), chosen]
     side_rows, side_sums = np.stack([left, sums[..., -1] - left], axis=-1)
     splits = np.empty(len(best), SPLIT)
-    splits["feature"], splits["cut"] = np.divmod(np.where(improves, ids[chosen], N_BINS - 1), N_BINS)
+    splits["feature"], splits["cut"] = np.divmod(np.where(improves, ids[chosen], _NO_CUT), N_BINS)
     splits["gain"] = np.where(improves, best - unsplit, 0)
     splits["steps"] = np.where(side_rows > 0, side_sums, 0) / (side_rows + penalty)
     splits["smaller_side"] = side_rows.argmin(axis=1)
@@ -148,7 +150,7 @@ def descend(bins: np.ndarray, nodes: np.ndarray, splits: np.ndarray) -> np.ndarr
     """Move each cell from its node in one level to its node in the next."""
     goes_right = np.zeros(len(nodes), bool)
     for node, (feature, cut) in enumerate(zip(splits["feature"].tolist(), splits["cut"].tolist())):
-        if cut < N_BINS - 1:
+        if cut != _NO_CUT:
             goes_right |= (nodes == node) & (bins[feature] > cut)
     return nodes + nodes + goes_right.view(np.uint8)
 

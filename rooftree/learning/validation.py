@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions import aggregates
-from rooftree.functions.columns import column, quoted
+from rooftree.functions.columns import quoted
 from rooftree.learning.boosting import BoostedModels
 from rooftree.learning.cells import PARTS, WEIGHT, FoldedRows, outside_fold
 from rooftree.learning.ensemble import PREDICTION, FoldEnsemble, Member
@@ -20,6 +20,7 @@ from rooftree.learning.features import ColumnFeatures, FeatureSet, ScaledFeature
 from rooftree.learning.presets import ModelChoice, learner_for
 from rooftree.learning.training import FoldPredictors, TrainingData
 from rooftree.operators.lookup import Lookup
+from rooftree.operators.relational import align_columns
 from rooftree.operators.scalers import SCALERS
 from rooftree.operators.splits import FOLD, KFold, Split
 from rooftree.workspace import concurrently, small_table
@@ -122,8 +123,9 @@ class Validation:
         """Compute the RMSE from the cells alone, without another pass over the rows."""
 
         def rmse(predicted: Column) -> Column:
-            squares = F.col("scatter") + F.col("n_rows") * F.pow(F.col("mean") - predicted, 2)
-            return F.sqrt(F.sum(squares) / F.sum("n_rows"))
+            part = F.col("_part")
+            squares = part["scatter"] + part["n_rows"] * F.pow(part["mean"] - predicted, 2)
+            return F.sqrt(F.sum(squares) / F.sum(part["n_rows"]))
 
         by_fold = self._held_out_parts().groupBy(FOLD)
         _, errors, naive = zip(*by_fold.agg(rmse(F.col(PREDICTION)), rmse(self._naive())).collect())
@@ -148,7 +150,7 @@ class Validation:
     def held_out_predictions(self) -> DataFrame:
         """Give the held-out rows, each with the `prediction` of the model that did not see it."""
         keys = [*self.folded.input_cols, FOLD]
-        predictions = self._held_out_parts().select(*map(column, keys), PREDICTION)
+        predictions = align_columns(self._held_out_parts(), [*keys, PREDICTION])
         return Lookup.of(predictions, keys, match_nulls=True).attach(self.folded.rows, "inner")
 
     def fold_predictions(self) -> DataFrame:
@@ -175,8 +177,8 @@ class Validation:
                 raise TypeError("only boosted trees have learning curves")
             for fold, booster in zip(models.folds, models.boosters):
                 cells = data.cells.where(F.array_contains(f"{PARTS}.fold", fold))
-                stages = models.staged_predictions(fold).alias("_stages")
-                staged.append(cells.withColumn(FOLD, F.lit(fold)).select(*map(column, keys), stages))
+                added = {FOLD: F.lit(fold), "_stages": models.staged_predictions(fold)}
+                staged.append(align_columns(cells.withColumns(added), [*keys, "_stages"]))
                 best[fold] = booster.best_iteration
         lookup = Lookup.of(reduce(DataFrame.union, staged), keys, match_nulls=True)
         label = self.folded.label
@@ -192,17 +194,17 @@ class Validation:
         return _by_fold({fold: totals.fit_mean for fold, totals in self.totals.items()})
 
     def _held_out_parts(self) -> DataFrame:
-        """Give each cell's label figures per fold, with that fold model's prediction."""
+        """Give each cell once per `fold`, with its `_part` and that fold model's prediction."""
         scored = []
         for data, models in self._fits:
             slot = _by_fold({fold: slot for slot, fold in enumerate(models.folds)})
             cells = data.cells.where(F.arrays_overlap(f"{PARTS}.fold", F.lit(list(models.folds))))
             scored.append(
                 models.predict(cells, "_each", wanted=F.col(f"{PARTS}.fold"))
-                .select(*map(column, self.folded.input_cols), "_each", F.inline(PARTS))
+                .withColumn("_part", F.explode(PARTS))
+                .withColumn(FOLD, F.col("_part.fold"))
                 .where(slot.isNotNull())
                 .withColumn(PREDICTION, F.col("_each")[slot])
-                .drop("_each")
             )
         return reduce(DataFrame.union, scored)
 

@@ -28,8 +28,8 @@ def apply_patience(points: DataFrame, curve: Sequence[str], patience: ColumnOrNa
     """Find where early stopping would have ended each curve, and which iteration it would keep.
 
     Training stops at the first point that is no gain and lies at least `patience` iterations
-    after the best point so far; with a null patience it never does. Gaps and repeated points are
-    allowed. Gives `best_iteration`, `best_score`, `stop_iteration` and `stopped_early`.
+    after the best point so far; with a null patience it never does. A curve may have gaps.
+    Gives `best_iteration`, `best_score`, `stop_iteration` and `stopped_early`.
     """
     waited = F.col("iteration").cast("bigint") - F.col("_best.iteration")
     state = F.struct("iteration", "_best")

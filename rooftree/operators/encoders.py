@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from rooftree.functions.aggregates import weighted_mean
 from rooftree.functions.columns import column, distinct_names, quoted
 from rooftree.functions.rowwise import natural_log, row_sum
-from rooftree.operators.levels import Vocabulary, check_dense_width, per_level
+from rooftree.operators.levels import (
+    Vocabulary,
+    check_dense_width,
+    level_slots,
+    levels_of,
+    per_level,
+)
 from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.ordering import number_rows
 from rooftree.operators.relational import group_sum
@@ -69,12 +75,11 @@ class OneHotModel(Fitted):
         `weights` maps an encoded column to the column that its indicators hold instead of 1.
         """
         check_dense_width(self.vocabulary.width)
-        layout = self.vocabulary.describe().select("position", "column_name", "level_no", "indicator")
-        levels = sorted(layout.collect())
+        levels = sorted(self.vocabulary.describe().collect(), key=lambda level: level.position)
         names = distinct_names([level.indicator for level in levels], taken=df.columns)
         formulas = [
-            indicator_sql(name, level_no, (weights or {}).get(name))
-            for _, name, level_no, _ in levels
+            indicator_sql(level.column_name, level.level_no, (weights or {}).get(level.column_name))
+            for level in levels
         ]
         return self.vocabulary.coder().transform(df).selectExpr(
             *map(quoted, df.columns),
@@ -128,7 +133,7 @@ class OutOfFoldTargetEncoder(Fitter):
         )
         # A level has one row per fold. Adding the folds before and after, and not subtracting
         # from a total, keeps even rounding traces of a fold's own labels out of its encoding.
-        folds = Window.partitionBy("column_no", *map(column, self.columns))
+        folds = Window.partitionBy("column_no", *level_slots(self.columns).values())
         folds = folds.orderBy(column(self.fold_col))
         others = [
             folds.rowsBetween(Window.unboundedPreceding, -1),
@@ -147,12 +152,10 @@ def _target_model(
 ) -> LookupModel:
     pinned = pin(targets)
     lookups = []
-    for column_no, name in enumerate(columns):
-        keys = [name, *within]
-        table = pinned.frame.where(f"column_no = {column_no}").selectExpr(
-            *map(quoted, keys), f"_target AS {quoted(f'{name}_target')}"
-        )
-        lookups.append(Lookup(table, keys, pinned.n_bytes))
+    for name in columns:
+        target = f"_target AS {quoted(f'{name}_target')}"
+        table = levels_of(pinned.frame, columns, name, *map(quoted, within), target)
+        lookups.append(Lookup(table, [name, *within], pinned.n_bytes))
     return LookupModel(lookups)
 
 
@@ -175,10 +178,10 @@ class RankEncoder(Fitter):
     def _fit(self, dataset: DataFrame) -> LookupModel:
         totals = group_sum(dataset, [self.key], self.values, self.weight_col)
         ranked = rank_by_totals(totals, self.key, dict(zip(self.values, self.output_cols)))
-        return LookupModel([Lookup(ranked.table.drop(*self.values), [self.key], ranked.n_bytes)])
+        return LookupModel([Lookup.of(ranked.drop(*self.values), [self.key])])
 
 
-def rank_by_totals(totals: DataFrame, key: str, ranks: Mapping[str, str]) -> Lookup:
+def rank_by_totals(totals: DataFrame, key: str, ranks: Mapping[str, str]) -> DataFrame:
     """Extend a table with one row per key by a rank for each total that `ranks` maps to a name.
 
     All rankings are laid end to end and numbered by one distributed sort.
@@ -192,4 +195,4 @@ def rank_by_totals(totals: DataFrame, key: str, ranks: Mapping[str, str]) -> Loo
         F.expr(f"max(_place - {number * n_keys}) FILTER (WHERE _ranking = {number})").alias(name)
         for number, name in enumerate(ranks.values())
     ]
-    return Lookup(numbered.frame.groupBy(column(key)).agg(*kept, *places), [key], numbered.n_bytes)
+    return numbered.frame.groupBy(column(key)).agg(*kept, *places)

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from rooftree.functions.aggregates import weighted_count
 from rooftree.functions.columns import column, quoted
 from rooftree.operators.encoders import hot_value_sql
-from rooftree.operators.levels import Vocabulary, check_dense_width, per_level
+from rooftree.operators.levels import (
+    Vocabulary,
+    check_dense_width,
+    level_slots,
+    levels_of,
+    per_level,
+)
 from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.relational import align_columns, group_mean, group_sum, where_present
 from rooftree.stages import Fitter
@@ -50,49 +56,49 @@ class GroupLevelCounts(Fitter):
 
     def _fit(self, dataset: DataFrame) -> LookupModel:
         vocabulary = self.vocabulary or Vocabulary.learn(dataset, self.columns)
-        check_dense_width(sum(map(vocabulary.size_of, self.columns)))
-
-        level_keys = ["column_name", *self.columns]
-        levels = vocabulary.levels.where(F.col("column_name").isin(*self.columns))
-        positions = align_columns(levels, [*level_keys, "position"])
-        counts = per_level(
-            where_present(dataset, [self.key]),
-            self.columns,
-            weighted_count(self.weight_col).alias("_count"),
-            within=[self.key],
-        )
-        placed = Lookup(positions, level_keys, vocabulary.n_bytes, True).attach(counts, "inner")
-        sparse = placed.groupBy(column(self.key)).agg(
-            F.expr("map_from_entries(collect_list(struct(position, _count))) AS _counts")
+        check_dense_width(vocabulary.width)
+        rows = where_present(dataset, [self.key]).withColumn("_key", column(self.key))
+        count = weighted_count(self.weight_col).alias("_count")
+        counts = per_level(rows, vocabulary.columns, count, within=["_key"])
+
+        level = ["column_no", *level_slots(vocabulary.columns).values()]
+        positions = vocabulary.levels.select(*level, "position")
+        sparse = (
+            Lookup(positions, level, vocabulary.n_bytes, match_nulls=True)
+            .attach(counts, "inner")
+            .groupBy("_key")
+            .agg(F.expr("map_from_entries(collect_list(struct(position, _count))) AS counts"))
         )
         dense = [
             f"transform(array_repeat(0L, {vocabulary.size_of(name)}), (zero, level_no) -> "
-            f"coalesce(_counts[level_no + {vocabulary.start_of(name)}L], zero)) "
-            f"AS {quoted(f'{name}_by_{self.key}')}"
+            f"coalesce(counts[level_no + {vocabulary.start_of(name)}L], zero))"
             for name in self.columns
         ]
-        return LookupModel([Lookup.of(sparse.selectExpr(quoted(self.key), *dense), [self.key])])
+        names = [f"{name}_by_{self.key}" for name in self.columns]
+        table = sparse.selectExpr("_key", *dense).toDF(self.key, *names)
+        return LookupModel([Lookup.of(table, [self.key])])
 
 
-def weighted_level_totals(counts: DataFrame, key: str, level_col: str, weight_col: str) -> DataFrame:
-    """Add up a column's weighted indicators per key, with one row for each key and indicator.
+def weighted_level_totals(counts: DataFrame, key: str, name: str, weight_col: str) -> DataFrame:
+    """Add up the weighted indicators of the column `name`, with a row per key and indicator.
 
     `counts` has one row per key and level that occur together, with their `n_rows` and the
     level's weight. The result has the key, `level_no`, the level, `n_rows` and `weighted_count`,
     which are 0 for indicators that the key never sets. Null keys form no group.
     """
-    hot_value = F.expr(f"max({hot_value_sql(level_col, weight_col)}) AS _weight")
-    vocabulary = Vocabulary.learn(counts, [level_col], hot_value)
-    keyed = vocabulary.codes(level_col, "level_no", True).attach(where_present(counts, [key]))
-    unset = keyed.select(column(key)).distinct().selectExpr(
-        "*", f"explode(sequence(0L, {vocabulary.width - 1}L)) AS level_no", "0L AS n_rows"
-    )
-    totals = group_sum(align_columns(keyed, unset.columns).union(unset), [key, "level_no"], ["n_rows"])
-    weights = align_columns(vocabulary.levels, ["level_no", level_col, "_weight"])
-    return Lookup(weights, ["level_no"], vocabulary.n_bytes).attach(totals).selectExpr(
+    weight = F.expr(f"max({hot_value_sql(name, weight_col)}) AS _weight")
+    vocabulary = Vocabulary.learn(counts, [name], weight)
+    keyed = where_present(counts, [key])
+    coded = align_columns(vocabulary.coder().transform(keyed), [key, f"{name}_level_no", "n_rows"])
+    every_level = f"explode(sequence(0L, {vocabulary.width - 1}L)) AS level_no"
+    zeros = keyed.select(column(key)).distinct().selectExpr("*", every_level, "0L AS n_rows")
+    totals = group_sum(zeros.union(coded), [key, "level_no"], ["n_rows"])
+    weights = levels_of(vocabulary.levels, [name], name, "level_no", "_weight")
+    weighted = Lookup(weights, ["level_no"], vocabulary.n_bytes).attach(totals)
+    return weighted.selectExpr(
         quoted(key),
         "int(level_no) AS level_no",
-        quoted(level_col),
+        quoted(name),
         "n_rows",
         "n_rows * _weight AS weighted_count",
     )

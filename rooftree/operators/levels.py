@@ -8,16 +8,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import NumericType
 
 from rooftree.functions.aggregates import weighted_count
-from rooftree.functions.columns import ColumnOrName, column, number_text, quoted
+from rooftree.functions.columns import column, number_text, quoted
 from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.ordering import number_rows
 
 MISSING_LEVEL_NAME = "nan"
 # Layouts with one column or array element per level are refused beyond this width.
 MAX_DENSE_WIDTH = 20_000
+# A sketch with 2**16 registers counts distinct values with a standard error of 0.4%.
+SKETCH_BITS = 16
+
+
+def level_slots(columns: Sequence[str]) -> dict[str, str]:
+    """Name the column of a `per_level` table that holds each original column's levels."""
+    return {name: f"_level_{number}" for number, name in enumerate(columns)}
 
 
 def per_level(
@@ -25,36 +32,43 @@ def per_level(
 ) -> DataFrame:
     """Aggregate by each of the columns on its own, and by all of `within`, in one scan.
 
-    `column_no` and `column_name` say which column a row is about. Its level stands in that
-    column, in the original type, and the other columns are null. Null is a level too.
+    `column_no` says which column a row is about. Its level stands in that column's slot, in the
+    original type, and the other `level_slots` are null. Null is a level too.
     """
-    keys, shared = list(map(column, columns)), list(map(column, within))
-    cases = [f"WHEN grouping({quoted(name)}) = 0 THEN {no}" for no, name in enumerate(columns)]
-    column_no = F.expr(f"CASE {' '.join(cases)} END").alias("column_no")
-    grouped = df.groupingSets([[key, *shared] for key in keys], *keys, *shared)
-    column_name = F.lit(list(columns))[F.col("column_no")]
-    return grouped.agg(column_no, *aggregates).withColumn("column_name", column_name)
+    slots = level_slots(columns)
+    keys, shared = list(map(column, slots.values())), list(map(column, within))
+    cases = [f"WHEN grouping({slot}) = 0 THEN {no}" for no, slot in enumerate(slots.values())]
+    return (
+        df.withColumns({slot: column(name) for name, slot in slots.items()})
+        .groupingSets([[key, *shared] for key in keys], *keys, *shared)
+        .agg(F.expr(f"CASE {' '.join(cases)} END AS column_no"), *aggregates)
+    )
+
+
+def levels_of(levels: DataFrame, columns: Sequence[str], name: str, *selected: str) -> DataFrame:
+    """Take one column's rows from a `per_level` table: the level under `name`, and `selected`."""
+    rows = levels.where(f"column_no = {columns.index(name)}")
+    return rows.selectExpr(f"{level_slots(columns)[name]} AS {quoted(name)}", *selected)
+
+
+def label_levels(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Key a `per_level` table by `column_name`, `text_level` and `number_level` instead."""
+    slots = level_slots(columns).values()
+    numbers = [slot for slot in slots if isinstance(levels.schema[slot].dataType, NumericType)]
+    as_text = [f"string({slot})" for slot in [*slots, "NULL"] if slot not in numbers]
+    as_number = [f"double({slot})" for slot in [*numbers, "NULL"]]
+    return levels.select(
+        F.lit(list(columns))[F.col("column_no")].alias("column_name"),
+        F.expr(f"coalesce({', '.join(as_text)}) AS text_level"),
+        F.expr(f"coalesce({', '.join(as_number)}) AS number_level"),
+        "*",
+    ).drop("column_no", *slots)
 
 
 def present_levels(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Give `per_level` for the non-null levels, keyed by `column_name` and `level_values`."""
-    levels = per_level(df, columns, *aggregates)
-    figures = [name for name in levels.columns if name not in (*columns, "column_no", "column_name")]
-    listed = levels.select("column_name", *level_values(levels, columns), *map(column, figures))
-    return listed.where("text_level IS NOT NULL OR number_level IS NOT NULL")
-
-
-def level_values(levels: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Give `text_level` and `number_level` for a `per_level` table; the unused one is null."""
-    numeric = [name for name in columns if isinstance(levels.schema[name].dataType, T.NumericType)]
-    textual = [name for name in columns if name not in numeric]
-    return [
-        F.coalesce(*(column(name).cast(kind) for name in names), F.lit(None).cast(kind)).alias(alias)
-        for names, kind, alias in [
-            (textual, "string", "text_level"),
-            (numeric, "double", "number_level"),
-        ]
-    ]
+    """Aggregate by the non-null levels of each column, keyed as by `label_levels`."""
+    labelled = label_levels(per_level(df, columns, *aggregates), columns)
+    return labelled.where("text_level IS NOT NULL OR number_level IS NOT NULL")
 
 
 def check_dense_width(width: int) -> None:
@@ -86,7 +100,7 @@ class Vocabulary:
     ) -> Vocabulary:
         """Find the levels in one scan, each with its `n_rows` and any `extra` aggregates."""
         counted = per_level(df, columns, weighted_count(weight_col).alias("n_rows"), *extra)
-        order = ["column_no", *(column(name).asc_nulls_last() for name in columns)]
+        order = ["column_no", *map(F.asc_nulls_last, level_slots(columns).values())]
         counts = {f"size_{no}": F.expr(f"count_if(column_no = {no})") for no in range(len(columns))}
         pinned = number_rows(counted, order, "position", start=0, **counts)
         sizes = [pinned.figures[name] for name in counts]
@@ -107,30 +121,23 @@ class Vocabulary:
         """Give the `position` of one column's first level."""
         return sum(self.sizes[: self.columns.index(name)])
 
-    def levels_of(self, name: str) -> DataFrame:
-        """Give the rows of `levels` that belong to one column."""
-        return self.levels.where(f"column_no = {self.columns.index(name)}")
-
     def coder(self, suffix: str = "level_no", match_nulls: bool = True) -> LookupModel:
-        """Give a model that adds each value's `level_no` as `<column>_<suffix>`, null if unknown."""
+        """Give a model that adds each known value's `level_no` as `<column>_<suffix>`."""
         lookups = []
         for name in self.columns:
             code = f"level_no AS {quoted(f'{name}_{suffix}')}"
-            table = self.levels_of(name).selectExpr(quoted(name), code)
+            table = levels_of(self.levels, self.columns, name, code)
             lookups.append(Lookup(table, [name], self.n_bytes, match_nulls))
         return LookupModel(lookups)
 
     def describe(self) -> DataFrame:
-        """List the levels with `text_level`, `number_level` and a name such as `bedroom_3.0`."""
-        listed = self.levels.select("*", *level_values(self.levels, self.columns))
+        """List the levels as `label_levels` does, each with an `indicator` like `bedroom_3.0`."""
         level = F.coalesce("text_level", number_text("number_level"), F.lit(MISSING_LEVEL_NAME))
-        name = F.concat_ws("_", "column_name", level)
-        return listed.drop(*self.columns).withColumn("indicator", name)
+        labelled = label_levels(self.levels, self.columns)
+        return labelled.withColumn("indicator", F.concat_ws("_", "column_name", level))
 
 
-def compare_levels(
-    df: DataFrame, columns: Sequence[str], sides: Mapping[str, Column]
-) -> DataFrame:
+def compare_levels(df: DataFrame, columns: Sequence[str], sides: Mapping[str, Column]) -> DataFrame:
     """List the levels with their frequency on each side, such as training and test rows.
 
     Each side gets `n_<side>`, and `<side>_share` of all its rows, which is null if it has none.
@@ -138,7 +145,7 @@ def compare_levels(
     counts = [F.count_if(belongs).alias(f"n_{side}") for side, belongs in sides.items()]
     vocabulary = Vocabulary.learn(df, columns, *counts)
     totals = [F.sum(column(f"n_{side}")) for side in sides]
-    sizes = vocabulary.levels_of(columns[0]).agg(*totals).first()
+    sizes = vocabulary.levels.where("column_no = 0").agg(*totals).first()
     shares = {
         f"{side}_share": F.try_divide(column(f"n_{side}"), F.lit(size or 0))
         for side, size in zip(sides, sizes)
@@ -146,23 +153,23 @@ def compare_levels(
     return vocabulary.describe().withColumns(shares)
 
 
-def estimate_level_counts(df: DataFrame, subjects: Mapping[str, Sequence[ColumnOrName]]) -> DataFrame:
-    """Estimate the distinct values of columns, or combinations of them, to about 1%.
+def estimate_level_counts(df: DataFrame, subjects: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Estimate the distinct values of columns, or of combinations of them.
 
     A subject has a value where none of its columns is null. Each task sends one small sketch
     per subject, so the cost does not depend on how many levels there turn out to be.
     """
-    figures = []
-    for subject, parts in subjects.items():
-        digest = F.xxhash64(*map(column, parts))
-        for part in parts:
-            digest = F.when(column(part).isNotNull(), digest)
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(digest, 16))
+    digests, figures = [], []
+    for number, (subject, names) in enumerate(subjects.items()):
+        present = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+        digest = f"_digest_{number}"
+        digests.append(f"if({present}, xxhash64({', '.join(map(quoted, names))}), NULL) {digest}")
         figures.append(
             F.struct(
                 F.lit(subject).alias("subject"),
                 F.count(digest).alias("n_values"),
-                estimate.alias("n_levels"),
+                F.hll_sketch_estimate(F.hll_sketch_agg(digest, SKETCH_BITS)).alias("n_levels"),
             )
         )
-    return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    counted = df.selectExpr(*digests).agg(F.array(*figures).alias("figures"))
+    return counted.select(F.inline("figures"))

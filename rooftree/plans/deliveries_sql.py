@@ -4,6 +4,7 @@ from rooftree.plans.listings import COUNTS
 from rooftree.plans.listings_sql import TRAIN, each
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",][^,]*|)'
+_DECIMAL = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
 
 _LINES = f"""records AS (
   SELECT *,
@@ -25,7 +26,7 @@ _LINES = f"""records AS (
          ) THEN unquoted END AS content,
          CASE WHEN regexp_full_match(content, ' *[+-]?[0-9]+ *')
               THEN try_cast(content AS BIGINT) END AS whole,
-         CASE WHEN regexp_full_match(content, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+         CASE WHEN regexp_full_match(content, '{_DECIMAL}')
                AND isfinite(try_cast(content AS DOUBLE))
               THEN try_cast(content AS DOUBLE) END AS number
   FROM (SELECT *, unnest(names) AS column_name, unnest(raw) AS field FROM records WHERE fits)

@@ -176,7 +176,7 @@ def location_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(LABEL).alias("mean_price"),
         )
     )
-    return rank_by_totals(totals, "loc", ranks).table.select(
+    return rank_by_totals(totals, "loc", ranks).select(
         "loc",
         "n_rows",
         *ranks,
@@ -198,10 +198,11 @@ def group_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_stacked(spark, data_dir)
     distinct = pin(listings.groupBy(*INPUTS).count()).frame
     vocabulary = Vocabulary.learn(distinct, COUNTED_WITHIN["loc"], weight_col="count")
-    counters = [
-        GroupLevelCounts(key, counted, vocabulary, "count") for key, counted in COUNTED_WITHIN.items()
+    steps = [
+        partial(GroupLevelCounts(key, counted, vocabulary, "count").fit, distinct)
+        for key, counted in COUNTED_WITHIN.items()
     ]
-    for model in concurrently(spark, [partial(counter.fit, distinct) for counter in counters]):
+    for model in concurrently(spark, steps):
         listings = model.transform(listings)
     return listings.drop(*FIELDS)
 

@@ -59,7 +59,7 @@ def extended_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the runs of each feature set by cross-validated RMSE. One that lost a fold gets no rank."""
+    """Rank each feature set's runs by cross-validated RMSE, except those that lost a fold."""
     scores = (
         _read_scored(spark, data_dir, ("valid",))
         .groupBy(*_FOLD)
@@ -131,7 +131,7 @@ def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = read_table(spark, data_dir, "model_runs").where("stop_metric IS NOT NULL")
     rules = rules.selectExpr("run_id", "stop_metric AS metric", "patience")
     points = Lookup.of(rules, ["run_id", "metric"]).attach(_read_curves(spark, data_dir), "inner")
-    return apply_patience(points, _FOLD, "patience")
+    return apply_patience(points.distinct(), _FOLD, "patience")
 
 
 def best_metric_scores(spark: SparkSession, data_dir: str) -> DataFrame:

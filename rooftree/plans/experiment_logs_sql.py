@@ -96,7 +96,8 @@ WITH {_TOTALS}, means AS (
 SELECT run_id, direction,
        (row_number() OVER (
           PARTITION BY run_id, direction
-          ORDER BY round(mean_importance, 9) * if(direction = 'top', -1, 1), feature))::INT AS rank_no,
+          ORDER BY round(mean_importance, 9) * if(direction = 'top', -1, 1), feature
+       ))::INT AS rank_no,
        feature, mean_importance
 FROM means QUALIFY rank_no <= 20
 """

@@ -22,7 +22,8 @@ WITH {LISTINGS}, gaps AS (
   {union_each(f"SELECT 'Test' AS dataset, {_GAPS} FROM test", ("id", *INPUTS))}
 )
 SELECT *, n_missing / nullif(n_rows, 0) AS missing_share,
-       (row_number() OVER (PARTITION BY dataset ORDER BY n_missing DESC, column_name))::INT AS rank_no
+       (row_number() OVER (PARTITION BY dataset ORDER BY n_missing DESC, column_name))::INT
+         AS rank_no
 FROM gaps
 """
 
@@ -53,7 +54,8 @@ WITH {TRAIN}, prices AS (
 )
 SELECT cohort,
        (CASE WHEN lo = hi THEN 0
-             ELSE least(floor((price - lo) / (hi - lo) * n_bins), n_bins - 1) END)::BIGINT AS bin_no,
+             ELSE least(floor((price - lo) / (hi - lo) * n_bins), n_bins - 1)
+        END)::BIGINT AS bin_no,
        n_bins,
        CASE WHEN lo = hi THEN lo - 0.5 ELSE lo + bin_no * (hi - lo) / n_bins END AS bin_low,
        CASE WHEN lo = hi THEN hi + 0.5 ELSE lo + (bin_no + 1) * (hi - lo) / n_bins END AS bin_high,

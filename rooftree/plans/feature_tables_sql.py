@@ -55,7 +55,8 @@ ENGINEERED_COLUMNS = f"""
 WITH {LISTINGS}, {level_rows("listings")}, {levels()}, families AS (
   SELECT 'indicator' AS family, '' AS suffix, * FROM levels
   UNION ALL SELECT 'loc_sum', '_loc_sum', * FROM levels WHERE column_name <> 'loc'
-  UNION ALL SELECT 'title_sum', '_title_sum', * FROM levels WHERE column_name NOT IN ('loc', 'title')
+  UNION ALL SELECT 'title_sum', '_title_sum', * FROM levels
+            WHERE column_name NOT IN ('loc', 'title')
 )
 SELECT family, column_name, level_no,
        column_name || '_' || coalesce(text_level, (number_level + 0)::VARCHAR, 'nan') || suffix

@@ -11,7 +11,7 @@ from rooftree.functions.columns import null_non_finite
 from rooftree.operators import relational
 from rooftree.plans.listings import FIELDS, KEY, read_train
 from rooftree.sources.keyed_table import KeyedTable
-from rooftree.sources.tables import read_table, write_table
+from rooftree.sources.tables import read_table
 from rooftree.workspace import concurrently, new_folder
 
 FEED_TABLE = "listing_feed"
@@ -43,14 +43,15 @@ def merge_feed(train: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
 
     A listing remembers the event that it comes from, and only a later one replaces it. So a feed
     can be applied in any pieces, in any order, and any number of times. `change_kind` compares
-    with `train`. This feed's events without an id go to the table `events_without_id`.
+    with `train`. Events without an id collect in `<output_dir>/set_aside`.
     """
     spark = train.sparkSession
     table = KeyedTable(spark, f"{output_dir}/listings", [KEY])
     no_event = [F.lit(None).cast(feed.schema[name].dataType).alias(name) for name in EVENT_ORDER]
     original = train.select(KEY, *FIELDS, *no_event, F.lit("kept").alias("change_kind"))
-    set_aside = partial(write_table, feed.where(F.isnull(KEY)), output_dir, "events_without_id")
-    concurrently(spark, [partial(table.create, original), set_aside])
+    set_aside = KeyedTable(spark, f"{output_dir}/set_aside", [EVENT_KEY])
+    strays = feed.where(F.isnull(KEY)).distinct()
+    concurrently(spark, [partial(table.create, original), partial(set_aside.upsert, strays)])
 
     stored = table.read().select(KEY, F.struct(*EVENT_ORDER).alias("stored_event"), "change_kind")
     is_original = F.col("change_kind").isin("kept", "updated")
@@ -60,5 +61,5 @@ def merge_feed(train: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
         .where(F.isnull("stored_event") | (F.struct(*EVENT_ORDER) > F.col("stored_event")))
         .withColumn("change_kind", F.when(is_original, "updated").otherwise("inserted"))
     )
-    table.upsert(changes.select(*original.columns), table.latest_version() + 1)
+    table.upsert(changes.select(*original.columns))
     return table.read().drop("changed_at")

@@ -229,5 +229,5 @@ def model_comparison_engineered(
 def _rank_models(spark: SparkSession, fitted: Mapping[str, Validation]) -> DataFrame:
     scores = dict(zip(fitted, concurrently(spark, [run.score for run in fitted.values()])))
     ranking = sorted(scores, key=lambda kind: (scores[kind].cv_rmse, kind))
-    rows = [(kind, *astuple(scores[kind]), rank_no) for rank_no, kind in enumerate(ranking, start=1)]
+    rows = [(kind, *astuple(scores[kind]), place) for place, kind in enumerate(ranking, start=1)]
     return small_table(spark, rows, f"model_kind string, {_SCORE}, rank_no int")

@@ -133,7 +133,8 @@ def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_template(test: DataFrame, template: DataFrame) -> DataFrame:
     """Say of every id whether it is `ok`, `absent` from the template, `repeated` or `unknown`."""
-    ids = relational.stack_tables({TEST: test.select(KEY), "Template": template.select(KEY)}, DATASET)
+    sides = {TEST: test.select(KEY), "Template": template.select(KEY)}
+    ids = relational.stack_tables(sides, DATASET)
     is_listing = F.col(DATASET) == TEST
     tallied = ids.groupBy(KEY).agg(
         F.bool_or(is_listing).alias("in_test"), F.count_if(~is_listing).alias("template_rows")

@@ -5,12 +5,13 @@ Run with the same `output_dir` again, a job resumes where it stopped and takes o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.learning.ensemble import PREDICTION
 from rooftree.learning.validation import Experiment
 from rooftree.operators.encoders import OrdinalEncoder, TargetEncoder
 from rooftree.operators.lookup import LookupModel
@@ -100,7 +101,9 @@ def stream_encode_listings(
         encoders = [OrdinalEncoder(CATEGORIES), TargetEncoder(TARGET_ENCODED, LABEL)]
         return LookupModel.combine(concurrently(spark, [partial(e.fit, train) for e in encoders]))
 
-    return _serve(spark, data_dir, fit, TARGET_ENCODED, output_dir or new_folder(spark, "encode"))
+    outputs = [f"{name}_code" for name in CATEGORIES]
+    outputs += [f"{name}_target" for name in TARGET_ENCODED]
+    return _serve(spark, data_dir, fit, outputs, output_dir or new_folder(spark, "encode"))
 
 
 def stream_score_listings(
@@ -112,20 +115,21 @@ def stream_score_listings(
         experiment = Experiment(*prepare(spark, data_dir, "baseline", NoHoldout()))
         return experiment.run("leaf_boost").ensemble
 
-    return _serve(spark, data_dir, fit, INPUTS, output_dir or new_folder(spark, "score"))
+    return _serve(spark, data_dir, fit, [PREDICTION], output_dir or new_folder(spark, "score"))
 
 
 def _serve(
     spark: SparkSession,
     data_dir: str,
     fit: Callable[[], Fitted],
-    inputs: tuple[str, ...],
+    outputs: Sequence[str],
     folder: str,
 ) -> DataFrame:
     """Apply a saved model to the feed. It is fitted only once, so a restart uses the same one."""
     model = Fitted.load(write_once(spark, f"{folder}/model", lambda path: fit().save(path)))
-    events = stream_table(spark, data_dir, FEED_TABLE).select(EVENT_KEY, KEY, *inputs)
-    job = ingest.transform_events(
-        events, EVENT_KEY, lambda rows: model.transform(rows).drop(*inputs), folder
-    )
-    return job.catch_up()
+
+    def apply(rows: DataFrame) -> DataFrame:
+        return model.transform(rows).select(EVENT_KEY, KEY, *outputs)
+
+    events = stream_table(spark, data_dir, FEED_TABLE).select(EVENT_KEY, KEY, *INPUTS)
+    return ingest.transform_events(events, EVENT_KEY, apply, folder).catch_up()

@@ -68,12 +68,10 @@ class PricingJob:
         self,
         train: DataFrame,
         test: DataFrame,
-        output_dir: str,
-        settings: PricingSettings | None = None,
+        settings: PricingSettings = PricingSettings(),
         order_col: str = KEY,
     ) -> None:
-        self._spark, self._test, self._output_dir = train.sparkSession, test, output_dir
-        self._settings = settings = settings or PricingSettings()
+        self._spark, self._test, self._settings = train.sparkSession, test, settings
         listings = stack_listings(train, test)
         steps = [
             partial(FoldedRows.of, train, INPUTS, LABEL, order_col, settings.split()),
@@ -81,35 +79,37 @@ class PricingJob:
             partial(learn_features, listings, settings.feature_set),
         ]
         folded, *feature_sets = concurrently(self._spark, steps)
-        steps = [partial(Experiment, folded, features, settings.scaler) for features in feature_sets]
+        steps = [partial(Experiment, folded, each, settings.scaler) for each in feature_sets]
         self._experiments = dict(zip(["baseline", "engineered"], concurrently(self._spark, steps)))
 
-    def run(self) -> DataFrame:
-        """Write the scores and the predictions, and return the predictions."""
-        _, predictions = concurrently(self._spark, [self.score, self.predict])
+    def run(self, output_dir: str, report_dir: str) -> DataFrame:
+        """Score and predict side by side, and return the predictions."""
+        steps = [partial(self.score, report_dir), partial(self.predict, output_dir)]
+        _, predictions = concurrently(self._spark, steps)
         return predictions
 
-    def score(self) -> DataFrame:
+    def score(self, report_dir: str) -> DataFrame:
         """Validate both feature sets, write `fold_errors` and `scores`, and return the latter."""
         steps = [partial(self._fold_errors, each) for each in self._experiments.values()]
         errors = dict(zip(self._experiments, concurrently(self._spark, steps)))
-        folds = write_table(stack_tables(errors, "feature_set"), self._output_dir, "fold_errors")
+        folds = write_table(stack_tables(errors, "feature_set"), report_dir, "fold_errors")
         means = folds.groupBy("feature_set", F.col("n_priced").alias("n_rows"), "n_features").agg(
             F.avg("rmse").alias("cv_rmse"), F.avg("naive_rmse").alias("naive_rmse")
         )
-        scores = write_table(means, self._output_dir, "scores")
+        scores = write_table(means, report_dir, "scores")
         if self._settings.verbosity > 0:
             for fold in sorted(folds.select("feature_set", "fold", "rmse", "mae").collect()):
                 log.info("%s features, fold %d: RMSE %.1f, MAE %.1f", *fold)
         for score in sorted(scores.select("feature_set", "n_features", "cv_rmse").collect()):
             log.info("%s features: %d columns besides id and price, RMSE %.1f", *score)
+        log.info("reports are in %s", report_dir)
         return scores
 
-    def predict(self) -> DataFrame:
+    def predict(self, output_dir: str) -> DataFrame:
         """Price the test listings from the engineered features, and write `predictions.csv`."""
         learner = learner_for(self._settings.predicting_model, self._settings.seed)
         fitted = self._experiments["engineered"].run(learner)
-        return write_predictions(fitted.ensemble, self._test, self._output_dir)
+        return write_predictions(fitted.ensemble, self._test, output_dir)
 
     def _fold_errors(self, experiment: Experiment) -> DataFrame:
         fitted = experiment.run(learner_for(self._settings.scoring_model, self._settings.seed))
@@ -132,20 +132,23 @@ def predict_from_csv(
     spark: SparkSession,
     csv_dir: str,
     output_dir: str,
-    settings: PricingSettings | None = None,
+    settings: PricingSettings = PricingSettings(),
     file_names: Sequence[str] = tuple(LAYOUTS),
 ) -> DataFrame:
     """Run the pricing job on a folder with a training, a test and a template file.
 
-    The files are parsed once into the table `delivery`, which also keeps their rejected lines.
+    `predictions.csv` is replaced. Every run also gets a folder `run-<time>` of its own, for its
+    scores and for the table `delivery`, which holds the parsed rows and the rejected lines.
     """
+    report_dir = new_folder(spark, "run", output_dir)
     layouts = dict(zip(file_names, LAYOUTS.values(), strict=True))
     parsed = csv_input.parse_files(spark, csv_dir, layouts)
-    rows = csv_input.accepted_rows(csv_input.store_parsed(parsed, output_dir, "delivery"))
+    rows = csv_input.accepted_rows(csv_input.store_parsed(parsed, report_dir, "delivery"))
     train, test = split_by_tag(rows, "file_name", file_names[:2])
-    # A file may repeat an id any number of times, so the folds are cut by row number.
-    train = number_rows(train, [KEY, *FIELDS], "row_no").frame
-    return PricingJob(train, test, output_dir, settings, order_col="row_no").run()
+    # A file may repeat an id or a whole line any number of times, so folds go by row number.
+    order = [KEY, *FIELDS, F.monotonically_increasing_id()]
+    train = number_rows(train, order, "row_no").frame
+    return PricingJob(train, test, settings, order_col="row_no").run(output_dir, report_dir)
 
 
 def end_to_end_predictions(
@@ -161,7 +164,7 @@ def end_to_end_scores(
 ) -> DataFrame:
     """Show what feature engineering gains: error and width before and after, on the same folds."""
     train, test = read_both(spark, data_dir)
-    return PricingJob(train, test, output_dir or new_folder(spark, "pricing")).score()
+    return PricingJob(train, test).score(output_dir or new_folder(spark, "scores"))
 
 
 def holdout_submission(
@@ -170,7 +173,8 @@ def holdout_submission(
     """Run the job with one holdout split, and return that single model's prices."""
     train, test = read_both(spark, data_dir)
     folder = output_dir or new_folder(spark, "pricing")
-    return PricingJob(train, test, folder, PricingSettings(split_method="holdout")).run()
+    job = PricingJob(train, test, PricingSettings(split_method="holdout"))
+    return job.run(folder, new_folder(spark, "run", folder))
 
 
 def baseline_submission(

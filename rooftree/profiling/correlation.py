@@ -41,9 +41,11 @@ def finish_correlations(moments: DataFrame) -> DataFrame:
     """Turn `ratio` and `varies` into a `correlation` that rounding cannot push beyond ±1."""
     ratio = finite("ratio")
     bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    return moments.withColumns(
-        {"n_pairs": F.coalesce("n_pairs", F.lit(0)), "correlation": F.when(F.col("varies"), bounded)}
-    ).drop("pair_no", "varies", "ratio")
+    return (
+        moments.withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)))
+        .withColumn("correlation", F.when(F.col("varies"), bounded))
+        .drop("pair_no", "varies", "ratio")
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

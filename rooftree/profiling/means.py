@@ -57,37 +57,34 @@ def bootstrap_intervals(
     """
 
     @F.pandas_udf("array<double>")
-    def resample(buckets: pd.DataFrame) -> pd.Series:
-        pairs = zip(buckets["totals"], buckets["sizes"])
-        return pd.Series([_interval(totals, sizes, n_resamples, seed) for totals, sizes in pairs])
+    def resample(totals: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([_interval(*group, n_resamples, seed) for group in zip(totals, sizes)])
 
     keys, number = list(map(column, groups)), column(value).cast("double")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), column(key)), BOOTSTRAP_BUCKETS).alias("bucket")
-    grouped = (
+    bucket = F.pmod(F.xxhash64(F.lit(seed), column(key)), BOOTSTRAP_BUCKETS)
+    buckets = (
         where_present(df, [*groups, value])
-        .groupBy(*keys, bucket)
+        .groupBy(*keys, bucket.alias("_bucket"))
         .agg(
-            F.sum(number).alias("total"),
-            F.count("*").alias("size"),
-            F.min(number).alias("low"),
-            F.max(number).alias("high"),
+            F.sum(number).alias("_total"),
+            F.count("*").alias("_size"),
+            F.min(number).alias("_low"),
+            F.max(number).alias("_high"),
         )
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(size) AS n_rows"),
-            F.expr("sum(total) / sum(size) AS mean"),
-            F.expr("min(low) AS low"),
-            F.expr("max(high) AS high"),
-            F.expr("sort_array(collect_list(struct(bucket, total, size))) AS buckets"),
-        )
-        .withColumn("ends", resample(F.expr("struct(buckets.total totals, buckets.size sizes)")))
     )
-    return grouped.select(
+    listed = buckets.groupBy(*keys).agg(
+        F.expr("sum(_size) AS n_rows"),
+        F.expr("sum(_total) / sum(_size)").alias(f"mean_{value}"),
+        F.expr("min(_low) AS _low"),
+        F.expr("max(_high) AS _high"),
+        F.expr("sort_array(collect_list(struct(_bucket, _total, _size))) AS _buckets"),
+    )
+    return listed.withColumn("_ends", resample("_buckets._total", "_buckets._size")).select(
         *keys,
         "n_rows",
-        F.col("mean").alias(f"mean_{value}"),
-        F.expr("least(greatest(ends[0], low), high) AS ci_low"),
-        F.expr("least(greatest(ends[1], low), high) AS ci_high"),
+        column(f"mean_{value}"),
+        F.expr("least(greatest(_ends[0], _low), _high) AS ci_low"),
+        F.expr("least(greatest(_ends[1], _low), _high) AS ci_high"),
     )
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftree.functions.columns import null_non_finite
+from rooftree.sources.folders import entry_names
 
 # Standard CSV: quotes are doubled, and backslashes and outer spaces are ordinary characters.
 CSV_DIALECT = {
@@ -21,14 +24,19 @@ CSV_DIALECT = {
 # A file whose values may hold line breaks is read by a single task, so none may grow large.
 MAX_ROWS_PER_FILE = 2_000_000
 
+_EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?|_temporary")
+
 
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Write `<folder>/<name>.csv` in place of an earlier export, and return that path.
 
     The export is a folder of parts, each with a header, and is complete once it holds a
     `_SUCCESS` file. Null, NaN, the infinities and empty text are all written as nothing.
+    A path that holds anything but an export is left alone, and is an error.
     """
     path = f"{folder}/{name}.csv"
+    if not all(map(_EXPORT_ENTRY.fullmatch, entry_names(df.sparkSession, path))):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
     writer = null_non_finite(df).write.options(**CSV_DIALECT, emptyValue="")
     writer.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).mode("overwrite").csv(path)
     return path

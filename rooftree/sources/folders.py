@@ -39,6 +39,14 @@ def write_once(spark: SparkSession, prefix: str, write: Callable[[str], None]) -
     return (earlier or complete_attempts(spark, prefix))[0]
 
 
+def entry_names(spark: SparkSession, location: str) -> list[str]:
+    """List what a folder holds. A file lists itself, and a path that does not exist nothing."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -36,13 +36,15 @@ class KeyedTable:
         if self.latest_version() is None:
             self._write(rows, _SNAPSHOT, 0)
 
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as written.
 
-        Versions count from 1, and rows of a higher version win.
+        Versions count from 1, and rows of a higher version win. The default is the next one.
         """
+        version = version or (self.latest_version() or 0) + 1
         versioned = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        return self.spark.read.schema(rows.schema).parquet(self._write(versioned, _CHANGES, version))
+        folder = self._write(versioned, _CHANGES, version)
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that readers no longer have to."""

@@ -29,9 +29,9 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(
     df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write a table in place of an earlier one of that name, and return the written rows."""
+    """Write a new table, and return the written rows. An existing one is never replaced."""
     path = f"{folder}/{name}.parquet"
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,6 +18,9 @@ from rooftree.operators.relational import align_columns, last_per_key, where_pre
 from rooftree.sources.keyed_table import KeyedTable
 from rooftree.streaming.sinks import StreamJob, update_job, upsert_job
 
+# A table that every batch reads back is compacted this often.
+BATCHES_PER_COMPACTION = 50
+
 
 def latest_per_key(
     events: DataFrame, key: str, event_key: str, order: Sequence[str], folder: str
@@ -43,7 +46,7 @@ def latest_per_key(
 def daily_missing_shares(
     events: DataFrame, event_key: str, day_col: str, columns: Sequence[str], folder: str
 ) -> StreamJob:
-    """Keep each day's `n_events` and `<column>_missing` shares. Events without a day are left out."""
+    """Keep each day's `n_events` and `<column>_missing` shares, skipping undated events."""
     gaps = {f"{name}_missing": column(name).isNull().cast("int") for name in columns}
     flagged = where_present(null_non_finite(events), [day_col]).withColumns(gaps)
     days = (
@@ -91,6 +94,8 @@ def validation_errors(predictions: DataFrame, run: str, item: str, folder: str)
             )
         )
         runs.upsert(figures, version)
+        if version % BATCHES_PER_COMPACTION == 0:
+            folds.compact()
 
     errors = (
         align_columns(predictions, [run, "fold", item, "actual", "predicted"])

@@ -8,8 +8,9 @@ from tests import handmade
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session on all cores, which gives a failed task one more attempt."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

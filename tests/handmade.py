@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 
 _TEXT, _LONG, _INT, _REAL = pa.string(), pa.int64(), pa.int32(), pa.float64()
 _TIME = pa.timestamp("us")
-_INPUTS = {"loc": _TEXT, "title": _TEXT, "bedroom": _REAL, "bathroom": _REAL, "parking_space": _REAL}
+_COUNTS = {"bedroom": _REAL, "bathroom": _REAL, "parking_space": _REAL}
+_INPUTS = {"loc": _TEXT, "title": _TEXT, **_COUNTS}
 _FOLD = {"run_id": _LONG, "fold": _INT}
 
 SCHEMAS = {

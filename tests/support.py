@@ -60,7 +60,7 @@ def assert_sensible_prices(prices, train, test, min_correlation):
 
 def read_export(folder):
     parts = [pd.read_csv(part, float_precision="round_trip") for part in folder.glob("part-*")]
-    return pd.concat(parts)
+    return pd.concat(part for part in parts if len(part))
 
 
 def plan_of(df, mode="simple"):

@@ -49,7 +49,8 @@ def test_predict_refuses_unknown_choices_before_reading(option):
 
 def test_run_stores_a_result(spark, awkward_dir, tmp_path):
     main(["run", "one_hot_encode", awkward_dir, str(tmp_path)])
-    stored = read_table(spark, str(tmp_path), "one_hot_encode")
+    (folder,) = tmp_path.glob("result-*")
+    stored = read_table(spark, str(folder), "one_hot_encode")
     assert_matches_sql(stored, encodings_sql.ONE_HOT_ENCODE, awkward_dir)
     assert read_table(spark, str(tmp_path), "indicator_layout").count() == stored.first().width
 

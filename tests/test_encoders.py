@@ -67,8 +67,8 @@ def test_codes_and_ranks_of_very_many_levels(spark, configure):
     configure({BROADCAST_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False})
     df = spark.range(30_000).selectExpr("id", "lpad(id, 5, '0') AS key", "id % 2 AS odd")
     model = Pipeline(stages=[OrdinalEncoder(["key"]), RankEncoder("key", ["id", "odd"])]).fit(df)
-    is_right = "key_code = id AND map_key_id = 29999 - id AND map_key_odd = id div 2 + 15000 * (1 - odd)"
-    assert model.transform(df).where(is_right).count() == 30_000
+    right = model.transform(df).where("key_code = id AND map_key_id = 29999 - id")
+    assert right.where("map_key_odd = id div 2 + 15000 * (1 - odd)").count() == 30_000
 
 
 def test_out_of_fold_targets_ignore_their_own_fold_exactly(spark):

@@ -39,7 +39,8 @@ def test_fold_scores(spark, small_dir, priced, job):
     assert list(folds["fold"]) == [1, 2, 3, 4, 5] and folds["n_rows"].sum() == len(priced)
     assert list(folds["naive_rmse"]) == pytest.approx(naive_errors(priced, 5))
     assert (folds["rmse"] / folds["naive_rmse"]).between(0.2, 0.5).all()
-    assert (folds["mae"] < folds["rmse"]).all() and np.allclose(folds["cv_rmse"], folds["rmse"].mean())
+    assert (folds["mae"] < folds["rmse"]).all()
+    assert np.allclose(folds["cv_rmse"], folds["rmse"].mean())
 
 
 def test_scaling_does_not_change_what_trees_learn(spark, small_dir):
@@ -110,11 +111,12 @@ def test_holdout_score(spark, small_dir, priced, tmp_path):
     assert (score.n_fit, score.n_holdout) == (len(priced) - n_holdout, n_holdout)
     assert score.sd_price == pytest.approx(priced["price"].std(ddof=0))
     assert score.mae < score.rmse < 0.55 * score.sd_price
-    best = dict(read_table(spark, str(tmp_path), "best_scores").select("metric", "best_score").collect())
+    reported = read_table(spark, str(tmp_path), "best_scores").collect()
+    best = {row.metric: row.best_score for row in reported}
     assert best["rmse"] == score.rmse and best["mae"] <= score.mae and best["mape"] > 0
 
 
-def test_the_curve_ends_with_patience_and_its_best_model_is_saved(spark, small_dir, priced, tmp_path):
+def test_the_curve_ends_with_patience_and_keeps_the_best(spark, small_dir, priced, tmp_path):
     curve = sorted(models.boosting_curve(spark, small_dir, str(tmp_path)).collect())
     (best,) = [point for point in curve if point.is_best]
     assert best.rmse == min(point.rmse for point in curve) < curve[0].rmse
@@ -147,7 +149,11 @@ def test_holdout_predict(spark, small_dir, priced, unpriced):
 
 @pytest.mark.parametrize(
     "job",
-    [submissions.baseline_submission, submissions.unpruned_submission, submissions.holdout_submission],
+    [
+        submissions.baseline_submission,
+        submissions.unpruned_submission,
+        submissions.holdout_submission,
+    ],
 )
 def test_submissions(spark, small_dir, priced, unpriced, tmp_path, job):
     prices = job(spark, small_dir, str(tmp_path)).toPandas().sort_values("id", ignore_index=True)
@@ -157,7 +163,8 @@ def test_submissions(spark, small_dir, priced, unpriced, tmp_path, job):
 
 
 def test_engineered_features_beat_the_baseline(spark, small_dir, priced, tmp_path):
-    baseline, engineered = sorted(submissions.end_to_end_scores(spark, small_dir, str(tmp_path)).collect())
+    scores = submissions.end_to_end_scores(spark, small_dir, str(tmp_path))
+    baseline, engineered = sorted(scores.collect())
     assert baseline[:3] == ("baseline", len(priced), 5) and engineered.n_features > 19
     assert engineered.cv_rmse < baseline.cv_rmse < 0.5 * baseline.naive_rmse
     assert engineered.naive_rmse == pytest.approx(np.mean(naive_errors(priced, 5)))

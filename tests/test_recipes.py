@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from rooftree.plans import feature_tables
 from rooftree.plans.listings import read_stacked, stack_listings
 from rooftree.plans.recipes import FIXED_FEATURES, PRUNED_FIXED_FEATURES, learn_features
+from rooftree.sources.tables import read_table
 from rooftree.workspace import small_table
 from tests.support import assert_same_rows
 
-LISTING = "id bigint, loc string, title string, bedroom double, bathroom double, parking_space double"
+LISTING = (
+    "id bigint, loc string, title string, bedroom double, bathroom double, parking_space double"
+)
 TRAIN = [
     (1, "Alpha", "Flat", 2.0, 1.0, 1.0, 100.0),
     (2, "Alpha", "Mansion", 5.0, 4.0, 6.0, 900.0),
@@ -82,7 +85,7 @@ def test_the_unpruned_matrix_matches_plain_counting(spark, awkward_dir, tmp_path
     rows = sorted(matrix.collect(), key=lambda row: row[:2])
     listings = sorted(read_stacked(spark, awkward_dir).collect(), key=lambda row: row[:2])
     weights = {listing.loc: row.map_loc_sum_weighted for listing, row in zip(listings, rows)}
-    names = sorted(spark.read.parquet(f"{tmp_path}/feature_names.parquet").collect())
+    names = sorted(read_table(spark, str(tmp_path), "feature_names").collect())
 
     assert matrix.columns == ["dataset", "id", *(name.column_name for name in names), "price"]
     assert all(re.fullmatch("[a-z0-9_]+", name) for name in matrix.columns)
@@ -94,11 +97,11 @@ def test_the_pruned_matrix_has_the_listed_features(spark, small_dir, tmp_path):
     matrix = feature_tables.engineered_matrix(spark, small_dir, str(tmp_path))
     fixed = [name for name in FIXED_FEATURES if name not in PRUNED_FIXED_FEATURES]
     kept = feature_tables.engineered_columns(spark, small_dir).where("kept").collect()
-    names = spark.read.parquet(f"{tmp_path}/feature_names.parquet").collect()
+    names = read_table(spark, str(tmp_path), "feature_names").collect()
     assert len(fixed) == 19
     assert sorted(row.feature for row in names) == sorted(fixed + [row.feature for row in kept])
 
-    train, test = (spark.read.parquet(f"{tmp_path}/{t}_features.parquet") for t in ("train", "test"))
+    train, test = (read_table(spark, str(tmp_path), f"{t}_features") for t in ("train", "test"))
     assert train.columns == test.columns == matrix.columns[1:]
     shared = ["dataset", "id", *fixed, "price"]
     shown = feature_tables.engineered_features(spark, small_dir)

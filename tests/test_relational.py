@@ -52,7 +52,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, limit, jo
     table = small_table(spark, [("a", 1), (None, 2)], "key string, value int")
     looked_up = Lookup.of(table, ["key"], match_nulls).attach(rows)
     assert join in plan_of(looked_up)
-    assert_same_rows(looked_up.collect(), [("a", 1), ("A", None), (None, 2 if match_nulls else None)])
+    expected = [("a", 1), ("A", None), (None, 2 if match_nulls else None)]
+    assert_same_rows(looked_up.collect(), expected)
 
 
 def test_a_hot_key_of_a_large_lookup_is_split(spark, configure):

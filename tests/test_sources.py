@@ -68,10 +68,12 @@ def test_every_line_is_accepted_rejected_or_skipped(spark, awkward_dir, tmp_path
     accepted = deliveries.csv_scan(spark, awkward_dir, str(tmp_path))
     rejected = deliveries.csv_quarantine(spark, awkward_dir, str(tmp_path))
     counts = read_table(spark, str(tmp_path), "line_counts").collect()
-    assert sorted(counts) == [("sample.csv", 0, 1, 1), ("test.csv", 2, 1, 1), ("train.csv", 11, 18, 2)]
+    expected = [("train.csv", 11, 18, 2), ("test.csv", 2, 1, 1), ("sample.csv", 0, 1, 1)]
+    assert_same_rows(counts, expected)
     assert (accepted.count(), rejected.count()) == (13, 20)
     set_aside = read_table(spark, str(tmp_path), "delivery").where("status = 'rejected'")
-    assert_same_rows(set_aside.select(rejected.columns[1:]).collect(), rejected.drop("line_id").collect())
+    shared = ["file_name", "line_text", "reason"]
+    assert_same_rows(set_aside.select(shared).collect(), rejected.select(shared).collect())
 
 
 def test_an_export_loses_nothing_and_replaces_the_last_one(spark, tmp_path):
@@ -91,6 +93,15 @@ def test_an_export_spells_missing_values_as_nothing(spark, tmp_path):
     assert part.read_text() == "ID,a,price\n1,,\n"
 
 
+@pytest.mark.parametrize("foreign", ["export.csv", "export.csv/notes.txt"])
+def test_an_export_replaces_nothing_but_an_export(spark, tmp_path, foreign):
+    (tmp_path / foreign).parent.mkdir(exist_ok=True)
+    (tmp_path / foreign).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path), "export")
+    assert (tmp_path / foreign).read_text() == "keep me"
+
+
 def test_a_keyed_table_shows_only_complete_writes(spark, tmp_path):
     def rows(*pairs):
         return small_table(spark, pairs, "key string, value int")
@@ -135,5 +146,5 @@ def test_a_feed_can_be_merged_in_pieces_and_repeatedly(spark, awkward_dir, tmp_p
         merged = feed.merge_feed(train, events.where(piece), str(tmp_path))
     assert_same_rows(merged.collect(), expected)
     assert_same_rows(feed.merge_feed(train, events, str(tmp_path)).collect(), expected)
-    strays = read_table(spark, str(tmp_path), "events_without_id")
-    assert {row.event_id for row in strays.collect()} == {7, 8}
+    strays = KeyedTable(spark, f"{tmp_path}/set_aside", ["event_id"]).read()
+    assert sorted(row.event_id for row in strays.collect()) == [7, 8]

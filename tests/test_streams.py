@@ -1,4 +1,4 @@
-"""Each stream gets its rows in shuffled pieces, is restarted, and must repeat an unfinished batch."""
+"""Each stream gets shuffled pieces of a table, and must repeat a batch after a restart."""
 
 import shutil
 from pathlib import Path
@@ -64,7 +64,8 @@ def test_latest_listings_survive_restarts_and_set_strays_aside(spark, awkward_di
 
 
 def test_streamed_prices_equal_those_of_the_saved_model_in_a_batch(spark, small_dir, tmp_path):
-    stored = run_in_pieces(spark, streams.stream_score_listings, small_dir, "listing_feed", tmp_path)
+    job = streams.stream_score_listings
+    stored = run_in_pieces(spark, job, small_dir, "listing_feed", tmp_path)
     (saved,) = (tmp_path / "output").glob("model-*")
     events = read_table(spark, small_dir, "listing_feed").dropDuplicates(["event_id"])
     priced = Fitted.load(str(saved)).transform(events.withColumnRenamed("price", "asked"))
