@@ -16,6 +16,9 @@ from rooftree.workspace import Pinned, pin
 
 N_BINS = 256
 
+_BIN_CENTRES = (np.arange(N_BINS - 1) + 0.5) / (N_BINS - 1)
+_MAX_LANDMARKS = 4096
+
 # One fold's share of one cell, as it is packed.
 PART = np.dtype(
     [("cell", "i4"), ("fold", "i4"), ("n_rows", "f8"), ("mean", "f8"), ("scatter", "f8")]
@@ -54,24 +57,41 @@ def _bin_edges(cells: DataFrame, n_features: int) -> list[np.ndarray]:
     A feature with few enough distinct values is coded without loss. The first edge lies below
     every number and separates the missing values.
     """
-    probabilities = ", ".join(f"{(no + 0.5) / (N_BINS - 1)}D" for no in range(N_BINS - 1))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = [np.unique(row[~np.isnan(row)]) for row in _by_feature(batch[0], n_features)]
+            yield pa.record_batch({"values": [list(map(_landmarks, distinct))]})
+
+    probabilities = ", ".join(f"{probability}D" for probability in _BIN_CENTRES)
     found = (
-        cells.select(F.posexplode(FEATURES).alias("feature", "value"))
-        .where("value IS NOT NULL")
+        cells.select(FEATURES)
+        .mapInArrow(summarise, "values array<array<double>>")
+        .select(F.posexplode("values").alias("feature", "values"))
+        .select("feature", F.explode("values").alias("value"))
         .distinct()
         .groupBy("feature")
-        .agg(F.expr(f"array_distinct(percentile_approx(value, array({probabilities}), 100000))"))
+        .agg(F.expr(f"array_distinct(percentile_approx(value, array({probabilities}), 50000))"))
     )
     values = {feature: np.array(quantiles) for feature, quantiles in found.collect()}
     ascending = [values.get(feature, np.empty(0)) for feature in range(n_features)]
     return [np.append(-np.inf, known[:-1] / 2 + known[1:] / 2) for known in ascending]
 
 
+def _landmarks(distinct: np.ndarray) -> np.ndarray:
+    """Let quantiles stand for a batch's values if the feature is continuous, to shuffle less."""
+    return distinct if len(distinct) <= _MAX_LANDMARKS else np.quantile(distinct, _BIN_CENTRES)
+
+
+def _by_feature(vectors: pa.ListArray, n_features: int) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features).T.copy()
+
+
 def to_bins(vectors: pa.ListArray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """Code feature vectors as a byte matrix with one row per feature. Bin 0 means missing."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(edges))
-    values = np.where(np.isnan(values), -np.inf, values)
-    return np.array([np.searchsorted(*pair) for pair in zip(edges, values.T)], np.uint8)
+    values = _by_feature(vectors, len(edges))
+    values[np.isnan(values)] = -np.inf
+    return np.array([np.searchsorted(*pair) for pair in zip(edges, values)], np.uint8)
 
 
 def unpack(blocks: Sequence[dict], n_features: int) -> tuple[np.ndarray, np.ndarray]:
