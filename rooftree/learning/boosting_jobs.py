@@ -10,11 +10,10 @@ The blocks' measured size decides how the work is partitioned. Both ways grow th
 
 from __future__ import annotations
 
-import copy
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +37,8 @@ DEFAULT_TASK_BYTES = 256 << 20
 # When partitioned by block, the cells' running predictions are stored after this many trees.
 TREES_PER_SAVE = 5
 
+_Batches = Iterator[pa.RecordBatch]
+
 
 class GrowthRules(NamedTuple):
     """What tasks need to know of `BoostedTrees`, whose fields of the same names these are."""
@@ -111,121 +112,116 @@ def grow_trees(binned: BinnedCells, courses: Sequence[Course]) -> None:
 def _grow_by_block(blocks: DataFrame, n_cuts: Sequence[int], courses: Sequence[Course]) -> None:
     folder = new_folder(blocks.sparkSession, "boosting")
     paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
-    state = _ScoredBlocks(blocks, _BlockReader(len(n_cuts), courses, n_applied=0))
-    while growing := {no: np.empty(0, SPLIT) for no, c in enumerate(courses) if not c.finished}:
-        n_trees = max(len(course.trees) for course in courses)
-        if n_trees and n_trees % TREES_PER_SAVE == 0:
-            state.with_current_scores().write.parquet(path := next(paths), mode="overwrite")
-            stored = blocks.sparkSession.read.parquet(path)
-            state = _ScoredBlocks(stored, _BlockReader(len(n_cuts), courses, n_trees))
+    n_saved = 0
+
+    def reader() -> _BlockReader:
+        recent = [replace(course, trees=course.trees[n_saved:], errors=[]) for course in courses]
+        return _BlockReader(n_cuts, recent)
+
+    while active := [number for number, course in enumerate(courses) if not course.finished]:
+        if len(courses[active[0]].trees) == n_saved + TREES_PER_SAVE:
+            _with_scores(blocks, reader()).write.parquet(path := next(paths), mode="overwrite")
+            blocks, n_saved = blocks.sparkSession.read.parquet(path), n_saved + TREES_PER_SAVE
+        growing = {number: np.empty(0, SPLIT) for number in active}
         for _ in range(courses[0].rules.depth):
-            level = state.next_splits(growing, n_cuts)
-            growing = {no: np.concatenate([tree, *level[no]]) for no, tree in growing.items()}
+            growing = _add_level(blocks, reader(), growing)
         for number, tree in growing.items():
             courses[number].trees.append(tree)
-        for number, error in state.held_out_errors(list(growing)).items():
+        for number, error in _held_out_errors(blocks, reader(), active).items():
             courses[number].record(error)
 
 
 @dataclass(frozen=True)
 class _BlockReader:
-    """Unpacks blocks in a task. Their stored scores cover the first `n_applied` trees."""
+    """Unpacks blocks in a task. The courses hold only the trees that the blocks' scores lack."""
 
-    n_features: int
+    n_cuts: Sequence[int]
     courses: Sequence[Course]
-    n_applied: int
 
-    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    def read(self, batches: _Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield each block's bins, its parts, and its current scores in every course."""
         for block in (block for batch in batches for block in batch.to_pylist()):
-            bins, parts = unpack([block], self.n_features)
-            if self.n_applied:
+            bins, parts = unpack([block], len(self.n_cuts))
+            if "scores" in block:
                 scores = np.frombuffer(block["scores"]).reshape(len(self.courses), -1).copy()
             else:
-                bases = [course.base for course in self.courses]
-                scores = np.outer(bases, np.ones(bins.shape[1]))
+                scores = np.outer([course.base for course in self.courses], np.ones(bins.shape[1]))
             for row, course in zip(scores, self.courses):
-                for tree in course.trees[self.n_applied :]:
+                for tree in course.trees:
                     row += (course.rules.learning_rate * leaf_steps(tree)).take(leaves(bins, tree))
             yield bins, parts, scores
 
 
-@dataclass(frozen=True)
-class _ScoredBlocks:
-    """The passes over all blocks. Courses are referred to by their position."""
-
-    blocks: DataFrame
-    reader: _BlockReader
-
-    def next_splits(
-        self, growing: Mapping[int, np.ndarray], n_cuts: Sequence[int]
-    ) -> dict[int, list[np.ndarray]]:
-        """Choose the next level of each course's growing tree, node by node."""
-        reader, rules = self.reader, self.reader.courses[0].rules
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = defaultdict(float)
-            for bins, parts, scores in reader.read(batches):
-                candidates = SplitCandidates(bins, n_cuts, bundle=False)
-                for no, tree in growing.items():
-                    mass = _Labels(parts, bins.shape[1], reader.courses[no]).mass(scores[no])
-                    totals[no] += candidates.sums(leaves(bins, tree), len(tree) + 1, mass)
-            for no, sums in totals.items():
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"course": no, "node": node, "sums": sums[:, node].tobytes()}
-                        for node in range(sums.shape[1])
-                    ]
-                )
-
-        def choose(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            shares = (share for batch in batches for share in batch["sums"].to_pylist())
-            sums = sum(map(np.frombuffer, shares)).reshape(2, 1, -1)
-            ids = candidate_ids(n_cuts, range(len(n_cuts)))
-            split = best_splits(sums, ids, rules.l2, rules.min_rows).tobytes()
-            no, node = (part.as_py() for part in key)
-            yield pa.RecordBatch.from_pylist([{"course": no, "node": node, "split": split}])
-
-        chosen = (
-            self.blocks.mapInArrow(add_up, "course bigint, node bigint, sums binary")
-            .groupBy("course", "node")
-            .applyInArrow(choose, "course bigint, node bigint, split binary")
-        )
-        level = defaultdict(list)
-        for number, _, split in sorted(chosen.collect()):
-            level[number].append(np.frombuffer(split, SPLIT))
-        return level
-
-    def held_out_errors(self, numbers: Sequence[int]) -> dict[int, float]:
-        """Add up the squared error that each of the named courses has on its held-out rows."""
-        reader = self.reader
-
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for bins, parts, scores in reader.read(batches):
-                labels = [_Labels(parts, bins.shape[1], reader.courses[no]) for no in numbers]
-                errors = [part.held_out_error(scores[no]) for no, part in zip(numbers, labels)]
-                yield pa.record_batch({"course": numbers, "error": errors})
-
-        errors = self.blocks.mapInArrow(measure, "course bigint, error double")
-        return dict(errors.groupBy("course").sum("error").collect())
-
-    def with_current_scores(self) -> DataFrame:
-        """Give the blocks with scores that cover all trees so far."""
-        reader = self.reader
-
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for arrays in reader.read(batches):
-                yield pa.record_batch([[a.tobytes()] for a in arrays], ["bins", "parts", "scores"])
-
-        return self.blocks.mapInArrow(update, "bins binary, parts binary, scores binary")
+def _add_level(
+    blocks: DataFrame, reader: _BlockReader, growing: Mapping[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """Deepen the growing tree of each numbered course by one level, in one pass."""
+    rules, n_cuts = reader.courses[0].rules, reader.n_cuts
+
+    def add_up(batches: _Batches) -> _Batches:
+        totals = defaultdict(float)
+        for bins, parts, scores in reader.read(batches):
+            candidates = SplitCandidates(bins, n_cuts, bundle=False)
+            for no, tree in growing.items():
+                mass = _Labels(parts, bins.shape[1], reader.courses[no]).mass(scores[no])
+                totals[no] += candidates.sums(leaves(bins, tree), len(tree) + 1, mass)
+        for no, sums in totals.items():
+            nodes = range(sums.shape[1])
+            shares = [sums[:, node].tobytes() for node in nodes]
+            yield pa.record_batch({"course": [no] * len(nodes), "node": nodes, "sums": shares})
+
+    # These annotations make Spark stream a group's batches instead of loading them all.
+    def choose(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        shares = (share for batch in batches for share in batch["sums"].to_pylist())
+        sums = sum(map(np.frombuffer, shares)).reshape(2, 1, -1)
+        ids = candidate_ids(n_cuts, range(len(n_cuts)))
+        split = best_splits(sums, ids, rules.l2, rules.min_rows).tobytes()
+        no, node = (part.as_py() for part in key)
+        yield pa.record_batch({"course": [no], "node": [node], "split": [split]})
+
+    chosen = (
+        blocks.mapInArrow(add_up, "course bigint, node bigint, sums binary")
+        .groupBy("course", "node")
+        .applyInArrow(choose, "course bigint, node bigint, split binary")
+    )
+    pieces = {number: [tree] for number, tree in growing.items()}
+    for number, _, split in sorted(chosen.collect()):
+        pieces[number].append(np.frombuffer(split, SPLIT))
+    return {number: np.concatenate(tree) for number, tree in pieces.items()}
+
+
+def _held_out_errors(
+    blocks: DataFrame, reader: _BlockReader, active: list[int]
+) -> dict[int, float]:
+    """Add up the squared error that each of the active courses has on its watched fold."""
+
+    def measure(batches: _Batches) -> _Batches:
+        for bins, parts, scores in reader.read(batches):
+            labels = [_Labels(parts, bins.shape[1], reader.courses[no]) for no in active]
+            errors = [each.held_out_error(scores[no]) for no, each in zip(active, labels)]
+            yield pa.record_batch({"course": active, "error": errors})
+
+    errors = blocks.mapInArrow(measure, "course bigint, error double")
+    return dict(errors.groupBy("course").sum("error").collect())
+
+
+def _with_scores(blocks: DataFrame, reader: _BlockReader) -> DataFrame:
+    """Give the blocks with scores that cover all trees so far."""
+
+    def update(batches: _Batches) -> _Batches:
+        for arrays in reader.read(batches):
+            columns = [[array.tobytes()] for array in arrays]
+            yield pa.record_batch(columns, ["bins", "parts", "scores"])
+
+    return blocks.mapInArrow(update, "bins binary, parts binary, scores binary")
 
 
 def _grow_by_fold(blocks: DataFrame, n_cuts: Sequence[int], courses: Sequence[Course]) -> None:
     def grow(received: pa.Table) -> pa.Table:
         number = received["course"][0].as_py()
-        course = copy.deepcopy(courses[number])
+        course = replace(courses[number], trees=[], errors=[])
         rules = course.rules
         bins, parts = unpack(received.to_pylist(), len(n_cuts))
         candidates = SplitCandidates(bins, n_cuts, bundle=True)

@@ -102,8 +102,9 @@ def outside_fold(cells: DataFrame, fold: int, label: str) -> DataFrame:
 
 
 def spread(cells: Pinned, keys: Sequence[str], n_features: int) -> DataFrame:
-    """Repartition narrow cells for the far heavier work on their feature vectors."""
+    """Lay narrow cells out, in a repeatable order, for the heavier work on their features."""
     cores = cells.frame.sparkSession.sparkContext.defaultParallelism
     to_use_cores = min(cores, math.ceil(cells.n_rows / _MIN_CELLS_PER_TASK))
     to_bound_tasks = math.ceil(cells.n_rows * n_features / _MAX_VALUES_PER_TASK)
-    return cells.frame.repartition(max(1, to_use_cores, to_bound_tasks), *map(column, keys))
+    parts = cells.frame.repartition(max(1, to_use_cores, to_bound_tasks), *map(column, keys))
+    return parts.sortWithinPartitions(*map(column, keys))

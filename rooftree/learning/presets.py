@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor, Regressor
 
 from rooftree.learning.boosting import BoostedTrees
@@ -14,7 +16,9 @@ BOOSTERS = {
     "leaf_boost": BoostedTrees(depth=5, learning_rate=0.1, max_trees=100, l2=0.0, min_rows=20),
     "fast_boost": BoostedTrees(depth=6, learning_rate=0.3, max_trees=100, l2=1.0),
 }
-MODEL_NAMES = (*BOOSTERS, "forest", "linear")
+# For final predictions, the shallow trees are all grown before the best iteration is chosen.
+_NAMED_BOOSTERS = {**BOOSTERS, "patient_leaf_boost": replace(BOOSTERS["leaf_boost"], patience=100)}
+MODEL_NAMES = (*_NAMED_BOOSTERS, "forest", "linear")
 
 ModelChoice = str | Learner | Regressor
 
@@ -39,4 +43,4 @@ def learner_for(model: ModelChoice, seed: int = 42) -> Learner:
         return MLlibRegressor(forest, on_cells=True)
     if model == "linear":
         return MLlibRegressor(LinearRegression(solver="normal", tol=1e-12), on_cells=True)
-    return BOOSTERS[model] if isinstance(model, str) else model
+    return _NAMED_BOOSTERS[model] if isinstance(model, str) else model

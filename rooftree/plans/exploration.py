@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.operators.ordering import head_rows
-from rooftree.operators.relational import attach_columns, stack_tables, table_shape
+from rooftree.operators.relational import stack_tables, table_shape
 from rooftree.plans.listings import (
     CATEGORIES,
     COUNTS,
@@ -34,8 +34,7 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = dict(zip([TRAIN, TEST], read_both(spark, data_dir)))
     heads = {tag: head_rows(table, [KEY]) for tag, table in tables.items()}
     shapes = {tag: table_shape(table) for tag, table in tables.items()}
-    shown = attach_columns(stack_tables(heads, DATASET), stack_tables(shapes, DATASET), [DATASET])
-    listed = shown.where("row_no IS NOT NULL")
+    listed = stack_tables(heads, DATASET).join(stack_tables(shapes, DATASET), DATASET)
     return listed.select(DATASET, "row_no", KEY, *FIELDS, "table_rows", "table_columns")
 
 

@@ -12,12 +12,7 @@ from rooftree.learning.screening import correlate_with_label
 from rooftree.operators.levels import Vocabulary
 from rooftree.operators.relational import fill_missing, split_by_tag, stack_tables
 from rooftree.plans.listings import DATASET, KEY, LABEL, TEST, TRAIN, read_priced, read_stacked
-from rooftree.plans.recipes import (
-    FIXED_FEATURES,
-    INDICATOR_BLOCKS,
-    learn_features,
-    list_level_features,
-)
+from rooftree.plans.recipes import INDICATOR_BLOCKS, learn_features, list_level_features
 from rooftree.sources.tables import write_tables
 from rooftree.workspace import new_folder, small_table
 
@@ -37,14 +32,16 @@ def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables({TRAIN: fill_missing(train), TEST: test}, DATASET)
 
 
-def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full recipe on all listings, and show the 27 features that any data has.
+def engineered_features(
+    spark: SparkSession, data_dir: str, feature_set: str = "fixed"
+) -> DataFrame:
+    """Run the feature recipe on all listings, with the same features for both tables.
 
-    `engineered_matrix` writes the same tables with the features that exist once per level.
+    The `fixed` set is the 27 features that any data has. `unpruned` also delivers those that
+    `engineered_columns` lists, under the same names, and `pruned` leaves out the weak ones.
     """
     listings = read_stacked(spark, data_dir)
-    tables = build_feature_tables(listings, learn_features(listings, "unpruned"))
-    train, test = (table.select(KEY, *FIXED_FEATURES, LABEL) for table in tables)
+    train, test = build_feature_tables(listings, learn_features(listings, feature_set))
     return stack_tables({TRAIN: train, TEST: test}, DATASET)
 
 

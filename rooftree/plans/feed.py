@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.columns import null_non_finite
 from rooftree.operators import relational
-from rooftree.plans.listings import FIELDS, KEY, read_train
+from rooftree.plans.listings import FEED_TABLE, FIELDS, KEY, read_train
 from rooftree.sources.keyed_table import KeyedTable
 from rooftree.sources.tables import read_table
 from rooftree.workspace import concurrently, new_folder
 
-FEED_TABLE = "listing_feed"
 EVENT_KEY = "event_id"
 # A listing's events take effect in this order, whenever they arrive. No time sorts earliest.
 EVENT_ORDER = ("changed_at", EVENT_KEY)

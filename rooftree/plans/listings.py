@@ -12,7 +12,10 @@ from rooftree.operators.relational import align_columns, stack_tables
 from rooftree.sources.tables import read_table
 from rooftree.workspace import concurrently
 
-TRAIN_TABLE, TEST_TABLE = "housing_train", "housing_test"
+TRAIN_TABLE = "housing_train"
+TEST_TABLE = "housing_test"
+TEMPLATE_TABLE = "sample_submission"
+FEED_TABLE = "listing_feed"
 
 KEY = "id"
 LABEL = "price"

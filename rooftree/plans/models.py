@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from rooftree.learning.cells import FoldedRows
 from rooftree.learning.ensemble import PREDICTION
 from rooftree.learning.features import ColumnFeatures, FeatureSet
-from rooftree.learning.presets import BOOSTERS
-from rooftree.learning.validation import TRACKED_METRICS, Experiment, Validation
+from rooftree.learning.presets import BOOSTERS, ModelChoice, check_model
+from rooftree.learning.validation import TRACKED_METRICS, Experiment, Validation, check_scaler
 from rooftree.operators.curves import best_scores
 from rooftree.operators.relational import stack_tables
-from rooftree.operators.splits import FOLD, Holdout, KFold, Split
+from rooftree.operators.splits import FOLD, Holdout, KFold, Split, split_named
 from rooftree.plans.listings import (
     COUNTS,
     INPUTS,
@@ -135,10 +135,18 @@ def boosting_curve(spark: SparkSession, data_dir: str, output_dir: str | None =
     return curve.drop(FOLD)
 
 
-def cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate one boosted model on the engineered features, fold by fold."""
-    experiment = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS))
-    return experiment.run("leaf_boost").fold_errors()
+def cv_score(
+    spark: SparkSession,
+    data_dir: str,
+    model: ModelChoice = "leaf_boost",
+    scaler: str | None = None,
+    split_method: str = "kfold",
+) -> DataFrame:
+    """Cross-validate one model on the engineered features, fold by fold."""
+    check_model(model)
+    check_scaler(scaler)
+    folded, features = prepare(spark, data_dir, "pruned", split_named(split_method))
+    return Experiment(folded, features, scaler).run(model).fold_errors()
 
 
 def leak_free_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +195,7 @@ def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every test listing with each fold's model, keeping the predictions apart."""
-    fitted = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS)).run("leaf_boost")
+    fitted = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS)).run("patient_leaf_boost")
     return fitted.ensemble.predict_each(read_test(spark, data_dir)).select(KEY, FOLD, PREDICTION)
 
 

@@ -14,10 +14,12 @@ from rooftree.plans.listings import (
     CATEGORIES,
     COUNTS,
     DATASET,
+    FEED_TABLE,
     INPUTS,
     KEY,
     LABEL,
     PAIR,
+    TEMPLATE_TABLE,
     TEST,
     read_both,
     read_stacked,
@@ -47,7 +49,7 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut feed events down to the key and the feature columns of training, in training order."""
-    feed = null_non_finite(read_table(spark, data_dir, "listing_feed"))
+    feed = null_non_finite(read_table(spark, data_dir, FEED_TABLE))
     return relational.align_columns(feed, [KEY, *INPUTS])
 
 
@@ -125,9 +127,16 @@ def _with_size_features(listings: DataFrame) -> DataFrame:
     )
 
 
+def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the template's price column beside the test listings, keeping the ids of both."""
+    template = null_non_finite(read_table(spark, data_dir, TEMPLATE_TABLE))
+    placeholders = relational.group_mean(template, [KEY], [LABEL])
+    return relational.attach_columns(read_test(spark, data_dir), placeholders, [KEY])
+
+
 def submission_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the predictions template against the test listings, id by id."""
-    template = read_table(spark, data_dir, "sample_submission")
+    template = read_table(spark, data_dir, TEMPLATE_TABLE)
     return check_template(read_test(spark, data_dir), template)
 
 

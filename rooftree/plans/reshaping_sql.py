@@ -60,6 +60,13 @@ SELECT_LIKE = f"WITH {LISTINGS} SELECT dataset, id, {_CHECKS} FROM listings"
 
 LABEL_LAST = f"WITH {TRAIN} SELECT * EXCLUDE (pair, price), {_SIZES}, price FROM train"
 
+ATTACH_COLUMNS = f"""
+WITH {LISTINGS}, template AS (
+  SELECT id, avg(price) FILTER (isfinite(price)) AS price FROM sample_submission GROUP BY id
+)
+SELECT * EXCLUDE (pair) FROM test FULL JOIN template USING (id)
+"""
+
 SUBMISSION_CHECK = """
 SELECT id, coalesce(listed, false) AS in_test, coalesce(n, 0) AS template_rows,
        CASE WHEN NOT in_test THEN 'unknown' WHEN template_rows = 0 THEN 'absent'

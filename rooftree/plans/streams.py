@@ -18,10 +18,11 @@ from rooftree.operators.lookup import LookupModel
 from rooftree.operators.splits import NoHoldout
 from rooftree.plans.deliveries import LAYOUTS, TEST_FILE, TRAIN_FILE
 from rooftree.plans.experiment_logs import scorable
-from rooftree.plans.feed import EVENT_KEY, EVENT_ORDER, FEED_TABLE
+from rooftree.plans.feed import EVENT_KEY, EVENT_ORDER
 from rooftree.plans.listings import (
     CATEGORIES,
     DATASET,
+    FEED_TABLE,
     FIELDS,
     INPUTS,
     KEY,

@@ -42,7 +42,7 @@ class PricingSettings:
     seed: int = 0
     verbosity: int = 0
     scoring_model: ModelChoice = "slow_boost"
-    predicting_model: ModelChoice = "leaf_boost"
+    predicting_model: ModelChoice = "patient_leaf_boost"
     feature_set: str = "pruned"
     scaler: str | None = None
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -34,15 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder:
-                if context.master.partition("[")[0] != "local":
-                    raise ValueError(
-                        f"set {CHECKPOINT_SETTING} to a folder that every executor can reach"
-                    )
-                folder = tempfile.mkdtemp(prefix="rooftree-")
-            context.setCheckpointDir(folder)
+        configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if configured:
+            if not current or posixpath.normpath(urlparse(configured).path) not in current:
+                context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
+                raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="rooftree-"))
         return context.getCheckpointDir()
 
 

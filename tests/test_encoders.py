@@ -63,6 +63,12 @@ def test_too_wide_a_dense_layout_is_refused(fitted_on, monkeypatch):
     assert model.transform(fitted_on).first().width == 3
 
 
+def test_columns_may_have_the_names_that_a_vocabulary_uses(spark):
+    df = spark.range(3).selectExpr("-id AS position", "id AS n_rows", "7 AS column_no")
+    coded = OrdinalEncoder(df.columns).fit(df).transform(df).drop(*df.columns)
+    assert sorted(coded.collect()) == [(0, 2, 0), (1, 1, 0), (2, 0, 0)]
+
+
 def test_codes_and_ranks_of_very_many_levels(spark, configure):
     configure({BROADCAST_SETTING: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False})
     df = spark.range(30_000).selectExpr("id", "lpad(id, 5, '0') AS key", "id % 2 AS odd")

@@ -43,6 +43,12 @@ def test_fold_scores(spark, small_dir, priced, job):
     assert np.allclose(folds["cv_rmse"], folds["rmse"].mean())
 
 
+@pytest.mark.parametrize("choice", ["model", "scaler", "split_method"])
+def test_unknown_choices_are_refused_before_reading(spark, choice):
+    with pytest.raises(ValueError, match="unknown"):
+        models.cv_score(spark, "no-such-folder", **{choice: "magic"})
+
+
 def test_scaling_does_not_change_what_trees_learn(spark, small_dir):
     scores = models.scaled_cv_score(spark, small_dir).toPandas()
     assert list(scores["scaler"]) == ["none", "standard", "minmax"]

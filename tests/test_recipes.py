@@ -103,6 +103,9 @@ def test_the_pruned_matrix_has_the_listed_features(spark, small_dir, tmp_path):
 
     train, test = (read_table(spark, str(tmp_path), f"{t}_features") for t in ("train", "test"))
     assert train.columns == test.columns == matrix.columns[1:]
+    by_own_name = feature_tables.engineered_features(spark, small_dir, "pruned")
+    assert "bathroom_1.5_loc_sum" in by_own_name.columns
+    assert by_own_name.toDF(*matrix.columns).dtypes == matrix.dtypes
     shared = ["dataset", "id", *fixed, "price"]
     shown = feature_tables.engineered_features(spark, small_dir)
     assert_same_rows(matrix.select(shared).collect(), shown.select(shared).collect())
