@@ -72,8 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(plans.__name__).setLevel(logging.INFO)
     if options.command == "jobs":
-        for name, job in sorted(find_jobs().items()):
-            print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
+        jobs = sorted(find_jobs().items())
+        print("\n".join(f"{name:29}{job.__doc__.splitlines()[0]}" for name, job in jobs))
     elif options.command == "run":
         _run_job(options.job, options.data_dir, options.output_dir)
     else:

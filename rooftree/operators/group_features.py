@@ -23,7 +23,7 @@ from rooftree.operators.levels import (
     per_level,
 )
 from rooftree.operators.lookup import Lookup, LookupModel
-from rooftree.operators.relational import align_columns, group_mean, group_sum, where_present
+from rooftree.operators.relational import group_mean, where_present
 from rooftree.stages import Fitter
 
 
@@ -60,6 +60,7 @@ class GroupLevelCounts(Fitter):
         rows = where_present(dataset, [self.key]).withColumn("_key", column(self.key))
         count = weighted_count(self.weight_col).alias("_count")
         counts = per_level(rows, vocabulary.columns, count, within=["_key"])
+        counts = counts.where(F.col("column_no").isin(*map(vocabulary.columns.index, self.columns)))
 
         level = ["column_no", *level_slots(vocabulary.columns).values()]
         positions = vocabulary.levels.select(*level, "position")
@@ -87,18 +88,23 @@ def weighted_level_totals(counts: DataFrame, key: str, name: str, weight_col: st
     which are 0 for indicators that the key never sets. Null keys form no group.
     """
     weight = F.expr(f"max({hot_value_sql(name, weight_col)}) AS _weight")
-    vocabulary = Vocabulary.learn(counts, [name], weight)
-    keyed = where_present(counts, [key])
-    coded = align_columns(vocabulary.coder().transform(keyed), [key, f"{name}_level_no", "n_rows"])
-    every_level = f"explode(sequence(0L, {vocabulary.width - 1}L)) AS level_no"
-    zeros = keyed.select(column(key)).distinct().selectExpr("*", every_level, "0L AS n_rows")
-    totals = group_sum(zeros.union(coded), [key, "level_no"], ["n_rows"])
-    weights = levels_of(vocabulary.levels, [name], name, "level_no", "_weight")
-    weighted = Lookup(weights, ["level_no"], vocabulary.n_bytes).attach(totals)
-    return weighted.selectExpr(
+    vocabulary = Vocabulary.learn(counts, [key, name], weight)
+    n_keys, width = vocabulary.sizes
+    keys = levels_of(vocabulary.levels, [key, name], key, "level_no AS _key_no")
+    levels = levels_of(vocabulary.levels, [key, name], name, "level_no", "_weight")
+    slot = column(f"{key}_level_no") * width + column(f"{name}_level_no")
+    found = vocabulary.coder().transform(counts).select(slot.alias("_slot"), "n_rows")
+    # The keys' vectors lie end to end in one range of slots, which Spark divides evenly.
+    slots = counts.sparkSession.range(n_keys * width).selectExpr(
+        "id AS _slot", f"id div {width} AS _key_no", f"id - id div {width} * {width} AS level_no"
+    )
+    slots = slots.join(found, "_slot", "left")
+    slots = Lookup(keys, ["_key_no"], vocabulary.n_bytes).attach(slots)
+    slots = Lookup(levels, ["level_no"], vocabulary.n_bytes).attach(where_present(slots, [key]))
+    return slots.selectExpr(
         quoted(key),
         "int(level_no) AS level_no",
         quoted(name),
-        "n_rows",
-        "n_rows * _weight AS weighted_count",
+        "coalesce(n_rows, 0) AS n_rows",
+        "coalesce(n_rows, 0) * _weight AS weighted_count",
     )
