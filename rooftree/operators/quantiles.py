@@ -8,9 +8,11 @@ rank. That narrows the search some two-thousandfold per pass, and ties cost noth
 from __future__ import annotations
 
 import math
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,8 @@ BINS_PER_PASS = 2048
 # The first pass knows no range yet, so it bins by logarithm, which covers every number.
 BINS_PER_LOG_UNIT = 64
 
+_MAX_SCAN_FILTERS = 32
+
 
 @dataclass(frozen=True)
 class RankedValues:
@@ -50,6 +54,16 @@ class _Bin(NamedTuple):
     low: float
     high: float
 
+    def holds(self, rank: int) -> bool:
+        return self.first <= rank <= self.last
+
+    @property
+    def part_width(self) -> float | None:
+        """The width of the parts to cut this bin into, or None to list its values."""
+        size = self.last - self.first + 1
+        width = (float(self.high) - float(self.low)) / min(BINS_PER_PASS, math.isqrt(size))
+        return width if size > BINS_PER_PASS and width > 0 else None
+
 
 def exact_quantiles(
     df: DataFrame, series: Mapping[str, ColumnOrName], probabilities: Sequence[float]
@@ -71,8 +85,9 @@ def order_statistics(
 
     `ranks` receives the number of values of a non-empty series and names the wanted ranks.
     """
-    exploded = F.posexplode(F.array(*map(column, series.values())))
-    values = df.select(exploded.alias("series", "value")).where(is_finite("value"))
+    columns = dict(enumerate(map(column, series.values())))
+    values = _one_per_row(df, columns).where(is_finite("value"))
+    kind = values.schema["value"].dataType.simpleString()
     magnitude = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {BINS_PER_LOG_UNIT})")
     bins = _count_bins(values.withColumn("first", F.lit(0)), magnitude)
 
@@ -82,28 +97,34 @@ def order_statistics(
     while bins:
         unsettled = set()
         for piece in bins:
-            for rank in wanted[piece.series]:
+            for rank in filter(piece.holds, wanted[piece.series]):
                 if rank == piece.last:
                     found[piece.series][rank] = piece.high
-                elif piece.first <= rank < piece.last:
-                    if rank == piece.first or piece.low == piece.high:
-                        found[piece.series][rank] = piece.low
-                    else:
-                        unsettled.add(piece)
-        bins = _subdivide(values, sorted(unsettled)) if unsettled else []
+                elif rank == piece.first or piece.low == piece.high:
+                    found[piece.series][rank] = piece.low
+                else:
+                    unsettled.add(piece)
+        bins = _subdivide(df, columns, kind, sorted(unsettled)) if unsettled else []
     return {name: RankedValues(counts.get(no, 0), found[no]) for no, name in enumerate(series)}
 
 
-def _subdivide(values: DataFrame, bins: Sequence[_Bin]) -> list[_Bin]:
+def _one_per_row(df: DataFrame, columns: Mapping[int, Column]) -> DataFrame:
+    entries = [F.struct(F.lit(no).alias("series"), c.alias("value")) for no, c in columns.items()]
+    return df.select(F.inline(F.array(*entries)))
+
+
+def _subdivide(
+    df: DataFrame, columns: Mapping[int, Column], kind: str, bins: Sequence[_Bin]
+) -> list[_Bin]:
     """Cut each bin into equal parts, or into its single values once it has few."""
-    rows = []
-    for piece in bins:
-        width = (float(piece.high) - float(piece.low)) / BINS_PER_PASS
-        is_large = piece.last - piece.first >= BINS_PER_PASS and width > 0
-        rows.append((piece.series, piece.first, piece.low, piece.high, width if is_large else None))
-    kind = values.schema["value"].dataType.simpleString()
+    if len(bins) <= _MAX_SCAN_FILTERS:
+        # This lets the scan skip whole row groups, and drops most other rows right after it.
+        ranges = [columns[piece.series].between(piece.low, piece.high) for piece in bins]
+        df = df.where(reduce(operator.or_, ranges))
+    values = _one_per_row(df, {piece.series: columns[piece.series].cast(kind) for piece in bins})
+    rows = [(piece.series, piece.first, piece.low, piece.high, piece.part_width) for piece in bins]
     schema = f"series int, first bigint, low {kind}, high {kind}, width double"
-    bounds = Lookup(small_table(values.sparkSession, rows, schema), ["series"], 48 * len(rows))
+    bounds = Lookup(small_table(df.sparkSession, rows, schema), ["series"], n_bytes=56 * len(rows))
     inside = bounds.attach(values, "inner").where("value >= low AND value <= high")
     part = F.expr("floor((double(value) - double(low)) / width)")
     return _count_bins(inside, part, F.expr("CASE WHEN width IS NULL THEN value END"))
