@@ -16,7 +16,7 @@ from rooftree.learning.cells import WEIGHT, outside_fold
 from rooftree.learning.features import FEATURES
 from rooftree.learning.training import TrainingData
 from rooftree.operators.splits import FOLD
-from rooftree.workspace import concurrently
+from rooftree.workspace import concurrently, on_all_cores
 
 _VECTOR, _PREDICTION = "_vector", "_prediction"
 
@@ -45,7 +45,7 @@ class MLlibRegressor:
             settings["weightCol"] = WEIGHT
         else:
             rows = data.folded.rows.where(F.col(FOLD) != fold)
-            examples = data.features.transform(_on_all_cores(rows))
+            examples = data.features.transform(on_all_cores(rows))
             examples = examples.withColumnRenamed(data.folded.label, "_label")
         params = {self.estimator.getParam(name): value for name, value in settings.items()}
         return self.estimator.fit(_with_vector(examples, fills), params)
@@ -84,9 +84,3 @@ def _values_below_minimum(data: TrainingData) -> list[float]:
 def _with_vector(df: DataFrame, fills: Sequence[float]) -> DataFrame:
     filled = ", ".join(f"coalesce({FEATURES}[{no}], {fill!r}D)" for no, fill in enumerate(fills))
     return df.withColumn(_VECTOR, array_to_vector(F.expr(f"array({filled})")))
-
-
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that is stored in fewer pieces than there are cores. A large one stays put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -14,7 +14,7 @@ from rooftree.operators.relational import fill_missing, split_by_tag, stack_tabl
 from rooftree.plans.listings import DATASET, KEY, LABEL, TEST, TRAIN, read_priced, read_stacked
 from rooftree.plans.recipes import INDICATOR_BLOCKS, learn_features, list_level_features
 from rooftree.sources.tables import write_tables
-from rooftree.workspace import new_folder, small_table
+from rooftree.workspace import new_folder, on_all_cores, small_table
 
 
 def build_feature_tables(
@@ -60,7 +60,8 @@ def engineered_matrix(
     """
     listings = read_stacked(spark, data_dir)
     features = learn_features(listings, "pruned" if prune else "unpruned")
-    train, test = build_feature_tables(listings, features, list(map(portable_name, features.names)))
+    portable = [portable_name(name) for name in features.names]
+    train, test = build_feature_tables(on_all_cores(listings), features, portable)
     names = small_table(
         spark,
         [(no, *pair) for no, pair in enumerate(zip(train.columns[1:-1], features.names), start=1)],

@@ -14,7 +14,7 @@ from rooftree.operators.levels import present_levels
 from rooftree.operators.relational import where_present
 
 NORMAL_QUANTILE_95 = 1.96
-BOOTSTRAP_BUCKETS = 4096
+BOOTSTRAP_BUCKETS = 1024
 
 
 def mean_intervals(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -51,7 +51,7 @@ def bootstrap_intervals(
     """Give the mean per group with a percentile bootstrap interval, `ci_low` to `ci_high`.
 
     Each row is dealt into one of its group's buckets by a seeded hash of its unique `key`, and
-    the buckets are what is drawn with replacement. In a small group a bucket is a single row. In
+    the buckets are what is drawn with replacement. In a small group most buckets are one row. In
     a large one, random buckets have the same sampling distribution of the mean as their rows. So
     every row counts, but the table is read once and resampling costs the same at any size.
     """

@@ -121,6 +121,12 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> lis
         return [future.result() for future in running]
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread a table that is stored in fewer pieces than there are cores. A large one stays put."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows, such as one per fold, into a table without starting a job."""
     fields = T.StructType.fromDDL(schema)
