@@ -10,6 +10,7 @@ from rooftree.plans import feature_tables, models, submissions
 from rooftree.plans.listings import INPUTS, read_priced, read_test
 from rooftree.sources.tables import read_table
 from rooftree.stages import Fitted
+from tests.handmade import write_tables
 from tests.support import assert_same_rows, assert_sensible_prices, read_export
 
 
@@ -177,6 +178,30 @@ def test_engineered_features_beat_the_baseline(spark, small_dir, priced, tmp_pat
     assert read_table(spark, str(tmp_path), "fold_errors").count() == 10
 
 
+@pytest.mark.parametrize(
+    "counts",
+    [
+        lambda a, b: (a, b, None),
+        lambda a, b: (a, 0.1, b),
+        lambda a, b: (a, a, b),
+        lambda a, b: (a, b, 0.3 * a + 0.7 * b + 1),
+    ],
+    ids=["one_missing", "one_constant", "two_equal", "collinear"],
+)
+def test_least_squares_finds_one_of_several_equally_good_fits(spark, tmp_path, counts):
+    random = np.random.default_rng(5)
+    a, b = random.integers(1, 9, (2, 500)).astype(float)
+    prices = 4e5 * a + 1e5 * b + random.normal(5e5, 3e5, 500)
+    rows = [(no, None, None, *counts(a[no], b[no]), prices[no]) for no in range(500)]
+    fits = models.linear_cv_score(spark, write_tables(tmp_path, {"housing_train": rows})).collect()
+    design = np.array([[1, *(count or 0 for count in row[3:6])] for row in rows])
+    for fit in fits:
+        is_fit = np.arange(500) // 100 + 1 != fit.fold
+        best = design @ np.linalg.lstsq(design[is_fit], prices[is_fit], rcond=1e-10)[0]
+        assert design @ fit[2:6] == pytest.approx(best, rel=1e-7)
+        assert fit.rmse == pytest.approx(rmse((best - prices)[~is_fit]), rel=1e-7)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "constant_dir"])
 @pytest.mark.parametrize(
     "job", [submissions.unpruned_submission, models.forest_regression, models.linear_cv_score]
