@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -145,6 +145,14 @@ class BoostedModels:
 
         return each_iteration(FEATURES)
 
+    def as_of(self, iterations: Mapping[int, int]) -> BoostedModels:
+        """Let each fold's model predict with its trees up to another iteration."""
+        boosters = [
+            replace(booster, best_iteration=iterations.get(fold, booster.best_iteration))
+            for fold, booster in zip(self.folds, self.boosters)
+        ]
+        return replace(self, boosters=boosters)
+
     def importances(self) -> list[np.ndarray]:
         """Give each feature's share of the error reduction; all 0 for a model without splits."""
         shares = []

@@ -19,11 +19,12 @@ from rooftree.learning.ensemble import PREDICTION, FoldEnsemble, Member
 from rooftree.learning.features import ColumnFeatures, FeatureSet, ScaledFeatures
 from rooftree.learning.presets import ModelChoice, learner_for
 from rooftree.learning.training import FoldPredictors, TrainingData
+from rooftree.operators.curves import apply_patience
 from rooftree.operators.lookup import Lookup
 from rooftree.operators.relational import align_columns
 from rooftree.operators.scalers import SCALERS
 from rooftree.operators.splits import FOLD, KFold, Split
-from rooftree.workspace import concurrently, small_table
+from rooftree.workspace import concurrently, pin, small_table
 
 # Fits features to the rows outside one fold: the input columns, a mean label and a weight column.
 FeatureFitter = Callable[[DataFrame, str], FeatureSet]
@@ -190,6 +191,17 @@ class Validation:
             .withColumn("is_best", F.col("iteration") == _by_fold(best))
         )
 
+    def stopped_on(self, metric: Metric, patience: int) -> Validation:
+        """Give the same boosted models as early stopping on another metric would have left them.
+
+        Only squared error can be watched on cells, so other metrics are replayed on the rows
+        afterwards. Fit with a patience of `max_trees`, so that there is a whole curve to replay.
+        """
+        stops = apply_patience(pin(self.curves({"score": metric})).frame, [FOLD], F.lit(patience))
+        best = dict(stops.select(FOLD, "best_iteration").collect())
+        data, models = zip(*self._fits)
+        return Validation(data, [each.as_of(best) for each in models])
+
     def _naive(self) -> Column:
         return _by_fold({fold: totals.fit_mean for fold, totals in self.totals.items()})
 

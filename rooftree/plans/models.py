@@ -156,6 +156,14 @@ def leak_free_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.run(replace(BOOSTERS["leaf_boost"], nested=True)).fold_errors()
 
 
+def mape_stopped_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the fast booster, stopping on percentage error so that cheap homes count."""
+    booster = BOOSTERS["fast_boost"]
+    experiment = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS))
+    grown = experiment.run(replace(booster, patience=booster.max_trees))
+    return grown.stopped_on(TRACKED_METRICS["mape"], booster.patience).fold_errors()
+
+
 def scaled_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate one model without scaling, with standard scaling and with min-max scaling."""
     folded, features = prepare(spark, data_dir, "baseline", FIVE_FOLDS)

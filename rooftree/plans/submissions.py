@@ -121,9 +121,11 @@ class PricingJob:
         )
 
 
-def write_predictions(models: FoldEnsemble, test: DataFrame, output_dir: str) -> DataFrame:
-    """Write the models' mean prices as `predictions.csv`, headed `ID,price`, and read it back."""
-    prices = models.transform(test).selectExpr(f"{KEY} AS ID", f"{PREDICTION} AS {LABEL}")
+def write_predictions(
+    models: FoldEnsemble, test: DataFrame, output_dir: str, header: Sequence[str] = ("ID", LABEL)
+) -> DataFrame:
+    """Write each listing's id and mean predicted price as `predictions.csv`, and read it back."""
+    prices = models.transform(test).select(KEY, PREDICTION).toDF(*header)
     path = write_csv(prices, output_dir, "predictions")
     return read_csv(test.sparkSession, path, prices.schema).toDF(KEY, LABEL)
 

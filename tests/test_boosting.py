@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rooftree.functions.aggregates import mape
 from rooftree.learning import boosting_jobs
 from rooftree.learning.boosting import BoostedTrees
 from rooftree.learning.validation import cross_validate
@@ -47,14 +48,18 @@ def tree_by_search(x, residuals, is_fit, depth, settings):
     return steps
 
 
-def boost_by_search(table, is_fit, settings):
-    """Give the predictions as of the best iteration, and the held-out RMSE of each iteration."""
+def root_mean_square(errors, actual):
+    return np.sqrt(np.mean(errors**2))
+
+
+def boost_by_search(table, is_fit, settings, metric=root_mean_square):
+    """Give the predictions as of the best iteration, and each iteration's held-out error."""
     x, y = table[FEATURES].fillna(-np.inf).to_numpy(), table["y"].to_numpy()
     stages, curve = [np.full(len(y), y[is_fit].mean())], []
     while len(curve) < settings.max_trees:
         steps = tree_by_search(x, y - stages[-1], is_fit, settings.depth, settings)
         stages.append(stages[-1] + settings.learning_rate * steps)
-        curve.append(np.sqrt(np.mean((y - stages[-1])[~is_fit] ** 2)))
+        curve.append(metric((y - stages[-1])[~is_fit], y[~is_fit]))
         if len(curve) - 1 - np.argmin(curve) >= settings.patience:
             break
     return stages[np.argmin(curve) + 1], curve
@@ -94,6 +99,18 @@ def test_trees_on_cells_equal_trees_on_rows(spark, configure, table, task_bytes)
     assert score.naive_rmse == pytest.approx(np.mean([row.naive_rmse for row in errors.values()]))
 
 
+def test_stopping_can_be_replayed_on_percentage_error(spark, table):
+    whole_curve = replace(SETTINGS, patience=SETTINGS.max_trees)
+    grown = cross_validate(spark.createDataFrame(table), "y", "id", whole_curve, KFold(2))
+    stopped = grown.stopped_on(mape, SETTINGS.patience)
+    predictions = stopped.fold_predictions().toPandas().sort_values("id")
+    for fold, own in predictions.groupby("fold"):
+        is_fit = (table["id"] // 300 + 1 != fold).to_numpy()
+        expected, _ = boost_by_search(table, is_fit, SETTINGS, lambda e, y: np.abs(e / y).mean())
+        assert own["prediction"].to_numpy() == pytest.approx(expected)
+    assert stopped.score().cv_rmse > grown.score().cv_rmse
+
+
 def test_both_partitionings_agree_on_continuous_features(spark, configure):
     df = spark.range(0, 9000, 1, 4).selectExpr("id", "randn(1) AS u", "randn(2) AS v", "1 AS flat")
     df = df.withColumn("y", F.expr("if(u > 0.3, 10, 0) + v + randn(3) / 10"))

@@ -34,7 +34,9 @@ def naive_errors(priced, n_folds):
     return [rmse(prices[fold] - np.delete(prices, fold).mean()) for fold in folds]
 
 
-@pytest.mark.parametrize("job", [models.cv_score, models.leak_free_cv_score])
+@pytest.mark.parametrize(
+    "job", [models.cv_score, models.leak_free_cv_score, models.mape_stopped_cv_score]
+)
 def test_fold_scores(spark, small_dir, priced, job):
     folds = job(spark, small_dir).toPandas()
     assert list(folds["fold"]) == [1, 2, 3, 4, 5] and folds["n_rows"].sum() == len(priced)
