@@ -40,7 +40,7 @@ class Lookup:
         return cls(pinned.frame, keys, pinned.n_bytes, match_nulls)
 
     def attach(self, df: DataFrame, how: str = "left") -> DataFrame:
-        """Add the lookup's other columns to `df`. Rows without a match get nulls."""
+        """Join the lookup to `df`. By default, rows without a match stay and get nulls."""
         aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(self.keys)}
         table = self.table.withColumnsRenamed(aliases)
         limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.columns import null_non_finite
 from rooftree.operators import relational
+from rooftree.operators.lookup import Lookup
 from rooftree.plans.listings import FEED_TABLE, FIELDS, KEY, read_train
 from rooftree.sources.keyed_table import KeyedTable
 from rooftree.sources.tables import read_table
@@ -50,9 +51,15 @@ def merge_feed(train: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
     original = train.select(KEY, *FIELDS, *no_event, F.lit("kept").alias("change_kind"))
     set_aside = KeyedTable(spark, f"{output_dir}/set_aside", [EVENT_KEY])
     strays = feed.where(F.isnull(KEY)).distinct()
-    concurrently(spark, [partial(table.create, original), partial(set_aside.upsert, strays)])
+    steps = [
+        partial(table.create, original),
+        partial(set_aside.upsert, strays),
+        partial(Lookup.of, feed.select(KEY).distinct(), [KEY]),
+    ]
+    *_, in_feed = concurrently(spark, steps)
 
-    stored = table.read().select(KEY, F.struct(*EVENT_ORDER).alias("stored_event"), "change_kind")
+    touched = in_feed.attach(table.read(), "left_semi")
+    stored = touched.select(KEY, F.struct(*EVENT_ORDER).alias("stored_event"), "change_kind")
     is_original = F.col("change_kind").isin("kept", "updated")
     changes = (
         latest_events(feed)

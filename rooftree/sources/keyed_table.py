@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.operators.relational import last_per_key
+from rooftree.operators.lookup import Lookup
+from rooftree.operators.relational import align_columns, last_per_key
 from rooftree.sources.folders import complete_attempts, write_attempt
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -64,9 +65,9 @@ class KeyedTable:
         changed = last_per_key(changes, self.keys, ["_version"]) if len(later) > 1 else changes
         if not snapshots:
             return changed.drop("_version")
-        stored = self.spark.read.parquet(snapshots[base])
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changed.drop("_version"))
+        replaced = Lookup.of(align_columns(changed, self.keys), self.keys, match_nulls=True)
+        unchanged = replaced.attach(self.spark.read.parquet(snapshots[base]), "left_anti")
+        return unchanged.unionByName(changed.drop("_version"))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> str:
         return write_attempt(self.spark, f"{self.path}/{kind}-{version:010d}", rows.write.parquet)
