@@ -127,6 +127,23 @@ def test_both_partitionings_agree_on_continuous_features(spark, configure):
     assert ranked[2].importance == 0 and sum(row.importance for row in ranked) == pytest.approx(1)
 
 
+def test_both_partitionings_agree_on_nested_stopping(spark, configure, table):
+    df = spark.createDataFrame(table)
+    stumps = BoostedTrees(depth=1, learning_rate=1.9, max_trees=7, patience=1, nested=True)
+    with pytest.raises(ValueError, match="at least three folds"):
+        cross_validate(df, "y", "id", stumps, KFold(2))
+    by_fold = cross_validate(df, "y", "id", stumps, KFold(4))
+    configure({boosting_jobs.TASK_BYTES_SETTING: 0})
+    by_block = cross_validate(df, "y", "id", stumps, KFold(4))
+
+    sizes = [
+        [len(booster.trees) for booster in fitted.ensemble.members[0].models.boosters]
+        for fitted in (by_fold, by_block)
+    ]
+    assert sizes[0] == sizes[1] and len(set(sizes[0])) > 1
+    assert by_block.score().cv_rmse == pytest.approx(by_fold.score().cv_rmse, rel=1e-9)
+
+
 def test_without_a_holdout_every_tree_is_kept(spark, table):
     deep = replace(SETTINGS, depth=8, learning_rate=1.0, max_trees=25, l2=0.0, min_rows=1)
     fitted = cross_validate(spark.createDataFrame(table), "y", "id", deep, NoHoldout())

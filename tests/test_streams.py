@@ -55,6 +55,14 @@ def test_figures_survive_restarts(spark, small_dir, tmp_path, job, table):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_batch_can_be_repeated_after_a_compaction(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("rooftree.streaming.running.BATCHES_PER_COMPACTION", 1)
+    job = streams.stream_validation_error
+    stored = run_in_pieces(spark, job, awkward_dir, "past_predictions", tmp_path)
+    assert_matches_sql(stored, streams_sql.STREAM_VALIDATION_ERROR, awkward_dir)
+    assert list((tmp_path / "output" / "folds").glob("snapshot-*"))
+
+
 def test_latest_listings_survive_restarts_and_set_strays_aside(spark, awkward_dir, tmp_path):
     job = streams.stream_latest_listings
     stored = run_in_pieces(spark, job, awkward_dir, "listing_feed", tmp_path)
