@@ -23,6 +23,7 @@ MAX_DEPTH = 8
 _TIE = 1e-11
 # No bin lies above this cut.
 _NO_CUT = N_BINS - 1
+_SMALL_BUNDLE = 32
 
 
 class _Bundle(NamedTuple):
@@ -43,14 +44,13 @@ class SplitCandidates:
     def __init__(self, bins: np.ndarray, n_cuts: Sequence[int], bundle: bool) -> None:
         bundles = [_Bundle([no], row, n_cuts[no] + 1) for no, row in enumerate(bins)]
         if bundle:
-            # First join features that imply each other, then what is still small.
-            bundles = _merged(bundles, lambda a, b: max(a.n_codes, b.n_codes))
-            bundles = _merged(bundles, lambda a, b: N_BINS * (len(a.features + b.features) <= 32))
+            bundles = _merged(_merged(bundles, _no_new_codes), _one_byte_if_small)
         self._codes = np.array([each.codes for each in bundles])
         self._layouts, ids = [], []
         for features, codes, n_codes in bundles:
             goes_left, distinct = None, slice(None)
             if len(features) > 1:
+                # One cell per code shows which way every candidate sends that code.
                 examples = np.unique(codes, return_index=True)[1]
                 sides = [bins[no, examples, None] <= np.arange(n_cuts[no]) for no in features]
                 goes_left, distinct = np.unique(np.hstack(sides), axis=1, return_index=True)
@@ -102,6 +102,16 @@ def candidate_ids(n_cuts: Sequence[int], features: Sequence[int]) -> np.ndarray:
     return np.concatenate([feature * N_BINS + np.arange(n_cuts[feature]) for feature in features])
 
 
+def _no_new_codes(first: _Bundle, second: _Bundle) -> int:
+    """Allow a join only if one bundle already implies the other."""
+    return max(first.n_codes, second.n_codes)
+
+
+def _one_byte_if_small(first: _Bundle, second: _Bundle) -> int:
+    """Allow more codes only for few features, since every code is weighed for every candidate."""
+    return N_BINS if len(first.features) + len(second.features) <= _SMALL_BUNDLE else 0
+
+
 def _merged(bundles: list[_Bundle], allowed: Callable[[_Bundle, _Bundle], int]) -> list[_Bundle]:
     """Join each bundle to the latest one with which it has at most `allowed` joint codes."""
     kept: list[_Bundle] = []

@@ -2,7 +2,7 @@
 
 Spark's exact `percentile` gathers every distinct value of a group in one task. Here each pass
 only counts the values into bins, and the next pass looks inside the few bins that hold a wanted
-rank. That narrows the search some two-thousandfold per pass, and ties cost nothing.
+rank. A pass narrows the search up to two-thousandfold, and ties cost nothing.
 """
 
 from __future__ import annotations

@@ -56,9 +56,7 @@ FIXED_FEATURES = (
     "n_weighted",
 )
 
-# What pruning removes as too weak to help: these fixed features, the indicators of these titles,
-# bedroom counts and parking counts, and the location counts of these parking counts. In each of
-# the four level families, the missing level goes too.
+# The fixed features that pruning removes as too weak to help.
 PRUNED_FIXED_FEATURES = (
     "bathroom",
     "parking_space",
@@ -69,6 +67,8 @@ PRUNED_FIXED_FEATURES = (
     "pair_bedroom_mean",
     "pair_parking_space_mean",
 )
+# The levels whose indicators pruning removes, along with that of each column's missing level. For
+# parking spaces, it also removes the same levels' counts per location.
 PRUNED_TITLES = (
     "Apartment",
     "Detached duplex",
