@@ -96,10 +96,22 @@ def _near_repeats(
         earlier=F.min("place"),
         n_lines=F.count("*"),
     )
-    pairs = matches.where("earlier < place").select("place", "earlier").distinct()
-    for end in pairs.columns:
+    pairs = matches.where("earlier < place").select("place", "earlier", "before", "after")
+    return _verified(pairs.dropDuplicates(["place", "earlier"]), suspects).select("place")
+
+
+def _verified(pairs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Keep the pairs whose cores are within one edit, and whose lines are equal around them.
+
+    The edit distance of whole lines would take time in the square of their length.
+    """
+    before, after, cores, rests = F.col("before"), F.col("after"), [], []
+    for end in ("place", "earlier"):
+        line = F.col(f"{end}_line")
         pairs = pairs.join(suspects.select("place", "line").toDF(end, f"{end}_line"), end)
-    return pairs.where(F.levenshtein("place_line", "earlier_line", 1) >= 0).select("place")
+        cores.append(F.substr(line, before + 1, F.length(line) - before - after))
+        rests.append(F.concat(F.left(line, before), F.right(line, after)))
+    return pairs.where((rests[0] == rests[1]) & (F.levenshtein(*cores) <= 1))
 
 
 def _with_shared_context(cores: DataFrame) -> DataFrame:
@@ -131,7 +143,8 @@ def _blocks(cores: DataFrame) -> DataFrame:
 
     def block(start: Column) -> Column:
         end = F.least(start + width, size)
-        return _part(F.col("context"), F.col("core"), start, end, F.col("extra"))
+        part = _part(F.col("context"), F.col("core"), start, end, F.col("extra"))
+        return _placed(part, F.col("before") + start, F.col("after") + size - end)
 
     starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), width)
     return cores.select("place", F.inline(F.transform(starts, block)))
@@ -150,7 +163,7 @@ def _variants(cores: DataFrame) -> DataFrame:
 
     # A line that stands for the longer of a pair must lose a character.
     variants = F.when(extra == 0, F.concat(deleting(1), deleting(0))).otherwise(deleting(1))
-    return cores.select("place", F.explode(variants).alias("variant"))
+    return cores.select("place", "before", "after", F.explode(variants).alias("variant"))
 
 
 def _half(number: Column) -> Column:
@@ -158,13 +171,19 @@ def _half(number: Column) -> Column:
     size = F.col("length") - extra
     middle = F.shiftright(size, 1)
     start, end = F.when(is_right, middle).otherwise(0), F.when(is_right, size).otherwise(middle)
-    return _part(F.xxhash64(size, is_right), F.col("line"), start, end, extra)
+    part = _part(F.xxhash64(size, is_right), F.col("line"), start, end, extra)
+    return _placed(part, start, size - end)
 
 
-def _part(context: Column, text: Column, start: Column, end: Column, extra: Column) -> Column:
+def _part(context: Column, text: Column, start: Column, end: Column, extra: Column) -> list[Column]:
     around = F.xxhash64(context, F.left(text, start), F.substr(text, end + extra + 1))
     core = F.substr(text, start + 1, end + extra - start)
-    return F.struct(around.alias("context"), core.alias("core"), extra.alias("extra"))
+    return [around.alias("context"), core.alias("core"), extra.alias("extra")]
+
+
+def _placed(part: list[Column], before: Column, after: Column) -> Column:
+    """Add how many characters of the line lie before and after the core."""
+    return F.struct(*part, before.alias("before"), after.alias("after"))
 
 
 def _trimmed(line: Column) -> Column:
