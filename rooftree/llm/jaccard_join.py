@@ -100,8 +100,8 @@ def _join_nodes(nodes: DataFrame, sketcher: Sketcher, scratch: Scratch) -> DataF
 
     In each pass, a few pivots per bucket are compared with the members of other components, and
     then leave the bucket. A bucket whose members are all in one component is settled. The first
-    pivot is the most typical member, so a group of near copies costs one comparison each. Later
-    pivots come from the smallest components, so a large one is never compared with itself.
+    pivot is the most typical member, so near copies cost a few comparisons each, however many they
+    are. Later pivots come from the smallest components, so a large one never meets itself.
     """
     sketches = nodes.select("node", "n_shingles", F.inline("sketches"))
     waiting = sketches.select(F.explode("buckets").alias("bucket"), "node", "band", "n_private")
