@@ -1,38 +1,63 @@
-"""Gradient-boosted regression trees that stop early, fitted for all folds at once.
+"""Gradient-boosted regression trees that stop early, grown by MLlib on the weighted cells.
 
-MLlib's `GBTRegressor` knows neither patience nor missing values, and passes over all rows for
-every level of every tree of every fold. This learner works from the binned cells instead;
-`rooftree.learning.boosting_jobs` holds the Spark jobs that grow its trees.
+`GBTRegressor` has no patience rule and cannot continue a model. So a fit runs in stages: each one
+boosts on what the earlier ones left unexplained, and is then measured on the held-out fold.
+
+MLlib gives the first tree of every fit full weight, which would undo the learning rate once per
+stage. A few decoy rows use that tree up. They have huge labels and next to no weight, and a
+feature of their own by which the first tree splits off one on each level. It thus leaves all real
+rows in one leaf and fits the decoys exactly, so that later trees ignore them.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.learning.binning import BinnedCells, to_bins
-from rooftree.learning.boosting_jobs import Course, GrowthRules, grow_trees
-from rooftree.learning.features import FEATURES
+from rooftree.functions.columns import column
+from rooftree.learning.cells import PARTS, WEIGHT, outside_folds
+from rooftree.learning.curves import (
+    METRICS,
+    SQUARED_METRICS,
+    add_up,
+    follow_patience,
+    measure_stages,
+)
+from rooftree.learning.features import FEATURES, SPARSE, as_vector
 from rooftree.learning.training import TrainingData
-from rooftree.learning.trees import MAX_DEPTH, leaf_steps, leaves
+from rooftree.learning.trees import MISSING, leaves, read_trees, split_gains
+from rooftree.operators.lookup import Lookup
+from rooftree.operators.relational import align_columns
+from rooftree.operators.splits import FOLD
+from rooftree.workspace import concurrently, pin, small_table
 
 log = logging.getLogger(__name__)
 
+MAX_DEPTH = 8
+MAX_STAGE_TREES = 100
+_DECOY_SHARE = 1e-11
+_VECTOR, _LABEL = "_vector", "_label"
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Squared-error boosting.
 
-    Fitting ends after `max_trees`, or once `patience` trees in a row have not lowered the RMSE on
-    the held-out fold. The model predicts with the trees up to its best iteration. `l2` shrinks
-    small leaves, and no leaf has fewer than `min_rows` rows. Missing values sort lowest.
+    Fitting ends after `max_trees`, or once a metric in `watch` has not fallen on the held-out
+    fold for `patience` trees in a row. The model predicts with the trees up to that metric's best
+    iteration. The metrics in `track` are recorded too. Each feature offers at most `max_bins` - 1
+    thresholds, at its quantiles, and missing values sort lowest.
 
     Stopping on the fold that is then scored flatters the score. With `nested`, a trial fit stops
     on another fold, and the model is then grown to that number of trees.
@@ -42,81 +67,190 @@ class BoostedTrees:
     learning_rate: float = 0.1
     max_trees: int = 100
     patience: int = 20
-    l2: float = 1.0
-    min_rows: int = 1
+    max_bins: int = 256
+    watch: Sequence[str] = ("rmse",)
+    track: Sequence[str] = ()
     nested: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"depth must lie between 1 and {MAX_DEPTH}, not {self.depth}")
-        if min(self.learning_rate, self.max_trees, self.patience, self.min_rows) <= 0:
-            raise ValueError("learning_rate, max_trees, patience and min_rows must be positive")
-        if self.l2 < 0:
-            raise ValueError("l2 must not be negative")
+        if not 0 < self.learning_rate <= 2:
+            raise ValueError("the learning rate must lie in (0, 2]")
+        if min(self.max_trees, self.patience, self.max_bins - 1) <= 0:
+            raise ValueError("max_trees and patience must be positive, and max_bins above 1")
+        if not self.watch or not set(self.metrics) <= set(METRICS):
+            raise ValueError(f"watch at least one metric, and use only {', '.join(METRICS)}")
+
+    @property
+    def metrics(self) -> list[str]:
+        """All recorded metrics, the watched ones first."""
+        return list(dict.fromkeys([*self.watch, *self.track]))
 
     def fit_folds(self, data: TrainingData) -> BoostedModels:
-        """Fit one model per fold, each on the rows outside that fold."""
-        binned = data.binned()
-        rules = GrowthRules(*(getattr(self, name) for name in GrowthRules._fields))
-        courses = [
-            Course(rules, totals.fit_mean, [fold], fold if totals.n_held_out else None)
-            for fold, totals in data.totals.items()
-        ]
-        if self.nested:
-            courses = _sized_by_trials(binned, courses, data.folded.folds)
-        grow_trees(binned, courses)
-        log.info("%s kept %s trees", self, [course.best_iteration for course in courses])
-        boosters = [
-            Booster(course.base, self.learning_rate, np.array(course.trees), course.best_iteration)
-            for course in courses
-        ]
-        return BoostedModels(data.folds, binned.edges, boosters)
-
-
-def _sized_by_trials(
-    binned: BinnedCells, courses: Sequence[Course], folds: Sequence[int]
-) -> list[Course]:
-    """Fix each course's number of trees by a trial that stops on the fold before its own."""
-    if len(folds) < 3:
-        raise ValueError("nested stopping needs at least three folds")
-    trials = []
-    for course in courses:
-        inner = folds[folds.index(*course.left_out) - 1]
-        trials.append(Course(course.rules, course.base, [*course.left_out, inner], inner))
-    grow_trees(binned, trials)
-    return [
-        replace(course, rules=course.rules._replace(max_trees=trial.best_iteration), watched=None)
-        for course, trial in zip(courses, trials)
-    ]
+        """Fit one model per fold, side by side, each on the rows outside that fold."""
+        if self.nested and len(data.folded.folds) < 3:
+            raise ValueError("nested stopping needs at least three folds")
+        vector = _with_decoy_feature(F.col(FEATURES), data.n_features, F.lit(0.0))
+        cells = pin(data.cells.withColumn(_VECTOR, vector)).frame
+
+        def fit(fold: int) -> Booster:
+            if not self.nested:
+                watched = fold if data.totals[fold].n_held_out else None
+                return self._boost(data, cells, [fold], watched)
+            inner = data.folded.folds[data.folded.folds.index(fold) - 1]
+            trial = self._boost(data, cells, [fold, inner], inner)
+            return replace(self, max_trees=trial.best_iteration)._boost(data, cells, [fold], None)
+
+        boosters = concurrently(cells.sparkSession, [partial(fit, fold) for fold in data.folds])
+        log.info("%s kept %s trees", self, [booster.best_iteration for booster in boosters])
+        return BoostedModels(data.folds, self.metrics, boosters)
+
+    def _boost(
+        self, data: TrainingData, cells: DataFrame, left_out: Sequence[int], watched: int | None
+    ) -> Booster:
+        examples = outside_folds(cells, left_out, _LABEL)
+        weight, total, low, high, like = examples.selectExpr(
+            f"sum({WEIGHT})",
+            f"sum({WEIGHT} * {_LABEL})",
+            f"min({_LABEL})",
+            f"max({_LABEL})",
+            f"min({FEATURES})",
+        ).first()
+        decoys = self._decoys(data, like.asDict(), weight, high - low)
+        booster = Booster(total / weight, self.learning_rate, None, np.zeros((0, len(self.metrics))), 0)
+        n_grown, stop = 0, None
+        while stop is None and n_grown < self.max_trees:
+            # Longer stages save start-up work, and shorter ones grow fewer trees past the stop.
+            wanted = max(2 * self.patience, n_grown // 3) if watched else self.max_trees
+            n_trees = min(wanted, MAX_STAGE_TREES, self.max_trees - n_grown)
+            trees = self._grow_stage(booster, examples, decoys, data.n_features, n_trees)
+            trees = np.concatenate([booster.trees, trees]) if n_grown else trees
+            booster = replace(booster, trees=trees, best_iteration=len(trees))
+            if watched:
+                points = self._held_out(data, watched, booster.staged_predictions(n_grown))
+                curve = np.vstack([booster.curve, measure_stages(points, self.metrics, n_trees)])
+                best, stop = follow_patience(curve[:, : len(set(self.watch))], self.patience)
+                booster = replace(booster, trees=trees[:stop], curve=curve[:stop], best_iteration=best)
+            n_grown += n_trees
+        return booster
+
+    def _decoys(self, data: TrainingData, like: dict, weight: float, spread: float) -> DataFrame:
+        """Make a row per level. Splitting it off gains more than any split of the real rows.
+
+        The decoys share all other features with a real cell, and so add no threshold.
+        """
+        lowest = -10 * spread / math.sqrt(_DECOY_SHARE)
+        rows = [(like, n + 1, lowest * 4**n, weight * _DECOY_SHARE) for n in range(self.depth)]
+        schema = f"like {SPARSE}, number double, {_LABEL} double, {WEIGHT} double"
+        vector = _with_decoy_feature(F.col("like"), data.n_features, F.col("number"))
+        decoys = small_table(data.cells.sparkSession, rows, schema).coalesce(1)
+        return decoys.select(vector.alias(_VECTOR), _LABEL, WEIGHT)
+
+    def _grow_stage(
+        self, booster: Booster, examples: DataFrame, decoys: DataFrame, width: int, n_trees: int
+    ) -> np.ndarray:
+        residuals = examples.withColumn(_LABEL, F.col(_LABEL) - booster.latest_prediction())
+        # As a category, the decoy feature does not depend on MLlib's sample of thresholds.
+        category = {"idx": width, "num_vals": self.depth + 1}
+        layout = {"ml_attr": {"num_attrs": width + 1, "attrs": {"nominal": [category]}}}
+        rows = residuals.select(decoys.columns).union(decoys).withMetadata(_VECTOR, layout).persist()
+        # MLlib's trees fit twice the residual, so its step is half the learning rate.
+        estimator = GBTRegressor(
+            featuresCol=_VECTOR,
+            labelCol=_LABEL,
+            weightCol=WEIGHT,
+            maxIter=n_trees + 1,
+            maxDepth=self.depth,
+            maxBins=max(self.max_bins, self.depth + 1),
+            stepSize=self.learning_rate / 2,
+            seed=0,
+        )
+        try:
+            trees = read_trees(estimator.fit(rows), self.depth)[1:]
+        finally:
+            rows.unpersist()
+        trees["value"] /= 2
+        return trees
+
+    def _held_out(self, data: TrainingData, fold: int, stages: Column) -> DataFrame:
+        """Give a fold's cells, or its rows if a metric needs them, with their predictions."""
+        cells = data.cells.where(F.array_contains(f"{PARTS}.fold", fold))
+        if set(self.metrics) <= set(SQUARED_METRICS):
+            own = F.filter(PARTS, lambda part: part[FOLD] == fold)
+            return cells.select(stages.alias("stages"), own[0].alias("own")).select("stages", "own.*")
+        keys = data.folded.input_cols
+        staged = align_columns(cells.withColumn("_stages", stages), [*keys, "_stages"])
+        rows = Lookup.of(staged, keys, match_nulls=True).attach(data.folded.rows_of(fold), "inner")
+        return as_points(rows, data.folded.label, F.col("_stages"))
+
+
+def as_points(rows: DataFrame, label: str, stages: Column) -> DataFrame:
+    """Present single rows to `measure_stages`."""
+    figures = F.lit(1), column(label).cast("double"), F.lit(0.0), stages
+    return rows.select(*figures).toDF("n_rows", "mean", "scatter", "stages")
+
+
+def _with_decoy_feature(features: Column, width: int, decoy: Column) -> Column:
+    values = F.transform(features["values"], lambda value: F.coalesce(value, F.lit(MISSING)))
+    indices = F.array_append(features["indices"], width)
+    return as_vector(width + 1, indices, F.array_append(values, decoy))
 
 
 @dataclass(frozen=True)
 class Booster:
-    """All trees that one fold grew, including those after its best iteration."""
+    """One fold's trees up to the stop, with a row of held-out metrics for each."""
 
     base: float
     learning_rate: float
-    trees: np.ndarray
+    trees: np.ndarray | None
+    curve: np.ndarray
     best_iteration: int
 
-    def staged(self, bins: np.ndarray, n_trees: int | None = None) -> Iterator[np.ndarray]:
-        """Yield the predictions for binned cells after each tree."""
-        scores = np.full(bins.shape[1], self.base)
-        for tree in self.trees[:n_trees]:
-            scores = scores + (self.learning_rate * leaf_steps(tree)).take(leaves(bins, tree))
-            yield scores
+    def predict(self, vectors: pa.StructArray) -> np.ndarray:
+        """Predict sparse feature vectors as of the best iteration."""
+        return deque(self._staged(vectors, self.best_iteration), maxlen=1).pop()
+
+    def staged_predictions(self, n_skipped: int) -> Column:
+        """Give an array with the prediction after each tree but the first `n_skipped`."""
+
+        @F.arrow_udf("array<double>")
+        def each_iteration(vectors: pa.Array) -> pa.Array:
+            return _as_lists(np.column_stack(list(islice(self._staged(vectors), n_skipped, None))))
+
+        return each_iteration(FEATURES)
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        """Predict binned cells as of the best iteration."""
-        return deque(self.staged(bins, self.best_iteration), maxlen=1).pop()
+    def latest_prediction(self) -> Column:
+        """Give the prediction of all trees so far."""
+        if self.trees is None:
+            return F.lit(self.base)
+        return self.staged_predictions(len(self.trees) - 1)[0]
+
+    def importances(self, examples: DataFrame) -> dict[int, float]:
+        """Give each used feature's share of the error reduction on the weighted cells."""
+        trees = self.trees[: self.best_iteration]
+
+        def leaf_weights(batch: pa.RecordBatch) -> np.ndarray:
+            weights, reached = batch[WEIGHT].to_numpy(), leaves(trees, batch[FEATURES])
+            return np.array([np.bincount(nodes, weights, trees.shape[1]) for nodes in reached])
+
+        weights = add_up(examples.select(FEATURES, WEIGHT), leaf_weights, trees.shape)
+        gains = np.bincount(trees["feature"].ravel(), split_gains(trees, weights).ravel())
+        return {int(no): float(gains[no] / gains.sum()) for no in np.flatnonzero(gains)}
+
+    def _staged(self, vectors: pa.StructArray, n_trees: int | None = None) -> Iterator[np.ndarray]:
+        scores, trees = np.full(len(vectors), self.base), self.trees[:n_trees]
+        for tree, nodes in zip(trees, leaves(trees, vectors)):
+            scores = scores + self.learning_rate * tree["value"].take(nodes)
+            yield scores
 
 
 @dataclass(frozen=True)
 class BoostedModels:
-    """The boosters of several folds, which share their bins."""
+    """The boosters of several folds. `metrics` names the columns of their curves."""
 
     folds: Sequence[int]
-    edges: Sequence[np.ndarray]
+    metrics: Sequence[str]
     boosters: Sequence[Booster]
 
     def predict(self, df: DataFrame, output: str, wanted: Column | None = None) -> DataFrame:
@@ -124,43 +258,23 @@ class BoostedModels:
 
         @F.arrow_udf("array<double>")
         def each_fold(vectors: pa.Array, asked: pa.Array) -> pa.Array:
-            bins = to_bins(vectors, self.edges)
             cells, folds = asked.value_parent_indices().to_numpy(), asked.flatten().to_numpy()
             predictions = np.full((len(vectors), len(self.folds)), np.nan)
             for slot, (fold, booster) in enumerate(zip(self.folds, self.boosters)):
                 chosen = cells[folds == fold]
-                predictions[chosen, slot] = booster.predict(bins.take(chosen, axis=1))
+                predictions[chosen, slot] = booster.predict(vectors.take(chosen))
             return _as_lists(predictions)
 
         asked = F.lit(list(self.folds)) if wanted is None else wanted
         return df.withColumn(output, each_fold(FEATURES, asked))
 
-    def staged_predictions(self, fold: int) -> Column:
-        """Give an array with one fold model's prediction after each tree that it grew."""
-        booster, edges = self.boosters[self.folds.index(fold)], self.edges
-
-        @F.arrow_udf("array<double>")
-        def each_iteration(vectors: pa.Array) -> pa.Array:
-            return _as_lists(np.column_stack(list(booster.staged(to_bins(vectors, edges)))))
-
-        return each_iteration(FEATURES)
-
-    def as_of(self, iterations: Mapping[int, int]) -> BoostedModels:
-        """Let each fold's model predict with its trees up to another iteration."""
-        boosters = [
-            replace(booster, best_iteration=iterations.get(fold, booster.best_iteration))
+    def importances(self, data: TrainingData) -> list[dict[int, float]]:
+        """Give each model's shares of the error reduction; none for a model without splits."""
+        steps = [
+            partial(booster.importances, outside_folds(data.cells, [fold], _LABEL))
             for fold, booster in zip(self.folds, self.boosters)
         ]
-        return replace(self, boosters=boosters)
-
-    def importances(self) -> list[np.ndarray]:
-        """Give each feature's share of the error reduction; all 0 for a model without splits."""
-        shares = []
-        for booster in self.boosters:
-            splits = booster.trees[: booster.best_iteration].ravel()
-            gains = np.bincount(splits["feature"], splits["gain"], len(self.edges))
-            shares.append(gains / (gains.sum() or 1))
-        return shares
+        return concurrently(data.cells.sparkSession, steps)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:

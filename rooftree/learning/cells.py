@@ -25,7 +25,7 @@ WEIGHT = "_weight"
 # One element per fold that has rows in the cell: struct<fold, n_rows, mean, scatter>.
 PARTS = "_parts"
 
-_MIN_CELLS_PER_TASK = 2_000
+_MIN_CELLS_PER_TASK = 10_000
 _MAX_VALUES_PER_TASK = 16_000_000
 
 
@@ -68,6 +68,17 @@ class FoldedRows:
         )
         return cls(rows, input_cols, label, split.folds, split.folds, pin(cells))
 
+    def rows_of(self, fold: int) -> DataFrame:
+        """Give the rows that one fold holds out."""
+        return self.rows.where(F.col(FOLD) == fold)
+
+    def label_deviation(self) -> float:
+        """Give the population standard deviation of all labels, from the cells."""
+        parts = self.cells.frame.select(F.inline(PARTS))
+        (mean,) = parts.selectExpr("sum(n_rows * mean) / sum(n_rows)").first()
+        squares = F.col("scatter") + F.col("n_rows") * F.pow(F.col("mean") - mean, 2)
+        return parts.agg(F.sqrt(F.sum(squares) / F.sum("n_rows"))).first()[0]
+
     def fold_totals(self) -> dict[int, FoldTotals]:
         """Give each fold's size, and the mean label of the rows outside it."""
         parts = self.cells.frame.select(F.inline(PARTS)).groupBy(FOLD)
@@ -92,9 +103,9 @@ class FoldTotals:
     fit_mean: float
 
 
-def outside_fold(cells: DataFrame, fold: int, label: str) -> DataFrame:
-    """Give the cells as weighted rows with a mean label, leaving out one fold's share."""
-    others = f"filter({PARTS}, part -> part.fold != {fold})"
+def outside_folds(cells: DataFrame, folds: Sequence[int], label: str) -> DataFrame:
+    """Give the cells as weighted rows with a mean label, leaving out some folds' share."""
+    others = f"filter({PARTS}, part -> part.fold NOT IN ({', '.join(map(str, folds))}))"
     weight = f"aggregate({others}, 0L, (total, part) -> total + part.n_rows)"
     total = f"aggregate({others}, 0D, (total, part) -> total + part.n_rows * part.mean)"
     weighted = cells.selectExpr("*", f"{weight} AS {WEIGHT}").where(f"{WEIGHT} > 0")
@@ -106,5 +117,5 @@ def spread(cells: Pinned, keys: Sequence[str], n_features: int) -> DataFrame:
     cores = cells.frame.sparkSession.sparkContext.defaultParallelism
     to_use_cores = min(cores, math.ceil(cells.n_rows / _MIN_CELLS_PER_TASK))
     to_bound_tasks = math.ceil(cells.n_rows * n_features / _MAX_VALUES_PER_TASK)
-    parts = cells.frame.repartition(max(1, to_use_cores, to_bound_tasks), *map(column, keys))
+    parts = cells.frame.repartition(max(2, to_use_cores, to_bound_tasks), *map(column, keys))
     return parts.sortWithinPartitions(*map(column, keys))

@@ -60,13 +60,13 @@ class FoldEnsemble(Fitted):
         if rows.isStreaming:
             return self._score(rows)
         cells = pin(align_columns(rows, features.input_cols).distinct())
-        scored = self._score(spread(cells, features.input_cols, len(features.names)))
+        scored = self._score(spread(cells, features.input_cols, features.width))
         return Lookup.of(scored, features.input_cols, match_nulls=True).attach(rows)
 
     def _score(self, df: DataFrame) -> DataFrame:
         outputs = [f"{_EACH}_{number}" for number in range(len(self.members))]
         for member, output in zip(self.members, outputs):
-            df = member.models.predict(member.features.transform(df), output).drop(FEATURES)
+            df = member.models.predict(member.features.sparse(df), output).drop(FEATURES)
         return df.withColumn(_EACH, F.concat(*outputs)).drop(*outputs)
 
 

@@ -5,16 +5,23 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rooftree.functions.columns import distinct_names, quoted
 from rooftree.operators.relational import require_columns
 from rooftree.operators.scalers import SCALERS
 from rooftree.stages import Fitted
+from rooftree.workspace import small_table
 
 FEATURES = "features"
+# A feature that is not listed is 0, and a null value is a missing one.
+SPARSE = "struct<indices: array<int>, values: array<double>>"
 
 
 class Feature(NamedTuple):
@@ -24,24 +31,73 @@ class Feature(NamedTuple):
     sql: str
 
 
+@dataclass(frozen=True)
+class Family:
+    """Any number of features, computed by one SQL expression for each of their two forms."""
+
+    width: int
+    dense_sql: str
+    indices_sql: str
+    values_sql: str
+
+    @classmethod
+    def of_values(cls, width: int, array_sql: str) -> Family:
+        """Features that an array holds."""
+        numbers = f"slice(sequence(0, {width}), 1, {width})"
+        return cls(width, array_sql, numbers, array_sql)
+
+    @classmethod
+    def of_indicators(cls, width: int, index_sql: str, value_sql: str) -> Family:
+        """Features that are all 0, but for the one at an index, unless that is null."""
+        each = f"(zero, number) -> if(number = {index_sql}, double({value_sql}), zero)"
+        hot = f"if({index_sql} IS NULL, array(), array({{}}))"
+        dense = f"transform(array_repeat(0D, {width}), {each})"
+        return cls(width, dense, hot.format(f"int({index_sql})"), hot.format(f"double({value_sql})"))
+
+
 class FeatureSet(Fitted):
     """An ordered list of features that depend on nothing but `input_cols`.
 
-    The same fitted set serves training and test rows, so their features always line up.
-    `transform` adds them as one `array<double>`, in which a feature that is not finite is null.
+    First come the few `features` that any data has, and then `families` with a feature per level.
+    Those are named by the table `level_layout`, so there may be any number of them. The same
+    fitted set serves training and test rows, so their features always line up. `transform` adds
+    them as one `array<double>`, in which a feature that is not finite is null.
     """
 
     input_cols: Sequence[str]
     features: Sequence[Feature]
+    families: Sequence[Family] = ()
+    level_layout: DataFrame | None = None
 
     @abstractmethod
     def prepare(self, df: DataFrame) -> DataFrame:
         """Add the columns that the features' expressions refer to."""
 
+    @property
+    def width(self) -> int:
+        """The number of all features."""
+        return len(self.features) + sum(family.width for family in self.families)
+
     @property
     def names(self) -> list[str]:
-        """The features' names, in order."""
-        return [name for name, _ in self.features]
+        """All names in order, for output with a column per feature. Models use `layout`."""
+        per_level = [] if self.level_layout is None else sorted(self.level_layout.collect())
+        return [*(name for name, _ in self.features), *(name for _, name in per_level)]
+
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """List each `feature` with its `position`, which counts from 0."""
+        numbered = enumerate(name for name, _ in self.features)
+        named = small_table(spark, numbered, "position int, feature string")
+        return named if self.level_layout is None else named.union(self.level_layout)
+
+    def sparse(self, df: DataFrame) -> DataFrame:
+        """Add the features in the form `SPARSE`, which is what models are given."""
+        parts = self._parts()
+        starts = accumulate((part.width for part in parts), initial=0)
+        indices = [f"transform({p.indices_sql}, no -> no + {at})" for p, at in zip(parts, starts)]
+        values = [part.values_sql for part in parts]
+        both = f"concat({', '.join(indices)}) AS indices, concat({', '.join(values)}) AS values"
+        return self._with_features(df, f"struct({both})")
 
     def table(
         self,
@@ -57,17 +113,37 @@ class FeatureSet(Fitted):
         last = [label] if label else []
         require_columns(df, [*self.input_cols, *keep, *last])
         names = distinct_names(names or self.names, taken=[*keep, *last])
-        named = [f"{sql} AS {quoted(name)}" for (_, sql), name in zip(self.features, names)]
-        return self.prepare(df).selectExpr(*map(quoted, keep), *named, *map(quoted, last))
+        arrays = {f"_family_{no}": family for no, family in enumerate(self.families)}
+        formulas = [sql for _, sql in self.features]
+        formulas += [f"{name}[{no}]" for name, family in arrays.items() for no in range(family.width)]
+        named = [f"{sql} AS {quoted(name)}" for sql, name in zip(formulas, names)]
+        dense = {name: F.expr(family.dense_sql) for name, family in arrays.items()}
+        rows = self.prepare(df).withColumns(dense)
+        return rows.selectExpr(*map(quoted, keep), *named, *map(quoted, last))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.input_cols)
-        if FEATURES in dataset.columns:
-            raise ValueError(f"the column name {FEATURES!r} is reserved")
+        arrays = ", ".join(part.dense_sql for part in self._parts())
+        return self._with_features(dataset, f"concat({arrays})")
+
+    def _parts(self) -> list[Family]:
         values = ", ".join(f"double({sql})" for _, sql in self.features)
-        finite_only = "value -> if(abs(value) < double('Infinity'), value, NULL)"
-        vector = f"transform(array({values}), {finite_only}) AS {FEATURES}"
-        return self.prepare(dataset).selectExpr(*map(quoted, dataset.columns), vector)
+        finite = f"transform(array({values}), x -> if(abs(x) < double('Infinity'), x, NULL))"
+        named = [Family.of_values(len(self.features), finite)] if self.features else []
+        return [*named, *self.families]
+
+    def _with_features(self, df: DataFrame, sql: str) -> DataFrame:
+        require_columns(df, self.input_cols)
+        if FEATURES in df.columns:
+            raise ValueError(f"the column name {FEATURES!r} is reserved")
+        return self.prepare(df).selectExpr(*map(quoted, df.columns), f"{sql} AS {FEATURES}")
+
+
+def as_vector(size: int, indices: Column, values: Column) -> Column:
+    """Make an MLlib sparse vector. Its JSON form is the only way there that stays in the JVM."""
+    fields = F.lit(0).alias("type"), F.lit(size).alias("size")
+    vector = F.struct(*fields, indices.alias("indices"), values.alias("values")).alias("vector")
+    schema = T.StructType([T.StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]
 
 
 @dataclass(eq=False)
@@ -87,10 +163,28 @@ class ColumnFeatures(FeatureSet):
 
 
 @dataclass(eq=False)
-class ScaledFeatures(FeatureSet):
-    """Another feature set, with every feature shifted and divided by fitted constants."""
+class _Variant(FeatureSet):
+    """A feature set that differs from its `original` only in what a subclass overrides."""
+
+    original: FeatureSet
+
+    def __post_init__(self) -> None:
+        for name in ("input_cols", "features", "families", "level_layout"):
+            vars(self).setdefault(name, getattr(self.original, name))
+        super().__post_init__()
+
+    def prepare(self, df: DataFrame) -> DataFrame:
+        """Add what the original set needs."""
+        return self.original.prepare(df)
+
+
+@dataclass(eq=False)
+class ScaledFeatures(_Variant):
+    """A set whose named features are shifted and divided by fitted constants.
+
+    Per-level features keep their values, since shifting them would make them dense.
+    """
 
-    unscaled: FeatureSet
     features: Sequence[Feature]
 
     @classmethod
@@ -98,20 +192,24 @@ class ScaledFeatures(FeatureSet):
         cls, unscaled: FeatureSet, scaler: str, df: DataFrame, weight_col: str
     ) -> ScaledFeatures:
         """Fit the named scaler to the features of weighted rows."""
-        slots = [f"_feature_{number}" for number in range(len(unscaled.features))]
-        values = unscaled.table(df, [weight_col], names=slots)
-        model = SCALERS[scaler](slots, weight_col).fit(values)
+        slots = {f"_feature_{no}": F.expr(sql) for no, (_, sql) in enumerate(unscaled.features)}
+        model = SCALERS[scaler](list(slots), weight_col).fit(unscaled.prepare(df).withColumns(slots))
         scaled = [
             Feature(name, "NULL" if offset is None else f"(({sql}) - {offset!r}D) / {spread!r}D")
             for (name, sql), offset, spread in zip(unscaled.features, model.offsets, model.spreads)
         ]
         return cls(unscaled, scaled)
 
-    @property
-    def input_cols(self) -> Sequence[str]:
-        """The raw columns of the unscaled set."""
-        return self.unscaled.input_cols
 
-    def prepare(self, df: DataFrame) -> DataFrame:
-        """Add what the unscaled set needs."""
-        return self.unscaled.prepare(df)
+@dataclass(eq=False)
+class PrunedFeatures(_Variant):
+    """A set whose features at the `dropped` positions are withheld from models."""
+
+    dropped: Sequence[int]
+
+    def sparse(self, df: DataFrame) -> DataFrame:
+        """Add the features that are left. They keep their positions."""
+        entries = F.arrays_zip(F.col(FEATURES)["indices"], F.col(FEATURES)["values"])
+        kept = F.filter(entries, lambda entry: ~entry["indices"].isin(*self.dropped))
+        fields = [kept[name].alias(name) for name in ("indices", "values")]
+        return self.original.sparse(df).withColumn(FEATURES, F.struct(*fields))

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.learning.cells import WEIGHT, outside_fold
-from rooftree.learning.features import FEATURES
+from rooftree.learning.cells import WEIGHT, outside_folds
+from rooftree.learning.features import FEATURES, as_vector
 from rooftree.learning.training import TrainingData
 from rooftree.operators.splits import FOLD
 from rooftree.workspace import concurrently, on_all_cores
@@ -26,7 +25,7 @@ class MLlibRegressor:
     """Fit a copy of `estimator` for each fold.
 
     With `on_cells` it learns from the weighted cells in place of the rows. That changes nothing
-    for a squared-error fit, except that a learner which resamples draws a cell's rows together.
+    for a squared-error fit. It does not suit a learner that resamples, which must draw rows.
     """
 
     estimator: Estimator
@@ -36,19 +35,20 @@ class MLlibRegressor:
         """Fit one model per fold, each on the rows outside that fold."""
         fills = _values_below_minimum(data)
         steps = [partial(self._fit_fold, data, fold, fills) for fold in data.folds]
-        return MLlibModels(data.folds, fills, concurrently(data.cells.sparkSession, steps))
+        models = concurrently(data.cells.sparkSession, steps)
+        return MLlibModels(data.folds, data.n_features, fills, models)
 
     def _fit_fold(self, data: TrainingData, fold: int, fills: Sequence[float]) -> Model:
         settings = {"featuresCol": _VECTOR, "labelCol": "_label", "predictionCol": _PREDICTION}
         if self.on_cells:
-            examples = outside_fold(data.cells, fold, "_label")
+            examples = outside_folds(data.cells, [fold], "_label")
             settings["weightCol"] = WEIGHT
         else:
             rows = data.folded.rows.where(F.col(FOLD) != fold)
-            examples = data.features.transform(on_all_cores(rows))
+            examples = data.features.sparse(on_all_cores(rows))
             examples = examples.withColumnRenamed(data.folded.label, "_label")
         params = {self.estimator.getParam(name): value for name, value in settings.items()}
-        return self.estimator.fit(_with_vector(examples, fills), params)
+        return self.estimator.fit(_with_vector(examples, data.n_features, fills), params)
 
 
 @dataclass(frozen=True)
@@ -56,31 +56,42 @@ class MLlibModels:
     """The fitted MLlib models of several folds, and what stands in for a missing feature."""
 
     folds: Sequence[int]
+    n_features: int
     fills: Sequence[float]
     models: Sequence[Model]
 
     def predict(self, df: DataFrame, output: str, wanted: Column | None = None) -> DataFrame:
         """Add an array with one prediction per fold, whether it is `wanted` or not."""
-        scored = _with_vector(df, self.fills)
+        scored = _with_vector(df, self.n_features, self.fills)
         names = [f"{_PREDICTION}_{fold}" for fold in self.folds]
         for model, name in zip(self.models, names):
             scored = model.transform(scored).withColumnRenamed(_PREDICTION, name)
         return scored.withColumn(output, F.array(*names)).drop(_VECTOR, *names)
 
-    def importances(self) -> list[np.ndarray]:
+    def importances(self, data: TrainingData) -> list[dict[int, float]]:
         """Give each tree model's feature importances."""
         if not hasattr(type(self.models[0]), "featureImportances"):
             raise TypeError(f"{type(self.models[0]).__name__} has no feature importances")
-        return [model.featureImportances.toArray() for model in self.models]
+        vectors = [model.featureImportances for model in self.models]
+        return [dict(zip(each.indices.tolist(), each.values.tolist())) for each in vectors]
 
 
 def _values_below_minimum(data: TrainingData) -> list[float]:
-    """MLlib takes no missing values. One below all others lets a split set them apart."""
-    values = data.cells.select(F.posexplode(FEATURES).alias("feature", "value"))
-    lowest = dict(values.groupBy("feature").min("value").collect())
-    return [(lowest[feature] or 0.0) - 1 for feature in range(data.n_features)]
+    """MLlib takes no missing values. One below all others lets a split set them apart.
 
+    This gives one for each named feature. Per-level features are never negative, and take -1.
+    """
+    n_named = len(data.features.features)
+    values = data.cells.select(F.inline(F.arrays_zip(f"{FEATURES}.indices", f"{FEATURES}.values")))
+    lowest = dict(values.where(f"indices < {n_named}").groupBy("indices").min("values").collect())
+    return [(lowest.get(feature) or 0.0) - 1 for feature in range(n_named)]
+
+
+def _with_vector(df: DataFrame, width: int, fills: Sequence[float]) -> DataFrame:
+    def filled(index: Column, value: Column) -> Column:
+        return F.coalesce(value, F.get(F.lit(list(fills)), index), F.lit(-1.0))
 
-def _with_vector(df: DataFrame, fills: Sequence[float]) -> DataFrame:
-    filled = ", ".join(f"coalesce({FEATURES}[{no}], {fill!r}D)" for no, fill in enumerate(fills))
-    return df.withColumn(_VECTOR, array_to_vector(F.expr(f"array({filled})")))
+    indices = F.col(FEATURES)["indices"]
+    values = F.zip_with(indices, F.col(FEATURES)["values"], filled)
+    dense = F.when(F.size(indices) == width, array_to_vector(values))
+    return df.withColumn(_VECTOR, dense.otherwise(as_vector(width, indices, values)))

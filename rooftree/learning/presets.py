@@ -10,11 +10,11 @@ from rooftree.learning.boosting import BoostedTrees
 from rooftree.learning.mllib import MLlibRegressor
 from rooftree.learning.training import Learner
 
-# Three styles of boosting: many small steps, shallow trees with large leaves, few large steps.
+# Three styles of boosting: many small steps, shallower trees, few large steps.
 BOOSTERS = {
-    "slow_boost": BoostedTrees(depth=6, learning_rate=0.043, max_trees=1000, l2=3.0),
-    "leaf_boost": BoostedTrees(depth=5, learning_rate=0.1, max_trees=100, l2=0.0, min_rows=20),
-    "fast_boost": BoostedTrees(depth=6, learning_rate=0.3, max_trees=100, l2=1.0),
+    "slow_boost": BoostedTrees(depth=6, learning_rate=0.043, max_trees=1000),
+    "leaf_boost": BoostedTrees(depth=5, learning_rate=0.1, max_trees=100),
+    "fast_boost": BoostedTrees(depth=6, learning_rate=0.3, max_trees=100),
 }
 # For final predictions, the shallow trees are all grown before the best iteration is chosen.
 _NAMED_BOOSTERS = {**BOOSTERS, "patient_leaf_boost": replace(BOOSTERS["leaf_boost"], patience=100)}
@@ -23,6 +23,17 @@ MODEL_NAMES = (*_NAMED_BOOSTERS, "forest", "linear")
 ModelChoice = str | Learner | Regressor
 
 
+def random_forest(n_trees: int = 100, depth: int = 8, max_bins: int = 64, seed: int = 42) -> Learner:
+    """Make a forest whose trees each learn from a resample of single rows, with all features.
+
+    Each feature offers at most `max_bins` - 1 thresholds. Raise that to tell more codes apart.
+    """
+    forest = RandomForestRegressor(
+        numTrees=n_trees, featureSubsetStrategy="all", maxDepth=depth, maxBins=max_bins, seed=seed
+    )
+    return MLlibRegressor(forest)
+
+
 def check_model(model: ModelChoice) -> None:
     """Refuse anything but a model's name, a learner or a `pyspark.ml` regressor."""
     if not isinstance(model, ModelChoice):
@@ -37,10 +48,7 @@ def learner_for(model: ModelChoice, seed: int = 42) -> Learner:
     if isinstance(model, Regressor):
         return MLlibRegressor(model)
     if model == "forest":
-        forest = RandomForestRegressor(
-            numTrees=100, featureSubsetStrategy="all", maxDepth=8, maxBins=64, seed=seed
-        )
-        return MLlibRegressor(forest, on_cells=True)
+        return random_forest(seed=seed)
     if model == "linear":
         return MLlibRegressor(LinearRegression(solver="normal", tol=1e-12), on_cells=True)
     return _NAMED_BOOSTERS[model] if isinstance(model, str) else model

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Mapping, Sequence
 from typing import Protocol, runtime_checkable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from rooftree.learning.binning import BinnedCells
 from rooftree.learning.cells import FoldedRows, FoldTotals, spread
 from rooftree.learning.features import FeatureSet
 from rooftree.workspace import pin
 
 
 class TrainingData:
-    """The cells with their feature vectors, computed once for all their folds and models."""
+    """The cells with their sparse features, computed once for all their folds and models."""
 
     def __init__(
         self, folded: FoldedRows, features: FeatureSet, totals: Mapping[int, FoldTotals]
@@ -25,18 +22,9 @@ class TrainingData:
         self.features = features
         self.totals = totals
         self.folds = list(totals)
-        self.n_features = len(features.names)
+        self.n_features = features.width
         narrow = spread(folded.cells, folded.input_cols, self.n_features)
-        self.cells = pin(features.transform(narrow)).frame
-        self._binned: BinnedCells | None = None
-        self._lock = threading.Lock()
-
-    def binned(self) -> BinnedCells:
-        """Bin the cells on first use."""
-        with self._lock:
-            if self._binned is None:
-                self._binned = BinnedCells.of(self.cells, self.n_features)
-            return self._binned
+        self.cells = pin(features.sparse(narrow)).frame
 
 
 class FoldPredictors(Protocol):
@@ -50,8 +38,8 @@ class FoldPredictors(Protocol):
         If `wanted` gives an array of folds for each row, the other predictions may be skipped.
         """
 
-    def importances(self) -> list[np.ndarray]:
-        """Give each model's feature importances, scaled to add up to 1."""
+    def importances(self, data: TrainingData) -> list[dict[int, float]]:
+        """Give each model's importances, which add up to 1, by the positions of its features."""
 
 
 @runtime_checkable

@@ -1,181 +1,79 @@
-"""The array arithmetic that a task does on its binned cells for one level of a tree.
+"""The trees of a fitted MLlib ensemble as plain arrays.
 
-A tree is an array of `SPLIT` records in heap order: the root, its two children, and so on.
+In this form they are small enough to save and to send to tasks, and any number of them can be
+applied one after the other. An MLlib model can only be applied as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import re
+from collections.abc import Iterator
 
 import numpy as np
-
-from rooftree.learning.binning import N_BINS
-
-# Cells whose bin of `feature` is above `cut` go right. `steps` are the two sides' mean residuals.
-SPLIT = np.dtype(
-    [("feature", "i4"), ("cut", "u1"), ("gain", "f8"), ("steps", "f8", 2), ("smaller_side", "u1")]
-)
-# A cell's node is held in one byte.
-MAX_DEPTH = 8
-
-# Scores this close count as equal, so that the order of summation never decides a split.
-_TIE = 1e-11
-# No bin lies above this cut.
-_NO_CUT = N_BINS - 1
-_SMALL_BUNDLE = 32
-
-
-class _Bundle(NamedTuple):
-    """Features whose bins are all fixed by one code per cell."""
-
-    features: list[int]
-    codes: np.ndarray
-    n_codes: int
-
-
-class SplitCandidates:
-    """Adds up, for each node and each possible split, the rows and residuals that would go left.
-
-    With `bundle`, features that have few joint values share one histogram. A hundred features
-    that all derive from one category then cost little more than a single one.
-    """
-
-    def __init__(self, bins: np.ndarray, n_cuts: Sequence[int], bundle: bool) -> None:
-        bundles = [_Bundle([no], row, n_cuts[no] + 1) for no, row in enumerate(bins)]
-        if bundle:
-            bundles = _merged(_merged(bundles, _no_new_codes), _one_byte_if_small)
-        self._codes = np.array([each.codes for each in bundles])
-        self._layouts, ids = [], []
-        for features, codes, n_codes in bundles:
-            goes_left, distinct = None, slice(None)
-            if len(features) > 1:
-                # One cell per code shows which way every candidate sends that code.
-                examples = np.unique(codes, return_index=True)[1]
-                sides = [bins[no, examples, None] <= np.arange(n_cuts[no]) for no in features]
-                goes_left, distinct = np.unique(np.hstack(sides), axis=1, return_index=True)
-                goes_left = goes_left.astype(float)
-            self._layouts.append((n_codes, goes_left))
-            ids.append(candidate_ids(n_cuts, features)[distinct])
-        self.ids = np.concatenate(ids)
-
-    def sums(self, nodes: np.ndarray, n_nodes: int, mass: np.ndarray) -> np.ndarray:
-        """Give an array indexed by (rows or residuals, node, candidate), then each node's total.
-
-        `mass` holds each cell's rows and residual as one complex number, to add both at once.
-        """
-        return self._add_up(self._codes, nodes, n_nodes, mass)
-
-    def child_sums(
-        self, parent_sums: np.ndarray, splits: np.ndarray, nodes: np.ndarray, mass: np.ndarray
-    ) -> np.ndarray:
-        """Give `sums` one level down, by adding up each smaller child and subtracting it."""
-        smaller = 2 * np.arange(len(splits)) + splits["smaller_side"]
-        is_counted = np.zeros(len(nodes), bool)
-        for node in smaller.tolist():
-            is_counted |= nodes == node
-        cells = np.flatnonzero(is_counted)
-        codes = self._codes.take(cells, axis=1)
-        counted = self._add_up(codes, nodes[cells] // 2, len(splits), mass[cells])
-        sums = np.empty((2, 2 * len(splits), len(self.ids) + 1))
-        sums[:, smaller], sums[:, smaller ^ 1] = counted, parent_sums - counted
-        return sums
-
-    def _add_up(
-        self, all_codes: np.ndarray, nodes: np.ndarray, n_nodes: int, mass: np.ndarray
-    ) -> np.ndarray:
-        sums = np.empty((2, n_nodes, len(self.ids) + 1))
-        slots, start = nodes.astype(np.uint16) * N_BINS, 0
-        for codes, (n_codes, goes_left) in zip(all_codes, self._layouts):
-            counted = np.zeros((n_nodes, N_BINS), complex)
-            np.add.at(counted.ravel(), (slots + codes).astype(np.intp), mass)
-            by_code = np.array([counted.real[:, :n_codes], counted.imag[:, :n_codes]])
-            left = by_code[..., :-1].cumsum(axis=2) if goes_left is None else by_code @ goes_left
-            sums[..., start : start + left.shape[2]] = left
-            start += left.shape[2]
-        sums[..., -1] = by_code.sum(axis=2)
-        return sums
-
-
-def candidate_ids(n_cuts: Sequence[int], features: Sequence[int]) -> np.ndarray:
-    """Number the possible splits of the given features as `feature * N_BINS + cut`."""
-    return np.concatenate([feature * N_BINS + np.arange(n_cuts[feature]) for feature in features])
-
-
-def _no_new_codes(first: _Bundle, second: _Bundle) -> int:
-    """Allow a join only if one bundle already implies the other."""
-    return max(first.n_codes, second.n_codes)
-
-
-def _one_byte_if_small(first: _Bundle, second: _Bundle) -> int:
-    """Allow more codes only for few features, since every code is weighed for every candidate."""
-    return N_BINS if len(first.features) + len(second.features) <= _SMALL_BUNDLE else 0
-
-
-def _merged(bundles: list[_Bundle], allowed: Callable[[_Bundle, _Bundle], int]) -> list[_Bundle]:
-    """Join each bundle to the latest one with which it has at most `allowed` joint codes."""
-    kept: list[_Bundle] = []
-    for new in bundles:
-        for place in reversed(range(len(kept))):
-            old = kept[place]
-            joint = (old.codes.astype(np.uint16) * new.n_codes + new.codes).astype(np.intp)
-            ranks = np.cumsum(np.bincount(joint) > 0)
-            if ranks[-1] <= allowed(old, new):
-                features = sorted(kept.pop(place).features + new.features)
-                new = _Bundle(features, (ranks - 1).astype(np.uint8)[joint], int(ranks[-1]))
-                break
-        kept.append(new)
-    return kept
-
-
-def best_splits(sums: np.ndarray, ids: np.ndarray, l2: float, min_rows: int) -> np.ndarray:
-    """Choose for each node the split that lowers the squared error most, the earliest on a tie.
-
-    A node that no split improves sends all its cells left.
-    """
-    (left_rows, left_sum), (rows, total) = sums, sums[..., -1:]
-    right_rows, penalty = rows - left_rows, l2 or 1e-12
-    scores = left_sum**2 / (left_rows + penalty) + (total - left_sum) ** 2 / (right_rows + penalty)
-    unsplit = scores[:, -1].copy()
-    scores[(left_rows < min_rows) | (right_rows < min_rows)] = 0
-    best = scores.max(axis=1)
-    improves = best > unsplit * (1 + _TIE)
-    is_best = scores >= best[:, None] * (1 - _TIE)
-    chosen = np.full(len(best), -1)
-    for node in np.flatnonzero(improves):
-        tied = np.flatnonzero(is_best[node])
-        chosen[node] = tied[ids[tied].argmin()]
-
-    left = sums[:, np.arange(len(best)), chosen]
-    side_rows, side_sums = np.stack([left, sums[..., -1] - left], axis=-1)
-    splits = np.empty(len(best), SPLIT)
-    splits["feature"], splits["cut"] = np.divmod(np.where(improves, ids[chosen], _NO_CUT), N_BINS)
-    splits["gain"] = np.where(improves, best - unsplit, 0)
-    splits["steps"] = np.where(side_rows > 0, side_sums, 0) / (side_rows + penalty)
-    splits["smaller_side"] = side_rows.argmin(axis=1)
-    return splits
-
-
-def descend(bins: np.ndarray, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """Move each cell from its node in one level to its node in the next."""
-    goes_right = np.zeros(len(nodes), bool)
-    for node, (feature, cut) in enumerate(zip(splits["feature"].tolist(), splits["cut"].tolist())):
-        if cut != _NO_CUT:
-            goes_right |= (nodes == node) & (bins[feature] > cut)
-    return nodes + nodes + goes_right.view(np.uint8)
-
-
-def leaves(bins: np.ndarray, tree: np.ndarray) -> np.ndarray:
-    """Find the leaf of each cell. The tree may still be growing."""
-    goes_right = (bins[tree["feature"]] > tree["cut"][:, None]).view(np.uint8)
-    # From the bottom up, each node picks the leaf that one of its two children would reach.
-    reached = np.arange(len(tree) + 1, dtype=np.uint8)[:, None]
-    while len(reached) > 1:
-        left, right = reached[::2], reached[1::2]
-        reached = left + goes_right[len(left) - 1 : len(reached) - 1] * (right - left)
-    return np.broadcast_to(reached[0], bins.shape[1])
-
-
-def leaf_steps(tree: np.ndarray) -> np.ndarray:
-    """Give the mean residual of each leaf."""
-    return tree["steps"][len(tree) // 2 :].ravel()
+import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel
+
+# What stands for a missing feature. It is below all others, so that a split can set it apart.
+MISSING = -1e300
+
+# A tree is complete, and node n has the children 2n + 1 and 2n + 2. A node that does not split
+# sends everything to the left.
+_NODE = np.dtype([("feature", np.int32), ("threshold", np.float64), ("value", np.float64)])
+_LINE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)|Predict: (\S+)")
+
+
+def read_trees(model: GBTRegressionModel, depth: int) -> np.ndarray:
+    """Give one row of nodes per tree, for inputs whose categorical features are all 0."""
+    trees = np.zeros((model.getNumTrees, 2 ** (depth + 1) - 1), _NODE)
+    trees["threshold"] = np.inf
+    lines = _LINE.finditer(model.toDebugString)
+
+    def read(tree: np.ndarray, node: int) -> None:
+        feature, threshold, categories, value = next(lines).groups()
+        if value:
+            while node < len(tree):
+                tree["value"][node], node = float(value), 2 * node + 1
+            return
+        if threshold:
+            tree[node] = int(feature), float(threshold), 0
+        elif "0.0" not in categories.split(","):
+            tree["threshold"][node] = -np.inf
+        read(tree, 2 * node + 1)
+        read(tree, 2 * node + 2)
+
+    for tree in trees:
+        read(tree, 0)
+    return trees
+
+
+def leaves(trees: np.ndarray, vectors: pa.StructArray) -> Iterator[np.ndarray]:
+    """Yield, tree by tree, the leaf that each sparse feature vector ends in."""
+    used, slots = np.unique(trees["feature"], return_inverse=True)
+    indices, values = vectors.flatten()
+    features = indices.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
+    wanted = np.isin(features, used)
+    dense = np.zeros((len(used), len(vectors)))
+    numbers = values.flatten().fill_null(MISSING).to_numpy()
+    dense[np.searchsorted(used, features[wanted]), owners[wanted]] = numbers[wanted]
+
+    rows = np.arange(len(vectors))
+    for tree, starts in zip(trees, slots.reshape(trees.shape) * len(vectors)):
+        nodes = np.zeros(len(vectors), int)
+        for _ in range(len(tree).bit_length() - 1):
+            goes_right = dense.take(starts.take(nodes) + rows) > tree["threshold"].take(nodes)
+            nodes = 2 * nodes + 1 + goes_right
+        yield nodes
+
+
+def split_gains(trees: np.ndarray, leaf_weights: np.ndarray) -> np.ndarray:
+    """Give the squared error that each node's split removes, from the weight in each leaf."""
+    weights, means, gains = leaf_weights.copy(), trees["value"].copy(), np.zeros(trees.shape)
+    for node in reversed(range(trees.shape[1] // 2)):
+        left, right = 2 * node + 1, 2 * node + 2
+        weights[:, node] = weights[:, left] + weights[:, right]
+        share = weights[:, right] / np.maximum(weights[:, node], 1)
+        step = means[:, right] - means[:, left]
+        means[:, node] = means[:, left] + share * step
+        gains[:, node] = weights[:, left] * share * step**2
+    return gains

@@ -2,39 +2,33 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions import aggregates
-from rooftree.functions.columns import quoted
-from rooftree.learning.boosting import BoostedModels
-from rooftree.learning.cells import PARTS, WEIGHT, FoldedRows, outside_fold
+from rooftree.functions.columns import null_non_finite
+from rooftree.learning.boosting import BoostedModels, as_points
+from rooftree.learning.cells import PARTS, WEIGHT, FoldedRows, outside_folds
+from rooftree.learning.curves import measure_stages
 from rooftree.learning.ensemble import PREDICTION, FoldEnsemble, Member
 from rooftree.learning.features import ColumnFeatures, FeatureSet, ScaledFeatures
 from rooftree.learning.presets import ModelChoice, learner_for
 from rooftree.learning.training import FoldPredictors, TrainingData
-from rooftree.operators.curves import apply_patience
 from rooftree.operators.lookup import Lookup
+from rooftree.operators.ordering import number_rows
 from rooftree.operators.relational import align_columns
 from rooftree.operators.scalers import SCALERS
 from rooftree.operators.splits import FOLD, KFold, Split
-from rooftree.workspace import concurrently, pin, small_table
+from rooftree.workspace import concurrently, small_table
 
 # Fits features to the rows outside one fold: the input columns, a mean label and a weight column.
 FeatureFitter = Callable[[DataFrame, str], FeatureSet]
-Metric = Callable[[str, str], Column]
-
-TRACKED_METRICS: Mapping[str, Metric] = {
-    "rmse": aggregates.rmse,
-    "mae": aggregates.mae,
-    "mape": aggregates.mape,
-}
 
 
 def check_scaler(scaler: str | None) -> None:
@@ -77,7 +71,7 @@ class Experiment:
         totals = folded.fold_totals()
 
         def prepare(fold: int) -> TrainingData:
-            outside = outside_fold(folded.cells.frame, fold, folded.label)
+            outside = outside_folds(folded.cells.frame, [fold], folded.label)
             fitted = features if isinstance(features, FeatureSet) else features(outside, WEIGHT)
             if scaler:
                 fitted = ScaledFeatures.learn(fitted, scaler, outside, WEIGHT)
@@ -114,8 +108,9 @@ class Validation:
 
     def __init__(self, data: Sequence[TrainingData], models: Sequence[FoldPredictors]) -> None:
         self._fits = list(zip(data, models))
+        self._spark = data[0].cells.sparkSession
         self.folded = data[0].folded
-        self.feature_names = data[0].features.names
+        self.features = data[0].features
         self.totals = {fold: totals for part in data for fold, totals in part.totals.items()}
         self.n_rows = max(totals.n_fit + totals.n_held_out for totals in self.totals.values())
         self.ensemble = FoldEnsemble([Member(part.features, fit) for part, fit in self._fits])
@@ -161,46 +156,56 @@ class Validation:
 
     def importances(self) -> DataFrame:
         """Rank the features by their mean `importance` over the models, ties by name."""
-        means = np.mean([row for _, models in self._fits for row in models.importances()], axis=0)
-        ranked = sorted(zip(self.feature_names, means.tolist()), key=lambda f: (-f[1], f[0]))
-        rows = [(*feature, rank_no) for rank_no, feature in enumerate(ranked, start=1)]
-        schema = "feature string, importance double, rank_no int"
-        return small_table(self.folded.rows.sparkSession, rows, schema)
-
-    def curves(self, metrics: Mapping[str, Metric] = TRACKED_METRICS) -> DataFrame:
-        """Measure boosted models on their held-out rows after every `iteration`.
+        return self.rank_features(self.features.layout(self._spark)).drop("position")
 
-        `is_best` marks the iteration that a fold's model predicts with.
-        """
-        keys, staged, best = [*self.folded.input_cols, FOLD], [], {}
+    def rank_features(self, layout: DataFrame) -> DataFrame:
+        """Add `importance` and `rank_no` to a table of each `position` and its `feature` name."""
+        totals = Counter()
         for data, models in self._fits:
-            if not isinstance(models, BoostedModels):
-                raise TypeError("only boosted trees have learning curves")
-            for fold, booster in zip(models.folds, models.boosters):
-                cells = data.cells.where(F.array_contains(f"{PARTS}.fold", fold))
-                added = {FOLD: F.lit(fold), "_stages": models.staged_predictions(fold)}
-                staged.append(align_columns(cells.withColumns(added), [*keys, "_stages"]))
-                best[fold] = booster.best_iteration
-        lookup = Lookup.of(reduce(DataFrame.union, staged), keys, match_nulls=True)
-        label = self.folded.label
-        return (
-            lookup.attach(self.folded.rows, "inner")
-            .selectExpr(FOLD, quoted(label), f"posexplode(_stages) AS (_stage, {PREDICTION})")
-            .groupBy(FOLD, (F.col("_stage") + 1).alias("iteration"))
-            .agg(*(metric(label, PREDICTION).alias(name) for name, metric in metrics.items()))
-            .withColumn("is_best", F.col("iteration") == _by_fold(best))
-        )
+            for shares in models.importances(data):
+                totals.update(shares)
+        means = [(position, total / len(self.totals)) for position, total in totals.items()]
+        used = small_table(self._spark, means, "position int, importance double")
+        every = layout.join(used, "position", "left").fillna(0.0, "importance")
+        ranked = number_rows(every, [F.desc("importance"), "feature", "position"], "rank_no").frame
+        return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
-    def stopped_on(self, metric: Metric, patience: int) -> Validation:
-        """Give the same boosted models as early stopping on another metric would have left them.
+    def curves(self) -> DataFrame:
+        """List the metrics that boosted models recorded on their fold after every `iteration`.
 
-        Only squared error can be watched on cells, so other metrics are replayed on the rows
-        afterwards. Fit with a patience of `max_trees`, so that there is a whole curve to replay.
+        `is_best` marks the iteration that a fold's model predicts with.
         """
-        stops = apply_patience(pin(self.curves({"score": metric})).frame, [FOLD], F.lit(patience))
-        best = dict(stops.select(FOLD, "best_iteration").collect())
-        data, models = zip(*self._fits)
-        return Validation(data, [each.as_of(best) for each in models])
+        metrics = self._recorded_metrics()
+        rows = [
+            (fold, iteration, *scores, iteration == booster.best_iteration)
+            for _, models in self._fits
+            for fold, booster in zip(models.folds, models.boosters)
+            for iteration, scores in enumerate(booster.curve.tolist(), start=1)
+        ]
+        scores = "".join(f"{metric} double, " for metric in metrics)
+        schema = f"{FOLD} int, iteration int, {scores}is_best boolean"
+        return null_non_finite(small_table(self._spark, rows, schema))
+
+    def naive_scores(self) -> DataFrame:
+        """Give each recorded `metric` of predicting a fold's `n_rows` by the mean outside it."""
+        metrics = self._recorded_metrics()
+
+        def measure(fold: int) -> list[tuple]:
+            totals = self.totals[fold]
+            naive = F.array(F.lit(totals.fit_mean))
+            points = as_points(self.folded.rows_of(fold), self.folded.label, naive)
+            (scores,) = measure_stages(points, metrics, 1).tolist()
+            return [(fold, name, totals.n_held_out, score) for name, score in zip(metrics, scores)]
+
+        folds = concurrently(self._spark, [partial(measure, fold) for fold in self.totals])
+        schema = f"{FOLD} int, metric string, n_rows bigint, naive_score double"
+        return null_non_finite(small_table(self._spark, sum(folds, []), schema))
+
+    def _recorded_metrics(self) -> Sequence[str]:
+        _, models = self._fits[0]
+        if not isinstance(models, BoostedModels):
+            raise TypeError("only boosted trees have learning curves")
+        return models.metrics
 
     def _naive(self) -> Column:
         return _by_fold({fold: totals.fit_mean for fold, totals in self.totals.items()})

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.aggregates import weighted_mean
 from rooftree.functions.columns import column, distinct_names, quoted
 from rooftree.functions.rowwise import natural_log, row_sum
-from rooftree.operators.levels import (
-    Vocabulary,
-    check_dense_width,
-    level_slots,
-    levels_of,
-    per_level,
-)
+from rooftree.operators.levels import Vocabulary, level_slots, levels_of, per_level
 from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.ordering import number_rows
 from rooftree.operators.relational import group_sum
@@ -74,7 +68,6 @@ class OneHotModel(Fitted):
 
         `weights` maps an encoded column to the column that its indicators hold instead of 1.
         """
-        check_dense_width(self.vocabulary.width)
         levels = sorted(self.vocabulary.describe().collect(), key=lambda level: level.position)
         names = distinct_names([level.indicator for level in levels], taken=df.columns)
         formulas = [

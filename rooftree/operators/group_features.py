@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.aggregates import weighted_count
 from rooftree.functions.columns import column, quoted
 from rooftree.operators.encoders import hot_value_sql
-from rooftree.operators.levels import (
-    Vocabulary,
-    check_dense_width,
-    level_slots,
-    levels_of,
-    per_level,
-)
+from rooftree.operators.levels import Vocabulary, level_slots, levels_of, per_level
 from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.relational import group_mean, where_present
 from rooftree.stages import Fitter
@@ -56,7 +50,6 @@ class GroupLevelCounts(Fitter):
 
     def _fit(self, dataset: DataFrame) -> LookupModel:
         vocabulary = self.vocabulary or Vocabulary.learn(dataset, self.columns)
-        check_dense_width(vocabulary.width)
         rows = where_present(dataset, [self.key]).withColumn("_key", column(self.key))
         count = weighted_count(self.weight_col).alias("_count")
         counts = per_level(rows, vocabulary.columns, count, within=["_key"])
@@ -68,15 +61,18 @@ class GroupLevelCounts(Fitter):
             Lookup(positions, level, vocabulary.n_bytes, match_nulls=True)
             .attach(counts, "inner")
             .groupBy("_key")
-            .agg(F.expr("map_from_entries(collect_list(struct(position, _count))) AS counts"))
+            .agg(F.expr("sort_array(collect_list(struct(position, _count))) AS found"))
         )
+        # Each count follows as many zeros as there are levels between it and the one before.
+        gap = "int(entry.position - coalesce(get(found, no - 1).position, -1) - 1)"
+        runs = f"transform(found, (entry, no) -> array_append(array_repeat(0L, {gap}), entry._count))"
+        padded = f"concat(flatten({runs}), array_repeat(0L, {vocabulary.width})) AS counts"
         dense = [
-            f"transform(array_repeat(0L, {vocabulary.size_of(name)}), (zero, level_no) -> "
-            f"coalesce(counts[level_no + {vocabulary.start_of(name)}L], zero))"
+            f"slice(counts, {vocabulary.start_of(name) + 1}, {vocabulary.size_of(name)})"
             for name in self.columns
         ]
         names = [f"{name}_by_{self.key}" for name in self.columns]
-        table = sparse.selectExpr("_key", *dense).toDF(self.key, *names)
+        table = sparse.selectExpr("_key", padded).selectExpr("_key", *dense).toDF(self.key, *names)
         return LookupModel([Lookup.of(table, [self.key])])
 
 

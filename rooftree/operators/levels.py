@@ -16,8 +16,6 @@ from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.ordering import number_rows
 
 MISSING_LEVEL_NAME = "nan"
-# Layouts with one column or array element per level are refused beyond this width.
-MAX_DENSE_WIDTH = 20_000
 # A sketch with 2**16 registers counts distinct values with a standard error of 0.4%.
 SKETCH_BITS = 16
 
@@ -71,15 +69,6 @@ def present_levels(df: DataFrame, columns: Sequence[str], *aggregates: Column) -
     return labelled.where("text_level IS NOT NULL OR number_level IS NOT NULL")
 
 
-def check_dense_width(width: int) -> None:
-    """Refuse a layout with more positions than a row can sensibly hold."""
-    if width > MAX_DENSE_WIDTH:
-        raise ValueError(
-            f"{width} levels are too many for a dense layout (at most {MAX_DENSE_WIDTH}); "
-            "use sparse one-hot positions, or ordinal, rank or target encoding"
-        )
-
-
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """The sorted levels of some columns, with null last where it occurs.

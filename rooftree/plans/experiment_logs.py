@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.functions.aggregates import bias, huber, mae, mape, mse, rmse
+from rooftree.functions.aggregates import HUBER_THRESHOLDS, bias, huber, mae, mape, mse, rmse
 from rooftree.functions.columns import finite, is_finite
 from rooftree.learning.ensemble import average_predictions
 from rooftree.operators import importances
@@ -22,8 +22,6 @@ from rooftree.workspace import new_folder
 
 _ERROR = ("actual", "predicted")
 _FOLD = ("run_id", "fold")
-# The thresholds at which the Huber loss is tracked.
-HUBER_THRESHOLDS = {"huber_05": 0.5, "huber_09": 0.9}
 
 
 def scorable(predictions: DataFrame, *row_kinds: str) -> DataFrame:

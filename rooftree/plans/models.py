@@ -13,7 +13,7 @@ from rooftree.learning.cells import FoldedRows
 from rooftree.learning.ensemble import PREDICTION
 from rooftree.learning.features import ColumnFeatures, FeatureSet
 from rooftree.learning.presets import BOOSTERS, ModelChoice, check_model
-from rooftree.learning.validation import TRACKED_METRICS, Experiment, Validation, check_scaler
+from rooftree.learning.validation import Experiment, Validation, check_scaler
 from rooftree.operators.curves import best_scores
 from rooftree.operators.relational import stack_tables
 from rooftree.operators.splits import FOLD, Holdout, KFold, Split, split_named
@@ -39,6 +39,8 @@ BASELINE_BOOSTERS = {
     **BOOSTERS,
     "leaf_boost": replace(BOOSTERS["leaf_boost"], learning_rate=0.08, max_trees=5000),
 }
+# The fast booster as it runs when its learning curve is wanted.
+TRACKING_BOOSTER = replace(BOOSTERS["fast_boost"], track=("mae", "mape"))
 # How many of its least important features a comparison reports for each model.
 N_WEAKEST = {"slow_boost": 40, "leaf_boost": 50, "fast_boost": 20}
 
@@ -110,29 +112,27 @@ def holdout_score(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The table `best_scores` has the best value that each tracked metric reached while boosting.
     """
-    fitted = Experiment(*prepare(spark, data_dir, "baseline", ONE_FIFTH)).run("fast_boost")
+    fitted = Experiment(*prepare(spark, data_dir, "baseline", ONE_FIFTH)).run(TRACKING_BOOSTER)
     folder = output_dir or new_folder(spark, "holdout")
     curve = write_table(fitted.curves(), folder, "curve")
-    points = curve.unpivot("iteration", list(TRACKED_METRICS), "metric", "score")
+    points = curve.unpivot("iteration", TRACKING_BOOSTER.metrics, "metric", "score")
     write_table(best_scores(points, ["metric"]), folder, "best_scores")
     (totals,) = fitted.totals.values()
-    (deviation,) = fitted.folded.rows.agg(F.stddev_pop(LABEL)).first()
     return curve.where("is_best").select(
         F.lit(totals.n_fit).cast("bigint").alias("n_fit"),
         F.lit(totals.n_held_out).cast("bigint").alias("n_holdout"),
         "rmse",
         "mae",
-        F.lit(deviation).alias("sd_price"),
+        F.lit(fitted.folded.label_deviation()).alias("sd_price"),
     )
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Record the errors on the first fold after every tree, and save the best `model`."""
     folded, features = prepare(spark, data_dir, "baseline", FIVE_FOLDS)
-    fitted = Experiment(replace(folded, held_out=[1]), features).run("fast_boost")
-    save = partial(fitted.ensemble.save, f"{output_dir or new_folder(spark, 'curve')}/model")
-    _, curve = concurrently(spark, [save, fitted.curves])
-    return curve.drop(FOLD)
+    fitted = Experiment(replace(folded, held_out=[1]), features).run(TRACKING_BOOSTER)
+    fitted.ensemble.save(f"{output_dir or new_folder(spark, 'curve')}/model")
+    return fitted.curves().drop(FOLD)
 
 
 def cv_score(
@@ -158,10 +158,8 @@ def leak_free_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mape_stopped_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the fast booster, stopping on percentage error so that cheap homes count."""
-    booster = BOOSTERS["fast_boost"]
     experiment = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS))
-    grown = experiment.run(replace(booster, patience=booster.max_trees))
-    return grown.stopped_on(TRACKED_METRICS["mape"], booster.patience).fold_errors()
+    return experiment.run(replace(BOOSTERS["fast_boost"], watch=["mape"])).fold_errors()
 
 
 def scaled_cv_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +232,7 @@ def model_comparison_engineered(
     """
     fitted = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS)).run_all(BOOSTERS)
     weakest = {
-        kind: run.importances().where(F.col("rank_no") > len(run.feature_names) - N_WEAKEST[kind])
+        kind: run.importances().where(F.col("rank_no") > run.features.width - N_WEAKEST[kind])
         for kind, run in fitted.items()
     }
     folder = output_dir or new_folder(spark, "comparison")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from rooftree.functions import rowwise
 from rooftree.functions.columns import null_non_finite
-from rooftree.learning.features import Feature, FeatureSet
-from rooftree.operators.encoders import OrdinalEncoder, RankEncoder, TargetEncoder, indicator_sql
+from rooftree.learning.features import Family, Feature, FeatureSet
+from rooftree.operators.encoders import OrdinalEncoder, RankEncoder, TargetEncoder, hot_value_sql
 from rooftree.operators.group_features import GroupLevelCounts, GroupMeans
-from rooftree.operators.levels import Vocabulary, check_dense_width
+from rooftree.operators.levels import Vocabulary
 from rooftree.operators.lookup import LookupModel
 from rooftree.plans.listings import (
     CATEGORIES,
@@ -131,6 +131,8 @@ class EngineeredFeatures(FeatureSet):
 
     statistics: LookupModel
     features: Sequence[Feature]
+    families: Sequence[Family] = ()
+    level_layout: DataFrame | None = None
 
     input_cols = INPUTS
 
@@ -152,16 +154,22 @@ class EngineeredFeatures(FeatureSet):
         summary = with_pair(pin(distinct).frame)
         fixed = [name for name in FIXED_FEATURES if not (prune and name in PRUNED_FIXED_FEATURES)]
         steps = [
-            partial(_learn_level_features, summary, prune) if with_levels else lambda: ([], []),
+            partial(_learn_families, summary, prune, len(fixed)) if with_levels else lambda: ([],),
             partial(TargetEncoder(TARGET_ENCODED, LABEL, "n_priced").fit, summary),
             partial(GroupMeans(PAIR, COUNTS, "n_listings").fit, summary),
             *(partial(RankEncoder(key, COUNTS, "n_listings").fit, summary) for key in CATEGORIES),
         ]
         if "pair_code" in fixed:
             steps.append(partial(OrdinalEncoder([PAIR]).fit, summary.where("in_train")))
-        (level_models, per_level), *models = concurrently(listings.sparkSession, steps)
-        features = [*(Feature(name, name) for name in fixed), *per_level]
-        return cls(LookupModel.combine([*models, *level_models]), features)
+        (level_models, *per_level), *models = concurrently(listings.sparkSession, steps)
+        features = [Feature(name, name) for name in fixed]
+        return cls(LookupModel.combine([*models, *level_models]), features, *per_level)
+
+    def split(self) -> tuple[EngineeredFeatures, EngineeredFeatures]:
+        """Give the fixed features and the per-level features as two sets."""
+        layout = self.level_layout.withColumn("position", F.col("position") - len(self.features))
+        per_level = replace(self, features=(), level_layout=layout)
+        return EngineeredFeatures(self.statistics, self.features), per_level
 
     def with_targets_from(self, rows: DataFrame, weight_col: str) -> EngineeredFeatures:
         """Give the same recipe with target encodings learned from other weighted rows."""
@@ -237,32 +245,48 @@ def list_level_features(vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _learn_level_features(
-    summary: DataFrame, prune: bool
-) -> tuple[list[LookupModel], list[Feature]]:
+def _learn_families(
+    summary: DataFrame, prune: bool, start: int
+) -> tuple[list[LookupModel], list[Family], DataFrame]:
+    """Give the lookups for the per-level features, their families, and their layout from `start`."""
     vocabulary = Vocabulary.learn(summary, INDICATOR_BLOCKS, weight_col="n_listings")
-    check_dense_width(vocabulary.width)
+    listed = list_level_features(vocabulary)
     steps = [
-        lambda: list_level_features(vocabulary).collect(),
+        # The pruning lists bound what is collected here. All other levels stay in tables.
+        listed.where(~F.col("kept") & F.lit(prune)).collect,
         *(
             partial(GroupLevelCounts(key, counted, vocabulary, "n_listings").fit, summary)
             for key, counted in COUNTED_WITHIN.items()
         ),
     ]
-    levels, *counts = concurrently(summary.sparkSession, steps)
+    pruned, *counts = concurrently(summary.sparkSession, steps)
 
     blocks = [("indicator", name) for name in INDICATOR_BLOCKS]
     blocks += [(f"{key}_sum", name) for key, counted in COUNTED_WITHIN.items() for name in counted]
-    levels.sort(key=lambda row: (blocks.index((row.family, row.column_name)), row.level_no))
-    features = [
-        Feature(feature, _level_sql(family, name, level_no))
-        for family, name, level_no, feature, kept in levels
-        if kept or not prune
-    ]
-    return [vocabulary.coder(), *counts], features
-
-
-def _level_sql(family: str, name: str, level_no: int) -> str:
-    if family == "indicator":
-        return indicator_sql(name, level_no, "map_loc_sum_weighted" if name == "loc" else None)
-    return f"{name}_by_{family.removesuffix('_sum')}[{level_no}]"
+    families, positions = [], []
+    for kind, name in blocks:
+        gone = [row.level_no for row in pruned if (row.family, row.column_name) == (kind, name)]
+        families.append(_family(kind, name, vocabulary.size_of(name) - len(gone), gone))
+        position = f"{start} + {_place_among_kept('level_no', gone)}"
+        positions.append(f"WHEN family = '{kind}' AND column_name = '{name}' THEN {position}")
+        start += families[-1].width
+    layout = listed.selectExpr(f"CASE {' '.join(positions)} END AS position", "feature")
+    return [vocabulary.coder(), *counts], families, layout.where("position IS NOT NULL")
+
+
+def _family(kind: str, name: str, width: int, gone: Sequence[int]) -> Family:
+    if kind == "indicator":
+        value = hot_value_sql(name, "map_loc_sum_weighted" if name == "loc" else None)
+        return Family.of_indicators(width, _place_among_kept(f"{name}_level_no", gone), value)
+    counts = f"CAST({name}_by_{kind.removesuffix('_sum')} AS array<double>)"
+    if gone:
+        counts = f"filter({counts}, (count, no) -> no NOT IN ({', '.join(map(str, gone))}))"
+    return Family.of_values(width, f"coalesce({counts}, array_repeat(double(NULL), {width}))")
+
+
+def _place_among_kept(level_no: str, gone: Sequence[int]) -> str:
+    """SQL for a level's number once some levels are gone; null for these."""
+    if not gone:
+        return level_no
+    shift = " + ".join(f"int({level_no} > {number})" for number in gone)
+    return f"if({level_no} IN ({', '.join(map(str, gone))}), NULL, {level_no} - ({shift}))"

@@ -116,7 +116,7 @@ class PricingJob:
         return fitted.fold_errors().withColumns(
             {
                 "n_priced": F.lit(fitted.n_rows).cast("bigint"),
-                "n_features": F.lit(len(fitted.feature_names)),
+                "n_features": F.lit(fitted.features.width),
             }
         )
 

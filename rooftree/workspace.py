@@ -74,7 +74,7 @@ def pin(df: DataFrame, **figures: Column) -> Pinned:
     observed = df.observe(
         observation,
         F.expr("count(1) AS n_rows"),
-        F.expr(f"coalesce(sum({_size_sql('', df.schema)}), 0) AS n_bytes"),
+        total_bytes(df).alias("n_bytes"),
         *[figure.alias(name) for name, figure in figures.items()],
     )
     frame = observed.checkpoint()
@@ -82,6 +82,11 @@ def pin(df: DataFrame, **figures: Column) -> Pinned:
     return Pinned(frame, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
 
 
+def total_bytes(df: DataFrame, where: str = "true") -> Column:
+    """The aggregate that `pin` measures with: the size of all rows, or of those `where` picks."""
+    return F.expr(f"coalesce(sum(if({where}, {_size_sql('', df.schema)}, 0L)), 0)")
+
+
 def _size_sql(value: str, data_type: T.DataType) -> str:
     """SQL for a value's size in Spark's row format, in which every field has an 8-byte slot."""
     if (size := _fixed_size(data_type)) is not None:

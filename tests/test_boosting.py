@@ -7,14 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.functions.aggregates import mape
-from rooftree.learning import boosting_jobs
 from rooftree.learning.boosting import BoostedTrees
+from rooftree.learning.curves import follow_patience
 from rooftree.learning.validation import cross_validate
 from rooftree.operators.splits import Holdout, KFold, NoHoldout
 
 FEATURES = ["a", "b", "c", "a_again", "a_is_two"]
-SETTINGS = BoostedTrees(depth=3, learning_rate=0.5, max_trees=30, patience=3, l2=2.0, min_rows=4)
+SETTINGS = BoostedTrees(depth=3, learning_rate=0.5, max_trees=30, patience=3)
 
 
 @pytest.fixture(scope="module")
@@ -28,23 +27,23 @@ def table():
     return rows.assign(id=range(600), y=signal + random.normal(0, 6, 600))
 
 
-def tree_by_search(x, residuals, is_fit, depth, settings):
+def tree_by_search(x, residuals, is_fit, depth):
     """Give every row's leaf value, trying each threshold of each feature on the fitted rows."""
 
     def score(rows):
-        return residuals[rows].sum() ** 2 / (rows.sum() + settings.l2)
+        return residuals[rows].sum() ** 2 / rows.sum()
 
     best, chosen = score(is_fit), None
     for values in x.T if depth else []:
         for threshold in np.unique(values[is_fit]):
             left = values <= threshold
             sides = [is_fit & left, is_fit & ~left]
-            if min(map(np.sum, sides)) >= settings.min_rows:
+            if all(map(np.any, sides)):
                 if (total := sum(map(score, sides))) > best * (1 + 1e-11):
                     best, chosen = total, left
-    steps = np.full(len(x), residuals[is_fit].sum() / (is_fit.sum() + settings.l2))
+    steps = np.full(len(x), residuals[is_fit].sum() / is_fit.sum())
     for side in [] if chosen is None else [chosen, ~chosen]:
-        steps[side] = tree_by_search(x[side], residuals[side], is_fit[side], depth - 1, settings)
+        steps[side] = tree_by_search(x[side], residuals[side], is_fit[side], depth - 1)
     return steps
 
 
@@ -57,7 +56,7 @@ def boost_by_search(table, is_fit, settings, metric=root_mean_square):
     x, y = table[FEATURES].fillna(-np.inf).to_numpy(), table["y"].to_numpy()
     stages, curve = [np.full(len(y), y[is_fit].mean())], []
     while len(curve) < settings.max_trees:
-        steps = tree_by_search(x, y - stages[-1], is_fit, settings.depth, settings)
+        steps = tree_by_search(x, y - stages[-1], is_fit, settings.depth)
         stages.append(stages[-1] + settings.learning_rate * steps)
         curve.append(metric((y - stages[-1])[~is_fit], y[~is_fit]))
         if len(curve) - 1 - np.argmin(curve) >= settings.patience:
@@ -65,14 +64,8 @@ def boost_by_search(table, is_fit, settings, metric=root_mean_square):
     return stages[np.argmin(curve) + 1], curve
 
 
-@pytest.mark.parametrize("task_bytes", [1 << 30, 0], ids=["by_fold", "by_block"])
-def test_trees_on_cells_equal_trees_on_rows(spark, configure, table, task_bytes):
-    configure(
-        {
-            boosting_jobs.TASK_BYTES_SETTING: task_bytes,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 70,
-        }
-    )
+def test_trees_on_cells_equal_trees_on_rows(spark, configure, table):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     fitted = cross_validate(spark.createDataFrame(table), "y", "id", SETTINGS, KFold(3))
     predictions = fitted.fold_predictions().toPandas().sort_values("id")
     curves = fitted.curves().toPandas().sort_values("iteration")
@@ -81,7 +74,7 @@ def test_trees_on_cells_equal_trees_on_rows(spark, configure, table, task_bytes)
     for fold in (1, 2, 3):
         is_fit = (table["id"] // 200 + 1 != fold).to_numpy()
         expected, curve = boost_by_search(table, is_fit, SETTINGS)
-        assert boosting_jobs.TREES_PER_SAVE < len(curve) < SETTINGS.max_trees
+        assert 2 * SETTINGS.patience < len(curve) < SETTINGS.max_trees
         own, own_curve = predictions[predictions["fold"] == fold], curves[curves["fold"] == fold]
         assert own["prediction"].to_numpy() == pytest.approx(expected)
         assert list(own["is_validation"]) == list(~is_fit)
@@ -99,53 +92,64 @@ def test_trees_on_cells_equal_trees_on_rows(spark, configure, table, task_bytes)
     assert score.naive_rmse == pytest.approx(np.mean([row.naive_rmse for row in errors.values()]))
 
 
-def test_stopping_can_be_replayed_on_percentage_error(spark, table):
-    whole_curve = replace(SETTINGS, patience=SETTINGS.max_trees)
-    grown = cross_validate(spark.createDataFrame(table), "y", "id", whole_curve, KFold(2))
-    stopped = grown.stopped_on(mape, SETTINGS.patience)
-    predictions = stopped.fold_predictions().toPandas().sort_values("id")
+def test_stopping_on_percentage_error(spark, table):
+    settings = replace(SETTINGS, watch=["mape"], track=["huber_09"])
+    fitted = cross_validate(spark.createDataFrame(table), "y", "id", settings, KFold(2))
+    predictions = fitted.fold_predictions().toPandas().sort_values("id")
+    best = {row.fold: row for row in fitted.curves().where("is_best").collect()}
     for fold, own in predictions.groupby("fold"):
         is_fit = (table["id"] // 300 + 1 != fold).to_numpy()
-        expected, _ = boost_by_search(table, is_fit, SETTINGS, lambda e, y: np.abs(e / y).mean())
+        expected, curve = boost_by_search(table, is_fit, SETTINGS, lambda e, y: np.abs(e / y).mean())
         assert own["prediction"].to_numpy() == pytest.approx(expected)
-    assert stopped.score().cv_rmse > grown.score().cv_rmse
+        misses = np.abs(expected - table["y"])[~is_fit]
+        huber = np.where(misses <= 0.9, misses**2 / 2, 0.9 * (misses - 0.45)).mean()
+        assert (best[fold].mape, best[fold].huber_09) == pytest.approx((min(curve), huber))
+
+
+@pytest.mark.parametrize(
+    ("curves", "expected"),
+    [
+        ([[5, 4, 4, 4.5]], (2, 4)),
+        ([[5, 4, 4, 3, 3]], (4, None)),
+        ([[5, 4, 6, 6, 1]], (2, 4)),
+        ([[5, 4, 3, 2], [1, 2, 3, 0]], (1, 3)),
+        ([[np.nan] * 3], (1, 3)),
+    ],
+)
+def test_patience_on_known_curves(curves, expected):
+    assert follow_patience(np.array(curves).T, patience=2) == expected
 
 
-def test_both_partitionings_agree_on_continuous_features(spark, configure):
+def test_the_size_of_arrow_batches_changes_no_score(spark, configure):
     df = spark.range(0, 9000, 1, 4).selectExpr("id", "randn(1) AS u", "randn(2) AS v", "1 AS flat")
     df = df.withColumn("y", F.expr("if(u > 0.3, 10, 0) + v + randn(3) / 10"))
     settings = BoostedTrees(depth=3, learning_rate=0.6, max_trees=4)
-    by_fold = cross_validate(df, "y", "id", settings, Holdout())
-    configure({boosting_jobs.TASK_BYTES_SETTING: 1000})
-    by_block = cross_validate(df, "y", "id", settings, Holdout())
+    score = cross_validate(df, "y", "id", settings, Holdout()).score()
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 500})
+    in_small_batches = cross_validate(df, "y", "id", settings, Holdout())
 
-    score = by_fold.score()
-    assert by_block.score().cv_rmse == pytest.approx(score.cv_rmse, rel=1e-9)
+    assert in_small_batches.score().cv_rmse == pytest.approx(score.cv_rmse, rel=1e-9)
     assert score.cv_rmse < 0.15 * score.naive_rmse
-    ranked = by_block.importances().collect()
+    ranked = in_small_batches.importances().collect()
     assert [(row.feature, row.rank_no) for row in ranked] == [("u", 1), ("v", 2), ("flat", 3)]
     assert ranked[2].importance == 0 and sum(row.importance for row in ranked) == pytest.approx(1)
+    assert ranked[0].importance == pytest.approx(23.6 / 24.6, abs=0.01)
 
 
-def test_both_partitionings_agree_on_nested_stopping(spark, configure, table):
+def test_nested_stopping_sizes_each_model_on_the_fold_before(spark, table):
     df = spark.createDataFrame(table)
     stumps = BoostedTrees(depth=1, learning_rate=1.9, max_trees=7, patience=1, nested=True)
     with pytest.raises(ValueError, match="at least three folds"):
         cross_validate(df, "y", "id", stumps, KFold(2))
-    by_fold = cross_validate(df, "y", "id", stumps, KFold(4))
-    configure({boosting_jobs.TASK_BYTES_SETTING: 0})
-    by_block = cross_validate(df, "y", "id", stumps, KFold(4))
-
-    sizes = [
-        [len(booster.trees) for booster in fitted.ensemble.members[0].models.boosters]
-        for fitted in (by_fold, by_block)
-    ]
-    assert sizes[0] == sizes[1] and len(set(sizes[0])) > 1
-    assert by_block.score().cv_rmse == pytest.approx(by_fold.score().cv_rmse, rel=1e-9)
+    (member,) = cross_validate(df, "y", "id", stumps, KFold(4)).ensemble.members
+    for fold, booster in enumerate(member.models.boosters):
+        others = table[table["id"] // 150 != fold]
+        is_fit = (others["id"] // 150 != (fold - 1) % 4).to_numpy()
+        assert len(booster.trees) == np.argmin(boost_by_search(others, is_fit, stumps)[1]) + 1
 
 
 def test_without_a_holdout_every_tree_is_kept(spark, table):
-    deep = replace(SETTINGS, depth=8, learning_rate=1.0, max_trees=25, l2=0.0, min_rows=1)
+    deep = replace(SETTINGS, depth=8, learning_rate=1.0, max_trees=25)
     fitted = cross_validate(spark.createDataFrame(table), "y", "id", deep, NoHoldout())
     assert fitted.ensemble.members[0].models.boosters[0].best_iteration == 25
     predictions = fitted.fold_predictions().toPandas().sort_values("id")["prediction"]
@@ -154,7 +158,7 @@ def test_without_a_holdout_every_tree_is_kept(spark, table):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"depth": 0}, {"depth": 9}, {"learning_rate": 0}, {"patience": 0}, {"l2": -1}]
+    "wrong", [{"depth": 0}, {"depth": 9}, {"learning_rate": 0}, {"patience": 0}, {"watch": ["r2"]}]
 )
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):

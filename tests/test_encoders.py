@@ -4,7 +4,6 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
-from rooftree.operators import levels
 from rooftree.operators.encoders import (
     OneHotEncoder,
     OrdinalEncoder,
@@ -55,12 +54,10 @@ def test_weighted_indicators_leave_the_missing_level_at_one(fitted_on):
     assert [row[4:] for row in sorted(dense.collect())] == expected
 
 
-def test_too_wide_a_dense_layout_is_refused(fitted_on, monkeypatch):
-    monkeypatch.setattr(levels, "MAX_DENSE_WIDTH", 2)
-    model = OneHotEncoder([TOWN]).fit(fitted_on)
-    with pytest.raises(ValueError, match="3 levels are too many"):
-        model.indicators(fitted_on)
-    assert model.transform(fitted_on).first().width == 3
+def test_counts_per_group_take_any_number_of_levels(spark):
+    rows = spark.range(25_000).selectExpr("id % 2 AS town", "id AS kind")
+    counted = GroupLevelCounts("town", ["kind"]).fit(rows).transform(rows.where("kind < 2"))
+    assert [row.kind_by_town for row in sorted(counted.collect())] == [[1, 0] * 12_500, [0, 1] * 12_500]
 
 
 def test_columns_may_have_the_names_that_a_vocabulary_uses(spark):

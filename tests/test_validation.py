@@ -6,8 +6,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
+from rooftree.learning.boosting import BoostedTrees
 from rooftree.learning.cells import FoldedRows
 from rooftree.learning.ensemble import FoldEnsemble
+from rooftree.learning.features import FeatureSet
 from rooftree.learning.presets import BOOSTERS
 from rooftree.learning.validation import Experiment, cross_validate
 from rooftree.operators.splits import Holdout, KFold
@@ -84,3 +86,22 @@ def test_leak_free_predictions_ignore_the_prices_of_their_own_fold(spark, small_
     assert_same_rows(first_fold(train, True), first_fold(scrambled, True))
     with pytest.raises(AssertionError):
         assert_same_rows(first_fold(train, False), first_fold(scrambled, False), tolerance=0.01)
+
+
+def test_a_forest_resamples_rows_and_so_keeps_every_group(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS x", "1e6 + id % 3 * 4e6 AS y")
+    predicted = cross_validate(rows, "y", "id", "forest", Holdout()).ensemble.transform(rows)
+    assert predicted.where("abs(prediction / y - 1) < 0.01").count() == 3000
+
+
+def test_features_of_25000_locations_are_built_and_fitted_without_listing_them(spark, monkeypatch):
+    monkeypatch.delattr(FeatureSet, "names")
+    rooms = [f"double(id % 5) AS {name}" for name in INPUTS[2:]]
+    listings = spark.range(25_000).selectExpr("id", "string(id) AS loc", "'Flat' AS title", *rooms)
+    train = listings.where("id < 300").withColumn("price", F.expr("1e6 * (1 + bedroom)"))
+    features = learn_features(stack_listings(train, listings), "pruned")
+    assert features.layout(spark).count() == features.width > 25_000
+    assert features.sparse(listings).where("size(features.indices) < 60").count() == 25_000
+    model = BoostedTrees(depth=3, learning_rate=1, max_trees=1)
+    score = cross_validate(train, "price", "id", model, Holdout(), features=features).score()
+    assert score.cv_rmse < 0.01 * score.naive_rmse
