@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from rooftree.functions.aggregates import weighted_mean
 from rooftree.functions.columns import column, distinct_names, quoted
 from rooftree.functions.rowwise import natural_log, row_sum
-from rooftree.operators.levels import Vocabulary, level_slots, levels_of, per_level
+from rooftree.operators.levels import (
+    Vocabulary,
+    bytes_per_column,
+    level_slots,
+    levels_of,
+    per_level,
+)
 from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.ordering import number_rows
 from rooftree.operators.relational import group_sum
@@ -143,12 +149,13 @@ class OutOfFoldTargetEncoder(Fitter):
 def _target_model(
     targets: DataFrame, columns: Sequence[str], within: Sequence[str] = ()
 ) -> LookupModel:
-    pinned = pin(targets)
+    sizes = bytes_per_column(targets, columns)
+    pinned = pin(targets, **sizes)
     lookups = []
-    for name in columns:
+    for name, size in zip(columns, sizes):
         target = f"_target AS {quoted(f'{name}_target')}"
         table = levels_of(pinned.frame, columns, name, *map(quoted, within), target)
-        lookups.append(Lookup(table, [name, *within], pinned.n_bytes))
+        lookups.append(Lookup(table, [name, *within], pinned.figures[size]))
     return LookupModel(lookups)
 
 

@@ -58,7 +58,7 @@ class GroupLevelCounts(Fitter):
         level = ["column_no", *level_slots(vocabulary.columns).values()]
         positions = vocabulary.levels.select(*level, "position")
         sparse = (
-            Lookup(positions, level, vocabulary.n_bytes, match_nulls=True)
+            Lookup(positions, level, sum(vocabulary.column_bytes), match_nulls=True)
             .attach(counts, "inner")
             .groupBy("_key")
             .agg(F.expr("sort_array(collect_list(struct(position, _count))) AS found"))
@@ -95,8 +95,9 @@ def weighted_level_totals(counts: DataFrame, key: str, name: str, weight_col: st
         "id AS _slot", f"id div {width} AS _key_no", f"id - id div {width} * {width} AS level_no"
     )
     slots = slots.join(found, "_slot", "left")
-    slots = Lookup(keys, ["_key_no"], vocabulary.n_bytes).attach(slots)
-    slots = Lookup(levels, ["level_no"], vocabulary.n_bytes).attach(where_present(slots, [key]))
+    slots = Lookup(keys, ["_key_no"], vocabulary.bytes_of(key)).attach(slots)
+    slots = where_present(slots, [key])
+    slots = Lookup(levels, ["level_no"], vocabulary.bytes_of(name)).attach(slots)
     return slots.selectExpr(
         quoted(key),
         "int(level_no) AS level_no",

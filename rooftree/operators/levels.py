@@ -14,6 +14,7 @@ from rooftree.functions.aggregates import weighted_count
 from rooftree.functions.columns import column, number_text, quoted
 from rooftree.operators.lookup import Lookup, LookupModel
 from rooftree.operators.ordering import number_rows
+from rooftree.workspace import total_bytes
 
 MISSING_LEVEL_NAME = "nan"
 # A sketch with 2**16 registers counts distinct values with a standard error of 0.4%.
@@ -49,6 +50,11 @@ def levels_of(levels: DataFrame, columns: Sequence[str], name: str, *selected: s
     return rows.selectExpr(f"{level_slots(columns)[name]} AS {quoted(name)}", *selected)
 
 
+def bytes_per_column(levels: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Give aggregates that measure each column's rows of a `per_level` table on their own."""
+    return {f"bytes_{no}": total_bytes(levels, f"column_no = {no}") for no in range(len(columns))}
+
+
 def label_levels(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Key a `per_level` table by `column_name`, `text_level` and `number_level` instead."""
     slots = level_slots(columns).values()
@@ -81,7 +87,7 @@ class Vocabulary:
     columns: Sequence[str]
     sizes: Sequence[int]
     levels: DataFrame
-    n_bytes: int
+    column_bytes: Sequence[int]
 
     @classmethod
     def learn(
@@ -91,11 +97,12 @@ class Vocabulary:
         counted = per_level(df, columns, weighted_count(weight_col).alias("n_rows"), *extra)
         order = ["column_no", *map(F.asc_nulls_last, level_slots(columns).values())]
         counts = {f"size_{no}": F.expr(f"count_if(column_no = {no})") for no in range(len(columns))}
-        pinned = number_rows(counted, order, "position", start=0, **counts)
-        sizes = [pinned.figures[name] for name in counts]
+        weights = bytes_per_column(counted, columns)
+        pinned = number_rows(counted, order, "position", start=0, **counts, **weights)
+        sizes, n_bytes = ([pinned.figures[name] for name in names] for names in (counts, weights))
         starts = F.lit(list(itertools.accumulate(sizes, initial=0)))
         level_no = F.col("position") - starts[F.col("column_no")]
-        return cls(columns, sizes, pinned.frame.withColumn("level_no", level_no), pinned.n_bytes)
+        return cls(columns, sizes, pinned.frame.withColumn("level_no", level_no), n_bytes)
 
     @property
     def width(self) -> int:
@@ -106,6 +113,10 @@ class Vocabulary:
         """Count one column's levels."""
         return self.sizes[self.columns.index(name)]
 
+    def bytes_of(self, *names: str) -> int:
+        """Give the measured size of some columns' levels."""
+        return sum(self.column_bytes[self.columns.index(name)] for name in names)
+
     def start_of(self, name: str) -> int:
         """Give the `position` of one column's first level."""
         return sum(self.sizes[: self.columns.index(name)])
@@ -116,7 +127,7 @@ class Vocabulary:
         for name in self.columns:
             code = f"level_no AS {quoted(f'{name}_{suffix}')}"
             table = levels_of(self.levels, self.columns, name, code)
-            lookups.append(Lookup(table, [name], self.n_bytes, match_nulls))
+            lookups.append(Lookup(table, [name], self.bytes_of(name), match_nulls))
         return LookupModel(lookups)
 
     def describe(self) -> DataFrame:

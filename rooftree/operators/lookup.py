@@ -17,6 +17,8 @@ from rooftree.workspace import concurrently, pin
 
 BROADCAST_SETTING = "spark.rooftree.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
+# A stream gets no adaptive execution, so its rows are spread over this many copies of a lookup.
+STREAM_SALTS = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,7 +27,8 @@ class Lookup:
 
     Spark cannot foresee how small an aggregate will be, and would shuffle the large side of a
     join before finding out. With the size known, a small lookup is broadcast and the rows stay
-    where they are. A large one is joined by a shuffle, whose hot keys adaptive execution splits.
+    where they are. A large one is joined by a shuffle, whose hot keys adaptive execution splits,
+    or in a stream a salt.
     """
 
     table: DataFrame
@@ -44,10 +47,16 @@ class Lookup:
         aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(self.keys)}
         table = self.table.withColumnsRenamed(aliases)
         limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        table = F.broadcast(table) if self.n_bytes <= limit else table.hint("merge")
         equals = "<=>" if self.match_nulls else "="
         tests = [f"{quoted(key)} {equals} {alias}" for key, alias in aliases.items()]
-        return df.join(table, F.expr(" AND ".join(tests)), how).drop(*aliases.values())
+        if df.isStreaming and self.n_bytes > limit:
+            salt = F.pmod(F.hash(F.struct("*").cast("string")), STREAM_SALTS)
+            every_salt = F.explode(F.lit(list(range(STREAM_SALTS))))
+            df, table = df.withColumn("_row_salt", salt), table.withColumn("_salt", every_salt)
+            tests.append("_row_salt = _salt")
+        table = F.broadcast(table) if self.n_bytes <= limit else table.hint("merge")
+        joined = df.join(table, F.expr(" AND ".join(tests)), how)
+        return joined.drop(*aliases.values(), "_row_salt", "_salt")
 
 
 @dataclass(eq=False)

@@ -7,9 +7,12 @@ from pyspark import TaskContext
 
 from rooftree.learning.boosting import BoostedTrees
 from rooftree.learning.validation import cross_validate
+from rooftree.operators.lookup import BROADCAST_SETTING, Lookup
 from rooftree.operators.ordering import number_rows
 from rooftree.operators.splits import Holdout
 from rooftree.plans import encodings, experiment_logs, exploration, feature_tables, reshaping
+from rooftree.sources.tables import stream_table
+from rooftree.streaming.ingest import transform_events
 from rooftree.workspace import pin
 from tests.support import plan_of
 
@@ -77,3 +80,25 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
 def test_top_features_are_trimmed_before_the_shuffle(spark, small_dir):
     plan = plan_of(experiment_logs.top_features(spark, small_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_a_large_lookup_does_not_keep_small_ones_from_being_broadcast(spark, small_dir, configure):
+    configure({BROADCAST_SETTING: 30_000})
+    plan = plan_of(encodings.ordinal_encode(spark, small_dir))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (2, 1)
+
+
+def test_a_stream_spreads_a_hot_key_of_a_large_lookup(spark, configure, tmp_path):
+    configure({BROADCAST_SETTING: 0})
+    events = spark.range(300).selectExpr("id", "if(id < 200, 'hot', NULL) AS loc")
+    events.coalesce(1).write.parquet(f"{tmp_path}/events.parquet")
+    lookup = Lookup.of(spark.range(1).selectExpr("'hot' AS loc", "7 AS code"), ["loc"])
+
+    def encode(rows):
+        return lookup.attach(rows).selectExpr("*", "spark_partition_id() AS task")
+
+    arriving = stream_table(spark, str(tmp_path), "events")
+    stored = transform_events(arriving, "id", encode, f"{tmp_path}/output").catch_up()
+    assert stored.columns == ["id", "loc", "code", "task"]
+    assert dict(stored.groupBy("code").count().collect()) == {7: 200, None: 100}
+    assert stored.groupBy("loc", "task").count().where("count > 70").isEmpty()
