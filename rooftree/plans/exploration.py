@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.operators.ordering import head_rows
-from rooftree.operators.relational import stack_tables, table_shape
+from rooftree.operators.relational import stack_tables, table_shape, where_present
 from rooftree.plans.listings import (
     CATEGORIES,
     COUNTS,
@@ -24,7 +24,7 @@ from rooftree.plans.listings import (
 )
 from rooftree.profiling import boxes, correlation, distributions, means, missing
 from rooftree.sources.tables import write_table
-from rooftree.workspace import concurrently, new_folder
+from rooftree.workspace import concurrently, new_folder, on_all_cores
 
 NUMBERS = (*COUNTS, LABEL)
 
@@ -72,7 +72,22 @@ def mean_by_two_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean price per house type with a 95% interval that assumes no distribution."""
-    return means.bootstrap_intervals(read_priced(spark, data_dir), ["title"], LABEL, KEY)
+    titled = where_present(read_priced(spark, data_dir), ["title"])
+    return means.bootstrap_intervals(titled, ["title"], LABEL, KEY)
+
+
+def bar_chart_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give mean prices with bootstrap intervals per room count, and per house type and location."""
+
+    def bar(chart: str, level: str = "NULL", loc: str = "NULL", title: str = "NULL") -> str:
+        fields = f"double({level}) + 0D AS level_value, string({loc}) loc, string({title}) title"
+        return f"struct('{chart}' AS chart, {fields})"
+
+    bars = [*(bar(name, name) for name in COUNTS), bar("loc_title", "NULL", *CATEGORIES)]
+    rows = on_all_cores(read_priced(spark, data_dir))
+    rows = rows.selectExpr(KEY, LABEL, f"inline(array({', '.join(bars)}))")
+    rows = rows.where("level_value IS NOT NULL OR (loc IS NOT NULL AND title IS NOT NULL)")
+    return means.bootstrap_intervals(rows, ["chart", "level_value", *CATEGORIES], LABEL, KEY)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.columns import column
+from rooftree.functions.hashing import scramble
 from rooftree.operators.levels import present_levels
 from rooftree.operators.relational import where_present
 
 NORMAL_QUANTILE_95 = 1.96
-BOOTSTRAP_BUCKETS = 1024
+
+# Turns 16 random bits into a Poisson number with mean 1.
+_POISSON = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(n) for n in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(float)
+_ROWS_AT_ONCE = 256
 
 
 def mean_intervals(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -50,44 +60,62 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Give the mean per group with a percentile bootstrap interval, `ci_low` to `ci_high`.
 
-    Each row is dealt into one of its group's buckets by a seeded hash of its unique `key`, and
-    the buckets are what is drawn with replacement. In a small group most buckets are one row. In
-    a large one, random buckets have the same sampling distribution of the mean as their rows. So
-    every row counts, but the table is read once and resampling costs the same at any size.
+    Every row enters each resample as often as a Poisson number says, which depends only on the
+    seed and the row's unique `key`. Each task adds up its share of all resamples, so the table is
+    read once and no row is shuffled. Null is a value of a group column like any other.
     """
-
-    @F.pandas_udf("array<double>")
-    def resample(totals: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([_interval(*group, n_resamples, seed) for group in zip(totals, sizes)])
-
-    keys, number = list(map(column, groups)), column(value).cast("double")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), column(key)), BOOTSTRAP_BUCKETS)
-    buckets = (
-        where_present(df, [*groups, value])
-        .groupBy(*keys, bucket.alias("_bucket"))
-        .agg(
-            F.sum(number).alias("_total"),
-            F.count("*").alias("_size"),
-            F.min(number).alias("_low"),
-            F.max(number).alias("_high"),
-        )
+    group = F.struct(*map(column, groups))
+    rows = where_present(df, [value]).select(
+        group.alias("group"),
+        F.to_json(group).alias("name"),
+        column(value).cast("double").alias("value"),
+        F.xxhash64(F.lit(seed), column(key)).alias("draw"),
     )
-    listed = buckets.groupBy(*keys).agg(
-        F.expr("sum(_size) AS n_rows"),
-        F.expr("sum(_total) / sum(_size)").alias(f"mean_{value}"),
-        F.expr("min(_low) AS _low"),
-        F.expr("max(_high) AS _high"),
-        F.expr("sort_array(collect_list(struct(_bucket, _total, _size))) AS _buckets"),
+    schema = rows.select("group", "value").withColumnRenamed("value", "low").schema.toDDL()
+    shares = rows.sortWithinPartitions("name").mapInArrow(
+        partial(_resample, n_resamples), f"{schema}, high double, sums array<double>"
     )
-    return listed.withColumn("_ends", resample("_buckets._total", "_buckets._size")).select(
-        *keys,
-        "n_rows",
-        column(f"mean_{value}"),
-        F.expr("least(greatest(_ends[0], _low), _high) AS ci_low"),
-        F.expr("least(greatest(_ends[1], _low), _high) AS ci_high"),
+    totals = shares.groupBy("group").agg(
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
+    )
+    sizes, amounts = (F.slice("sums", start, n_resamples) for start in (2, n_resamples + 3))
+    # A small group can draw no row at all. Such a resample has no mean.
+    means = F.sort_array(F.array_compact(F.zip_with(amounts, sizes, F.try_divide)))
+
+    def percentile(share: float) -> Column:
+        found = F.get("means", F.round((F.size("means") - 1) * share).cast("int"))
+        return F.least(F.greatest(found, "low"), "high")
+
+    return totals.withColumn("means", means).select(
+        "group.*",
+        F.expr("bigint(round(sums[0])) AS n_rows"),
+        F.expr(f"sums[{n_resamples + 1}] / sums[0]").alias(f"mean_{value}"),
+        percentile(0.025).alias("ci_low"),
+        percentile(0.975).alias("ci_high"),
     )
 
 
-def _interval(totals: np.ndarray, sizes: np.ndarray, n_resamples: int, seed: int) -> np.ndarray:
-    draws = np.random.default_rng(seed).integers(len(totals), size=(n_resamples, len(totals)))
-    return np.percentile(totals[draws].sum(axis=1) / sizes[draws].sum(axis=1), [2.5, 97.5])
+def _resample(n_resamples: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each group of a batch its range, and the size and total of itself and its resamples."""
+    steps = scramble(np.arange(1, math.ceil(n_resamples / 4) + 1, dtype=np.uint64))
+    for batch in batches:
+        values, draws = batch["value"].to_numpy(), batch["draw"].to_numpy().view(np.uint64)
+        starts = np.flatnonzero(np.diff(batch["name"].dictionary_encode().indices, prepend=-1))
+        sums = np.zeros((len(starts), 2, n_resamples + 1))
+        for own, start, end in zip(sums, starts, [*starts[1:], len(values)]):
+            for at in range(start, end, _ROWS_AT_ONCE):
+                rows = slice(at, min(at + _ROWS_AT_ONCE, end))
+                weights = _POISSON.take(scramble(draws[rows, None] + steps).view(np.uint16))
+                terms = np.stack([np.ones_like(values[rows]), values[rows]])
+                own[:, 0] += terms.sum(axis=1)
+                own[:, 1:] += terms @ weights[:, :n_resamples]
+        yield pa.record_batch(
+            {
+                "group": batch["group"].take(starts),
+                "low": np.minimum.reduceat(values, starts),
+                "high": np.maximum.reduceat(values, starts),
+                "sums": pa.array(list(sums.reshape(len(starts), -1))),
+            }
+        )

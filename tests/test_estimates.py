@@ -86,6 +86,33 @@ def test_a_bootstrap_depends_on_its_seed_and_not_on_partitions(spark):
     assert first.ci_high - first.ci_low == pytest.approx(2 * 1.96 * error, rel=0.1)
 
 
+def test_the_interval_of_two_rows_spans_both_whatever_their_keys(spark):
+    rows = spark.range(250).selectExpr("id", "id % 125 AS g", "if(id < 125, 1e6, 9e6) AS price")
+    for row in bootstrap_intervals(rows, ["g"], "price", "id").collect():
+        assert row[1:] == pytest.approx((2, 5e6, 1e6, 9e6), rel=1e-12)
+
+
+def test_bar_charts_have_a_bar_for_each_room_count_and_each_pair(spark, data_dir):
+    groups = {
+        (name, level, None, None): prices
+        for name in INPUTS[2:]
+        for level, prices in prices_by(spark, data_dir, name).items()
+    }
+    pairs = prices_by(spark, data_dir, ["loc", "title"])
+    groups |= {("loc_title", None, *pair): prices for pair, prices in pairs.items()}
+    rows = exploration.bar_chart_intervals(spark, data_dir).collect()
+    assert len(rows) == len(groups)
+    for *bar, n_rows, mean, low, high in rows:
+        prices = groups[tuple(bar)]
+        assert (n_rows, mean) == (len(prices), pytest.approx(prices.mean()))
+        assert prices.min() <= low <= high <= prices.max()
+        if n_rows <= 2:
+            assert (low, high) == pytest.approx((prices.min(), prices.max()), rel=1e-12)
+        if n_rows >= 200:
+            error = prices.std(ddof=1) / math.sqrt(n_rows)
+            assert (mean - low, high - mean) == pytest.approx((1.96 * error,) * 2, abs=0.7 * error)
+
+
 def test_level_counts(spark, data_dir):
     listings = with_pair(read_stacked(spark, data_dir)).toPandas()
     rows = encodings.level_counts_approx(spark, data_dir).collect()
