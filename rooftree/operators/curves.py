@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.columns import ColumnOrName, column
 
-# A curve is cut into stretches of this many iterations, so that no task has to hold all of it.
-STRETCH_ITERATIONS = 65_536
-
 
 def best_scores(points: DataFrame, curve: Sequence[str]) -> DataFrame:
     """Give each curve's `n_points`, `best_score`, earliest `best_iteration` and `last_score`."""
@@ -28,13 +25,15 @@ def apply_patience(points: DataFrame, curve: Sequence[str], patience: ColumnOrNa
     """Find where early stopping would have ended each curve, and which iteration it would keep.
 
     Training stops at the first point that is no gain and lies at least `patience` iterations
-    after the best point so far; with a null patience it never does. A curve may have gaps.
+    after the best point so far; with a null patience it never does. A curve may have gaps
+    and repeated points. It has one point per tree, so one task can read it after a single shuffle.
     Gives `best_iteration`, `best_score`, `stop_iteration` and `stopped_early`.
     """
     waited = F.col("iteration").cast("bigint") - F.col("_best.iteration")
     state = F.struct("iteration", "_best")
+    so_far = Window.partitionBy(*map(column, curve)).orderBy("iteration")
     ends = (
-        _with_best_so_far(points, curve)
+        points.withColumn("_best", F.min(F.struct("score", "iteration")).over(so_far))
         .groupBy(*map(column, curve))
         .agg(
             F.min(F.when((waited > 0) & (waited >= column(patience)), state)).alias("_stop"),
@@ -49,21 +48,3 @@ def apply_patience(points: DataFrame, curve: Sequence[str], patience: ColumnOrNa
         end["iteration"].alias("stop_iteration"),
         F.col("_stop").isNotNull().alias("stopped_early"),
     )
-
-
-def _with_best_so_far(points: DataFrame, curve: Sequence[str]) -> DataFrame:
-    """Add `_best`: the better of the best in this stretch so far and in all earlier stretches."""
-    keys = list(map(column, curve))
-    best = F.min(F.struct("score", "iteration"))
-    points = points.withColumn("_stretch", F.floor(F.col("iteration") / STRETCH_ITERATIONS))
-    earlier = Window.partitionBy(*keys).orderBy("_stretch")
-    carried = (
-        points.groupBy(*keys, "_stretch")
-        .agg(best.alias("_carried"))
-        .withColumn(
-            "_carried", F.min("_carried").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        )
-    )
-    so_far = Window.partitionBy(*keys, "_stretch").orderBy("iteration")
-    joined = points.join(carried, [*curve, "_stretch"], "left")
-    return joined.withColumn("_best", F.least(best.over(so_far), "_carried"))

@@ -102,3 +102,8 @@ def test_a_stream_spreads_a_hot_key_of_a_large_lookup(spark, configure, tmp_path
     assert stored.columns == ["id", "loc", "code", "task"]
     assert dict(stored.groupBy("code").count().collect()) == {7: 200, None: 100}
     assert stored.groupBy("loc", "task").count().where("count > 70").isEmpty()
+
+
+def test_early_stopping_scans_and_shuffles_the_curves_once(spark, small_dir):
+    plan = plan_of(experiment_logs.early_stopping(spark, small_dir))
+    assert (len(re.findall(r"\bExchange", plan)), plan.count("FileScan")) == (1, 1)
