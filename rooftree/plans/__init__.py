@@ -1,7 +1,7 @@
 """The house-price jobs: the only part of the library that knows the listing tables.
 
 A job takes a session and the folder that holds the tables, and returns a DataFrame. One that also
-writes something takes an `output_dir`, which defaults to a new folder in shared storage.
+writes something takes an `output_dir`, which defaults to `workspace.job_folder`.
 
 A module `<name>_sql` states what the jobs of `<name>` return, as plain DuckDB SQL over the same
 tables. The tests compare each job with its SQL.

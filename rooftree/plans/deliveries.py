@@ -10,7 +10,7 @@ from rooftree.sources import csv_input
 from rooftree.sources.csv_input import CsvLayout
 from rooftree.sources.csv_output import read_csv, write_csv
 from rooftree.sources.tables import read_table, write_table
-from rooftree.workspace import new_folder
+from rooftree.workspace import job_folder, new_folder, run_folder
 
 TRAIN_FILE, TEST_FILE, TEMPLATE_FILE = "train.csv", "test.csv", "sample.csv"
 
@@ -37,7 +37,7 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     They are stored as the table `delivery`, which keeps rejected lines in a partition of its own.
     """
     parsed = csv_input.parse_files(spark, unpack_delivery(spark, data_dir), LAYOUTS)
-    folder = output_dir or new_folder(spark, "scan")
+    folder = output_dir or run_folder(spark, "csv_scan", data_dir)
     return csv_input.accepted_rows(csv_input.store_parsed(parsed, folder, "delivery"))
 
 
@@ -51,7 +51,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
         name: csv_input.parse_lines(csv_input.lines_of(lines, name), layout)
         for name, layout in LAYOUTS.items()
     }
-    folder = output_dir or new_folder(spark, "quarantine")
+    folder = output_dir or run_folder(spark, "csv_quarantine", data_dir)
     rejected, counts = csv_input.quarantine(parsed, ["line_id"], folder, "quarantine")
     write_table(counts, folder, "line_counts")
     return rejected
@@ -72,5 +72,6 @@ def csv_sink_roundtrip(
 ) -> DataFrame:
     """Export the training listings as `listings.csv`, and return what is read back from it."""
     train = read_train(spark, data_dir)
-    path = write_csv(train, output_dir or new_folder(spark, "export"), "listings")
+    folder = output_dir or job_folder(spark, "csv_sink_roundtrip", data_dir)
+    path = write_csv(train, folder, "listings")
     return read_csv(spark, path, train.schema)

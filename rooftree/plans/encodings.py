@@ -48,7 +48,7 @@ from rooftree.plans.recipes import (
     with_rank_sums,
 )
 from rooftree.sources.tables import write_table
-from rooftree.workspace import concurrently, new_folder, pin
+from rooftree.workspace import concurrently, pin, run_folder
 
 _LEVEL = ("column_name", "int(level_no) AS level_no", "text_level", "number_level")
 _LOCATION_WEIGHT = "map_loc_sum_weighted"
@@ -94,7 +94,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     listings = read_stacked(spark, data_dir)
     model = OneHotEncoder(INDICATOR_BLOCKS).fit(listings)
     layout = model.vocabulary.describe().selectExpr("position", *_LEVEL, "indicator")
-    write_table(layout, output_dir or new_folder(spark, "one-hot"), "indicator_layout")
+    folder = output_dir or run_folder(spark, "one_hot_encode", data_dir)
+    write_table(layout, folder, "indicator_layout")
     return model.transform(listings).drop(*FIELDS)
 
 

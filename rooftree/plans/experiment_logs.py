@@ -18,7 +18,7 @@ from rooftree.operators.ordering import number_within
 from rooftree.operators.relational import stack_tables
 from rooftree.sources.csv_output import read_csv, write_csv
 from rooftree.sources.tables import read_table
-from rooftree.workspace import new_folder
+from rooftree.workspace import job_folder
 
 _ERROR = ("actual", "predicted")
 _FOLD = ("run_id", "fold")
@@ -115,7 +115,8 @@ def ensemble_submission(
         .distinct()
     )
     prices = average_predictions(predictions, ["run_id", "listing_id"], "predicted", "price")
-    path = write_csv(prices, output_dir or new_folder(spark, "ensemble"), "ensemble")
+    folder = output_dir or job_folder(spark, "ensemble_submission", data_dir)
+    path = write_csv(prices, folder, "ensemble")
     return read_csv(spark, path, prices.schema)
 
 

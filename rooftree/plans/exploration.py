@@ -24,7 +24,7 @@ from rooftree.plans.listings import (
 )
 from rooftree.profiling import boxes, correlation, distributions, means, missing
 from rooftree.sources.tables import write_table
-from rooftree.workspace import concurrently, new_folder, on_all_cores
+from rooftree.workspace import concurrently, on_all_cores, run_folder
 
 NUMBERS = (*COUNTS, LABEL)
 
@@ -127,7 +127,7 @@ def exploration_report(
 
     Beside it go `preview`, `missing_values`, `cohorts`, `price_histograms` and `mean_prices`.
     """
-    folder = output_dir or new_folder(spark, "exploration")
+    folder = output_dir or run_folder(spark, "exploration_report", data_dir)
     train = read_train(spark, data_dir)
     sections = {
         "price_histograms": partial(price_histogram, spark, data_dir),

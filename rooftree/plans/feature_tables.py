@@ -14,7 +14,7 @@ from rooftree.operators.relational import fill_missing, split_by_tag, stack_tabl
 from rooftree.plans.listings import DATASET, KEY, LABEL, TEST, TRAIN, read_priced, read_stacked
 from rooftree.plans.recipes import INDICATOR_BLOCKS, learn_features, list_level_features
 from rooftree.sources.tables import write_tables
-from rooftree.workspace import new_folder, on_all_cores, small_table
+from rooftree.workspace import on_all_cores, run_folder, small_table
 
 
 def build_feature_tables(
@@ -69,7 +69,7 @@ def engineered_matrix(
     )
     written = write_tables(
         spark,
-        output_dir or new_folder(spark, "features"),
+        output_dir or run_folder(spark, "engineered_matrix", data_dir),
         {"train_features": train, "test_features": test, "feature_names": names},
     )
     return stack_tables({TRAIN: written["train_features"], TEST: written["test_features"]}, DATASET)

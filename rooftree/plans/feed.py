@@ -13,7 +13,7 @@ from rooftree.operators.lookup import Lookup
 from rooftree.plans.listings import FEED_TABLE, FIELDS, KEY, read_train
 from rooftree.sources.keyed_table import KeyedTable
 from rooftree.sources.tables import read_table
-from rooftree.workspace import concurrently, new_folder
+from rooftree.workspace import concurrently, job_folder
 
 EVENT_KEY = "event_id"
 # A listing's events take effect in this order, whenever they arrive. No time sorts earliest.
@@ -35,7 +35,7 @@ def join_with_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a stored copy of the training table, and return the merged listings."""
     train, feed = read_train(spark, data_dir), read_table(spark, data_dir, FEED_TABLE)
-    return merge_feed(train, feed, output_dir or new_folder(spark, "listings"))
+    return merge_feed(train, feed, output_dir or job_folder(spark, "listing_upsert", data_dir))
 
 
 def merge_feed(train: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:

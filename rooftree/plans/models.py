@@ -29,7 +29,7 @@ from rooftree.plans.listings import (
 )
 from rooftree.plans.recipes import BaselineFeatures, learn_features
 from rooftree.sources.tables import write_table, write_tables
-from rooftree.workspace import concurrently, new_folder, small_table
+from rooftree.workspace import concurrently, run_folder, small_table
 
 FIVE_FOLDS = KFold(5)
 ONE_FIFTH = Holdout(share=0.2, seed=42)
@@ -80,7 +80,8 @@ def gbt_regression(spark: SparkSession, data_dir: str, output_dir: str | None =
     `FoldEnsemble.load` reads the saved `model`, which includes its encoders.
     """
     fitted = Experiment(*prepare(spark, data_dir, "pruned", ONE_FIFTH)).run("slow_boost")
-    save = partial(fitted.ensemble.save, f"{output_dir or new_folder(spark, 'boosted')}/model")
+    folder = output_dir or run_folder(spark, "gbt_regression", data_dir)
+    save = partial(fitted.ensemble.save, f"{folder}/model")
     _, predictions = concurrently(spark, [save, partial(_holdout_predictions, fitted)])
     return predictions
 
@@ -96,7 +97,7 @@ def forest_regression(
 
     def report() -> None:
         tables = {"holdout_errors": fitted.fold_errors(), "importances": fitted.importances()}
-        write_tables(spark, output_dir or new_folder(spark, "forest"), tables)
+        write_tables(spark, output_dir or run_folder(spark, "forest_regression", data_dir), tables)
 
     _, predictions = concurrently(spark, [report, partial(_holdout_predictions, fitted)])
     return predictions
@@ -113,7 +114,7 @@ def holdout_score(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The table `best_scores` has the best value that each tracked metric reached while boosting.
     """
     fitted = Experiment(*prepare(spark, data_dir, "baseline", ONE_FIFTH)).run(TRACKING_BOOSTER)
-    folder = output_dir or new_folder(spark, "holdout")
+    folder = output_dir or run_folder(spark, "holdout_score", data_dir)
     curve = write_table(fitted.curves(), folder, "curve")
     points = curve.unpivot("iteration", TRACKING_BOOSTER.metrics, "metric", "score")
     write_table(best_scores(points, ["metric"]), folder, "best_scores")
@@ -131,7 +132,8 @@ def boosting_curve(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Record the errors on the first fold after every tree, and save the best `model`."""
     folded, features = prepare(spark, data_dir, "baseline", FIVE_FOLDS)
     fitted = Experiment(replace(folded, held_out=[1]), features).run(TRACKING_BOOSTER)
-    fitted.ensemble.save(f"{output_dir or new_folder(spark, 'curve')}/model")
+    folder = output_dir or run_folder(spark, "boosting_curve", data_dir)
+    fitted.ensemble.save(f"{folder}/model")
     return fitted.curves().drop(FOLD)
 
 
@@ -235,7 +237,7 @@ def model_comparison_engineered(
         kind: run.importances().where(F.col("rank_no") > run.features.width - N_WEAKEST[kind])
         for kind, run in fitted.items()
     }
-    folder = output_dir or new_folder(spark, "comparison")
+    folder = output_dir or run_folder(spark, "model_comparison_engineered", data_dir)
     write_table(stack_tables(weakest, "model_kind"), folder, "weakest_features")
     return _rank_models(spark, fitted)
 

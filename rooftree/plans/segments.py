@@ -9,7 +9,7 @@ from rooftree.operators.relational import fill_missing
 from rooftree.plans.listings import CATEGORIES, COUNTS, DATASET, KEY, read_stacked
 from rooftree.plans.recipes import learn_ranks, with_rank_sums
 from rooftree.sources.tables import write_table
-from rooftree.workspace import new_folder
+from rooftree.workspace import run_folder
 
 N_SEGMENTS = 5
 AXES = ("loc_weight", "title_weight", *COUNTS)
@@ -19,7 +19,8 @@ def kmeans_cluster(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Assign every listing to a segment, and write the segments' `centres`."""
     points = _read_points(spark, data_dir)
     model = Clusterer(AXES, N_SEGMENTS).fit(points)
-    write_table(model.describe(spark), output_dir or new_folder(spark, "segments"), "centres")
+    folder = output_dir or run_folder(spark, "kmeans_cluster", data_dir)
+    write_table(model.describe(spark), folder, "centres")
     return model.transform(points).drop("squared_distance")
 
 

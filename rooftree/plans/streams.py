@@ -1,6 +1,6 @@
 """Streaming jobs. Each processes what has arrived, and returns the table that it maintains.
 
-Run with the same `output_dir` again, a job resumes where it stopped and takes only new files.
+Run on the same tables again, a job resumes where it stopped and takes only new files.
 """
 
 from __future__ import annotations
@@ -39,14 +39,14 @@ from rooftree.sources.folders import write_once
 from rooftree.sources.tables import read_table, stream_table
 from rooftree.stages import Fitted
 from rooftree.streaming import ingest, running
-from rooftree.workspace import concurrently, new_folder
+from rooftree.workspace import concurrently, job_folder
 
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered training and test files into a typed table as they land in a folder."""
-    folder = output_dir or new_folder(spark, "ingest")
+    folder = output_dir or job_folder(spark, "stream_csv_ingest", data_dir)
     files = {TRAIN: TRAIN_FILE, TEST: TEST_FILE}
     deliver = partial(lay_out_files, read_table(spark, data_dir, "csv_lines"), list(files.values()))
     landing = write_once(spark, f"{folder}/landing", deliver)
@@ -59,7 +59,7 @@ def stream_latest_listings(
 ) -> DataFrame:
     """Keep the current state of every listing while changes arrive late, twice or out of order."""
     events = stream_table(spark, data_dir, FEED_TABLE).select(KEY, *EVENT_ORDER, *FIELDS)
-    folder = output_dir or new_folder(spark, "latest")
+    folder = output_dir or job_folder(spark, "stream_latest_listings", data_dir)
     job = running.latest_per_key(events, KEY, EVENT_KEY, EVENT_ORDER, folder)
     return job.catch_up().drop("changed_at")
 
@@ -69,7 +69,7 @@ def stream_target_means(
 ) -> DataFrame:
     """Keep the target-encoding lookup up to date as priced listings arrive."""
     listings = stream_table(spark, data_dir, TRAIN_TABLE)
-    folder = output_dir or new_folder(spark, "target-means")
+    folder = output_dir or job_folder(spark, "stream_target_means", data_dir)
     return running.target_means(listings, TARGET_ENCODED, LABEL, folder).catch_up()
 
 
@@ -79,7 +79,7 @@ def stream_daily_missing(
     """Watch the share of missing values in the feed, by the day on which a listing changed."""
     events = stream_table(spark, data_dir, FEED_TABLE)
     dated = events.withColumn("change_date", F.col("changed_at").cast("date"))
-    folder = output_dir or new_folder(spark, "daily-missing")
+    folder = output_dir or job_folder(spark, "stream_daily_missing", data_dir)
     return running.daily_missing_shares(dated, EVENT_KEY, "change_date", FIELDS, folder).catch_up()
 
 
@@ -88,7 +88,7 @@ def stream_validation_error(
 ) -> DataFrame:
     """Follow each experiment's cross-validated RMSE while its predictions are being logged."""
     held_out = scorable(stream_table(spark, data_dir, "past_predictions"), "valid")
-    folder = output_dir or new_folder(spark, "validation")
+    folder = output_dir or job_folder(spark, "stream_validation_error", data_dir)
     return running.validation_errors(held_out, "run_id", "listing_id", folder).catch_up()
 
 
@@ -104,7 +104,8 @@ def stream_encode_listings(
 
     outputs = [f"{name}_code" for name in CATEGORIES]
     outputs += [f"{name}_target" for name in TARGET_ENCODED]
-    return _serve(spark, data_dir, fit, outputs, output_dir or new_folder(spark, "encode"))
+    folder = output_dir or job_folder(spark, "stream_encode_listings", data_dir)
+    return _serve(spark, data_dir, fit, outputs, folder)
 
 
 def stream_score_listings(
@@ -116,7 +117,8 @@ def stream_score_listings(
         experiment = Experiment(*prepare(spark, data_dir, "baseline", NoHoldout()))
         return experiment.run("leaf_boost").ensemble
 
-    return _serve(spark, data_dir, fit, [PREDICTION], output_dir or new_folder(spark, "score"))
+    folder = output_dir or job_folder(spark, "stream_score_listings", data_dir)
+    return _serve(spark, data_dir, fit, [PREDICTION], folder)
 
 
 def _serve(

@@ -24,7 +24,7 @@ from rooftree.plans.recipes import check_feature_set, learn_features
 from rooftree.sources import csv_input
 from rooftree.sources.csv_output import read_csv, write_csv
 from rooftree.sources.tables import write_table
-from rooftree.workspace import concurrently, new_folder
+from rooftree.workspace import concurrently, job_folder, new_folder, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +158,8 @@ def end_to_end_predictions(
 ) -> DataFrame:
     """Run the whole job on the delivered CSV files, and return the fold-averaged prices."""
     csv_dir = unpack_delivery(spark, data_dir)
-    return predict_from_csv(spark, csv_dir, output_dir or new_folder(spark, "pricing"))
+    folder = output_dir or job_folder(spark, "end_to_end_predictions", data_dir)
+    return predict_from_csv(spark, csv_dir, folder)
 
 
 def end_to_end_scores(
@@ -166,7 +167,8 @@ def end_to_end_scores(
 ) -> DataFrame:
     """Show what feature engineering gains: error and width before and after, on the same folds."""
     train, test = read_both(spark, data_dir)
-    return PricingJob(train, test).score(output_dir or new_folder(spark, "scores"))
+    folder = output_dir or run_folder(spark, "end_to_end_scores", data_dir)
+    return PricingJob(train, test).score(folder)
 
 
 def holdout_submission(
@@ -174,7 +176,7 @@ def holdout_submission(
 ) -> DataFrame:
     """Run the job with one holdout split, and return that single model's prices."""
     train, test = read_both(spark, data_dir)
-    folder = output_dir or new_folder(spark, "pricing")
+    folder = output_dir or job_folder(spark, "holdout_submission", data_dir)
     job = PricingJob(train, test, PricingSettings(split_method="holdout"))
     return job.run(folder, new_folder(spark, "run", folder))
 
@@ -197,5 +199,5 @@ def _submit(
     spark: SparkSession, data_dir: str, feature_set: str, output_dir: str | None
 ) -> DataFrame:
     fitted = Experiment(*prepare(spark, data_dir, feature_set, FIVE_FOLDS)).run("slow_boost")
-    folder = output_dir or new_folder(spark, "pricing")
+    folder = output_dir or job_folder(spark, f"{feature_set}_submission", data_dir)
     return write_predictions(fitted.ensemble, read_test(spark, data_dir), folder)

@@ -12,6 +12,9 @@ from rooftree.operators.lookup import Lookup
 from rooftree.operators.relational import align_columns, last_per_key
 from rooftree.sources.folders import complete_attempts, write_attempt
 
+# Sets of changes that may pile up before they are folded into a snapshot.
+CHANGES_PER_COMPACTION = 50
+
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
@@ -40,11 +43,14 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as written.
 
-        Versions count from 1, and rows of a higher version win. The default is the next one.
+        Versions count from 1, and rows of a higher version win. The default is the next one. Now
+        and then the table is also compacted, so that a reader opens a bounded number of folders.
         """
         version = version or (self.latest_version() or 0) + 1
         versioned = rows.withColumn("_version", F.lit(version).cast("bigint"))
         folder = self._write(versioned, _CHANGES, version)
+        if version % CHANGES_PER_COMPACTION == 0:
+            self.compact()
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def compact(self) -> None:

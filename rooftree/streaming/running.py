@@ -18,9 +18,6 @@ from rooftree.operators.relational import align_columns, last_per_key, where_pre
 from rooftree.sources.keyed_table import KeyedTable
 from rooftree.streaming.sinks import StreamJob, update_job, upsert_job
 
-# A table that every batch reads back is compacted this often.
-BATCHES_PER_COMPACTION = 50
-
 
 def latest_per_key(
     events: DataFrame, key: str, event_key: str, order: Sequence[str], folder: str
@@ -94,8 +91,6 @@ def validation_errors(predictions: DataFrame, run: str, item: str, folder: str)
             )
         )
         runs.upsert(figures, version)
-        if version % BATCHES_PER_COMPACTION == 0:
-            folds.compact()
 
     errors = (
         align_columns(predictions, [run, "fold", item, "actual", "predicted"])

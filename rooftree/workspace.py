@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
 import posixpath
 import tempfile
 import threading
@@ -22,7 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rooftree.functions.columns import quoted
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.rooftree.outputDir"
 MAX_CONCURRENT_STEPS = 8
 
 _VARIABLE_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType)
@@ -53,6 +58,24 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
     return f"{parent or shared_folder(spark)}/{purpose}-{stamp}"
 
 
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Name a job's output folder, which is the same in every run on the same tables.
+
+    An export there replaces the one before, and a stream resumes. The folder lies below the one
+    named in `spark.rooftree.outputDir`, or else in `outputs` beside the applications' folders.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    root = root or f"{posixpath.dirname(shared_folder(spark))}/outputs"
+    return f"{root}/{job}/tables-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Name a new folder within `job_folder`, for the reports and models of one run."""
+    folder = new_folder(spark, "run", job_folder(spark, job, data_dir))
+    log.info("%s writes to %s", job, folder)
+    return folder
+
+
 @dataclass(frozen=True)
 class Pinned:
     """A table in shared storage, with its size and any figures taken while it was written."""

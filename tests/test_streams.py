@@ -56,11 +56,20 @@ def test_figures_survive_restarts(spark, small_dir, tmp_path, job, table):
 
 
 def test_a_batch_can_be_repeated_after_a_compaction(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("rooftree.streaming.running.BATCHES_PER_COMPACTION", 1)
+    monkeypatch.setattr("rooftree.sources.keyed_table.CHANGES_PER_COMPACTION", 1)
     job = streams.stream_validation_error
     stored = run_in_pieces(spark, job, awkward_dir, "past_predictions", tmp_path)
     assert_matches_sql(stored, streams_sql.STREAM_VALIDATION_ERROR, awkward_dir)
-    assert list((tmp_path / "output" / "folds").glob("snapshot-*"))
+    assert all(list((tmp_path / "output" / name).glob("snapshot-*")) for name in ("folds", "table"))
+
+
+def test_a_read_after_many_batches_opens_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rooftree.sources.keyed_table.CHANGES_PER_COMPACTION", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for batch in range(1, 9):
+        table.upsert(spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS batch"))
+    assert dict(table.read().collect()) == {key: min(key, 8) for key in range(1, 10)}
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
 def test_latest_listings_survive_restarts_and_set_strays_aside(spark, awkward_dir, tmp_path):

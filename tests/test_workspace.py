@@ -3,7 +3,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from rooftree.workspace import concurrently, new_folder, pin, shared_folder, small_table
+from rooftree.plans import deliveries, encodings, streams
+from rooftree.workspace import (
+    OUTPUT_SETTING,
+    concurrently,
+    job_folder,
+    new_folder,
+    pin,
+    shared_folder,
+    small_table,
+)
 
 
 def unconfigured_session(master, setting=None):
@@ -35,6 +44,19 @@ def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
     assert shared_folder(unconfigured_session("local[2]")).startswith(str(tmp_path))
 
 
+def test_two_default_runs_leave_one_export_one_stream_and_two_reports(
+    spark, configure, constant_dir, tmp_path
+):
+    assert not job_folder(spark, "job", "tables").startswith(shared_folder(spark))
+    assert job_folder(spark, "job", "tables/") == job_folder(spark, "job", "tables")
+    assert job_folder(spark, "job", "others") != job_folder(spark, "job", "tables")
+    configure({OUTPUT_SETTING: str(tmp_path)})
+    jobs = deliveries.csv_sink_roundtrip, streams.stream_target_means, encodings.one_hot_encode
+    assert [job(spark, constant_dir).count() for job in jobs * 2] == [11, 2, 12] * 2
+    made = ["listings.csv", "progress/commits/[0-9]", "run-*"]
+    assert [len(list(tmp_path.glob(f"*/*/{name}"))) for name in made] == [1, 1, 2]
+
+
 def test_pinning_fixes_the_rows_and_takes_figures(spark):
     pinned = pin(spark.range(100).withColumn("token", F.expr("uuid()")), top=F.max("id"))
     assert (pinned.n_rows, pinned.figures) == (100, {"top": 99})
