@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rooftree.functions.columns import column, distinct_names, portable_name
 from rooftree.operators.relational import stack_tables
 from rooftree.plans.listings import CATEGORIES, COUNTS, KEY, LABEL, read_train
 from rooftree.sources import csv_input
+from rooftree.sources.csv_by_header import LoadedCsv, load_by_header
 from rooftree.sources.csv_input import CsvLayout
 from rooftree.sources.csv_output import read_csv, write_csv
-from rooftree.sources.tables import read_table, write_table
-from rooftree.workspace import job_folder, new_folder, run_folder
+from rooftree.sources.tables import read_table, write_table, write_tables
+from rooftree.workspace import concurrently, job_folder, new_folder, run_folder, small_table
 
 TRAIN_FILE, TEST_FILE, TEMPLATE_FILE = "train.csv", "test.csv", "sample.csv"
 
@@ -20,6 +25,12 @@ LAYOUTS = {
     TEST_FILE: CsvLayout(_LISTING, header_prefix="ID,"),
     TEMPLATE_FILE: CsvLayout({KEY: "bigint", LABEL: "double"}, header_prefix="ID,"),
 }
+# The column that shows a loaded value, by the value's type.
+_VALUE_COLUMNS = {"bigint": "integer_value", "double": "number_value", "string": "text_value"}
+_FIELD_ROWS = (
+    "file_name string, row_no bigint, column_no int, column_name string, column_type string, "
+    + ", ".join(f"{name} {kind}" for kind, name in _VALUE_COLUMNS.items())
+)
 
 
 def unpack_delivery(
@@ -67,6 +78,49 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables(types, "file_name")
 
 
+def csv_load_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load every delivered file by its own header and inferred types, and list all its values.
+
+    A file such as `train.csv` is stored as `train_csv/rows`, beside `train_csv/rejected`.
+    """
+    lines = read_table(spark, data_dir, "csv_lines")
+    names = sorted(name for (name,) in lines.select("file_name").distinct().collect())
+    landing = new_folder(spark, "delivery")
+    folder = output_dir or run_folder(spark, "csv_load_by_header", data_dir)
+
+    def load(name: str, stem: str) -> DataFrame:
+        path = f"{landing}/{stem}.csv"
+        csv_input.write_lines(csv_input.lines_of(lines, name).orderBy("line_id"), path)
+        loaded = load_by_header(spark, path)
+        tables = {"rows": loaded.rows, "rejected": loaded.rejected}
+        stored = LoadedCsv(loaded.header, **write_tables(spark, f"{folder}/{stem}", tables))
+        return _field_rows(name, stored)
+
+    stems = distinct_names(portable_name(name).lstrip("_") or "unnamed" for name in names)
+    listed = concurrently(spark, [partial(load, *pair) for pair in zip(names, stems)])
+    return reduce(DataFrame.union, listed, small_table(spark, [], _FIELD_ROWS))
+
+
+def _field_rows(file_name: str, loaded: LoadedCsv) -> DataFrame:
+    if not loaded.header:
+        return small_table(loaded.rows.sparkSession, [], _FIELD_ROWS)
+    fields = [
+        F.struct(
+            *(F.lit(value).alias(f"_{no}") for no, value in enumerate([number, name, own_kind])),
+            *(
+                (column(stored) if kind == own_kind else F.lit(None).cast(kind)).alias(kind)
+                for kind in _VALUE_COLUMNS
+            ),
+        )
+        for number, (name, (stored, own_kind)) in enumerate(
+            zip(loaded.header, loaded.rows.dtypes[1:]), start=1
+        )
+    ]
+    return loaded.rows.select(F.lit(file_name), "row_no", F.inline(F.array(*fields)))
+
+
 def csv_sink_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -43,6 +43,7 @@ MISSING_MARKERS = (
 )
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+BYTE_ORDER_MARK = "\ufeff"
 
 # All quantifiers are possessive, so matching is linear and needs no stack on long lines.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
@@ -81,7 +82,7 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     names = list(layout.columns)
     texts = [F.col(f"_text_{number}") for number in range(len(names))]
     typed = _with_field_texts(lines, len(names)).withColumns(
-        {name: _convert(text, layout.columns[name]) for name, text in zip(names, texts)}
+        {name: convert(text, layout.columns[name]) for name, text in zip(names, texts)}
     )
     is_skipped = layout.is_skipped(F.col("line_text"))
     reason = F.when(is_skipped, None).when(~F.col("_fits"), "shape")
@@ -96,20 +97,29 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     return typed.select(*lines.columns, once).withColumn("status", status)
 
 
+def field_texts(line: Column) -> Column:
+    """Split a line into its unquoted fields; null if its quoting is broken."""
+    return F.transform(_raw_fields(line), _unquoted)
+
+
+def _raw_fields(line: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes)
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _with_field_texts(lines: DataFrame, n_fields: int) -> DataFrame:
     """Add `_fits` and one `_text_<n>` per field: unquoted, and null for a missing marker."""
-    line, fields = F.col("line_text"), F.col("_fields")
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    split = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), with_quotes)
-    unquote = (
-        """CASE WHEN startswith({0}, '"') """
-        """THEN replace(substr({0}, 2, length({0}) - 2), '""', '"') ELSE {0} END"""
-    )
+    fields = F.col("_fields")
     names = [f"_text_{number}" for number in range(n_fields)]
     return (
-        lines.withColumn("_fields", split)
+        lines.withColumn("_fields", _raw_fields(F.col("line_text")))
         .withColumn("_fits", F.array_size(fields).eqNullSafe(n_fields))
-        .withColumns({n: F.expr(unquote.format(f"get(_fields, {i})")) for i, n in enumerate(names)})
+        .withColumns({name: _unquoted(F.get(fields, number)) for number, name in enumerate(names)})
         .withColumns({name: _unless_missing(name) for name in names})
     )
 
@@ -119,7 +129,7 @@ def _unless_missing(name: str) -> Column:
     return F.expr(f"CASE WHEN {name} NOT IN ({markers}) THEN {name} END")
 
 
-def _convert(text: Column, data_type: str) -> Column:
+def convert(text: Column, data_type: str) -> Column:
     """Read a field as its declared type; null if it is not written like one."""
     if data_type == "bigint":
         return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
@@ -140,8 +150,8 @@ def infer_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     text = F.col("text")
     kind = (
         F.when(text.isNull(), "missing")
-        .when(_convert(text, "bigint").isNotNull(), "integer")
-        .when(_convert(text, "double").isNotNull(), "decimal")
+        .when(convert(text, "bigint").isNotNull(), "integer")
+        .when(convert(text, "double").isNotNull(), "decimal")
         .otherwise("text")
     )
     fields = records.select(F.posexplode_outer(texts).alias("field_no", "text"))
@@ -165,11 +175,21 @@ def lines_of(lines: DataFrame, file_name: str) -> DataFrame:
 
 def lay_out_files(lines: DataFrame, file_names: Sequence[str], folder: str) -> None:
     """Write a table of lines as text files. Each name becomes a new folder of parts."""
-    writers = [lines_of(lines, name).select("line_text").write for name in file_names]
-    steps = [partial(writer.text, f"{folder}/{name}") for writer, name in zip(writers, file_names)]
+    steps = [partial(write_lines, lines_of(lines, name), f"{folder}/{name}") for name in file_names]
     concurrently(lines.sparkSession, steps)
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write `line_text` as a folder of parts, from which each line is read back as it is.
+
+    A reader drops a byte-order mark at the start of a part, and any line may come to stand there.
+    So a line that starts with one follows an empty line, which is skipped on loading.
+    """
+    line = F.col("line_text")
+    guarded = F.when(line.startswith(BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+    lines.select(guarded).write.text(path)
+
+
 def parse_files(spark: SparkSession, folder: str, layouts: Mapping[str, CsvLayout]) -> DataFrame:
     """Parse the named files of a folder into one table with `file_name`.
 
