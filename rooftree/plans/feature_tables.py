@@ -6,13 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.functions.columns import portable_name
-from rooftree.learning.features import FeatureSet
+from rooftree.learning.features import FEATURES, FeatureSet
 from rooftree.learning.screening import correlate_with_label
 from rooftree.operators.levels import Vocabulary
 from rooftree.operators.relational import fill_missing, split_by_tag, stack_tables
 from rooftree.plans.listings import DATASET, KEY, LABEL, TEST, TRAIN, read_priced, read_stacked
-from rooftree.plans.recipes import INDICATOR_BLOCKS, learn_features, list_level_features
+from rooftree.plans.recipes import (
+    INDICATOR_BLOCKS,
+    EngineeredFeatures,
+    learn_features,
+    list_level_features,
+    written_names,
+)
 from rooftree.sources.tables import write_tables
 from rooftree.workspace import on_all_cores, run_folder, small_table
 
@@ -33,15 +38,20 @@ def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineered_features(
-    spark: SparkSession, data_dir: str, feature_set: str = "fixed"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prune: bool = False
 ) -> DataFrame:
-    """Run the feature recipe on all listings, with the same features for both tables.
+    """Run the feature recipe on all listings, and return the 27 features that any data has.
 
-    The `fixed` set is the 27 features that any data has. `unpruned` also delivers those that
-    `engineered_columns` lists, under the same names, and `pruned` leaves out the weak ones.
+    Those that `engineered_columns` lists are written as `level_features`: for each listing the
+    `indices` and `values` that are set, all others being 0. The table `level_layout` gives the
+    feature at each position. `prune` leaves out the weak features of both kinds.
     """
     listings = read_stacked(spark, data_dir)
-    train, test = build_feature_tables(listings, learn_features(listings, feature_set))
+    fixed, per_level = EngineeredFeatures.learn(listings, prune=prune).split()
+    sparse = per_level.sparse(on_all_cores(listings)).select(DATASET, KEY, f"{FEATURES}.*", LABEL)
+    folder = output_dir or run_folder(spark, "engineered_features", data_dir)
+    write_tables(spark, folder, {"level_features": sparse, "level_layout": per_level.layout(spark)})
+    train, test = build_feature_tables(listings, fixed)
     return stack_tables({TRAIN: train, TEST: test}, DATASET)
 
 
@@ -60,8 +70,7 @@ def engineered_matrix(
     """
     listings = read_stacked(spark, data_dir)
     features = learn_features(listings, "pruned" if prune else "unpruned")
-    portable = [portable_name(name) for name in features.names]
-    train, test = build_feature_tables(on_all_cores(listings), features, portable)
+    train, test = build_feature_tables(on_all_cores(listings), features, written_names(features))
     names = small_table(
         spark,
         [(no, *pair) for no, pair in enumerate(zip(train.columns[1:-1], features.names), start=1)],

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions import rowwise
-from rooftree.functions.columns import null_non_finite
+from rooftree.functions.columns import distinct_names, null_non_finite, portable_name
 from rooftree.learning.features import Family, Feature, FeatureSet
 from rooftree.operators.encoders import OrdinalEncoder, RankEncoder, TargetEncoder, hot_value_sql
 from rooftree.operators.group_features import GroupLevelCounts, GroupMeans
@@ -21,6 +21,7 @@ from rooftree.plans.listings import (
     COUNTS,
     DATASET,
     INPUTS,
+    KEY,
     LABEL,
     PAIR,
     TRAIN,
@@ -99,6 +100,11 @@ def check_feature_set(name: str) -> None:
         raise ValueError(f"unknown feature set {name!r}; choose one of {', '.join(FEATURE_SETS)}")
 
 
+def written_names(features: FeatureSet) -> list[str]:
+    """Give the distinct, portable names that the features have as columns of a stored table."""
+    return distinct_names(map(portable_name, features.names), taken=[DATASET, KEY, LABEL])
+
+
 @dataclass(eq=False)
 class BaselineFeatures(FeatureSet):
     """Ordinal codes for location and title, and the room counts. Anything missing becomes 0."""

@@ -103,9 +103,25 @@ def test_the_pruned_matrix_has_the_listed_features(spark, small_dir, tmp_path):
 
     train, test = (read_table(spark, str(tmp_path), f"{t}_features") for t in ("train", "test"))
     assert train.columns == test.columns == matrix.columns[1:]
-    by_own_name = feature_tables.engineered_features(spark, small_dir, "pruned")
-    assert "bathroom_1.5_loc_sum" in by_own_name.columns
-    assert by_own_name.toDF(*matrix.columns).dtypes == matrix.dtypes
     shared = ["dataset", "id", *fixed, "price"]
-    shown = feature_tables.engineered_features(spark, small_dir)
-    assert_same_rows(matrix.select(shared).collect(), shown.select(shared).collect())
+    shown = feature_tables.engineered_features(spark, small_dir, str(tmp_path), prune=True)
+    assert_same_rows(matrix.select(shared).collect(), shown.collect())
+
+    layout = sorted(read_table(spark, str(tmp_path), "level_layout").collect())
+    assert layout == [(row.position - 20, row.feature) for row in sorted(names)[19:]]
+    assert "bathroom_1.5_loc_sum" in dict(layout).values()
+    dense = {row[:2]: row[21:-1] for row in matrix.collect()}
+    for row in read_table(spark, str(tmp_path), "level_features").collect():
+        listed = dict(zip(row.indices, row.values))
+        assert tuple(listed.get(position, 0) for position, _ in layout) == dense.pop(row[:2])
+    assert not dense
+
+
+def test_pruning_leaves_the_other_features_as_they_are(spark, awkward_dir):
+    listings = read_stacked(spark, awkward_dir)
+    columns = {}
+    for name in ("pruned", "unpruned"):
+        features = learn_features(listings, name)
+        rows = features.transform(listings).orderBy("dataset", "id").collect()
+        columns[name] = set(zip(features.names, zip(*(row.features for row in rows)), strict=True))
+    assert columns["pruned"] < columns["unpruned"]
