@@ -40,6 +40,8 @@ from rooftree.learning.trees import MISSING, leaves, read_trees, split_gains
 from rooftree.operators.lookup import Lookup
 from rooftree.operators.relational import align_columns
 from rooftree.operators.splits import FOLD
+from rooftree.sources.folders import scratch_folder
+from rooftree.sources.tables import write_table
 from rooftree.workspace import concurrently, pin, small_table
 
 log = logging.getLogger(__name__)
@@ -118,20 +120,21 @@ class BoostedTrees:
             f"min({FEATURES})",
         ).first()
         decoys = self._decoys(data, like.asDict(), weight, high - low)
-        booster = Booster(total / weight, self.learning_rate, None, np.zeros((0, len(self.metrics))), 0)
-        n_grown, stop = 0, None
+        curve, n_grown, stop = np.zeros((0, len(self.metrics))), 0, None
+        booster = Booster(total / weight, self.learning_rate, None, curve, 0)
         while stop is None and n_grown < self.max_trees:
             # Longer stages save start-up work, and shorter ones grow fewer trees past the stop.
             wanted = max(2 * self.patience, n_grown // 3) if watched else self.max_trees
             n_trees = min(wanted, MAX_STAGE_TREES, self.max_trees - n_grown)
-            trees = self._grow_stage(booster, examples, decoys, data.n_features, n_trees)
+            residuals = examples.withColumn(_LABEL, F.col(_LABEL) - booster.latest_prediction())
+            trees = self._grow_stage(data, residuals, decoys, n_trees)
             trees = np.concatenate([booster.trees, trees]) if n_grown else trees
             booster = replace(booster, trees=trees, best_iteration=len(trees))
             if watched:
                 points = self._held_out(data, watched, booster.staged_predictions(n_grown))
-                curve = np.vstack([booster.curve, measure_stages(points, self.metrics, n_trees)])
+                curve = np.vstack([curve, measure_stages(points, self.metrics, n_trees)])
                 best, stop = follow_patience(curve[:, : len(set(self.watch))], self.patience)
-                booster = replace(booster, trees=trees[:stop], curve=curve[:stop], best_iteration=best)
+                booster = Booster(booster.base, self.learning_rate, trees[:stop], curve[:stop], best)
             n_grown += n_trees
         return booster
 
@@ -148,13 +151,12 @@ class BoostedTrees:
         return decoys.select(vector.alias(_VECTOR), _LABEL, WEIGHT)
 
     def _grow_stage(
-        self, booster: Booster, examples: DataFrame, decoys: DataFrame, width: int, n_trees: int
+        self, data: TrainingData, residuals: DataFrame, decoys: DataFrame, n_trees: int
     ) -> np.ndarray:
-        residuals = examples.withColumn(_LABEL, F.col(_LABEL) - booster.latest_prediction())
         # As a category, the decoy feature does not depend on MLlib's sample of thresholds.
-        category = {"idx": width, "num_vals": self.depth + 1}
-        layout = {"ml_attr": {"num_attrs": width + 1, "attrs": {"nominal": [category]}}}
-        rows = residuals.select(decoys.columns).union(decoys).withMetadata(_VECTOR, layout).persist()
+        category = {"idx": data.n_features, "num_vals": self.depth + 1}
+        layout = {"ml_attr": {"num_attrs": data.n_features + 1, "attrs": {"nominal": [category]}}}
+        rows = residuals.select(decoys.columns).union(decoys).withMetadata(_VECTOR, layout)
         # MLlib's trees fit twice the residual, so its step is half the learning rate.
         estimator = GBTRegressor(
             featuresCol=_VECTOR,
@@ -166,10 +168,10 @@ class BoostedTrees:
             stepSize=self.learning_rate / 2,
             seed=0,
         )
-        try:
-            trees = read_trees(estimator.fit(rows), self.depth)[1:]
-        finally:
-            rows.unpersist()
+        # Every level of every tree is a job that carries its input's lineage, so that is cut.
+        with scratch_folder(rows.sparkSession) as folder:
+            stored = write_table(rows.coalesce(data.n_partitions), folder, "residuals")
+            trees = read_trees(estimator.fit(stored), self.depth)[1:]
         trees["value"] /= 2
         return trees
 

@@ -25,6 +25,7 @@ class TrainingData:
         self.n_features = features.width
         narrow = spread(folded.cells, folded.input_cols, self.n_features)
         self.cells = pin(features.sparse(narrow)).frame
+        self.n_partitions = self.cells.rdd.getNumPartitions()
 
 
 class FoldPredictors(Protocol):

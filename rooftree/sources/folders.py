@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from rooftree.workspace import new_folder
+
 # The file that marks a complete folder. Spark's own writers leave the same one.
 MARKER = "_SUCCESS"
 
@@ -39,6 +42,17 @@ def write_once(spark: SparkSession, prefix: str, write: Callable[[str], None]) -
     return (earlier or complete_attempts(spark, prefix))[0]
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Name a new folder in shared storage, and remove it with all that was put there afterwards."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def entry_names(spark: SparkSession, location: str) -> list[str]:
     """List what a folder holds. A file lists itself, and a path that does not exist nothing."""
     file_system, path = _resolve(spark, location)
