@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.columns import null_non_finite
@@ -44,15 +44,21 @@ class FoldEnsemble(Fitted):
         """The folds, in the order of their models."""
         return [fold for member in self.members for fold in member.models.folds]
 
-    def predict_each(self, df: DataFrame) -> DataFrame:
-        """Repeat each row per model, with that model's `fold` and its `prediction`."""
-        each = self._with_predictions(df).select("*", F.posexplode(_EACH).alias(FOLD, PREDICTION))
+    def predict_each(self, df: DataFrame, mean_col: str | None = None) -> DataFrame:
+        """Repeat each row per model, with that model's `fold` and its `prediction`.
+
+        `mean_col` names a further column, for the mean over all models.
+        """
+        rows = self._with_predictions(df).withColumns({mean_col: self._mean()} if mean_col else {})
+        each = rows.select("*", F.posexplode(_EACH).alias(FOLD, PREDICTION))
         return each.withColumn(FOLD, F.lit(self.folds)[F.col(FOLD)]).drop(_EACH)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._with_predictions(dataset).withColumn(PREDICTION, self._mean()).drop(_EACH)
+
+    def _mean(self) -> Column:
         total = " + ".join(f"{_EACH}[{slot}]" for slot in range(len(self.folds)))
-        mean = F.expr(f"({total}) / {len(self.folds)}")
-        return self._with_predictions(dataset).withColumn(PREDICTION, mean).drop(_EACH)
+        return F.expr(f"({total}) / {len(self.folds)}")
 
     def _with_predictions(self, df: DataFrame) -> DataFrame:
         """Run the models once per distinct input, and let the rows look their predictions up."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftree.learning.cells import FoldedRows
 from rooftree.learning.ensemble import PREDICTION
-from rooftree.learning.features import ColumnFeatures, FeatureSet
+from rooftree.learning.features import ColumnFeatures, FeatureSet, PrunedFeatures
 from rooftree.learning.presets import BOOSTERS, ModelChoice, check_model
 from rooftree.learning.validation import Experiment, Validation, check_scaler
 from rooftree.operators.curves import best_scores
@@ -27,7 +27,7 @@ from rooftree.plans.listings import (
     read_test,
     read_train,
 )
-from rooftree.plans.recipes import BaselineFeatures, learn_features
+from rooftree.plans.recipes import BaselineFeatures, learn_features, written_names
 from rooftree.sources.tables import write_table, write_tables
 from rooftree.workspace import concurrently, run_folder, small_table
 
@@ -41,6 +41,12 @@ BASELINE_BOOSTERS = {
 }
 # The fast booster as it runs when its learning curve is wanted.
 TRACKING_BOOSTER = replace(BOOSTERS["fast_boost"], track=("mae", "mape"))
+# The metrics that each booster stops on and the further ones that it records, when all are shown.
+OWN_METRICS = {
+    "slow_boost": {"watch": ["rmse"], "track": ["mae", "huber_05"]},
+    "leaf_boost": {"watch": ["mae", "mse", "huber_09"]},
+    "fast_boost": {"watch": ["mape"], "track": ["mae", "rmse"]},
+}
 # How many of its least important features a comparison reports for each model.
 N_WEAKEST = {"slow_boost": 40, "leaf_boost": 50, "fast_boost": 20}
 
@@ -219,6 +225,60 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.run("slow_boost").importances()
 
 
+def importance_pruning(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_dropped: int = 50
+) -> DataFrame:
+    """Drop the least important features, and cross-validate before and after on the same folds.
+
+    The most important feature always stays. The table `pruning_list` has the dropped features'
+    names and positions, which `PrunedFeatures` takes.
+    """
+    folded, features = prepare(spark, data_dir, "unpruned", FIVE_FOLDS)
+    before = Experiment(folded, features).run("leaf_boost")
+    layout = small_table(spark, enumerate(written_names(features)), "position int, feature string")
+    is_kept = F.col("rank_no") <= max(1, features.width - n_dropped)
+    ranked = before.rank_features(layout).withColumn("kept", is_kept)
+    folder = output_dir or run_folder(spark, "importance_pruning", data_dir)
+    dropped = write_table(ranked.where("NOT kept").select(layout.columns), folder, "pruning_list")
+
+    pruned = PrunedFeatures(features, [row.position for row in dropped.collect()])
+    first, second = before.score(), Experiment(folded, pruned).run("leaf_boost").score()
+    errors = {
+        "cv_rmse_before": first.cv_rmse,
+        "cv_rmse_after": second.cv_rmse,
+        "naive_rmse": first.naive_rmse,
+    }
+    return ranked.drop("position").withColumns({name: F.lit(e) for name, e in errors.items()})
+
+
+def tracked_metrics_cv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate the three boosters, and give each fold's best value of each one's metrics.
+
+    The table `curves` has every metric's held-out `score` after every iteration.
+    """
+    boosters = {kind: replace(BOOSTERS[kind], **metrics) for kind, metrics in OWN_METRICS.items()}
+    fitted = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS)).run_all(boosters)
+    points = {
+        kind: run.curves().unpivot([FOLD, "iteration"], boosters[kind].metrics, "metric", "score")
+        for kind, run in fitted.items()
+    }
+    folder = output_dir or run_folder(spark, "tracked_metrics_cv", data_dir)
+    curves = write_table(stack_tables(points, "model_kind"), folder, "curves")
+    naive = stack_tables({kind: run.naive_scores() for kind, run in fitted.items()}, "model_kind")
+
+    keys = ["model_kind", FOLD, "metric"]
+    best = F.min(F.when(F.isnotnull("score"), F.struct("score", "iteration")))
+    figures = {
+        "n_rounds": F.max("iteration"),
+        "best_iteration": best["iteration"],
+        "best_score": best["score"],
+    }
+    lowest = curves.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return lowest.join(naive, keys).select(*keys, "n_rows", *figures, "naive_score")
+
+
 def model_comparison_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three boosters on the baseline features, over the same twenty folds."""
     experiment = Experiment(*prepare(spark, data_dir, "baseline", KFold(20)))

@@ -5,26 +5,41 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.learning.cells import FoldedRows
 from rooftree.learning.ensemble import PREDICTION, FoldEnsemble
+from rooftree.learning.features import FEATURES
 from rooftree.learning.presets import ModelChoice, check_model, learner_for
 from rooftree.learning.validation import Experiment, check_scaler
 from rooftree.operators.ordering import number_rows
 from rooftree.operators.relational import split_by_tag, stack_tables
-from rooftree.operators.splits import Split, split_named
+from rooftree.operators.scalers import SCALERS
+from rooftree.operators.splits import FOLD, Split, split_named
 from rooftree.plans.deliveries import LAYOUTS, unpack_delivery
-from rooftree.plans.listings import FIELDS, INPUTS, KEY, LABEL, read_both, read_test, stack_listings
+from rooftree.plans.feed import EVENT_KEY, latest_events
+from rooftree.plans.listings import (
+    DATASET,
+    FEED_TABLE,
+    FIELDS,
+    INPUTS,
+    KEY,
+    LABEL,
+    TEST,
+    TRAIN,
+    read_both,
+    read_test,
+    stack_listings,
+)
 from rooftree.plans.models import FIVE_FOLDS, prepare
 from rooftree.plans.recipes import check_feature_set, learn_features
 from rooftree.sources import csv_input
 from rooftree.sources.csv_output import read_csv, write_csv
-from rooftree.sources.tables import write_table
-from rooftree.workspace import concurrently, job_folder, new_folder, run_folder
+from rooftree.sources.tables import read_table, write_table, write_tables
+from rooftree.workspace import concurrently, job_folder, new_folder, pin, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -195,6 +210,79 @@ def unpruned_submission(
     return _submit(spark, data_dir, "unpruned", output_dir)
 
 
+def forest_cv_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate a random forest, and write test prices averaged over its five fold models.
+
+    The result also has each priced listing with the prediction of the forest that did not see it.
+    `fold_errors` and `importances` are reported in a folder `run-<time>`.
+    """
+    fitted = Experiment(*prepare(spark, data_dir, "baseline", FIVE_FOLDS)).run("forest")
+    folder = output_dir or job_folder(spark, "forest_cv_submission", data_dir)
+    reports = {"fold_errors": fitted.fold_errors(), "importances": fitted.importances()}
+    write_tables(spark, new_folder(spark, "run", folder), reports)
+    held_out = fitted.held_out_predictions().select(KEY, FOLD, LABEL, PREDICTION)
+    prices = write_predictions(fitted.ensemble, read_test(spark, data_dir), folder)
+    return stack_tables({TRAIN: held_out, TEST: prices.toDF(KEY, PREDICTION)}, DATASET)
+
+
+def scaled_submission(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scalers: Sequence[str] = tuple(SCALERS),
+) -> DataFrame:
+    """Price the test listings through each fold's own scaler, and show every model's inputs.
+
+    Each scaler's fold-averaged prices are written as `<scaler>/predictions.csv`.
+    """
+    for scaler in scalers:
+        check_scaler(scaler)
+    folded, features = prepare(spark, data_dir, "baseline", FIVE_FOLDS)
+    test = read_test(spark, data_dir).select(KEY, *INPUTS)
+    folder = output_dir or job_folder(spark, "scaled_submission", data_dir)
+    scaled = [f"{name}_scaled" for name in features.names]
+
+    def submit(scaler: str) -> DataFrame:
+        models = Experiment(folded, features, scaler).run("fast_boost").ensemble
+        write_predictions(models, test, f"{folder}/{scaler}")
+        each = models.predict_each(test, mean_col=LABEL)
+        kept = [FOLD, KEY, PREDICTION]
+        shown = [
+            member.features.table(each.where(F.col(FOLD) == fold), kept, LABEL, scaled)
+            for fold, member in zip(models.folds, models.members, strict=True)
+        ]
+        return reduce(DataFrame.union, shown).select(FOLD, KEY, *scaled, PREDICTION, LABEL)
+
+    results = concurrently(spark, [partial(submit, scaler) for scaler in scalers])
+    return stack_tables(dict(zip(scalers, results)), "scaler")
+
+
+def saved_recipe_pricing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and save the feature recipe with its fold models, and price the feed from what was saved."""
+    fitted = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS)).run("patient_leaf_boost")
+    folder = output_dir or job_folder(spark, "saved_recipe_pricing", data_dir)
+    model_dir = f"{new_folder(spark, 'run', folder)}/model"
+    fitted.ensemble.save(model_dir)
+    return price_feed(model_dir, read_table(spark, data_dir, FEED_TABLE), folder)
+
+
+def price_feed(model_dir: str, feed: DataFrame, output_dir: str) -> DataFrame:
+    """Price each listing's latest event with a saved model, and write `predictions.csv`.
+
+    Nothing is fitted, and no other table is read. The result also shows the `feature_values`.
+    """
+    models = FoldEnsemble.load(model_dir)
+    listings = pin(latest_events(feed).select(KEY, EVENT_KEY, *INPUTS)).frame
+    priced = models.transform(listings)
+    write_csv(priced.select(KEY, PREDICTION).toDF("ID", LABEL), output_dir, "predictions")
+    described = models.members[0].features.transform(priced)
+    return described.select(KEY, EVENT_KEY, F.col(FEATURES).alias("feature_values"), PREDICTION)
+
+
 def _submit(
     spark: SparkSession, data_dir: str, feature_set: str, output_dir: str | None
 ) -> DataFrame:

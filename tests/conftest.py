@@ -1,7 +1,9 @@
 import os
+from dataclasses import replace
 
 import pytest
 
+from rooftree.learning.boosting import BoostedTrees
 from rooftree.session import build_session
 from tests import handmade
 
@@ -40,6 +42,23 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def brief_boosting(monkeypatch):
+    """Let every booster take a few large steps, unless `FULL_BOOSTING` is set.
+
+    Each level of each tree is a Spark job, so the jobs' own settings take hours in all.
+    """
+    if os.environ.get("FULL_BOOSTING"):
+        return
+    fit_folds = BoostedTrees.fit_folds
+
+    def fit_briefly(settings, data):
+        rate = 0.35 + settings.learning_rate / 4
+        return fit_folds(replace(settings, learning_rate=rate, max_trees=8), data)
+
+    monkeypatch.setattr(BoostedTrees, "fit_folds", fit_briefly)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

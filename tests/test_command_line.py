@@ -8,6 +8,8 @@ from rooftree.plans import deliveries_sql, encodings_sql, submissions
 from rooftree.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_sensible_prices, duck, read_export
 
+pytestmark = pytest.mark.usefixtures("brief_boosting")
+
 
 def delivered(folder, file_name):
     accepted = f"SELECT * FROM ({deliveries_sql.CSV_SCAN}) WHERE file_name = '{file_name}'"

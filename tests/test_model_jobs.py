@@ -13,6 +13,8 @@ from rooftree.stages import Fitted
 from tests.handmade import write_tables
 from tests.support import assert_same_rows, assert_sensible_prices, read_export
 
+pytestmark = pytest.mark.usefixtures("brief_boosting")
+
 
 @pytest.fixture(scope="module")
 def priced(spark, small_dir):
@@ -125,7 +127,8 @@ def test_holdout_score(spark, small_dir, priced, tmp_path):
     assert best["rmse"] == score.rmse and best["mae"] <= score.mae and best["mape"] > 0
 
 
-def test_the_curve_ends_with_patience_and_keeps_the_best(spark, small_dir, priced, tmp_path):
+def test_a_full_curve_ends_with_patience(spark, small_dir, priced, tmp_path, monkeypatch):
+    monkeypatch.undo()
     curve = sorted(models.boosting_curve(spark, small_dir, str(tmp_path)).collect())
     (best,) = [point for point in curve if point.is_best]
     assert best.rmse == min(point.rmse for point in curve) < curve[0].rmse
@@ -171,6 +174,80 @@ def test_submissions(spark, small_dir, priced, unpriced, tmp_path, job):
     pd.testing.assert_frame_equal(written, prices.rename(columns={"id": "ID"}))
 
 
+def test_a_cross_validated_forest_prices_both_tables(spark, small_dir, priced, unpriced, tmp_path):
+    rows = submissions.forest_cv_submission(spark, small_dir, str(tmp_path)).toPandas()
+    assert list(rows.columns) == ["dataset", "id", "fold", "price", "prediction"]
+    train, test = (rows[rows["dataset"] == tag].sort_values("id") for tag in ("Train", "Test"))
+    assert list(train["id"]) == list(priced["id"]) and test[["fold", "price"]].isna().all(axis=None)
+    errors = [rmse(fold["prediction"] - fold["price"]) for _, fold in train.groupby("fold")]
+    assert all(0.2 < ratio < 0.7 for ratio in np.divide(errors, naive_errors(priced, 5)))
+    (report,) = tmp_path.glob("run-*")
+    reported = sorted(read_table(spark, str(report), "fold_errors").collect())
+    assert [fold.rmse for fold in reported] == pytest.approx(errors)
+    written = read_export(tmp_path / "predictions.csv").sort_values("ID")
+    assert list(written["price"]) == list(test["prediction"])
+    assert_sensible_prices(written.rename(columns={"ID": "id"}), priced, unpriced, 0.6)
+
+
+def test_test_listings_pass_through_each_folds_scaler(spark, small_dir, priced, unpriced, tmp_path):
+    with pytest.raises(ValueError, match="unknown scaler"):
+        submissions.scaled_submission(spark, "no-such-folder", scalers=["robust"])
+    rows = submissions.scaled_submission(spark, small_dir, str(tmp_path)).toPandas().sort_values("id")
+    known, new = priced["bedroom"].fillna(0), unpriced.sort_values("id")["bedroom"].fillna(0)
+    for (scaler, fold), own in rows.groupby(["scaler", "fold"]):
+        seen = np.delete(known, np.array_split(range(len(known)), 5)[fold - 1])
+        shift, scale = (seen.mean(), seen.std()) if scaler == "standard" else (min(seen), np.ptp(seen))
+        assert list(own["bedroom_scaled"]) == pytest.approx(list((new - shift) / scale))
+    assert len(rows) == 10 * len(unpriced)
+    assert np.allclose(rows["price"], rows.groupby(["scaler", "id"])["prediction"].transform("mean"))
+    written = read_export(tmp_path / "minmax" / "predictions.csv").rename(columns={"ID": "id"})
+    assert_sensible_prices(written, priced, unpriced, 0.75)
+
+
+def test_the_feed_is_priced_from_a_saved_recipe(spark, small_dir, priced, tmp_path):
+    rows = submissions.saved_recipe_pricing(spark, small_dir, str(tmp_path)).toPandas()
+    feed = read_table(spark, small_dir, "listing_feed")
+    events = feed.toPandas().drop_duplicates("event_id")
+    assert sorted(rows["id"]) == sorted(events["id"].dropna().unique())
+    known = rows.merge(events[np.isfinite(events["price"])], on="event_id")
+    naive = rmse(known["price"] - priced["price"].mean())
+    assert rmse(known["prediction"] - known["price"]) < 0.6 * naive
+    n_kept = feature_tables.engineered_columns(spark, small_dir).where("kept").count()
+    assert set(rows["feature_values"].map(len)) == {19 + n_kept}
+
+    (model,) = tmp_path.glob("run-*/model")
+    alone = feed.where(f"id = {rows['id'][0]}").withColumn("price", feed["price"] * 0)
+    again = submissions.price_feed(str(model), alone, str(tmp_path)).first()
+    assert again.prediction == rows["prediction"][0]
+    assert len(read_export(tmp_path / "predictions.csv")) == 1
+
+
+def test_pruning_drops_the_least_important_features(spark, small_dir, priced, tmp_path):
+    rows = models.importance_pruning(spark, small_dir, str(tmp_path)).toPandas().sort_values("rank_no")
+    assert len(rows) == 27 + feature_tables.engineered_columns(spark, small_dir).count()
+    assert rows["feature"].is_unique and rows["importance"].sum() == pytest.approx(1)
+    assert list(rows["kept"]) == [True] * (len(rows) - 50) + [False] * 50
+    listed = read_table(spark, str(tmp_path), "pruning_list").toPandas()
+    assert sorted(listed["feature"]) == sorted(rows["feature"][-50:])
+    before, after, naive = rows.iloc[0, -3:]
+    assert naive == pytest.approx(np.mean(naive_errors(priced, 5))) and before < 0.5 * naive
+    assert after == pytest.approx(before, rel=0.02)
+
+
+def test_each_booster_reports_its_own_metrics(spark, small_dir, priced, tmp_path):
+    rows = models.tracked_metrics_cv(spark, small_dir, str(tmp_path)).toPandas()
+    keys = ["model_kind", "fold", "metric"]
+    rows = rows.set_index(keys).sort_index()
+    curves = read_table(spark, str(tmp_path), "curves").toPandas().groupby(keys)["score"]
+    assert len(rows) == 45 and list(rows["best_score"]) == list(curves.min())
+    assert list(rows["n_rounds"]) == list(curves.size())
+    naive = naive_errors(priced, 5)
+    assert list(rows.loc["slow_boost", :, "rmse"]["naive_score"]) == pytest.approx(naive)
+    assert list(rows.loc["leaf_boost", :, "mse"]["naive_score"]) == pytest.approx(np.square(naive))
+    ratios = (rows["best_score"] / rows["naive_score"]).drop("mape", level="metric")
+    assert ratios.between(0.04, 0.5).all()
+
+
 def test_engineered_features_beat_the_baseline(spark, small_dir, priced, tmp_path):
     scores = submissions.end_to_end_scores(spark, small_dir, str(tmp_path))
     baseline, engineered = sorted(scores.collect())

@@ -80,6 +80,7 @@ def test_latest_listings_survive_restarts_and_set_strays_aside(spark, awkward_di
     assert sorted(row.event_id for row in strays.collect()) == [7, 8]
 
 
+@pytest.mark.usefixtures("brief_boosting")
 def test_streamed_prices_equal_those_of_the_saved_model_in_a_batch(spark, small_dir, tmp_path):
     job = streams.stream_score_listings
     stored = run_in_pieces(spark, job, small_dir, "listing_feed", tmp_path)

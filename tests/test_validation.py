@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rooftree.learning.boosting import BoostedTrees
 from rooftree.learning.cells import FoldedRows
 from rooftree.learning.ensemble import FoldEnsemble
-from rooftree.learning.features import FeatureSet
+from rooftree.learning.features import ColumnFeatures, FeatureSet, PrunedFeatures
 from rooftree.learning.presets import BOOSTERS
 from rooftree.learning.validation import Experiment, cross_validate
 from rooftree.operators.splits import Holdout, KFold
@@ -71,6 +71,7 @@ def test_mllib_trees_can_tell_missing_values_apart_and_be_saved(spark, tmp_path,
         fitted.ensemble.transform(df.drop("x"))
 
 
+@pytest.mark.usefixtures("brief_boosting")
 def test_leak_free_predictions_ignore_the_prices_of_their_own_fold(spark, small_dir):
     train, test = read_both(spark, small_dir)
     train = KFold(3).assign(train.where("price IS NOT NULL"), "id")
@@ -105,3 +106,10 @@ def test_features_of_25000_locations_are_built_and_fitted_without_listing_them(s
     model = BoostedTrees(depth=3, learning_rate=1, max_trees=1)
     score = cross_validate(train, "price", "id", model, Holdout(), features=features).score()
     assert score.cv_rmse < 0.01 * score.naive_rmse
+
+
+def test_a_pruned_feature_is_withheld_from_the_model(spark):
+    rows = spark.range(200).selectExpr("id", "id % 8 AS fine", "id % 8 div 4 AS coarse", "id % 8 AS y")
+    features = PrunedFeatures(ColumnFeatures(["fine", "coarse"]), [0])
+    fitted = cross_validate(rows, "y", "id", BoostedTrees(max_trees=2), Holdout(), features=features)
+    assert fitted.importances().collect() == [("coarse", 1, 1), ("fine", 0, 2)]
