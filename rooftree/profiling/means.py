@@ -72,33 +72,36 @@ def bootstrap_intervals(
         F.xxhash64(F.lit(seed), column(key)).alias("draw"),
     )
     schema = rows.select("group", "value").withColumnRenamed("value", "low").schema.toDDL()
+    sums = "sizes array<double>, amounts array<double>"
     shares = rows.sortWithinPartitions("name").mapInArrow(
-        partial(_resample, n_resamples), f"{schema}, high double, sums array<double>"
+        partial(_resample, n_resamples), f"{schema}, high double, {sums}"
     )
-    totals = shares.groupBy("group").agg(
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"),
-    )
-    sizes, amounts = (F.slice("sums", start, n_resamples) for start in (2, n_resamples + 3))
+    each = F.posexplode(F.arrays_zip("sizes", "amounts")).alias("resample", "share")
+    extremes = F.min("low").alias("low"), F.max("high").alias("high")
+    resamples = shares.select("group", "low", "high", each).groupBy("group", "resample")
     # A small group can draw no row at all. Such a resample has no mean.
-    means = F.sort_array(F.array_compact(F.zip_with(amounts, sizes, F.try_divide)))
+    mean = F.try_divide(F.sum("share.amounts"), F.sum("share.sizes"))
+    resamples = resamples.agg(*extremes, F.sum("share.sizes").alias("size"), mean.alias("mean"))
+    figures = resamples.groupBy("group").agg(
+        *extremes,
+        F.expr("bigint(min_by(size, resample)) AS n_rows"),
+        F.expr("min_by(mean, resample) AS mean"),
+        F.expr("sort_array(collect_list(mean) FILTER (WHERE resample > 0)) AS means"),
+    )
 
     def percentile(share: float) -> Column:
         found = F.get("means", F.round((F.size("means") - 1) * share).cast("int"))
         return F.least(F.greatest(found, "low"), "high")
 
-    return totals.withColumn("means", means).select(
-        "group.*",
-        F.expr("bigint(round(sums[0])) AS n_rows"),
-        F.expr(f"sums[{n_resamples + 1}] / sums[0]").alias(f"mean_{value}"),
-        percentile(0.025).alias("ci_low"),
-        percentile(0.975).alias("ci_high"),
-    )
+    ends = percentile(0.025).alias("ci_low"), percentile(0.975).alias("ci_high")
+    return figures.select("group.*", "n_rows", F.col("mean").alias(f"mean_{value}"), *ends)
 
 
 def _resample(n_resamples: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each group of a batch its range, and the size and total of itself and its resamples."""
+    """Give each group of a batch its range, and each resample's size and total.
+
+    Resample 0 is the group as it is.
+    """
     steps = scramble(np.arange(1, math.ceil(n_resamples / 4) + 1, dtype=np.uint64))
     for batch in batches:
         values, draws = batch["value"].to_numpy(), batch["draw"].to_numpy().view(np.uint64)
@@ -116,6 +119,7 @@ def _resample(n_resamples: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
                 "group": batch["group"].take(starts),
                 "low": np.minimum.reduceat(values, starts),
                 "high": np.maximum.reduceat(values, starts),
-                "sums": pa.array(list(sums.reshape(len(starts), -1))),
+                "sizes": pa.array(list(sums[:, 0])),
+                "amounts": pa.array(list(sums[:, 1])),
             }
         )
