@@ -63,19 +63,25 @@ class GroupLevelCounts(Fitter):
             .groupBy("_key")
             .agg(F.expr("sort_array(collect_list(struct(position, _count))) AS found"))
         )
-        # Each count follows as many zeros as there are levels between it and the one before.
-        gap = "int(entry.position - coalesce(get(found, no - 1).position, -1) - 1)"
-        runs = f"transform(found, (entry, no) -> array_append(array_repeat(0L, {gap}), entry._count))"
-        padded = f"concat(flatten({runs}), array_repeat(0L, {vocabulary.width})) AS counts"
         dense = [
-            f"slice(counts, {vocabulary.start_of(name) + 1}, {vocabulary.size_of(name)})"
+            _dense_counts_sql(vocabulary.start_of(name), vocabulary.size_of(name))
             for name in self.columns
         ]
         names = [f"{name}_by_{self.key}" for name in self.columns]
-        table = sparse.selectExpr("_key", padded).selectExpr("_key", *dense).toDF(self.key, *names)
+        table = sparse.selectExpr("_key", *dense).toDF(self.key, *names)
         return LookupModel([Lookup.of(table, [self.key])])
 
 
+def _dense_counts_sql(start: int, size: int) -> str:
+    """SQL that spreads the sorted counts in `found` over `size` positions, in linear time."""
+    own = f"filter(found, entry -> entry.position >= {start} AND entry.position < {start + size})"
+    # Each count follows as many zeros as there are levels between it and the one before.
+    gap = f"int(entry.position - coalesce(get(own, no - 1).position + 1, {start}))"
+    runs = f"transform(own, (entry, no) -> array_append(array_repeat(0L, {gap}), entry._count))"
+    spread = f"transform(array({own}), own -> flatten({runs}))[0]"
+    return f"slice(concat({spread}, array_repeat(0L, {size})), 1, {size})"
+
+
 def weighted_level_totals(counts: DataFrame, key: str, name: str, weight_col: str) -> DataFrame:
     """Add up the weighted indicators of the column `name`, with a row per key and indicator.
 
