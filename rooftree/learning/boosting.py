@@ -134,7 +134,8 @@ class BoostedTrees:
                 points = self._held_out(data, watched, booster.staged_predictions(n_grown))
                 curve = np.vstack([curve, measure_stages(points, self.metrics, n_trees)])
                 best, stop = follow_patience(curve[:, : len(set(self.watch))], self.patience)
-                booster = Booster(booster.base, self.learning_rate, trees[:stop], curve[:stop], best)
+                trees, curve = trees[:stop], curve[:stop]
+                booster = replace(booster, trees=trees, curve=curve, best_iteration=best)
             n_grown += n_trees
         return booster
 
@@ -179,8 +180,8 @@ class BoostedTrees:
         """Give a fold's cells, or its rows if a metric needs them, with their predictions."""
         cells = data.cells.where(F.array_contains(f"{PARTS}.fold", fold))
         if set(self.metrics) <= set(SQUARED_METRICS):
-            own = F.filter(PARTS, lambda part: part[FOLD] == fold)
-            return cells.select(stages.alias("stages"), own[0].alias("own")).select("stages", "own.*")
+            own = F.filter(PARTS, lambda part: part[FOLD] == fold)[0].alias("own")
+            return cells.select(stages.alias("stages"), own).select("stages", "own.*")
         keys = data.folded.input_cols
         staged = align_columns(cells.withColumn("_stages", stages), [*keys, "_stages"])
         rows = Lookup.of(staged, keys, match_nulls=True).attach(data.folded.rows_of(fold), "inner")

@@ -50,9 +50,11 @@ class Family:
     def of_indicators(cls, width: int, index_sql: str, value_sql: str) -> Family:
         """Features that are all 0, but for the one at an index, unless that is null."""
         each = f"(zero, number) -> if(number = {index_sql}, double({value_sql}), zero)"
-        hot = f"if({index_sql} IS NULL, array(), array({{}}))"
-        dense = f"transform(array_repeat(0D, {width}), {each})"
-        return cls(width, dense, hot.format(f"int({index_sql})"), hot.format(f"double({value_sql})"))
+        indices, values = (
+            f"if({index_sql} IS NULL, array(), array({entry}))"
+            for entry in (f"int({index_sql})", f"double({value_sql})")
+        )
+        return cls(width, f"transform(array_repeat(0D, {width}), {each})", indices, values)
 
 
 class FeatureSet(Fitted):
@@ -115,7 +117,7 @@ class FeatureSet(Fitted):
         names = distinct_names(names or self.names, taken=[*keep, *last])
         arrays = {f"_family_{no}": family for no, family in enumerate(self.families)}
         formulas = [sql for _, sql in self.features]
-        formulas += [f"{name}[{no}]" for name, family in arrays.items() for no in range(family.width)]
+        formulas += [f"{name}[{no}]" for name, each in arrays.items() for no in range(each.width)]
         named = [f"{sql} AS {quoted(name)}" for sql, name in zip(formulas, names)]
         dense = {name: F.expr(family.dense_sql) for name, family in arrays.items()}
         rows = self.prepare(df).withColumns(dense)
@@ -193,7 +195,8 @@ class ScaledFeatures(_Variant):
     ) -> ScaledFeatures:
         """Fit the named scaler to the features of weighted rows."""
         slots = {f"_feature_{no}": F.expr(sql) for no, (_, sql) in enumerate(unscaled.features)}
-        model = SCALERS[scaler](list(slots), weight_col).fit(unscaled.prepare(df).withColumns(slots))
+        values = unscaled.prepare(df).withColumns(slots)
+        model = SCALERS[scaler](list(slots), weight_col).fit(values)
         scaled = [
             Feature(name, "NULL" if offset is None else f"(({sql}) - {offset!r}D) / {spread!r}D")
             for (name, sql), offset, spread in zip(unscaled.features, model.offsets, model.spreads)

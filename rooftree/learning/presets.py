@@ -23,7 +23,9 @@ MODEL_NAMES = (*_NAMED_BOOSTERS, "forest", "linear")
 ModelChoice = str | Learner | Regressor
 
 
-def random_forest(n_trees: int = 100, depth: int = 8, max_bins: int = 64, seed: int = 42) -> Learner:
+def random_forest(
+    n_trees: int = 100, depth: int = 8, max_bins: int = 64, seed: int = 42
+) -> Learner:
     """Make a forest whose trees each learn from a resample of single rows, with all features.
 
     Each feature offers at most `max_bins` - 1 thresholds. Raise that to tell more codes apart.

@@ -254,7 +254,7 @@ def list_level_features(vocabulary: Vocabulary) -> DataFrame:
 def _learn_families(
     summary: DataFrame, prune: bool, start: int
 ) -> tuple[list[LookupModel], list[Family], DataFrame]:
-    """Give the lookups for the per-level features, their families, and their layout from `start`."""
+    """Give the per-level features' lookups, their families, and their layout from `start`."""
     vocabulary = Vocabulary.learn(summary, INDICATOR_BLOCKS, weight_col="n_listings")
     listed = list_level_features(vocabulary)
     steps = [

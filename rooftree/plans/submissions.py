@@ -262,7 +262,7 @@ def scaled_submission(
 def saved_recipe_pricing(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save the feature recipe with its fold models, and price the feed from what was saved."""
+    """Fit and save the recipe with its fold models, and price the feed from what was saved."""
     fitted = Experiment(*prepare(spark, data_dir, "pruned", FIVE_FOLDS)).run("patient_leaf_boost")
     folder = output_dir or job_folder(spark, "saved_recipe_pricing", data_dir)
     model_dir = f"{new_folder(spark, 'run', folder)}/model"

@@ -15,7 +15,7 @@ from rooftree.sources.csv_input import BYTE_ORDER_MARK, MISSING_MARKERS, convert
 
 @dataclass(frozen=True)
 class LoadedCsv:
-    """A loaded file. `rows` has `row_no`, counted from 1, and then a typed column per `header` name.
+    """A loaded file. `rows` has `row_no`, from 1, and then a typed column per `header` name.
 
     Names that Spark could not tell apart are numbered there. `rejected` has the other lines.
     """

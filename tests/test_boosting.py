@@ -51,6 +51,10 @@ def root_mean_square(errors, actual):
     return np.sqrt(np.mean(errors**2))
 
 
+def mean_share(errors, actual):
+    return np.abs(errors / actual).mean()
+
+
 def boost_by_search(table, is_fit, settings, metric=root_mean_square):
     """Give the predictions as of the best iteration, and each iteration's held-out error."""
     x, y = table[FEATURES].fillna(-np.inf).to_numpy(), table["y"].to_numpy()
@@ -99,7 +103,7 @@ def test_stopping_on_percentage_error(spark, table):
     best = {row.fold: row for row in fitted.curves().where("is_best").collect()}
     for fold, own in predictions.groupby("fold"):
         is_fit = (table["id"] // 300 + 1 != fold).to_numpy()
-        expected, curve = boost_by_search(table, is_fit, SETTINGS, lambda e, y: np.abs(e / y).mean())
+        expected, curve = boost_by_search(table, is_fit, SETTINGS, mean_share)
         assert own["prediction"].to_numpy() == pytest.approx(expected)
         misses = np.abs(expected - table["y"])[~is_fit]
         huber = np.where(misses <= 0.9, misses**2 / 2, 0.9 * (misses - 0.45)).mean()

@@ -6,9 +6,12 @@ import pytest
 
 from rooftree.plans import deliveries, streams
 from rooftree.sources.csv_by_header import load_by_header
+from rooftree.sources.csv_input import lines_of
 from rooftree.sources.tables import read_table
 from tests.handmade import write_tables
 
+MARK = "\ufeff"
+
 
 def load(spark, tmp_path, *lines, required=()):
     (tmp_path / "file.csv").write_text("\n".join(lines), "utf-8")
@@ -17,11 +20,12 @@ def load(spark, tmp_path, *lines, required=()):
 
 def test_reordered_and_extra_columns_load_by_name(spark, tmp_path):
     header = 'bathroom,"a ""note""",bedroom,ID,id'
-    lines = ["\ufeff", '"open', header, "1, x ,3,7,", "", header, '2.5,"NA",4,8,', "1,2", "3,12,5,?,"]
-    loaded = load(spark, tmp_path, *lines, required=["bedroom", "bathroom"])
+    body = ["1, x ,3,7,", "", header, '2.5,"NA",4,8,', "1,2", "3,12,5,?,"]
+    loaded = load(spark, tmp_path, MARK, '"open', header, *body, required=["bedroom", "bathroom"])
     assert loaded.header == ["bathroom", 'a "note"', "bedroom", "ID", "id"]
     assert loaded.rows.columns == ["row_no", "bathroom", 'a "note"', "bedroom", "ID", "id__2"]
-    assert [kind for _, kind in loaded.rows.dtypes[1:]] == "double string bigint string double".split()
+    kinds = [kind for _, kind in loaded.rows.dtypes[1:]]
+    assert kinds == ["double", "string", "bigint", "string", "double"]
     assert sorted(loaded.rows.collect()) == [
         (1, 1.0, " x ", 3, "7", None),
         (2, 2.5, None, 4, "8", None),
@@ -38,9 +42,9 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
 def test_the_job_lists_every_value_in_file_order(spark, configure, small_dir, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     values = deliveries.csv_load_by_header(spark, small_dir, str(tmp_path))
-    lines = sorted(read_table(spark, small_dir, "csv_lines").where("file_name = 'train.csv'").collect())
-    rejected = {line for (line,) in read_table(spark, f"{tmp_path}/train_csv", "rejected").collect()}
-    left_out = {"", lines[0].line_text, *rejected}
+    lines = sorted(lines_of(read_table(spark, small_dir, "csv_lines"), "train.csv").collect())
+    rejected = read_table(spark, f"{tmp_path}/train_csv", "rejected").collect()
+    left_out = {"", lines[0].line_text, *(row.line_text for row in rejected)}
     ids = [next(csv.reader([text]))[0] for *_, text in lines if text not in left_out]
     found = sorted(values.where("file_name = 'train.csv' AND column_no = 1").collect())
     assert [row.row_no for row in found] == list(range(1, len(ids) + 1)) and rejected
@@ -49,14 +53,15 @@ def test_the_job_lists_every_value_in_file_order(spark, configure, small_dir, tm
 
 
 def test_files_without_a_header_or_without_rows_give_no_values(spark, tmp_path, empty_dir):
-    lines = [(1, "_a/b", '"'), (2, "header only", "x,y"), (3, "one.csv", "\ufeffx"), (4, "one.csv", "5")]
+    lines = [(1, "_a/b", '"'), (2, "header only", "x,y")]
+    lines += [(3, "one.csv", f"{MARK}x"), (4, "one.csv", "5")]
     values = deliveries.csv_load_by_header(spark, write_tables(tmp_path, {"csv_lines": lines}))
     assert values.collect() == [("one.csv", 1, 1, "x", "bigint", 5, None, None)]
     assert deliveries.csv_load_by_header(spark, empty_dir).dtypes == values.dtypes
 
 
 def test_a_line_with_a_byte_order_mark_has_one_outcome_wherever_it_stands(spark, tmp_path):
-    lines = [(no, "test.csv", f"{mark}{no},a,b,1,1,1") for no, mark in enumerate(["\ufeff", "", "\ufeff"])]
+    lines = [(n, "test.csv", f"{start}{n},a,b,1,1,1") for n, start in enumerate([MARK, "", MARK])]
     folder = write_tables(tmp_path, {"csv_lines": lines})
     assert [row.id for row in deliveries.csv_scan(spark, folder).collect()] == [1]
     assert [row.id for row in streams.stream_csv_ingest(spark, folder).collect()] == [1]

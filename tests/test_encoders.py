@@ -57,7 +57,8 @@ def test_weighted_indicators_leave_the_missing_level_at_one(fitted_on):
 def test_counts_per_group_take_any_number_of_levels(spark):
     rows = spark.range(25_000).selectExpr("id % 2 AS town", "id AS kind")
     counted = GroupLevelCounts("town", ["kind"]).fit(rows).transform(rows.where("kind < 2"))
-    assert [row.kind_by_town for row in sorted(counted.collect())] == [[1, 0] * 12_500, [0, 1] * 12_500]
+    even, odd = (row.kind_by_town for row in sorted(counted.collect()))
+    assert (even, odd) == ([1, 0] * 12_500, [0, 1] * 12_500)
 
 
 def test_columns_may_have_the_names_that_a_vocabulary_uses(spark):

@@ -192,14 +192,16 @@ def test_a_cross_validated_forest_prices_both_tables(spark, small_dir, priced, u
 def test_test_listings_pass_through_each_folds_scaler(spark, small_dir, priced, unpriced, tmp_path):
     with pytest.raises(ValueError, match="unknown scaler"):
         submissions.scaled_submission(spark, "no-such-folder", scalers=["robust"])
-    rows = submissions.scaled_submission(spark, small_dir, str(tmp_path)).toPandas().sort_values("id")
+    rows = submissions.scaled_submission(spark, small_dir, str(tmp_path)).toPandas()
     known, new = priced["bedroom"].fillna(0), unpriced.sort_values("id")["bedroom"].fillna(0)
-    for (scaler, fold), own in rows.groupby(["scaler", "fold"]):
+    for (scaler, fold), own in rows.sort_values("id").groupby(["scaler", "fold"]):
         seen = np.delete(known, np.array_split(range(len(known)), 5)[fold - 1])
-        shift, scale = (seen.mean(), seen.std()) if scaler == "standard" else (min(seen), np.ptp(seen))
+        constants = {"standard": (seen.mean(), seen.std()), "minmax": (min(seen), np.ptp(seen))}
+        shift, scale = constants[scaler]
         assert list(own["bedroom_scaled"]) == pytest.approx(list((new - shift) / scale))
     assert len(rows) == 10 * len(unpriced)
-    assert np.allclose(rows["price"], rows.groupby(["scaler", "id"])["prediction"].transform("mean"))
+    means = rows.groupby(["scaler", "id"])["prediction"].transform("mean")
+    assert np.allclose(rows["price"], means)
     written = read_export(tmp_path / "minmax" / "predictions.csv").rename(columns={"ID": "id"})
     assert_sensible_prices(written, priced, unpriced, 0.75)
 
@@ -223,7 +225,7 @@ def test_the_feed_is_priced_from_a_saved_recipe(spark, small_dir, priced, tmp_pa
 
 
 def test_pruning_drops_the_least_important_features(spark, small_dir, priced, tmp_path):
-    rows = models.importance_pruning(spark, small_dir, str(tmp_path)).toPandas().sort_values("rank_no")
+    rows = models.importance_pruning(spark, small_dir, str(tmp_path)).orderBy("rank_no").toPandas()
     assert len(rows) == 27 + feature_tables.engineered_columns(spark, small_dir).count()
     assert rows["feature"].is_unique and rows["importance"].sum() == pytest.approx(1)
     assert list(rows["kept"]) == [True] * (len(rows) - 50) + [False] * 50

@@ -109,7 +109,8 @@ def test_features_of_25000_locations_are_built_and_fitted_without_listing_them(s
 
 
 def test_a_pruned_feature_is_withheld_from_the_model(spark):
-    rows = spark.range(200).selectExpr("id", "id % 8 AS fine", "id % 8 div 4 AS coarse", "id % 8 AS y")
+    rows = spark.range(200).selectExpr("id", "id % 8 AS fine", "fine div 4 AS coarse", "fine AS y")
     features = PrunedFeatures(ColumnFeatures(["fine", "coarse"]), [0])
-    fitted = cross_validate(rows, "y", "id", BoostedTrees(max_trees=2), Holdout(), features=features)
+    model = BoostedTrees(max_trees=2)
+    fitted = cross_validate(rows, "y", "id", model, Holdout(), features=features)
     assert fitted.importances().collect() == [("coarse", 1, 1), ("fine", 0, 2)]

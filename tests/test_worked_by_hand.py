@@ -62,7 +62,8 @@ def rows_of(spark, tmp_path_factory):
 
 
 def test_early_stopping_ignores_a_gain_after_the_stop(rows_of):
-    assert rows_of(experiment_logs.early_stopping) == [(1, 1, 2, 4, 4, True), (2, 1, 5, 1, 5, False)]
+    stops = rows_of(experiment_logs.early_stopping)
+    assert stops == [(1, 1, 2, 4, 4, True), (2, 1, 5, 1, 5, False)]
 
 
 def test_the_leaderboard_averages_folds_and_leaves_incomplete_runs_unranked(rows_of):
@@ -121,7 +122,8 @@ def test_correlations_use_the_rows_that_each_pair_has(rows_of):
         ("parking_space", "price", 2, None),
         ("price", "price", 5, 1),
     ]
-    assert rows_of(feature_tables.feature_correlations, "feature IN ('bathroom', 'bedroom_check')") == [
+    chosen = "feature IN ('bathroom', 'bedroom_check')"
+    assert rows_of(feature_tables.feature_correlations, chosen) == [
         ("bathroom", 4, -1),
         ("bedroom_check", 5, 54 / math.sqrt(1.2 * 6280)),
     ]
