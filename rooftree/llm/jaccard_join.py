@@ -1,10 +1,27 @@
-"""Classes of near-duplicate documents, from an exact similarity join on parity sketches."""
+"""Classes of near-duplicate documents, from an exact similarity join on parity sketches.
+
+1. The blocks of all sketches are counted, and a set joins the buckets of its rarest blocks. By the
+   pigeonhole principle, two similar sets meet in a bucket. Most sets meet none, and drop out.
+2. A bucket's most typical member is its hub, and the buckets of one hub form a circle.
+3. Each member of a circle is compared with the hub. That unites a group of near copies with a few
+   comparisons each, however many they are.
+4. The members that are still outside their circle's largest component are compared with all the
+   others, so that no link is lost.
+
+Comparisons run in tiles of bounded size. A tile rules pairs out by Hamming distance, verifies the
+rest on their shingles, and emits only the links that unite two components.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import partial
+from itertools import batched, groupby
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.components import connected_components
@@ -13,12 +30,14 @@ from rooftree.llm.fingerprints import count_fingerprints
 from rooftree.llm.parity_sketch import PROFILE, SKETCHES, Sketcher
 from rooftree.llm.salting import per_salt, salted, salts_seen, with_group_figures
 from rooftree.llm.staging import Scratch, scratch_space, store
-from rooftree.llm.tasks import per_row
+from rooftree.llm.tasks import batch_of, per_row, rows_of
 from rooftree.operators.ordering import top_per_group
 
-# How the pivots of a bucket grow from pass to pass. Passes go on until every bucket is settled.
-PIVOT_GROWTH = 16
-MAX_PIVOTS_PER_PASS = 512
+# Shingles on each side of a tile. This bounds a task's memory, and changes no result.
+TILE_SHINGLES = 1 << 19
+
+_CIRCLE = ["hub", "band"]
+_LINK = pa.schema({"one": pa.binary(), "other": pa.binary()})
 
 
 def near_duplicate_classes(
@@ -96,67 +115,76 @@ def _sketch_nodes(sets: DataFrame, texts: DataFrame, sketcher: Sketcher) -> Data
 
 
 def _join_nodes(nodes: DataFrame, sketcher: Sketcher, scratch: Scratch) -> DataFrame:
-    """Find the components that links within buckets form, as (`node`, `root`).
+    """Find the components that the links within circles form, as (`node`, `root`)."""
+    sketches = nodes.select("node", "n_shingles", "data", F.inline("sketches"))
+    members = salted(scratch.store(_circles(sketches)), "node")
+
+    alone = members.withColumn("component", F.col("node"))
+    sizes = members.groupBy(*_CIRCLE).agg(F.count("*").alias("n_members"), salts_seen())
+    tiles = _tiles(alone, sizes.withColumn("n_probes", F.lit(1)), F.col("node") == F.col("hub"))
+    roots = connected_components(_links(tiles, sketches, sketcher), scratch)
+
+    members = members.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    parts = members.groupBy(*_CIRCLE, "component").agg(F.count("*").alias("size"), salts_seen())
+    sizes = parts.groupBy(*_CIRCLE).agg(
+        F.expr("sum(size) AS n_members"),
+        F.expr("sum(size) - max(size) AS n_probes"),
+        F.expr("max(struct(size, component)).component AS largest"),
+        F.expr("bit_or(salts) AS salts"),
+    )
+    tiles = _tiles(members, sizes.where("n_probes > 0"), F.col("component") != F.col("largest"))
+    more = scratch.store(_links(tiles, sketches, sketcher))
+    return roots if more.isEmpty() else connected_components(roots.union(more), scratch)
+
 
-    In each pass, a few pivots per bucket are compared with the members of other components, and
-    then leave the bucket. A bucket whose members are all in one component is settled. The first
-    pivot is the most typical member, so near copies cost a few comparisons each, however many they
-    are. Later pivots come from the smallest components, so a large one never meets itself.
+def _circles(sketches: DataFrame) -> DataFrame:
+    """Join the nodes on their buckets, and list each once under every hub that it meets."""
+    postings = sketches.select(F.explode("buckets").alias("bucket"), "node", "band", "n_private")
+    figures = {"typical": F.min(F.struct("n_private", "node")), "n_members": F.count("*")}
+    is_shared = F.col("n_members") > 1
+    met = with_group_figures(salted(postings, "node"), ["bucket", "band"], is_shared, **figures)
+    return met.select(F.col("typical.node").alias("hub"), "band", "node").distinct()
+
+
+def _tiles(members: DataFrame, sizes: DataFrame, is_probe: Column) -> DataFrame:
+    """Lay a circle out as a grid, with its probes dealt into rows and all members into columns.
+
+    Each member gets the numbers of the tiles in which it `probes`, and in which it `is_probed`.
     """
-    sketches = nodes.select("node", "n_shingles", F.inline("sketches"))
-    waiting = sketches.select(F.explode("buckets").alias("bucket"), "node", "band", "n_private")
-    roots = nodes.select("node", F.col("node").alias("root")).where(F.lit(False))
-    n_pivots = 1
-    while not (members := scratch.store(_unsettled(waiting, roots))).isEmpty():
-        order = ["component_size", "n_private", "node"]
-        pivots = scratch.store(top_per_group(members, ["bucket"], order, n_pivots, "pivot_no"))
-        pairs = _close_by_sketch(_pivot_pairs(members, pivots), sketches, sketcher.threshold)
-        links = scratch.store(_verified(pairs, nodes, sketcher))
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links), scratch)
-        waiting = members.join(pivots, ["bucket", "node"], "anti").select(*waiting.columns)
-        n_pivots = min(n_pivots * PIVOT_GROWTH, MAX_PIVOTS_PER_PASS)
-    return roots
-
-
-def _unsettled(waiting: DataFrame, roots: DataFrame) -> DataFrame:
-    """Label bucket members with their component, and keep the buckets that have several."""
-    own = roots.select(F.col("root").alias("node"), "root").distinct()
-    sized = with_group_figures(salted(roots.union(own), "node"), ["root"], size=F.count("*"))
-    members = waiting.join(sized.select("node", "root", "size"), "node", "left").select(
-        *waiting.columns,
-        F.coalesce("root", "node").alias("component"),
-        F.coalesce("size", F.lit(1)).alias("component_size"),
-    )
-    mixed = F.col("lowest") != F.col("highest")
-    extremes = {"lowest": F.min("component"), "highest": F.max("component")}
-    members = with_group_figures(salted(members, "node"), ["bucket"], mixed, **extremes)
-    return members.drop(*extremes)
-
-
-def _pivot_pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    pivots = per_salt(pivots).selectExpr("bucket", "salt", "node AS pivot", "component AS home")
-    met = members.join(pivots, ["bucket", "salt"]).where("component != home")
-    ends = F.least("node", "pivot").alias("one"), F.greatest("node", "pivot").alias("other")
-    return met.select(*ends, "band").distinct()
-
-
-def _close_by_sketch(pairs: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """Keep the pairs that neither their sizes nor their Hamming distance rule out."""
-    for end in ("one", "other"):
-        names = end, "band", f"{end}_size", f"{end}_bits"
-        side = sketches.select("node", "band", "n_shingles", "bits").toDF(*names)
-        pairs = pairs.join(side, [end, "band"])
-    flipped = F.zip_with("one_bits", "other_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    hamming = F.aggregate(flipped, F.expr("0L"), lambda total, bits: total + bits)
-    at_least = F.greatest(hamming, F.expr("abs(one_size - other_size)"))
-    shared, united = threshold.as_integer_ratio()
-    is_close = at_least * (united + shared) <= F.expr("one_size + other_size") * (united - shared)
-    return pairs.where(is_close).select("one", "other").distinct()
-
-
-def _verified(pairs: DataFrame, nodes: DataFrame, sketcher: Sketcher) -> DataFrame:
-    for end in ("one", "other"):
-        pairs = pairs.join(nodes.select("node", "data").toDF(end, f"{end}_data"), end)
-    similar = per_row(sketcher.are_similar, "boolean", F.col("one_data"), F.col("other_data"))
-    return pairs.where(similar).select("one", "other")
+    per_tile = F.greatest(F.lit(1), TILE_SHINGLES / F.pow(2, "band"))
+    n_rows, n_columns = (F.ceil(F.col(name) / per_tile) for name in ("n_probes", "n_members"))
+    row, column = (F.pmod(F.xxhash64("node"), size) for size in (n_rows, n_columns))
+    across = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
+    down = F.sequence(column, n_rows * n_columns - 1, n_columns)
+    roles = {"probes": F.when(is_probe, across).otherwise(F.array()), "is_probed": down}
+    return members.join(per_salt(sizes), [*_CIRCLE, "salt"]).withColumns(roles)
+
+
+def _links(members: DataFrame, sketches: DataFrame, sketcher: Sketcher) -> DataFrame:
+    placed = members.join(sketches.hint("merge"), ["node", "band"])
+    placed = placed.withColumn("number", F.explode(F.array_union("probes", "is_probed")))
+    roles = [F.array_contains(name, F.col("number")).alias(name) for name in ("probes", "is_probed")]
+    tile = F.struct(*_CIRCLE, "number").alias("tile")
+    tiles = placed.select(tile, *roles, "node", "component", "n_shingles", "bits", "data")
+    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return tiles.mapInArrow(partial(_link_tiles, sketcher), "one binary, other binary")
+
+
+def _link_tiles(sketcher: Sketcher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tiles = groupby(rows_of(batches), key=lambda row: row[0])
+    links = (link for _, rows in tiles for link in _link_tile(sketcher, rows))
+    return (batch_of(part, _LINK) for part in batched(links, 4096))
+
+
+def _link_tile(sketcher: Sketcher, rows: Iterable[tuple]) -> Iterator[tuple[bytes, bytes]]:
+    _, probes, is_probed, nodes, components, sizes, bits, texts = zip(*rows)
+    numbers = {component: number for number, component in enumerate(components)}
+    labels = np.array([numbers[component] for component in components])
+    is_probed, sizes, bits = np.array(is_probed), np.array(sizes), np.array(bits).view(np.uint64)
+    for probe in np.flatnonzero(probes):
+        others = np.flatnonzero(is_probed & (labels != labels[probe]))
+        hamming = np.bitwise_count(bits[others] ^ bits[probe]).sum(axis=1, dtype=np.int64)
+        for other in others[sketcher.may_be_similar(sizes[probe], sizes[others], hamming)]:
+            if labels[other] != labels[probe] and sketcher.are_similar(texts[probe], texts[other]):
+                labels[labels == labels[other]] = labels[probe]
+                yield nodes[probe], nodes[other]

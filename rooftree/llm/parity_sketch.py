@@ -79,6 +79,12 @@ class Sketcher:
             sketches.append((band, len(rarest) - len(buckets), buckets, self._bits(shingles, band)))
         return sketches
 
+    def may_be_similar(self, size: int, others: np.ndarray, hamming: np.ndarray) -> np.ndarray:
+        """Tell which sets neither their size nor their sketch's distance from a set rules out."""
+        shared, united = self.threshold.as_integer_ratio()
+        at_least = np.maximum(hamming, np.abs(others - size))
+        return at_least * (united + shared) <= (others + size) * (united - shared)
+
     def are_similar(self, left: bytes, right: bytes) -> bool:
         """Compare the shingles themselves, without hashes."""
         one, other = self._shingles(left), self._shingles(right)

@@ -95,9 +95,9 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
         common = salted(counted.where(F.col("n_with") > rules.max_line_documents), "line")
         common = common.join(per_salt(hosts).drop("salts"), ["host", "salt"])
         common = common.where(100 * F.col("n_with") > rules.max_line_percent * F.col("n_all"))
-        common = scratch.store(per_salt(common).select("host", "line", "salt"))
 
-        lost = lines.join(common, common.columns).select("doc", "host", "line_no", "n_words")
+        lost = lines.join(per_salt(common), ["host", "line", "salt"])
+        lost = lost.select("doc", "host", "line_no", "n_words")
         figures = F.collect_list("line_no").alias("lost_lines"), F.sum("n_words")
         lost = lost.distinct().groupBy("doc", "host").agg(*figures)
         return store(lost.toDF("doc", "host", "lost_lines", "n_lost_words"))

@@ -26,12 +26,15 @@ def salts_seen() -> Column:
 
 
 def per_salt(groups: DataFrame) -> DataFrame:
-    """Copy each row to every `salt` in its `salts`."""
+    """Copy each row to every `salt` in its `salts`, for a join by shuffle.
+
+    Spark would judge a broadcast by the size before copying, so it is told not to try one.
+    """
     present = F.expr(f"filter(sequence(0, {N_SALTS - 1}), bit -> getbit(salts, bit) = 1)")
     only = F.expr("array(bit_count(shiftrightunsigned(salts, 1) - 1) + 1)")
     # Most groups have one salt, which is found without testing every bit.
     listed = F.when(F.expr("bit_count(salts) = 1 AND salts != 1"), only).otherwise(present)
-    return groups.withColumn("salt", F.explode(listed))
+    return groups.withColumn("salt", F.explode(listed)).hint("merge")
 
 
 def with_group_figures(

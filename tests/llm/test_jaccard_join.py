@@ -55,18 +55,20 @@ def test_small_sets_over_few_words_lose_no_link(spark):
     assert 20 < len(set(assert_matches_brute_force(spark, rows, "0.6", 1))) < 140
 
 
-def test_a_large_group_of_near_copies_needs_only_a_few_comparisons_each(spark, monkeypatch):
-    compared, pivot_pairs = [], jaccard_join._pivot_pairs
-
-    def counting(*tables):
-        compared.append(pivot_pairs(*tables).count())
-        return pivot_pairs(*tables)
-
-    monkeypatch.setattr(jaccard_join, "_pivot_pairs", counting)
-    rng, text = random.Random(4), prose("hot", 200)
-    rows = [(n, with_changed_words(text, 1, rng) if n % 2 else prose(n, 60)) for n in range(600)]
-    assert assert_matches_brute_force(spark, rows).count(1) == 300
-    assert len(compared) == 1 and sum(compared) < 5 * 300
+def test_a_large_group_with_outsiders_is_split_into_tiles_and_emits_few_links(spark, monkeypatch):
+    n_links = []
+
+    def counting(links, scratch):
+        n_links.append(links.count())
+        return connected_components(links, scratch)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", counting)
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 40 * 256)
+    rng, text = random.Random(4), prose("hot", 150)
+    rows = [(n, with_changed_words(text, 1 + n % 5, rng)) for n in range(300)]
+    rows += [(n, prose(n, 60)) for n in range(300, 450)]
+    assert 120 < assert_matches_brute_force(spark, rows).count(0) < 240
+    assert max(n_links) < 5 * 300
 
 
 @settings(deadline=None)
