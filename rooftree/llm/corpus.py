@@ -72,6 +72,16 @@ def id_of(doc: Column) -> Column:
     return F.when(F.substring(doc, 9, 1) < F.lit(b"\x80"), rank.bitwiseXOR(_SIGN_BIT))
 
 
+def join_results(
+    texts: DataFrame, results: DataFrame, on: str | list[str] = "doc", how: str = "inner"
+) -> DataFrame:
+    """Bring results to their texts by a shuffle, whose hot keys adaptive execution splits.
+
+    Results grow with the corpus and are stored compressed, so they are never broadcast.
+    """
+    return texts.join(results.hint("merge"), on, how)
+
+
 def bind(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

@@ -46,13 +46,6 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Let every bit of a 64-bit value affect all others, one to one (the SplitMix64 finish)."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 class RollingHash:
     """Rabin-Karp hashes modulo 2**64, with an odd base. A window's cost is that of one step."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.components import connected_components
-from rooftree.llm.corpus import Corpus, id_of
+from rooftree.llm.corpus import Corpus, id_of, join_results
 from rooftree.llm.fingerprints import count_fingerprints
 from rooftree.llm.parity_sketch import PROFILE, SKETCHES, Sketcher
 from rooftree.llm.salting import per_salt, salted, salts_seen, with_group_figures
@@ -58,7 +58,7 @@ def near_duplicate_classes(
     result. Ties, long texts, empty tables and further columns follow the rules of the package.
     """
     corpus = Corpus.of(docs, id_col, text_col)
-    rows = corpus.rows.join(_classes(corpus, threshold, shingle_words), "doc")
+    rows = join_results(corpus.rows, _classes(corpus, threshold, shingle_words))
     outputs = {"n_shingles": F.col("n_shingles"), "component_id": id_of(F.col("root"))}
     return corpus.restore(rows, outputs)
 
@@ -78,7 +78,7 @@ def drop_near_duplicates(
     roots = _classes(corpus, threshold, shingle_words).where("doc = root")
     others = [corpus.input(name).cast("string") for name in corpus.names if name != text_col]
     rows = top_per_group(corpus.rows, ["doc"], others, 1, "copy_no")
-    return corpus.restore(rows.join(roots, "doc", "semi"), {})
+    return corpus.restore(join_results(rows, roots, how="semi"), {})
 
 
 def _classes(corpus: Corpus, threshold: float, shingle_words: int) -> DataFrame:
@@ -109,7 +109,7 @@ def _classes(corpus: Corpus, threshold: float, shingle_words: int) -> DataFrame:
 
 
 def _sketch_nodes(sets: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    nodes = sets.join(texts.withColumnRenamed("doc", "node").dropDuplicates(["node"]), "node")
+    nodes = join_results(texts.toDF("node", "data").dropDuplicates(["node"]), sets, "node")
     sketches = per_row(sketcher.sketches, SKETCHES, *map(F.col, ("data", "counts", "n_copies")))
     return nodes.select("node", "n_shingles", "data", sketches.alias("sketches"))
 
@@ -161,7 +161,7 @@ def _tiles(members: DataFrame, sizes: DataFrame, is_probe: Column) -> DataFrame:
 
 
 def _links(members: DataFrame, sketches: DataFrame, sketcher: Sketcher) -> DataFrame:
-    placed = members.join(sketches.hint("merge"), ["node", "band"])
+    placed = join_results(sketches, members, ["node", "band"])
     placed = placed.withColumn("number", F.explode(F.array_union("probes", "is_probed")))
     roles = [F.array_contains(name, F.col("number")).alias(name) for name in ("probes", "is_probed")]
     tile = F.struct(*_CIRCLE, "number").alias("tile")

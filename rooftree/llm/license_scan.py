@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rooftree.llm.corpus import Corpus, bind, lines_of
+from rooftree.llm.corpus import Corpus, bind, join_results, lines_of
 from rooftree.llm.license_texts import known_licenses
 from rooftree.llm.staging import store
 from rooftree.operators.lookup import Lookup
@@ -69,7 +69,7 @@ def scan_licenses(
     found = matches.select("doc", "is_whole", F.explode("ids").alias("id")).groupBy("doc")
     found = found.agg(F.collect_set("id").alias("ids"), F.bool_or("is_whole").alias("is_whole"))
     return corpus.restore(
-        corpus.rows.join(store(found), "doc", "left"),
+        join_results(corpus.rows, store(found), how="left"),
         {
             "licenses": F.coalesce(F.sort_array("ids"), F.array().cast("array<string>")),
             "is_license_text": F.coalesce("is_whole", F.lit(False)),

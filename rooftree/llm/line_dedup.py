@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.corpus import WHITE_SPACE, Corpus, bind, lines_of, without_lines
+from rooftree.llm.corpus import WHITE_SPACE, Corpus, bind, join_results, lines_of, without_lines
 from rooftree.llm.salting import per_salt, salted, salts_seen, with_group_figures
 from rooftree.llm.staging import Scratch, scratch_space, store
 
@@ -57,7 +57,7 @@ def remove_repeated_lines(
 
     text, numbers = F.col("text"), F.col("removed")
     return corpus.restore(
-        corpus.rows.join(removed, "doc", "left"),
+        join_results(corpus.rows, removed, how="left"),
         {
             text_col: F.when(numbers.isNull(), text).otherwise(without_lines(text, numbers)),
             "n_lines": F.size(lines_of(text)).cast("bigint"),
@@ -125,7 +125,7 @@ def _fetch_lines(halves: DataFrame, rows: DataFrame) -> DataFrame:
     """Read the text of each line that has shared `halves`."""
     lines = halves.groupBy("doc", "line_no").agg(F.collect_list("half").alias("halves"))
     wanted = lines.groupBy("doc").agg(F.collect_list(F.struct("line_no", "halves")).alias("wanted"))
-    texts = rows.select("doc", "text").dropDuplicates(["doc"]).join(wanted, "doc")
+    texts = join_results(rows.select("doc", "text").dropDuplicates(["doc"]), wanted)
 
     def fetch(wish: Column) -> Column:
         place = F.struct("doc", wish["line_no"].alias("line_no"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rooftree.llm.bin_packing import best_fit_decreasing, fewest_bins
 from rooftree.llm.byte_bpe import BytePairCodec
-from rooftree.llm.corpus import Corpus
+from rooftree.llm.corpus import Corpus, join_results
 from rooftree.llm.staging import scratch_space, store
 from rooftree.llm.tasks import arrow_schema, batch_of, changes, row_slices
 
@@ -61,7 +61,7 @@ def pack_documents(
     cut = partial(_cut_pieces, codec, capacity, end_id, arrow_schema(_PIECES))
     pieces = store(texts.mapInArrow(cut, _PIECES).withColumn("key", F.monotonically_increasing_id()))
     places = place_items(pieces.select("key", "length"), capacity, partition_pieces, max_exchanges)
-    return pieces.join(places, "key").drop("key").withColumnRenamed("id", id_col)
+    return join_results(pieces, places, "key").drop("key").withColumnRenamed("id", id_col)
 
 
 def place_items(

@@ -17,7 +17,8 @@ from fractions import Fraction
 import numpy as np
 import xxhash
 
-from rooftree.llm.fingerprints import Prints, RollingHash, scramble, word_hashes
+from rooftree.functions.hashing import scramble
+from rooftree.llm.fingerprints import Prints, RollingHash, word_hashes
 from rooftree.llm.tasks import changes
 
 PROFILE = "content binary, n_shingles bigint, reach bigint, counts binary"

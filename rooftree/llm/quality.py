@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.corpus import WORD, Corpus, bind, lines_of, without_lines, words_of
+from rooftree.llm.corpus import WORD, Corpus, bind, join_results, lines_of, without_lines, words_of
 from rooftree.llm.salting import per_salt, salted, salts_seen
 from rooftree.llm.staging import scratch_space, store
 
@@ -61,7 +61,7 @@ def apply_quality_rules(
     host = F.xxhash64(corpus.input(host_col).cast("string"))
     rows = corpus.rows.withColumns({"host": host, "content": F.xxhash64("text")})
     boilerplate = _boilerplate(rows, rules)
-    rows = _with_statistics(rows).join(boilerplate, ["doc", "host"], "left")
+    rows = join_results(_with_statistics(rows), boilerplate, ["doc", "host"], "left")
 
     n_words, n_lost = F.col("n_words"), F.coalesce("n_lost_words", F.lit(0))
     n_left = n_words - n_lost

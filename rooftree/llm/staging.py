@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rooftree.sources.folders import scratch_folder
 from rooftree.workspace import new_folder
 
 # Once a step's result is stored, nothing reads that step's shuffle files again.
@@ -52,12 +53,8 @@ class Scratch:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
     """Make a new folder in shared storage, and remove it with its tables afterwards."""
-    scratch = Scratch(spark, new_folder(spark, "scratch"))
-    try:
-        yield scratch
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(scratch.folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    with scratch_folder(spark) as folder:
+        yield Scratch(spark, folder)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.corpus import WHITE_SPACE, Corpus, bind
+from rooftree.llm.corpus import WHITE_SPACE, Corpus, bind, join_results
 from rooftree.llm.fingerprints import Prints, RollingHash, count_fingerprints, word_hashes
 from rooftree.llm.staging import store
 from rooftree.llm.tasks import SPANS, covered_spans, outside_spans, per_row
@@ -45,7 +45,7 @@ def remove_repeated_windows(
         f"spans {SPANS}",
         per_byte=1 / 5,
     )
-    rows = corpus.rows.join(store(repeats.distinct()), "doc", "left")
+    rows = join_results(corpus.rows, store(repeats.distinct()), how="left")
     spans = F.coalesce("spans", F.array().cast(SPANS))
     cut = per_row(_cut_words, "data binary, n_words bigint", F.col("text").cast("binary"), spans)
     return corpus.restore(

@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.corpus import Corpus, bind
-from rooftree.llm.fingerprints import Prints, RollingHash, count_fingerprints, scramble
+from rooftree.functions.hashing import scramble
+from rooftree.llm.corpus import Corpus, bind, join_results
+from rooftree.llm.fingerprints import Prints, RollingHash, count_fingerprints
 from rooftree.llm.staging import Scratch, scratch_space, shuffle_partitions, store
 from rooftree.llm.suffix_sort import SuffixSorter, substrings
 from rooftree.llm.tasks import (
@@ -88,7 +89,7 @@ def remove_repeated_bytes(
     cut = per_row(_cut_bytes, "data binary, text string", F.when(F.size(spans) > 0, data), spans)
     kept = F.coalesce("cut.data", data)
     return corpus.restore(
-        bind(corpus.rows.join(repeats, "doc", "left"), cut=cut),
+        bind(join_results(corpus.rows, repeats, how="left"), cut=cut),
         {
             text_col: F.coalesce("cut.text", "text"),
             "n_bytes": F.octet_length(data).cast("bigint"),
@@ -157,7 +158,7 @@ def _shared_passages(passages: DataFrame, anchors: _Anchors, scratch: Scratch) -
             s["crowded"].alias("crowded"),
         ),
     )
-    joined = keyed.join(scratch.store(found.distinct()), "key")
+    joined = join_results(keyed, scratch.store(found.distinct()), "key")
     return scratch.store(joined.select("doc", F.inline(parts)))
 
 
