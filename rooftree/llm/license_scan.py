@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from rooftree.llm.corpus import Corpus, bind, join_results, lines_of
 from rooftree.llm.license_texts import known_licenses
 from rooftree.llm.staging import store
 from rooftree.operators.lookup import Lookup
-from rooftree.workspace import small_table
 
 # Spellings that mean the same in a licence, as they read without spaces and punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -36,7 +37,9 @@ _OPTIONAL = rf"\n[^\p{{L}}\p{{N}}\n(©]*+(?:{_COPYRIGHT}{_RIGHTS}|{_LIST_MARK})"
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
     """List common licences as `license_id` and `text`, with a row for each wording."""
-    return small_table(spark, known_licenses(), "license_id string, text string")
+    entries = F.from_json(F.lit(json.dumps(list(known_licenses()))), "array<array<string>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
+    return listed.selectExpr("entry[0] AS license_id", "entry[1] AS text")
 
 
 def scan_licenses(
