@@ -36,7 +36,7 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A document that had no words to lose stays. Repeated rows keep the same lines.
     """
-    cleaned = remove_repeated_lines(docs).select("doc_id", "text", "lang", "source", "removed_lines")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", "lang", "source"))
     cleaned = bind(cleaned, text=F.col("text"))
     return _as_documents(cleaned.where((F.size("removed_lines") == 0) | F.col("text").rlike(WORD)))
 

@@ -41,7 +41,9 @@ class BytePairCodec:
     There are no special tokens: their spellings are ordinary text.
     """
 
-    def __init__(self, spark: SparkSession, ranks: dict[bytes, int], chunk_chars: int = CHUNK_CHARS):
+    def __init__(
+        self, spark: SparkSession, ranks: dict[bytes, int], chunk_chars: int = CHUNK_CHARS
+    ) -> None:
         self._ranks = spark.sparkContext.broadcast(ranks)
         self._chunk_chars = chunk_chars
 
@@ -65,8 +67,8 @@ class BytePairCodec:
         # The format spells visible Latin-1 bytes as themselves, and the others from U+0100 up.
         hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
         as_bytes = dict(enumerate(hidden, start=0x100))
-        added = {token["id"] for token in spec["added_tokens"]}
-        ranks = {t.translate(as_bytes).encode("latin-1"): n for t, n in ids.items() if n not in added}
+        ordinary = ids.keys() - {token["content"] for token in spec["added_tokens"]}
+        ranks = {token.translate(as_bytes).encode("latin-1"): ids[token] for token in ordinary}
         return cls(spark, ranks, **options)
 
     def __getstate__(self) -> dict:
@@ -89,7 +91,8 @@ class BytePairCodec:
         spaces = np.flatnonzero(body[:-1] == ord(" "))
         edges = np.append(spaces[_STARTS_WORD[body[1:][spaces]]], len(body))
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(body)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = words.dictionary_encode()
         word_ids = self._encode_words(words.dictionary)
 
         ends = np.searchsorted(edges, np.cumsum([len(t) - cut for t, cut in zip(texts, cuts)]))

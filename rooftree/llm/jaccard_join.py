@@ -124,7 +124,8 @@ def _join_nodes(nodes: DataFrame, sketcher: Sketcher, scratch: Scratch) -> DataF
     tiles = _tiles(alone, sizes.withColumn("n_probes", F.lit(1)), F.col("node") == F.col("hub"))
     roots = connected_components(_links(tiles, sketches, sketcher), scratch)
 
-    members = members.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    members = members.join(roots, "node", "left")
+    members = members.withColumn("component", F.coalesce("root", "node"))
     parts = members.groupBy(*_CIRCLE, "component").agg(F.count("*").alias("size"), salts_seen())
     sizes = parts.groupBy(*_CIRCLE).agg(
         F.expr("sum(size) AS n_members"),
@@ -163,7 +164,7 @@ def _tiles(members: DataFrame, sizes: DataFrame, is_probe: Column) -> DataFrame:
 def _links(members: DataFrame, sketches: DataFrame, sketcher: Sketcher) -> DataFrame:
     placed = join_results(sketches, members, ["node", "band"])
     placed = placed.withColumn("number", F.explode(F.array_union("probes", "is_probed")))
-    roles = [F.array_contains(name, F.col("number")).alias(name) for name in ("probes", "is_probed")]
+    roles = [F.expr(f"array_contains({name}, number) {name}") for name in ("probes", "is_probed")]
     tile = F.struct(*_CIRCLE, "number").alias("tile")
     tiles = placed.select(tile, *roles, "node", "component", "n_shingles", "bits", "data")
     tiles = tiles.repartition("tile").sortWithinPartitions("tile", "node")

@@ -59,7 +59,9 @@ def pack_documents(
         corpus.input(id_col).cast("bigint"), F.make_valid_utf8("text").cast("binary").alias("data")
     )
     cut = partial(_cut_pieces, codec, capacity, end_id, arrow_schema(_PIECES))
-    pieces = store(texts.mapInArrow(cut, _PIECES).withColumn("key", F.monotonically_increasing_id()))
+    # The keys are stored with the pieces, so a repeated task cannot number them differently.
+    key = F.monotonically_increasing_id()
+    pieces = store(texts.mapInArrow(cut, _PIECES).withColumn("key", key))
     places = place_items(pieces.select("key", "length"), capacity, partition_pieces, max_exchanges)
     return join_results(pieces, places, "key").drop("key").withColumnRenamed("id", id_col)
 

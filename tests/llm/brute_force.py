@@ -123,7 +123,11 @@ def base_secrets(text):
     names = "password|passwd|secret|token|api_?key"
     either_case = re.sub("[a-z]", lambda m: f"[{m[0]}{m[0].upper()}]", names)
     assign = rf"""({either_case})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    kinds = [
+        ("assign", assign, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     found = [
         (match.start(group), order, kind, match.end(group))
         for order, (kind, pattern, group, shortest) in enumerate(kinds)

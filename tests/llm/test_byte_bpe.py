@@ -24,8 +24,8 @@ def rank_file():
 def encode_whole(rank_file):
     lines = map(bytes.split, Path(rank_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return whole.encode_ordinary
+    settings = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("whole", **settings).encode_ordinary
 
 
 @pytest.fixture(scope="module")

@@ -29,9 +29,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, c
         assert table.columns == COLUMNS
         return sorted(row.doc_id for row in table.collect() if row.doc_id >= 10)
 
-    assert list(map(kept_by, list(STAGES)[:4])) == [[11, 12, 13, 14], [12, 13, 14], [12, 14], [12, 14]]
-    texts = {p.doc_id: codec.decode(np.frombuffer(p.token_ids, "<u4")[:-1].tolist()) for p in pieces}
-    assert {doc_id: text.decode() for doc_id, text in texts.items()} == {
+    kept = [kept_by(stage) for stage in list(STAGES)[:4]]
+    assert kept == [[11, 12, 13, 14], [12, 13, 14], [12, 14], [12, 14]]
+    tokens = {piece.doc_id: np.frombuffer(piece.token_ids, "<u4").tolist() for piece in pieces}
+    assert {doc_id: codec.decode(ids[:-1]).decode() for doc_id, ids in tokens.items()} == {
         **{n: text for n, text, _ in clean},
         12: prose(12, 60),
         14: f"{prose(14, 60)} password: [REDACTED]",

@@ -50,8 +50,8 @@ def test_pairs_at_and_just_below_the_threshold_in_every_band(spark):
 
 
 def test_small_sets_over_few_words_lose_no_link(spark):
-    rng = random.Random(3)
-    rows = [(n, " ".join(rng.sample("abcdefghijklmnopqrst", rng.randint(1, 12)))) for n in range(150)]
+    rng, words = random.Random(3), "abcdefghijklmnopqrst"
+    rows = [(n, " ".join(rng.sample(words, rng.randint(1, 12)))) for n in range(150)]
     assert 20 < len(set(assert_matches_brute_force(spark, rows, "0.6", 1))) < 140
 
 
@@ -72,7 +72,9 @@ def test_a_large_group_with_outsiders_is_split_into_tiles_and_emits_few_links(sp
 
 
 @settings(deadline=None)
-@given(st.sets(st.integers(0, 80), min_size=40, max_size=64), st.sets(st.integers(0, 80), max_size=7))
+@given(
+    st.sets(st.integers(0, 80), min_size=40, max_size=64), st.sets(st.integers(0, 80), max_size=7)
+)
 def test_hamming_distance_is_at_most_the_symmetric_difference(one, flipped):
     sketcher, bits = Sketcher(1, Fraction(4, 5)), []
     for members in (one, one ^ flipped):
@@ -85,7 +87,8 @@ def test_hamming_distance_is_at_most_the_symmetric_difference(one, flipped):
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(5).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((leaf, 200) for leaf in range(100, 150)), (300, 300)]
+    table = spark.createDataFrame(links, "a int, b int")
     with scratch_space(spark) as scratch:
-        roots = connected_components(spark.createDataFrame(links, "a int, b int"), scratch).collect()
+        roots = connected_components(table, scratch).collect()
     expected = [*((n, 0) for n in range(1, 40)), *((n, 100) for n in [*range(101, 150), 200])]
     assert sorted(map(tuple, roots)) == expected

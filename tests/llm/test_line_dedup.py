@@ -43,7 +43,9 @@ def test_one_edit_is_found_at_every_position_and_two_are_not(spark):
     assert assert_matches_brute_force(spark, rows) == [[], list(range(len(once))), []]
 
 
-@pytest.mark.parametrize("options", [{"min_near_length": 1}, {"min_near_length": 7}, {"max_edits": 0}])
+@pytest.mark.parametrize(
+    "options", [{"min_near_length": 1}, {"min_near_length": 7}, {"max_edits": 0}]
+)
 def test_dense_neighbourhoods(spark, options):
     rng = random.Random(6)
     lines = ["".join(rng.choices("abc ", k=rng.randint(0, 10))) for _ in range(1500)]

@@ -79,8 +79,8 @@ def test_partitions_with_gaps_gain_from_an_exchange(spark):
 @settings(deadline=None)
 @given(SIZES)
 def test_the_optimum_lies_between_the_bound_and_the_packing(sizes):
-    bins = best_fit_decreasing(np.array(sizes), 20)
-    assert -(-sum(sizes) // 20) <= fewest_bins(np.array(sizes), 20) <= optimum(sizes) <= bins.max() + 1
+    n_bins = best_fit_decreasing(np.array(sizes), 20).max() + 1
+    assert -(-sum(sizes) // 20) <= fewest_bins(np.array(sizes), 20) <= optimum(sizes) <= n_bins
 
 
 @given(SIZES)
@@ -94,6 +94,8 @@ def test_each_item_goes_to_the_fullest_bin_that_takes_it(sizes):
     assert sorted(np.bincount(best_fit_decreasing(np.array(sizes), 20), sizes)) == sorted(loads)
 
 
-@pytest.mark.parametrize(("sizes", "bound"), [([34] * 9, 5), ([51] * 4, 4), ([80] * 3 + [21] * 5, 5)])
+@pytest.mark.parametrize(
+    ("sizes", "bound"), [([34] * 9, 5), ([51] * 4, 4), ([80] * 3 + [21] * 5, 5)]
+)
 def test_dual_feasible_functions_beat_the_plain_total(sizes, bound):
     assert fewest_bins(np.array(sizes), 100) == bound > -(-sum(sizes) // 100)

@@ -21,7 +21,7 @@ def test_the_job_matches_brute_force(spark, small_dir):
 def test_odd_and_empty_tables(spark, rows):
     result = in_order(apply_quality_rules(documents(spark, rows)), len(rows))
     for row, (_, text) in zip(result, rows):
-        assert tuple(row[name] for name in [*STATISTICS, "base_failed"]) == expected_statistics(text)
+        assert (*(row[name] for name in STATISTICS), row.base_failed) == expected_statistics(text)
         assert row.text == (text or "") and row.kept == (not row.base_failed)
 
 
