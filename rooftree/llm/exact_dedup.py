@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rooftree.functions.columns import column
-from rooftree.llm.corpus import collapse_white_space
+from rooftree.llm.corpus import collapse_white_space, join_results
 from rooftree.llm.salting import per_salt, salted, salts_seen, with_group_figures
 from rooftree.llm.staging import default_settings, scratch_space
+from rooftree.operators.lookup import Lookup
 from rooftree.sources.folders import complete_attempts, write_once
 from rooftree.sources.tables import MAX_BYTES_PER_BATCH
 from rooftree.streaming.sinks import append_job, update_job
@@ -126,19 +127,33 @@ class ExactDeduplicator:
             own = hits.select("digest", "salt", *_LOCATOR, F.lit(True).alias("is_hit"))
             retained = hits.select("digest", "salt", "entry.file", "entry.row", F.lit(False))
             wanted = scratch.store(own.union(retained.distinct()))
-            table = self._located(self._table()).where(F.col("file").isin(_listed(wanted, "file")))
-            texts = table.join(wanted, _LOCATOR)
-            texts = scratch.store(texts.withColumn("text", collapse_white_space(F.col("text"))))
+            texts = scratch.store(self._fetch(wanted))
 
             known = texts.where("NOT is_hit").selectExpr("digest", "salt", "text AS known")
-            clashes = texts.where("is_hit").join(known, ["digest", "salt"]).where("text != known")
-            clashes = clashes.select(*_LOCATOR, F.concat(F.lit("="), "text").alias("variant"))
+            clashes = join_results(texts.where("is_hit"), known, ["digest", "salt"])
+            variant = F.concat(F.lit("="), "text").alias("variant")
+            clashes = clashes.where("text != known").select(*_LOCATOR, variant)
             verdicts = rows.join(clashes, _LOCATOR, "left").selectExpr(
                 *log.columns, "entry.id AS first_seen_id", "coalesce(variant, '') AS variant"
             )
             prefix = f"{self.folder}/verdicts/batch-{version:012d}"
             write_once(self.spark, prefix, verdicts.write.parquet)
 
+    def _fetch(self, wanted: DataFrame) -> DataFrame:
+        """Add to each locator its text, with white space collapsed.
+
+        A bitmap of the wanted rows sifts the scan, so that only their texts are shuffled. Its size
+        follows that of a batch, and is measured before it is broadcast.
+        """
+        block = {"file_hash": F.xxhash64("file"), "block": F.shiftright("row", 6)}
+        bits = F.expr("bit_or(shiftleft(1L, int(row & 63))) AS bits")
+        bitmap = Lookup.of(wanted.withColumns(block).groupBy(*block).agg(bits), list(block))
+        table = self._located(self._table()).where(F.col("file").isin(_listed(wanted, "file")))
+        marked = bitmap.attach(table.withColumns(block), "inner")
+        sifted = marked.where("getbit(bits, int(row & 63)) = 1").select(*_LOCATOR, "text")
+        texts = join_results(sifted, wanted, _LOCATOR)
+        return texts.withColumn("text", collapse_white_space(F.col("text")))
+
 
 def _entries(log: DataFrame) -> DataFrame:
     """Keep the first row of each digest. Further entries, one per log file, name a batch's files."""
