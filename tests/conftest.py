@@ -1,5 +1,6 @@
 import os
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -46,17 +47,18 @@ def configure(spark):
 def brief_boosting(monkeypatch):
     """Let every booster take a few large steps, unless `FULL_BOOSTING` is set.
 
-    Each level of each tree is a Spark job, so the jobs' own settings take hours in all.
+    Each level of each tree is a Spark job, so the jobs' own settings take over an hour in all. A
+    test that needs a closer fit raises the fixture's `max_trees`.
     """
-    if os.environ.get("FULL_BOOSTING"):
-        return
-    fit_folds = BoostedTrees.fit_folds
+    brief, fit_folds = SimpleNamespace(max_trees=8), BoostedTrees.fit_folds
 
     def fit_briefly(settings, data):
         rate = 0.35 + settings.learning_rate / 4
-        return fit_folds(replace(settings, learning_rate=rate, max_trees=8), data)
+        return fit_folds(replace(settings, learning_rate=rate, max_trees=brief.max_trees), data)
 
-    monkeypatch.setattr(BoostedTrees, "fit_folds", fit_briefly)
+    if not os.environ.get("FULL_BOOSTING"):
+        monkeypatch.setattr(BoostedTrees, "fit_folds", fit_briefly)
+    return brief
 
 
 @pytest.fixture(scope="session")

@@ -160,14 +160,15 @@ def test_holdout_predict(spark, small_dir, priced, unpriced):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "n_trees"),
     [
-        submissions.baseline_submission,
-        submissions.unpruned_submission,
-        submissions.holdout_submission,
+        (submissions.baseline_submission, 20),
+        (submissions.unpruned_submission, 8),
+        (submissions.holdout_submission, 8),
     ],
 )
-def test_submissions(spark, small_dir, priced, unpriced, tmp_path, job):
+def test_submissions(spark, small_dir, priced, unpriced, tmp_path, brief_boosting, job, n_trees):
+    brief_boosting.max_trees = n_trees
     prices = job(spark, small_dir, str(tmp_path)).toPandas().sort_values("id", ignore_index=True)
     assert_sensible_prices(prices, priced, unpriced, 0.85)
     written = read_export(tmp_path / "predictions.csv").sort_values("ID", ignore_index=True)
