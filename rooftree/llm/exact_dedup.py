@@ -17,7 +17,6 @@ from rooftree.operators.lookup import Lookup
 from rooftree.sources.folders import complete_attempts, write_once
 from rooftree.sources.tables import MAX_BYTES_PER_BATCH
 from rooftree.streaming.sinks import append_job, update_job
-from rooftree.workspace import small_table
 
 # All state partitions on an executor share one memory budget, and the rest stays on disk.
 _BOUNDED_STATE = {
@@ -80,8 +79,7 @@ class ExactDeduplicator:
         digest's state entry which, unlike `keep_id`, no later arrival changes.
         """
         folders = complete_attempts(self.spark, f"{self.folder}/verdicts/batch")
-        reader = self.spark.read.schema(_VERDICTS)
-        verdicts = reader.parquet(*folders) if folders else small_table(self.spark, [], _VERDICTS)
+        verdicts = self.spark.read.schema(_VERDICTS).parquet(*folders)
         figures = {"keeper": F.min(_seniority()), "group_size": F.count("*")}
         rows = with_group_figures(salted(verdicts, *_LOCATOR), ["digest", "variant"], **figures)
         return rows.select(
@@ -156,7 +154,7 @@ class ExactDeduplicator:
 
 
 def _entries(log: DataFrame) -> DataFrame:
-    """Keep the first row of each digest. Further entries, one per log file, name a batch's files."""
+    """Keep each digest's first row. Further entries, one per log file, name a batch's files."""
     rows = salted(log.withColumn("log_file", F.col("_metadata.file_path")), *_LOCATOR)
     # In a stream, the current time is that of the batch, also when the batch is repeated.
     rows = rows.withColumn("entry", _seniority(F.current_timestamp().alias("arrived")))
