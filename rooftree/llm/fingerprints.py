@@ -7,6 +7,12 @@ They travel in parcels instead:
    each range of hashes to its bucket. A hot fingerprint thus costs one entry per run.
 2. Each bucket adds up its entries, and answers the runs for those that occur more than once.
 3. Each run lays the answers out by text again.
+
+Runs and buckets both grow in number with the corpus. If every run wrote to every bucket, parcels
+would shrink to single entries, and a hot fingerprint's bucket would hear from all runs. So a run
+writes to at most `MAX_FAN_OUT` places. Where there are more buckets, these places are relays, each
+for some runs and a range of buckets. A relay treats its parcels as the texts of a new run, and
+later hands the answers back. One layer of relays is enough for 300 TB of text.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import count
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -30,6 +37,7 @@ from rooftree.llm.tasks import arrow_schema, batch_of, changes, rows_of
 # Entries that a task holds at once. They bound memory, and change no count.
 RUN_ENTRIES = 1 << 20
 BUCKET_ENTRIES = 1 << 20
+MAX_FAN_OUT = 1 << 13
 
 _ENTRY = np.dtype([("hash", "<u8"), ("check", "<u4"), ("slot", "<u4"), ("count", "<u4")])
 _ANSWER = np.dtype([("slot", "<u4"), ("count", "<u4")])
@@ -38,6 +46,8 @@ _PARCEL_DDL = "bucket bigint, run bigint, load binary"
 _PARCEL = pa.schema({"bucket": pa.int64(), "run": pa.int64(), "load": pa.binary()})
 # What a text's key and note weigh, in entries, so that a run of tiny texts is bounded too.
 _TEXT_WEIGHT = 8
+# From this bit up, a run's number tells its layer: 0 for texts, and 1 or more for relays.
+_LAYER_BIT = 58
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -79,6 +89,25 @@ class Prints(NamedTuple):
     note: Any = None
 
 
+class _Routes(NamedTuple):
+    """The ways from the runs to `n_buckets`, in `n_hops` that each have `fan_out` choices."""
+
+    n_buckets: int
+    n_hops: int
+    fan_out: int
+
+    @classmethod
+    def to(cls, n_buckets: int, max_fan_out: int) -> _Routes:
+        n_hops = next(n for n in count(1) if max_fan_out**n >= n_buckets)
+        return cls(n_buckets, n_hops, min(max_fan_out, math.ceil(n_buckets ** (1 / n_hops))))
+
+    def next_stops(self, hashes: np.ndarray, layer: int, here: int) -> np.ndarray:
+        """Take one more leading digit from each hash's bucket, and keep the others from `here`."""
+        stride = self.fan_out ** (self.n_hops - 1 - layer)
+        buckets = ((hashes >> 32) * self.n_buckets) >> 32
+        return buckets // stride * stride + here % stride
+
+
 def count_fingerprints(
     texts: DataFrame,
     fingerprint: Callable[[bytes], Prints],
@@ -96,57 +125,94 @@ def count_fingerprints(
     n_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     n_buckets = math.ceil(n_bytes * per_byte / BUCKET_ENTRIES)
     n_buckets = max(n_buckets, 2 * shuffle_partitions(texts.sparkSession))
+    routes = _Routes.to(n_buckets, MAX_FAN_OUT)
     result = f"{key} binary, {summary}"
     schema = arrow_schema(result)
 
     # The sort makes a repeated task form the same runs, however its rows arrive.
     parcels = texts.sortWithinPartitions(key).mapInArrow(
-        partial(_send_runs, fingerprint, n_buckets, RUN_ENTRIES), _PARCEL_DDL
+        partial(_send_runs, fingerprint, routes, RUN_ENTRIES), _PARCEL_DDL
     )
-    answers = parcels.groupBy("bucket").applyInArrow(_count_bucket, _PARCEL_DDL)
+    answers = _answers(parcels, routes, layer=1)
     return answers.groupBy("run").applyInArrow(
         lambda parcels: _summarise_run(parcels, summarise, schema), result
     )
 
 
+def _answers(parcels: DataFrame, routes: _Routes, layer: int) -> DataFrame:
+    """Answer the parcels that arrive at a layer, by counting them or by asking the next one."""
+    arrived = parcels.groupBy("bucket")
+    if layer == routes.n_hops:
+        return arrived.applyInArrow(_count_bucket, _PARCEL_DDL)
+    relayed = arrived.applyInArrow(lambda own: _relay(own, routes, layer), _PARCEL_DDL)
+    returned = _answers(relayed, routes, layer + 1).groupBy("run")
+    return returned.applyInArrow(lambda own: _hand_back(own, layer), _PARCEL_DDL)
+
+
 def _send_runs(
     fingerprint: Callable[[bytes], Prints],
-    n_buckets: int,
+    routes: _Routes,
     run_entries: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    def packed() -> pa.RecordBatch:
+        return _pack_run(run, texts, routes, here=xxhash.xxh3_64_intdigest(run.to_bytes(8)))
+
     run, texts, weight = TaskContext.get().partitionId() << 32, [], 0
     for key, data in rows_of(batches):
         prints = fingerprint(data)
         texts.append((key, prints))
         weight += len(prints.hashes) + _TEXT_WEIGHT
         if weight >= run_entries:
-            yield _pack_run(run, texts, n_buckets)
+            yield packed()
             run, texts, weight = run + 1, [], 0
     if texts:
-        yield _pack_run(run, texts, n_buckets)
+        yield packed()
 
 
-def _pack_run(run: int, texts: list[tuple[bytes, Prints]], n_buckets: int) -> pa.RecordBatch:
-    """Make a run's parcels, and one under a negative bucket that tells whose slots are whose."""
+def _pack_run(
+    run: int,
+    texts: list[tuple[Any, Prints]],
+    routes: _Routes,
+    here: int,
+    counts: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """Make a run's parcels, and one under a negative bucket that tells whose slots are whose.
+
+    Each fingerprint stands for one occurrence, or for as many as `counts` says.
+    """
     hashes = np.concatenate([prints.hashes for _, prints in texts])
     checks = np.concatenate([np.full(len(p.hashes), p.checks, np.uint32) for _, p in texts])
     slots, is_first = _sort_equal_together(hashes, checks)
-    leaders = slots[is_first]
+    leaders, n_equal = slots[is_first], np.diff(np.flatnonzero(is_first), append=len(slots))
     entries = np.empty(len(leaders), _ENTRY)
     entries["hash"], entries["check"], entries["slot"] = hashes[leaders], checks[leaders], leaders
-    entries["count"] = np.diff(np.flatnonzero(is_first), append=len(slots))
+    entries["count"] = n_equal if counts is None else _totals(counts[slots], is_first)
 
-    buckets = ((entries["hash"] >> 32) * n_buckets) >> 32
-    edges = [*np.flatnonzero(changes(buckets)).tolist(), len(entries)]
-    parcels = [(int(buckets[a]), run, _pack(entries[a:b])) for a, b in zip(edges, edges[1:])]
+    stops = routes.next_stops(entries["hash"], run >> _LAYER_BIT, here)
+    edges = [*np.flatnonzero(changes(stops)).tolist(), len(entries)]
+    parcels = [(int(stops[a]), run, _pack(entries[a:b])) for a, b in zip(edges, edges[1:])]
     contents = [(key, len(prints.hashes), prints.note) for key, prints in texts]
     followers = slots[~is_first].astype(np.uint32)
-    followed = np.repeat(entries["slot"], entries["count"] - 1)
+    followed = np.repeat(entries["slot"], n_equal - 1)
     parcels.append((-1 - run, run, pickle.dumps((contents, followers, followed))))
     return batch_of(parcels, _PARCEL)
 
 
+def _relay(parcels: pa.Table, routes: _Routes, layer: int) -> pa.Table:
+    """Merge parcels into a run, in which each one's key is its sender and its note its slots."""
+    here = parcels["bucket"][0].as_py()
+    if here < 0:
+        return parcels
+    # The sort makes a repeated task give out the same slots.
+    parcels = parcels.sort_by("run")
+    loads = [_unpack(load, _ENTRY) for load in parcels["load"].to_pylist()]
+    prints = [Prints(load["hash"], load["check"], load["slot"].copy()) for load in loads]
+    senders = list(zip(parcels["run"].to_pylist(), prints))
+    counts = np.concatenate([load["count"] for load in loads])
+    return pa.table(_pack_run(layer << _LAYER_BIT | here, senders, routes, here, counts))
+
+
 def _count_bucket(parcels: pa.Table) -> pa.Table:
     bucket = parcels["bucket"][0].as_py()
     if bucket < 0:
@@ -156,18 +222,31 @@ def _count_bucket(parcels: pa.Table) -> pa.Table:
     entries = np.concatenate(loads)
     del loads
     order, is_first = _sort_equal_together(entries["hash"].copy(), entries["check"].copy())
-    totals = np.add.reduceat(entries["count"][order], np.flatnonzero(is_first), dtype=np.int64)
-    answers = np.empty(len(entries), _ANSWER)
-    answers["slot"] = entries["slot"]
-    answers["count"][order] = np.minimum(totals, _MAX_COUNT)[np.cumsum(is_first) - 1]
+    counts = np.empty(len(entries), np.uint32)
+    counts[order] = _totals(entries["count"][order], is_first)[np.cumsum(is_first) - 1]
+    by_run = (np.split(values, edges[:-1]) for values in (counts, entries["slot"]))
+    return _pack_answers(zip(parcels["run"].to_pylist(), *by_run))
 
-    by_run = zip(parcels["run"].to_pylist(), np.split(answers, edges[:-1]))
-    repeated = [(run, part[part["count"] > 1]) for run, part in by_run]
-    rows = [(bucket, run, _pack(part)) for run, part in repeated if len(part)]
-    return pa.Table.from_batches([batch_of(rows, _PARCEL)])
 
+def _hand_back(parcels: pa.Table, layer: int) -> pa.Table:
+    """Pass a relay's answers on to its senders. What earlier layers sent to themselves goes by."""
+    is_relay = parcels["run"][0].as_py() >> _LAYER_BIT == layer
+    return _pack_answers(_answered_texts(parcels)) if is_relay else parcels
 
-def _summarise_run(parcels: pa.Table, summarise: Callable, schema: pa.Schema) -> pa.Table:
+
+def _pack_answers(answered: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Tell each run, given with counts and their slots, which slots occur more than once."""
+    rows = []
+    for run, counts, slots in answered:
+        if len(repeated := np.flatnonzero(counts > 1)):
+            answers = np.empty(len(repeated), _ANSWER)
+            answers["slot"], answers["count"] = slots[repeated], counts[repeated]
+            rows.append((0, run, _pack(answers)))
+    return pa.table(batch_of(rows, _PARCEL))
+
+
+def _answered_texts(parcels: pa.Table) -> Iterator[tuple[Any, np.ndarray, Any]]:
+    """Give the key, the counts and the note of each text of a run."""
     directory, *loads = parcels.sort_by("bucket")["load"].to_pylist()
     contents, followers, followed = pickle.loads(directory)
     edges = np.cumsum([size for _, size, _ in contents])
@@ -176,12 +255,22 @@ def _summarise_run(parcels: pa.Table, summarise: Callable, schema: pa.Schema) ->
         answers = _unpack(load, _ANSWER)
         counts[answers["slot"]] = answers["count"]
     counts[followers] = counts[followed]
+    for (key, size, note), end in zip(contents, edges.tolist()):
+        yield key, counts[end - size : end], note
+
+
+def _summarise_run(parcels: pa.Table, summarise: Callable, schema: pa.Schema) -> pa.Table:
     rows = [
         (key, *summary)
-        for (key, size, note), end in zip(contents, edges.tolist())
-        if (summary := summarise(counts[end - size : end], note)) is not None
+        for key, counts, note in _answered_texts(parcels)
+        if (summary := summarise(counts, note)) is not None
     ]
-    return pa.Table.from_batches([batch_of(rows, schema)])
+    return pa.table(batch_of(rows, schema))
+
+
+def _totals(counts: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+    totals = np.add.reduceat(counts, np.flatnonzero(is_first), dtype=np.int64)
+    return np.minimum(totals, _MAX_COUNT)
 
 
 def _sort_equal_together(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
