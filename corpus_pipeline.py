@@ -8,6 +8,9 @@ empty, texts are processed whole, and an empty table stays empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ from rooftree.llm.packing import pack_documents
 from rooftree.llm.quality import apply_quality_rules
 from rooftree.llm.queries import TOKENIZER_FILE, vocabulary_path
 from rooftree.llm.secret_scan import scan_secrets
-from rooftree.sources.tables import read_table, write_table
+from rooftree.sources.folders import write_once
+from rooftree.sources.tables import read_table
 from rooftree.workspace import new_folder
 
 
@@ -76,13 +80,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a folder's `documents`, and return the packed pieces.
 
-    Each stage is written as `<name>.parquet` and read from there by the next. The tables go to
-    `output_dir`, which must not hold them yet, or else to a new folder in shared storage.
+    Each stage is written as Parquet to `<name>-<attempt>`, and read from there by the next. The
+    tables go to `output_dir`, or else to a new folder in shared storage. Given the `output_dir` of
+    an interrupted run on the same documents, it goes on after the last complete stage.
     """
+
+    def write(stage: Callable, docs: DataFrame, folder: str) -> None:
+        stage(spark, docs, sf_dir).write.parquet(folder)
+
     output_dir = output_dir or new_folder(spark, "corpus")
     table = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        table = write_table(stage(spark, table, sf_dir), output_dir, name)
+        written = write_once(spark, f"{output_dir}/{name}", partial(write, stage, table))
+        table = spark.read.parquet(written)
     return table
 
 

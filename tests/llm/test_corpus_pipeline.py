@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, c
     pieces = corpus_pipeline.run(spark, folder, f"{tmp_path}/out").collect()
 
     def kept_by(stage):
-        table = spark.read.parquet(f"{tmp_path}/out/{stage}.parquet")
+        (written,) = (tmp_path / "out").glob(f"{stage}-*")
+        table = spark.read.parquet(str(written))
         assert table.columns == COLUMNS
         return sorted(row.doc_id for row in table.collect() if row.doc_id >= 10)
 
@@ -56,5 +57,24 @@ def test_the_last_stage_packs_every_odd_row(spark):
     assert pieces.where("piece = 0").count() == len(odd_rows())
 
 
+def test_an_interrupted_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            is_interrupted = calls == [0, 1]
+            return docs.where(f"doc_id != {doc_id} AND assert_true({not is_interrupted}) IS NULL")
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1), without(2)])
+    folder = write_documents(tmp_path, [(n, prose(n, 5)) for n in range(4)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    resumed = corpus_pipeline.run(spark, folder, f"{tmp_path}/out")
+    assert [row.doc_id for row in resumed.collect()] == [3] and calls == [0, 1, 1, 2]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
