@@ -35,6 +35,7 @@ from rooftree.learning.curves import (
     measure_stages,
 )
 from rooftree.learning.features import FEATURES, SPARSE, as_vector
+from rooftree.learning.ties import settle_ties
 from rooftree.learning.training import TrainingData
 from rooftree.learning.trees import MISSING, leaves, read_trees, split_gains
 from rooftree.operators.lookup import Lookup
@@ -127,7 +128,7 @@ class BoostedTrees:
             wanted = max(2 * self.patience, n_grown // 3) if watched else self.max_trees
             n_trees = min(wanted, MAX_STAGE_TREES, self.max_trees - n_grown)
             residuals = examples.withColumn(_LABEL, F.col(_LABEL) - booster.latest_prediction())
-            trees = self._grow_stage(data, residuals, decoys, n_trees)
+            trees = settle_ties(self._grow_stage(data, residuals, decoys, n_trees), examples)
             trees = np.concatenate([booster.trees, trees]) if n_grown else trees
             booster = replace(booster, trees=trees, best_iteration=len(trees))
             if watched:

@@ -46,9 +46,8 @@ def read_trees(model: GBTRegressionModel, depth: int) -> np.ndarray:
     return trees
 
 
-def leaves(trees: np.ndarray, vectors: pa.StructArray) -> Iterator[np.ndarray]:
-    """Yield, tree by tree, the leaf that each sparse feature vector ends in."""
-    used, slots = np.unique(trees["feature"], return_inverse=True)
+def feature_values(used: np.ndarray, vectors: pa.StructArray) -> np.ndarray:
+    """Give a row for each of the ascending features `used`, with its value in every vector."""
     indices, values = vectors.flatten()
     features = indices.flatten().to_numpy()
     owners = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
@@ -56,7 +55,13 @@ def leaves(trees: np.ndarray, vectors: pa.StructArray) -> Iterator[np.ndarray]:
     dense = np.zeros((len(used), len(vectors)))
     numbers = values.flatten().fill_null(MISSING).to_numpy()
     dense[np.searchsorted(used, features[wanted]), owners[wanted]] = numbers[wanted]
+    return dense
+
 
+def leaves(trees: np.ndarray, vectors: pa.StructArray) -> Iterator[np.ndarray]:
+    """Yield, tree by tree, the leaf that each sparse feature vector ends in."""
+    used, slots = np.unique(trees["feature"], return_inverse=True)
+    dense = feature_values(used, vectors)
     rows = np.arange(len(vectors))
     for tree, starts in zip(trees, slots.reshape(trees.shape) * len(vectors)):
         nodes = np.zeros(len(vectors), int)
