@@ -123,9 +123,9 @@ def count_fingerprints(
     """
     key = texts.columns[0]
     n_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    n_buckets = math.ceil(n_bytes * per_byte / BUCKET_ENTRIES)
-    n_buckets = max(n_buckets, 2 * shuffle_partitions(texts.sparkSession))
-    routes = _Routes.to(n_buckets, MAX_FAN_OUT)
+    n_tasks = shuffle_partitions(texts.sparkSession)
+    buckets_per_task = max(2, math.ceil(n_bytes * per_byte / BUCKET_ENTRIES / n_tasks))
+    routes = _Routes.to(n_tasks * buckets_per_task, MAX_FAN_OUT)
     result = f"{key} binary, {summary}"
     schema = arrow_schema(result)
 
@@ -141,14 +141,26 @@ def count_fingerprints(
 
 def _answers(parcels: DataFrame, routes: _Routes, layer: int) -> DataFrame:
     """Answer the parcels that arrive at a layer, by counting them or by asking the next one."""
-    arrived = parcels.groupBy("bucket")
     if layer == routes.n_hops:
-        return arrived.applyInArrow(_count_bucket, _PARCEL_DDL)
-    relayed = arrived.applyInArrow(lambda own: _relay(own, routes, layer), _PARCEL_DDL)
+        return _per_bucket(parcels, _count_bucket)
+    relayed = _per_bucket(parcels, lambda own: _relay(own, routes, layer))
     returned = _answers(relayed, routes, layer + 1).groupBy("run")
     return returned.applyInArrow(lambda own: _hand_back(own, layer), _PARCEL_DDL)
 
 
+def _per_bucket(parcels: DataFrame, handle: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Hand each bucket its parcels, with the buckets dealt to the tasks in turn.
+
+    Buckets are few and equally large, so a hash would leave some tasks idle and give others several
+    times their share. Only the runs' own parcels, whose numbers have gaps, go by a hash.
+    """
+    n_tasks, bucket = shuffle_partitions(parcels.sparkSession), F.col("bucket")
+    turn = F.when(bucket >= 0, bucket).otherwise(F.xxhash64(bucket))
+    dealt = parcels.withColumn("task", F.pmod(turn, n_tasks).cast("int"))
+    arrived = dealt.repartitionById(n_tasks, "task").groupBy("task", "bucket")
+    return arrived.applyInArrow(lambda own: handle(own.drop_columns("task")), _PARCEL_DDL)
+
+
 def _send_runs(
     fingerprint: Callable[[bytes], Prints],
     routes: _Routes,

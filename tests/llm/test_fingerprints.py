@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rooftree.functions.hashing import scramble
 from rooftree.llm import fingerprints
@@ -46,3 +47,12 @@ def test_a_relay_passes_a_hot_fingerprint_on_as_one_entry():
     parcel, _ = fingerprints._relay(pa.Table.from_batches(arrived), routes, 1).to_pylist()
     entries = fingerprints._unpack(parcel["load"], fingerprints._ENTRY)
     assert entries[["hash", "count"]].tolist() == [(7, 150)]
+
+
+def test_one_shuffle_gives_every_task_the_same_number_of_buckets(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "4"})
+    parcels = spark.range(60).selectExpr("id % 12 AS bucket", "id AS run", "X'00' AS load")
+    one_per_bucket = fingerprints._per_bucket(parcels, lambda own: own.slice(0, 1))
+    assert one_per_bucket._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = Counter(task for (task,) in one_per_bucket.select(F.spark_partition_id()).collect())
+    assert tasks == {0: 3, 1: 3, 2: 3, 3: 3}
