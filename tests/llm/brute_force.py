@@ -129,7 +129,7 @@ def base_secrets(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
