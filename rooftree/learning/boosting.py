@@ -1,56 +1,61 @@
-"""Gradient-boosted regression trees that stop early, grown by MLlib on the weighted cells.
+"""Gradient-boosted regression trees that stop early, grown on the weighted cells.
 
-`GBTRegressor` has no patience rule and cannot continue a model. So a fit runs in stages: each one
-boosts on what the earlier ones left unexplained, and is then measured on the held-out fold.
-
-MLlib gives the first tree of every fit full weight, which would undo the learning rate once per
-stage. A few decoy rows use that tree up. They have huge labels and next to no weight, and a
-feature of their own by which the first tree splits off one on each level. It thus leaves all real
-rows in one leaf and fits the decoys exactly, so that later trees ignore them.
+Each tree depends on the one before, so the time goes into starting jobs. The models of all folds
+therefore advance together and share every job. Their residuals stay cached on the executors, and
+so do the held-out labels, which are measured whenever a model could have run out of patience.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections import deque
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressor
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.columns import column
-from rooftree.learning.cells import PARTS, WEIGHT, outside_folds
+from rooftree.learning.blocks import CachedBlocks, map_batches, sum_by_key
+from rooftree.learning.cells import WEIGHT, Parts, outside_folds
 from rooftree.learning.curves import (
     METRICS,
     SQUARED_METRICS,
     add_up,
     follow_patience,
-    measure_stages,
+    mean_losses,
+    total_losses,
 )
-from rooftree.learning.features import FEATURES, SPARSE, as_vector
-from rooftree.learning.ties import settle_ties
-from rooftree.learning.training import TrainingData
-from rooftree.learning.trees import MISSING, leaves, read_trees, split_gains
-from rooftree.operators.lookup import Lookup
-from rooftree.operators.relational import align_columns
-from rooftree.operators.splits import FOLD
-from rooftree.sources.folders import scratch_folder
-from rooftree.sources.tables import write_table
-from rooftree.workspace import concurrently, pin, small_table
+from rooftree.learning.features import FEATURES
+from rooftree.learning.grid import Axes, learn_grids, with_levels
+from rooftree.learning.growth import Examples, Tree, examples_of, grow_trees
+from rooftree.learning.training import TrainingData, predict_by_fold
+from rooftree.learning.trees import leaves, split_gains
+from rooftree.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
 MAX_DEPTH = 8
-MAX_STAGE_TREES = 100
-_DECOY_SHARE = 1e-11
-_VECTOR, _LABEL = "_vector", "_label"
+MAX_STAGE_TREES = 20
+# A task with fewer cells than this, over all models, takes longer to start than to run.
+_MIN_CELLS_PER_TASK = 160_000
+_MAX_SLOTS_PER_TASK = 16_000_000
+_LABEL = "_label"
+
+
+class _Fit(NamedTuple):
+    """The folds that one model does not learn from, the one it stops on, and its most trees."""
+
+    left_out: Sequence[int]
+    watched: int | None
+    max_trees: int
 
 
 @dataclass(frozen=True)
@@ -91,102 +96,126 @@ class BoostedTrees:
         return list(dict.fromkeys([*self.watch, *self.track]))
 
     def fit_folds(self, data: TrainingData) -> BoostedModels:
-        """Fit one model per fold, side by side, each on the rows outside that fold."""
-        if self.nested and len(data.folded.folds) < 3:
-            raise ValueError("nested stopping needs at least three folds")
-        vector = _with_decoy_feature(F.col(FEATURES), data.n_features, F.lit(0.0))
-        cells = pin(data.cells.withColumn(_VECTOR, vector)).frame
-
-        def fit(fold: int) -> Booster:
-            if not self.nested:
-                watched = fold if data.totals[fold].n_held_out else None
-                return self._boost(data, cells, [fold], watched)
-            inner = data.folded.folds[data.folded.folds.index(fold) - 1]
-            trial = self._boost(data, cells, [fold, inner], inner)
-            return replace(self, max_trees=trial.best_iteration)._boost(data, cells, [fold], None)
-
-        boosters = concurrently(cells.sparkSession, [partial(fit, fold) for fold in data.folds])
+        """Fit one model per fold, all in step, each on the rows outside that fold."""
+        folds = data.folded.folds
+        if self.nested:
+            if len(folds) < 3:
+                raise ValueError("nested stopping needs at least three folds")
+            pairs = [(fold, folds[folds.index(fold) - 1]) for fold in data.folds]
+            trials = self._boost(data, [_Fit(pair, pair[1], self.max_trees) for pair in pairs])
+            sizes = [trial.best_iteration for trial in trials]
+            fits = [_Fit([fold], None, size) for fold, size in zip(data.folds, sizes)]
+        else:
+            watched = [fold if data.totals[fold].n_held_out else None for fold in data.folds]
+            fits = [_Fit([fold], own, self.max_trees) for fold, own in zip(data.folds, watched)]
+        boosters = self._boost(data, fits)
         log.info("%s kept %s trees", self, [booster.best_iteration for booster in boosters])
         return BoostedModels(data.folds, self.metrics, boosters)
 
-    def _boost(
-        self, data: TrainingData, cells: DataFrame, left_out: Sequence[int], watched: int | None
-    ) -> Booster:
-        examples = outside_folds(cells, left_out, _LABEL)
-        weight, total, low, high, like = examples.selectExpr(
-            f"sum({WEIGHT})",
-            f"sum({WEIGHT} * {_LABEL})",
-            f"min({_LABEL})",
-            f"max({_LABEL})",
-            f"min({FEATURES})",
-        ).first()
-        decoys = self._decoys(data, like.asDict(), weight, high - low)
-        curve, n_grown, stop = np.zeros((0, len(self.metrics))), 0, None
-        booster = Booster(total / weight, self.learning_rate, None, curve, 0)
-        while stop is None and n_grown < self.max_trees:
-            # Longer stages save start-up work, and shorter ones grow fewer trees past the stop.
-            wanted = max(2 * self.patience, n_grown // 3) if watched else self.max_trees
-            n_trees = min(wanted, MAX_STAGE_TREES, self.max_trees - n_grown)
-            residuals = examples.withColumn(_LABEL, F.col(_LABEL) - booster.latest_prediction())
-            trees = settle_ties(self._grow_stage(data, residuals, decoys, n_trees), examples)
-            trees = np.concatenate([booster.trees, trees]) if n_grown else trees
-            booster = replace(booster, trees=trees, best_iteration=len(trees))
-            if watched:
-                points = self._held_out(data, watched, booster.staged_predictions(n_grown))
-                curve = np.vstack([curve, measure_stages(points, self.metrics, n_trees)])
-                best, stop = follow_patience(curve[:, : len(set(self.watch))], self.patience)
-                trees, curve = trees[:stop], curve[:stop]
-                booster = replace(booster, trees=trees, curve=curve, best_iteration=best)
-            n_grown += n_trees
-        return booster
-
-    def _decoys(self, data: TrainingData, like: dict, weight: float, spread: float) -> DataFrame:
-        """Make a row per level. Splitting it off gains more than any split of the real rows.
-
-        The decoys share all other features with a real cell, and so add no threshold.
-        """
-        lowest = -10 * spread / math.sqrt(_DECOY_SHARE)
-        rows = [(like, n + 1, lowest * 4**n, weight * _DECOY_SHARE) for n in range(self.depth)]
-        schema = f"like {SPARSE}, number double, {_LABEL} double, {WEIGHT} double"
-        vector = _with_decoy_feature(F.col("like"), data.n_features, F.col("number"))
-        decoys = small_table(data.cells.sparkSession, rows, schema).coalesce(1)
-        return decoys.select(vector.alias(_VECTOR), _LABEL, WEIGHT)
-
-    def _grow_stage(
-        self, data: TrainingData, residuals: DataFrame, decoys: DataFrame, n_trees: int
-    ) -> np.ndarray:
-        # As a category, the decoy feature does not depend on MLlib's sample of thresholds.
-        category = {"idx": data.n_features, "num_vals": self.depth + 1}
-        layout = {"ml_attr": {"num_attrs": data.n_features + 1, "attrs": {"nominal": [category]}}}
-        rows = residuals.select(decoys.columns).union(decoys).withMetadata(_VECTOR, layout)
-        # MLlib's trees fit twice the residual, so its step is half the learning rate.
-        estimator = GBTRegressor(
-            featuresCol=_VECTOR,
-            labelCol=_LABEL,
-            weightCol=WEIGHT,
-            maxIter=n_trees + 1,
-            maxDepth=self.depth,
-            maxBins=max(self.max_bins, self.depth + 1),
-            stepSize=self.learning_rate / 2,
-            seed=0,
-        )
-        # Every level of every tree is a job that carries its input's lineage, so that is cut.
-        with scratch_folder(rows.sparkSession) as folder:
-            stored = write_table(rows.coalesce(data.n_partitions), folder, "residuals")
-            trees = read_trees(estimator.fit(stored), self.depth)[1:]
-        trees["value"] /= 2
-        return trees
-
-    def _held_out(self, data: TrainingData, fold: int, stages: Column) -> DataFrame:
-        """Give a fold's cells, or its rows if a metric needs them, with their predictions."""
-        cells = data.cells.where(F.array_contains(f"{PARTS}.fold", fold))
-        if set(self.metrics) <= set(SQUARED_METRICS):
-            own = F.filter(PARTS, lambda part: part[FOLD] == fold)[0].alias("own")
-            return cells.select(stages.alias("stages"), own).select("stages", "own.*")
-        keys = data.folded.input_cols
-        staged = align_columns(cells.withColumn("_stages", stages), [*keys, "_stages"])
-        rows = Lookup.of(staged, keys, match_nulls=True).attach(data.folded.rows_of(fold), "inner")
-        return as_points(rows, data.folded.label, F.col("_stages"))
+    def _boost(self, data: TrainingData, fits: Sequence[_Fit]) -> list[Booster]:
+        grids = learn_grids(data, [fit.left_out for fit in fits], self.max_bins)
+        axes = [grid.axes for grid in grids]
+        bases = [data.folded.totals_outside(fit.left_out)[1] for fit in fits]
+        trees, curves = [[] for _ in fits], [np.zeros((0, len(self.metrics))) for _ in fits]
+        ends = [fit.max_trees for fit in fits]
+        best = [1 if fit.watched else fit.max_trees for fit in fits]
+        with (
+            CachedBlocks(_residuals(data, fits, axes, bases)) as residuals,
+            CachedBlocks(self._held_out(data, fits, axes, bases)) as held_out,
+        ):
+            n_grown, stage = 0, []
+            while growing := {no: grid for no, grid in enumerate(grids) if n_grown < ends[no]}:
+                stage.append(grow_trees(residuals.rdd, growing, self.depth))
+                residuals.update(partial(_subtract, stage[-1], self.learning_rate))
+                for no, tree in stage[-1].items():
+                    trees[no].append(tree.nodes)
+                n_grown += 1
+                # Before this, some model is sure to go on, and the others share its jobs.
+                earliest_end = max(min(ends[no], best[no] + self.patience) for no in growing)
+                if n_grown < earliest_end and len(stage) < MAX_STAGE_TREES:
+                    continue
+                if any(fit.watched for fit in fits):
+                    for no, scores in self._measure(held_out, stage).items():
+                        curves[no] = np.vstack([curves[no], scores])
+                        watched = curves[no][:, : len(set(self.watch))]
+                        best[no], stop = follow_patience(watched, self.patience)
+                        ends[no] = stop or ends[no]
+                stage = []
+        return [
+            Booster(bases[no], self.learning_rate, np.stack(trees[no][:end]), curves[no][:end], at)
+            for no, (end, at) in enumerate(zip(ends, best))
+        ]
+
+    def _held_out(
+        self, data: TrainingData, fits: Sequence[_Fit], axes: Sequence[Axes], bases: Sequence[float]
+    ) -> RDD:
+        """Give the watched folds' cells, with the label of every row if a metric needs them."""
+        cells = data.cells
+        if any(fit.watched for fit in fits) and not set(self.metrics) <= set(SQUARED_METRICS):
+            cells = data.features.sparse(data.folded.cells_with_labels(data.n_partitions))
+
+        def blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
+            parts = Parts.of(batch)
+            for no, fit in enumerate(fits):
+                if fit.watched:
+                    own = parts.inside(fit.watched)
+                    present, n_parts = np.unique(own.cell, return_counts=True)
+                    slots = axes[no].slots(batch).take(present, axis=1)
+                    figures = n_parts, own.n_rows, own.mean, own.scatter.sum()
+                    yield no, (slots, figures, np.full(len(present), bases[no]), None)
+
+        return map_batches(with_levels(cells, data.folded.input_cols), blocks)
+
+    def _measure(
+        self, held_out: CachedBlocks, stage: Sequence[Mapping[int, Tree]]
+    ) -> dict[int, np.ndarray]:
+        """Apply the latest trees to the held-out cells, and give the metrics after each."""
+        metrics, rate = self.metrics, self.learning_rate
+
+        def advance(block: tuple) -> Iterator[tuple]:
+            no, (slots, figures, predictions, _) = block
+            (n_parts, n_rows, actual, scatter), losses = figures, []
+            weights = n_rows.astype(float)
+            for tree in (trees[no] for trees in stage if no in trees):
+                predictions = predictions + rate * tree.predict(slots)
+                by_part = predictions.repeat(n_parts)[:, None]
+                losses.append(total_losses(metrics, by_part, weights, actual, scatter))
+            if losses:
+                yield no, (slots, figures, predictions, np.hstack(losses))
+
+        held_out.update(advance)
+        losses = held_out.rdd.mapValues(itemgetter(-1))
+        totals = sum_by_key(losses, n_bytes=16 * len(stage) * len(metrics) * len(stage[0]))
+        return {no: mean_losses(metrics, own) for no, own in totals.items()}
+
+
+def _residuals(
+    data: TrainingData, fits: Sequence[_Fit], axes: Sequence[Axes], bases: Sequence[float]
+) -> RDD:
+    """Give each model's training cells, with what its first guess leaves of their labels."""
+
+    def blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Examples]]:
+        parts = Parts.of(batch)
+        for no, fit in enumerate(fits):
+            own = parts.outside(fit.left_out)
+            totals = own._replace(mean=own.mean - bases[no]).per_cell(len(batch))
+            yield no, examples_of(axes[no].slots(batch), *totals)
+
+    def join(blocks: Iterator[tuple[int, Examples]]) -> Iterator[tuple[int, Examples]]:
+        for no, own in groupby(sorted(blocks, key=itemgetter(0)), itemgetter(0)):
+            yield no, tuple(map(np.hstack, zip(*map(itemgetter(1), own))))
+
+    examples = map_batches(with_levels(data.cells, data.folded.input_cols), blocks)
+    n_cells, cores = data.folded.cells.n_rows, examples.context.defaultParallelism
+    to_use_cores = min(cores, n_cells * len(fits) // _MIN_CELLS_PER_TASK)
+    to_bound_tasks = math.ceil(n_cells * sum(len(own.starts) for own in axes) / _MAX_SLOTS_PER_TASK)
+    return examples.coalesce(max(2, to_use_cores, to_bound_tasks)).mapPartitions(join)
+
+
+def _subtract(trees: Mapping[int, Tree], rate: float, block: tuple[int, Examples]) -> Iterator:
+    no, (slots, weights, sums) = block
+    if no in trees:
+        yield no, (slots, weights, sums - rate * trees[no].predict(slots) * weights)
 
 
 def as_points(rows: DataFrame, label: str, stages: Column) -> DataFrame:
@@ -195,40 +224,22 @@ def as_points(rows: DataFrame, label: str, stages: Column) -> DataFrame:
     return rows.select(*figures).toDF("n_rows", "mean", "scatter", "stages")
 
 
-def _with_decoy_feature(features: Column, width: int, decoy: Column) -> Column:
-    values = F.transform(features["values"], lambda value: F.coalesce(value, F.lit(MISSING)))
-    indices = F.array_append(features["indices"], width)
-    return as_vector(width + 1, indices, F.array_append(values, decoy))
-
-
 @dataclass(frozen=True)
 class Booster:
     """One fold's trees up to the stop, with a row of held-out metrics for each."""
 
     base: float
     learning_rate: float
-    trees: np.ndarray | None
+    trees: np.ndarray
     curve: np.ndarray
     best_iteration: int
 
     def predict(self, vectors: pa.StructArray) -> np.ndarray:
         """Predict sparse feature vectors as of the best iteration."""
-        return deque(self._staged(vectors, self.best_iteration), maxlen=1).pop()
-
-    def staged_predictions(self, n_skipped: int) -> Column:
-        """Give an array with the prediction after each tree but the first `n_skipped`."""
-
-        @F.arrow_udf("array<double>")
-        def each_iteration(vectors: pa.Array) -> pa.Array:
-            return _as_lists(np.column_stack(list(islice(self._staged(vectors), n_skipped, None))))
-
-        return each_iteration(FEATURES)
-
-    def latest_prediction(self) -> Column:
-        """Give the prediction of all trees so far."""
-        if self.trees is None:
-            return F.lit(self.base)
-        return self.staged_predictions(len(self.trees) - 1)[0]
+        scores, trees = np.full(len(vectors), self.base), self.trees[: self.best_iteration]
+        for tree, nodes in zip(trees, leaves(trees, vectors)):
+            scores += self.learning_rate * tree["value"].take(nodes)
+        return scores
 
     def importances(self, examples: DataFrame) -> dict[int, float]:
         """Give each used feature's share of the error reduction on the weighted cells."""
@@ -242,12 +253,6 @@ class Booster:
         gains = np.bincount(trees["feature"].ravel(), split_gains(trees, weights).ravel())
         return {int(no): float(gains[no] / gains.sum()) for no in np.flatnonzero(gains)}
 
-    def _staged(self, vectors: pa.StructArray, n_trees: int | None = None) -> Iterator[np.ndarray]:
-        scores, trees = np.full(len(vectors), self.base), self.trees[:n_trees]
-        for tree, nodes in zip(trees, leaves(trees, vectors)):
-            scores = scores + self.learning_rate * tree["value"].take(nodes)
-            yield scores
-
 
 @dataclass(frozen=True)
 class BoostedModels:
@@ -259,18 +264,8 @@ class BoostedModels:
 
     def predict(self, df: DataFrame, output: str, wanted: Column | None = None) -> DataFrame:
         """Add an array with one prediction per fold, which is NaN for folds outside `wanted`."""
-
-        @F.arrow_udf("array<double>")
-        def each_fold(vectors: pa.Array, asked: pa.Array) -> pa.Array:
-            cells, folds = asked.value_parent_indices().to_numpy(), asked.flatten().to_numpy()
-            predictions = np.full((len(vectors), len(self.folds)), np.nan)
-            for slot, (fold, booster) in enumerate(zip(self.folds, self.boosters)):
-                chosen = cells[folds == fold]
-                predictions[chosen, slot] = booster.predict(vectors.take(chosen))
-            return _as_lists(predictions)
-
-        asked = F.lit(list(self.folds)) if wanted is None else wanted
-        return df.withColumn(output, each_fold(FEATURES, asked))
+        predictors = {fold: booster.predict for fold, booster in zip(self.folds, self.boosters)}
+        return df.withColumn(output, predict_by_fold(predictors, wanted))
 
     def importances(self, data: TrainingData) -> list[dict[int, float]]:
         """Give each model's shares of the error reduction; none for a model without splits."""
@@ -279,8 +274,3 @@ class BoostedModels:
             for fold, booster in zip(self.folds, self.boosters)
         ]
         return concurrently(data.cells.sparkSession, steps)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())

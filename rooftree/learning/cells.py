@@ -12,11 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.columns import column, is_finite, null_non_finite, quoted
+from rooftree.operators.lookup import Lookup
 from rooftree.operators.relational import align_columns
 from rooftree.operators.splits import FOLD, NEVER_HELD_OUT, Split
 from rooftree.workspace import Pinned, pin
@@ -27,6 +32,8 @@ PARTS = "_parts"
 
 _MIN_CELLS_PER_TASK = 10_000
 _MAX_VALUES_PER_TASK = 16_000_000
+_LABELS_PER_PIECE = 10_000
+_LABELS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -81,17 +88,77 @@ class FoldedRows:
 
     def fold_totals(self) -> dict[int, FoldTotals]:
         """Give each fold's size, and the mean label of the rows outside it."""
+        return {
+            fold: FoldTotals(self._sums[fold][0], *self.totals_outside([fold]))
+            for fold in self.held_out
+        }
+
+    def totals_outside(self, folds: Sequence[int]) -> tuple[int, float]:
+        """Give the number and the mean label of the rows outside some folds."""
+        others = (part for fold, part in self._sums.items() if fold not in folds)
+        n_fit, total = map(sum, zip(*others))
+        if not n_fit:
+            named = " and ".join(map(str, folds))
+            raise ValueError(f"holding out fold {named} leaves no labelled row to learn from")
+        return n_fit, total / n_fit
+
+    def cells_with_labels(self, min_partitions: int) -> DataFrame:
+        """Give the cells, in a repeatable order, with a part for each row: struct<fold, mean>.
+
+        A large cell comes in several pieces, so that neither a list nor a task grows with it.
+        """
+        keys = list(map(column, self.input_cols))
+        size = F.expr(f"aggregate({PARTS}, 0L, (total, part) -> total + part.n_rows)")
+        pieces = self.cells.frame.select(*keys, F.ceil(size / _LABELS_PER_PIECE).alias("_pieces"))
+        large = Lookup.of(pieces.where("_pieces > 1"), self.input_cols, match_nulls=True)
+        piece = F.pmod(F.xxhash64(*map(column, self.rows.columns)), "_pieces").alias("_piece")
+        part = F.struct(FOLD, column(self.label).cast("double").alias("mean"))
+        grouped = large.attach(self.rows).groupBy(*keys, piece)
+        listed = grouped.agg(F.sort_array(F.collect_list(part)).alias(PARTS))
+        n_tasks = max(min_partitions, math.ceil(self.totals_outside([])[0] / _LABELS_PER_TASK))
+        spread_out = listed.repartition(n_tasks, *keys, "_piece")
+        return spread_out.sortWithinPartitions(*keys, "_piece").drop("_piece")
+
+    @cached_property
+    def _sums(self) -> dict[int, tuple[int, float]]:
         parts = self.cells.frame.select(F.inline(PARTS)).groupBy(FOLD)
         found = parts.agg(F.sum("n_rows"), F.expr("sum(n_rows * mean)")).collect()
         sums = dict.fromkeys([NEVER_HELD_OUT, *self.folds], (0, 0.0))
-        sums.update({fold: (n_rows, total) for fold, n_rows, total in found})
-        totals = {}
-        for fold in self.held_out:
-            n_fit, total = map(sum, zip(*(part for other, part in sums.items() if other != fold)))
-            if not n_fit:
-                raise ValueError(f"holding out fold {fold} leaves no labelled row to learn from")
-            totals[fold] = FoldTotals(sums[fold][0], n_fit, total / n_fit)
-        return totals
+        return sums | {fold: (n_rows, total) for fold, n_rows, total in found}
+
+
+class Parts(NamedTuple):
+    """The parts of a batch of cells as arrays. `cell` is the position of each one's cell."""
+
+    cell: np.ndarray
+    fold: np.ndarray
+    n_rows: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, cells: pa.RecordBatch) -> Parts:
+        """Read the parts. One without a count is a single row."""
+        parts = cells[PARTS].flatten()
+        single = {"n_rows": np.ones(len(parts), np.uint8), "scatter": np.zeros(len(parts))}
+        fields = {each.name: values.to_numpy() for each, values in zip(parts.type, parts.flatten())}
+        return cls(cells[PARTS].value_parent_indices().to_numpy(), **single | fields)
+
+    def inside(self, fold: int) -> Parts:
+        """Keep one fold's parts."""
+        return self._where(self.fold == fold)
+
+    def outside(self, folds: Sequence[int]) -> Parts:
+        """Leave out some folds' parts."""
+        return self._where(~np.isin(self.fold, folds))
+
+    def per_cell(self, n_cells: int) -> list[np.ndarray]:
+        """Give each cell's number of rows, and the sum of its labels."""
+        figures = self.n_rows, self.n_rows * self.mean
+        return [np.bincount(self.cell, figure, n_cells) for figure in figures]
+
+    def _where(self, is_kept: np.ndarray) -> Parts:
+        return Parts(*(field[is_kept] for field in self))
 
 
 @dataclass(frozen=True)

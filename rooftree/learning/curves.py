@@ -26,17 +26,33 @@ def measure_stages(points: DataFrame, metrics: Sequence[str], n_stages: int) ->
     def totals(batch: pa.RecordBatch) -> np.ndarray:
         n_rows, actual, scatter = (batch[name].to_numpy() for name in ("n_rows", "mean", "scatter"))
         predicted = batch["stages"].flatten().to_numpy().reshape(-1, n_stages)
-        misses = np.abs(predicted - actual[:, None])
-        sums = np.zeros((2, n_stages, len(metrics)))
-        for slot, metric in enumerate(metrics):
-            weights = n_rows * (actual != 0) if metric == "mape" else n_rows
-            within = scatter.sum() if metric in SQUARED_METRICS else 0
-            sums[0, :, slot] = weights @ _losses(metric, misses, actual[:, None]) + within
-            sums[1, :, slot] = weights.sum()
-        return sums
+        return total_losses(metrics, predicted, n_rows, actual, scatter.sum())
 
     needed = points.select("n_rows", "mean", "scatter", "stages")
-    losses, weights = add_up(needed, totals, (2, n_stages, len(metrics)))
+    return mean_losses(metrics, add_up(needed, totals, (2, n_stages, len(metrics))))
+
+
+def total_losses(
+    metrics: Sequence[str],
+    predicted: np.ndarray,
+    n_rows: np.ndarray,
+    actual: np.ndarray,
+    scatter: float,
+) -> np.ndarray:
+    """Give the losses and their weights by stage and metric, for a column per stage."""
+    misses = np.abs(predicted - actual[:, None])
+    sums = np.zeros((2, predicted.shape[1], len(metrics)))
+    for slot, metric in enumerate(metrics):
+        weights = n_rows * (actual != 0) if metric == "mape" else n_rows
+        within = scatter if metric in SQUARED_METRICS else 0
+        sums[0, :, slot] = weights @ _losses(metric, misses, actual[:, None]) + within
+        sums[1, :, slot] = weights.sum()
+    return sums
+
+
+def mean_losses(metrics: Sequence[str], totals: np.ndarray) -> np.ndarray:
+    """Turn the sum of all `total_losses` into each stage's metrics."""
+    losses, weights = totals
     means = losses / np.where(weights > 0, weights, np.nan)
     return np.where(np.array(metrics) == "rmse", np.sqrt(means), means)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol, runtime_checkable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rooftree.learning.cells import FoldedRows, FoldTotals, spread
-from rooftree.learning.features import FeatureSet
+from rooftree.learning.features import FEATURES, FeatureSet
 from rooftree.workspace import pin
 
 
@@ -49,3 +52,21 @@ class Learner(Protocol):
 
     def fit_folds(self, data: TrainingData) -> FoldPredictors:
         """Fit one model per fold, each on the rows outside that fold."""
+
+
+def predict_by_fold(
+    predictors: Mapping[int, Callable[[pa.StructArray], np.ndarray]], wanted: Column | None
+) -> Column:
+    """Give an array with each fold's prediction, which is NaN for folds outside `wanted`."""
+
+    @F.arrow_udf("array<double>")
+    def each_fold(vectors: pa.Array, asked: pa.Array) -> pa.Array:
+        cells, folds = asked.value_parent_indices().to_numpy(), asked.flatten().to_numpy()
+        predictions = np.full((len(vectors), len(predictors)), np.nan)
+        for slot, (fold, predict) in enumerate(predictors.items()):
+            chosen = cells[folds == fold]
+            predictions[chosen, slot] = predict(vectors.take(chosen))
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(predictors)
+        return pa.ListArray.from_arrays(offsets, predictions.ravel())
+
+    return each_fold(FEATURES, F.lit(list(predictors)) if wanted is None else wanted)

@@ -1,17 +1,15 @@
-"""The trees of a fitted MLlib ensemble as plain arrays.
+"""Fitted trees as plain arrays.
 
 In this form they are small enough to save and to send to tasks, and any number of them can be
-applied one after the other. An MLlib model can only be applied as a whole.
+applied one after the other.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel
 
 # What stands for a missing feature. It is below all others, so that a split can set it apart.
 MISSING = -1e300
@@ -19,31 +17,13 @@ MISSING = -1e300
 # A tree is complete, and node n has the children 2n + 1 and 2n + 2. A node that does not split
 # sends everything to the left.
 _NODE = np.dtype([("feature", np.int32), ("threshold", np.float64), ("value", np.float64)])
-_LINE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S*)\})\)|Predict: (\S+)")
 
 
-def read_trees(model: GBTRegressionModel, depth: int) -> np.ndarray:
-    """Give one row of nodes per tree, for inputs whose categorical features are all 0."""
-    trees = np.zeros((model.getNumTrees, 2 ** (depth + 1) - 1), _NODE)
-    trees["threshold"] = np.inf
-    lines = _LINE.finditer(model.toDebugString)
-
-    def read(tree: np.ndarray, node: int) -> None:
-        feature, threshold, categories, value = next(lines).groups()
-        if value:
-            while node < len(tree):
-                tree["value"][node], node = float(value), 2 * node + 1
-            return
-        if threshold:
-            tree[node] = int(feature), float(threshold), 0
-        elif "0.0" not in categories.split(","):
-            tree["threshold"][node] = -np.inf
-        read(tree, 2 * node + 1)
-        read(tree, 2 * node + 2)
-
-    for tree in trees:
-        read(tree, 0)
-    return trees
+def unsplit_tree(depth: int) -> np.ndarray:
+    """Give the nodes of a tree in which none splits yet."""
+    tree = np.zeros(2 ** (depth + 1) - 1, _NODE)
+    tree["threshold"] = np.inf
+    return tree
 
 
 def feature_values(used: np.ndarray, vectors: pa.StructArray) -> np.ndarray:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD, SparkContext
 from pyspark.sql import SparkSession
 
 from rooftree.workspace import new_folder
@@ -53,6 +54,20 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def scratch_checkpoint(rdd: RDD) -> Callable[[], None]:
+    """Have the next job checkpoint a new RDD, and give a function that removes those files."""
+    if rdd.isCheckpointed():
+        raise ValueError("this RDD already has a checkpoint")
+    rdd.checkpoint()
+
+    def remove() -> None:
+        if written := rdd.getCheckpointFile():
+            file_system, path = _resolve(rdd.context, written)
+            file_system.delete(path, True)
+
+    return remove
+
+
 def entry_names(spark: SparkSession, location: str) -> list[str]:
     """List what a folder holds. A file lists itself, and a path that does not exist nothing."""
     file_system, path = _resolve(spark, location)
@@ -61,6 +76,6 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple:
+def _resolve(spark: SparkSession | SparkContext, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -161,6 +161,19 @@ def test_without_a_holdout_every_tree_is_kept(spark, table):
     assert predictions.to_numpy() == pytest.approx(cell_means.to_numpy(), abs=0.01)
 
 
+def test_all_folds_share_the_jobs_of_each_tree(spark, table):
+    def count_jobs(n_trees):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{n_trees} trees")
+        try:
+            cross_validate(df, "y", "id", BoostedTrees(depth=3, max_trees=n_trees), KFold(5))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_trees} trees"))
+
+    df = spark.createDataFrame(table)
+    assert 0 < count_jobs(7) - count_jobs(1) < 2 * 6 * 3
+
+
 @pytest.mark.parametrize(
     "wrong", [{"depth": 0}, {"depth": 9}, {"learning_rate": 0}, {"patience": 0}, {"watch": ["r2"]}]
 )
