@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor, Regressor
 
 from rooftree.learning.boosting import BoostedTrees
+from rooftree.learning.forest import MAX_FOREST_DEPTH, RandomForest
 from rooftree.learning.mllib import MLlibRegressor
 from rooftree.learning.training import Learner
 
@@ -29,7 +30,10 @@ def random_forest(
     """Make a forest whose trees each learn from a resample of single rows, with all features.
 
     Each feature offers at most `max_bins` - 1 thresholds. Raise that to tell more codes apart.
+    Depths that `RandomForest` does not offer are left to MLlib, which is far slower on many rows.
     """
+    if 1 <= depth <= MAX_FOREST_DEPTH:
+        return RandomForest(n_trees, depth, max_bins, seed)
     forest = RandomForestRegressor(
         numTrees=n_trees, featureSubsetStrategy="all", maxDepth=depth, maxBins=max_bins, seed=seed
     )
