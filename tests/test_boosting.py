@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.learning.boosting import BoostedTrees
+from rooftree.learning.cells import FoldedRows
 from rooftree.learning.curves import follow_patience
-from rooftree.learning.validation import cross_validate
+from rooftree.learning.features import ColumnFeatures
+from rooftree.learning.validation import Experiment, cross_validate
+from rooftree.operators.lookup import Lookup
 from rooftree.operators.splits import Holdout, KFold, NoHoldout
 
 FEATURES = ["a", "b", "c", "a_again", "a_is_two"]
@@ -110,6 +113,21 @@ def test_stopping_on_percentage_error(spark, table):
         assert (best[fold].mape, best[fold].huber_09) == pytest.approx((min(curve), huber))
 
 
+def test_row_metrics_broadcast_no_predictions(spark, table, monkeypatch):
+    sizes, attach = [], Lookup.attach
+
+    def record(lookup, *arguments):
+        sizes.append(lookup.n_bytes)
+        return attach(lookup, *arguments)
+
+    folded = FoldedRows.of(spark.createDataFrame(table), FEATURES, "y", "id", KFold(2))
+    monkeypatch.setattr(Lookup, "attach", record)
+    settings = replace(SETTINGS, max_trees=2, watch=["mape"])
+    fitted = Experiment(folded, ColumnFeatures(FEATURES)).run(settings)
+    assert sum(sizes) == 0
+    assert fitted.curves().where("mape > 0").count() == 4
+
+
 @pytest.mark.parametrize(
     ("curves", "expected"),
     [
