@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rooftree.learning import forest
+from rooftree.learning import cells, forest
 from rooftree.learning.presets import random_forest
 from rooftree.learning.validation import cross_validate
 from rooftree.operators.splits import Holdout
@@ -27,3 +28,13 @@ def test_each_tree_draws_single_rows_and_is_grown_on_their_cells(spark, monkeypa
     assert drawn.std(axis=0).mean() == pytest.approx(np.sqrt(4000 * 3 / 16), rel=0.25)
     assert fitted.ensemble.transform(rows).where("abs(prediction - x * 10) < 1e-9").count() == 5000
     assert fitted.importances().collect() == [("x", 1, 1)]
+
+
+def test_the_rows_of_one_large_cell_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_LABELS_PER_TASK", 100_000)
+    rows = spark.range(600_000).selectExpr("id", "if(id < 10, id, NULL) AS x", "1D AS y")
+    pieces = cells.FoldedRows.of(rows, ["x"], "y", "id", Holdout()).cells_with_labels(1)
+    sizes = pieces.select(F.spark_partition_id().alias("task"), F.size(cells.PARTS).alias("n"))
+    found = sizes.toPandas()
+    assert found["n"].sum() == 600_000 and found["n"].max() < 11_000
+    assert found.groupby("task")["n"].sum().max() < 200_000
