@@ -90,7 +90,7 @@ class Grid:
 
     def side_totals(self, totals: np.ndarray) -> np.ndarray:
         """Turn a row of totals per slot into a row of totals on the listed side of each split."""
-        running = np.zeros((len(totals), len(self.members) + 1))
+        running = np.zeros((len(totals), len(self.members) + 1), totals.dtype)
         totals.take(self.members, axis=1).cumsum(axis=1, out=running[:, 1:])
         return running.take(self.splits["end"], axis=1) - running.take(self.splits["start"], axis=1)
 

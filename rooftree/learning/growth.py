@@ -2,6 +2,7 @@
 
 The tasks add up their cells' weights and labels by node and slot. Only these totals, whose size
 does not depend on the number of rows, reach the application, which picks each node's split.
+A total is one complex number, weight + label sum * 1j, so that one pass adds up both parts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from rooftree.learning.grid import Grid
 from rooftree.learning.trees import unsplit_tree
 
 _MAX_TOTALS_BYTES = 16 << 20
+# The totals of this many splits stay in the processor's cache while they are compared.
+_SPLITS_AT_ONCE = 20_000
 # Gains closer than this share differ only by rounding. The first feature and threshold then win.
 _TIE = 1e-9
 
@@ -40,12 +43,19 @@ class Routes(NamedTuple):
 
     def follow(self, slots: np.ndarray) -> np.ndarray:
         """Give the node that each cell ends in, counted from the left of the lowest level."""
-        goes_right, n_cells = np.unpackbits(self.bits, axis=1), slots.shape[1]
-        nodes, cells, starts = np.zeros(n_cells, int), np.arange(n_cells), self.axes * n_cells
-        for _ in range(len(self.axes).bit_length()):
-            own = slots.take(starts.take(nodes) + cells)
-            nodes += nodes + (goes_right.take(nodes * goes_right.shape[1] + own) + 1)
-        return nodes - len(self.axes)
+        n_nodes, n_cells = len(self.axes), slots.shape[1]
+        if not n_nodes:
+            return np.zeros(n_cells, int)
+        children = np.unpackbits(self.bits, axis=1) + np.arange(1, 2 * n_nodes, 2)[:, None]
+        inner = children[: n_nodes // 2]
+        rows, starts = inner * children.shape[1], (self.axes * n_cells).take(inner)
+        places, cells = slots[self.axes[0]].astype(int), np.arange(n_cells)
+        for _ in range(n_nodes.bit_length() - 1):
+            own = starts.take(places)
+            own += cells
+            places = rows.take(places)
+            places += slots.take(own)
+        return (children - n_nodes).take(places)
 
 
 class Tree(NamedTuple):
@@ -78,20 +88,20 @@ def grow_trees(examples: RDD, grids: Mapping[int, Grid], depth: int) -> dict[int
 
 def _node_totals(asked: Mapping[int, tuple], block: tuple[int, Examples]) -> Iterator[tuple]:
     """Total the root, or the lighter child of each node. The other has the rest of its parent."""
-    key, (slots, *figures) = block
+    key, examples = block
     if key in asked:
         routes, is_counted, starts = asked[key]
-        nodes, n_nodes = routes.follow(slots), is_counted.sum()
+        nodes = routes.follow(examples[0])
         if len(routes.axes):
             cells = np.flatnonzero(is_counted.take(nodes))
-            slots, nodes, *figures = (own.take(cells, axis=-1) for own in (slots, nodes, *figures))
-        parents, figures = nodes >> 1, np.array(figures, float)
-        totals = np.zeros((2, n_nodes, starts[-1]))
-        for own, start, end in zip(slots, starts, starts[1:]):
-            places = parents * (end - start) + own
-            for total, figure in zip(totals[:, :, start:end], figures):
-                total[:] = np.bincount(places, figure, total.size).reshape(total.shape)
-        yield key, totals
+            nodes, *examples = (own.take(cells, axis=-1) for own in (nodes, *examples))
+        slots, weights, sums = examples
+        figures, rows = np.empty(len(nodes), complex), (nodes >> 1) * starts[-1]
+        figures.real, figures.imag = weights, sums
+        totals = np.zeros(is_counted.sum() * starts[-1], complex)
+        for own, start in zip(slots, starts):
+            np.add.at(totals[start:], rows + own, figures)
+        yield key, totals.reshape(-1, starts[-1])
 
 
 class _GrowingTree:
@@ -107,32 +117,48 @@ class _GrowingTree:
         """Split each node of the lowest level where that removes the most squared error."""
         grid, first = self._grid, len(self.routes.axes)
         if first:
-            counted, totals = totals, (self._totals - totals).repeat(2, axis=1)
-            totals[:, self.is_counted] = counted
-            totals[1] *= totals[0] > 0
+            rest = self._totals - totals
+            rest.imag *= rest.real > 0
+            counted, totals = totals, rest.repeat(2, axis=0)
+            totals[self.is_counted] = counted
         self._totals = totals
-        weight, total = totals[:, :, : grid.starts[1]].sum(axis=2)
-        mean = total / np.maximum(weight, 1)
-        inside = grid.side_totals(totals[0])
-        excess = grid.side_totals(totals[1] - mean[:, None] * totals[0])
-        pairs = inside * (weight[:, None] - inside)
-        pairs[pairs == 0] = np.inf
-        gains = excess**2 / pairs
-        choices = (gains >= gains.max(axis=1, keepdims=True) * (1 - _TIE)).argmax(axis=1)
+        whole, centred = totals[:, : grid.starts[1]].sum(axis=1), totals.copy()
+        weight, mean = whole.real, whole.imag / np.maximum(whole.real, 1)
+        centred.imag -= mean[:, None] * totals.real
+        choices, gains, sides = _best_splits(grid, centred, weight)
+
+        parted = np.flatnonzero(gains > (_TIE * mean) ** 2)
+        splits, own, step = grid.splits[choices[parted]], sides.real[parted], sides.imag[parted]
+        for field in ("feature", "threshold"):
+            self.nodes[field][first + parted] = splits[field]
+        self.nodes["value"][first + parted] = 0
+        self.gains[first + parted] = (gains * weight)[parted]
+        values, sizes = np.zeros((2, first + 1, 2))
+        values[:, 0], sizes[:, 0] = mean, weight
+        listed, others = (splits["threshold"] >= 0).astype(int), weight[parted] - own
+        values[parted, listed], sizes[parted, listed] = mean[parted] + step / own, own
+        values[parted, 1 - listed], sizes[parted, 1 - listed] = mean[parted] - step / others, others
+        self.nodes["value"][2 * first + 1 : 4 * first + 3] = values.ravel()
+        self.is_counted = (sizes.argmin(axis=1, keepdims=True) == [0, 1]).ravel()
 
         axes = np.zeros(first + 1, int)
         goes_right = np.zeros((first + 1, grid.longest_axis), bool)
-        values, sizes = (np.column_stack([each, np.zeros(first + 1)]) for each in (mean, weight))
-        for no, best in enumerate(choices):
-            if gains[no, best] > (_TIE * mean[no]) ** 2:
-                split, own, step = grid.splits[best], inside[no, best], excess[no, best]
-                self.nodes[first + no] = split["feature"], split["threshold"], 0
-                self.gains[first + no] = gains[no, best] * weight[no]
-                axes[no], goes_right[no] = split["axis"], grid.goes_right(split)
-                order, rest = 1 if split["threshold"] < 0 else -1, weight[no] - own
-                values[no, ::order] = mean[no] + step / own, mean[no] - step / rest
-                sizes[no, ::order] = own, rest
-        self.nodes["value"][2 * first + 1 : 4 * first + 3] = values.ravel()
-        self.is_counted = (sizes.argmin(axis=1, keepdims=True) == [0, 1]).ravel()
+        axes[parted] = splits["axis"]
+        for no, split in zip(parted, splits):
+            goes_right[no] = grid.goes_right(split)
         bits = np.vstack([self.routes.bits, np.packbits(goes_right, axis=1)])
         self.routes = Routes(np.append(self.routes.axes, axes), bits)
+
+
+def _best_splits(grid: Grid, centred: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+    """Give each node's best split, its gain per row, and the total on its listed side."""
+    found, n_at_once = [], max(1, _SPLITS_AT_ONCE // len(grid.splits))
+    for start in range(0, len(weight), n_at_once):
+        sides = grid.side_totals(centred[start : start + n_at_once])
+        pairs = sides.real * (weight[start : start + n_at_once, None] - sides.real)
+        pairs[pairs == 0] = np.inf
+        gains = sides.imag**2 / pairs
+        choices = (gains >= gains.max(axis=1, keepdims=True) * (1 - _TIE)).argmax(axis=1)
+        best = np.arange(len(choices)), choices
+        found.append((choices, gains[best], sides[best]))
+    return list(map(np.concatenate, zip(*found)))

@@ -52,3 +52,18 @@ def test_tasks_talk_to_their_executor_without_delay(spark):
     counted = spark.sparkContext.parallelize(range(2), 2).map(count_connections)
     delayed, prompt = blocks.sum_by_key(counted, n_bytes=16)[0]
     assert (delayed == 0 and prompt >= 2) == hasattr(socket, "TCP_QUICKACK")
+
+
+def test_one_array_totals_weights_and_labels(spark, monkeypatch):
+    found = []
+
+    def record(arrays, n_bytes):
+        found.append(blocks.sum_by_key(arrays, n_bytes))
+        return found[-1]
+
+    monkeypatch.setattr(growth, "sum_by_key", record)
+    block = np.array([[0, 1, 1]], np.uint8), np.array([1, 2, 3]), np.array([4.0, 2.0, 3.0])
+    examples = spark.sparkContext.parallelize([(0, block)] * 2, 2)
+    tree = growth.grow_trees(examples, {0: grid.Grid({0: np.array([0.5])}, [])}, depth=1)[0]
+    assert found[0][0].tolist() == [[2 + 8j, 10 + 10j]]
+    assert tree.predict(block[0]) == pytest.approx([4, 1, 1])
