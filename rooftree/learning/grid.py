@@ -28,6 +28,8 @@ _LEVELS = "_levels"
 _MAX_COUNTED_VALUES = 1 << 16
 # A column whose levels and features make a larger table than this is not used as an axis.
 _MAX_TABLE_SIZE = 1 << 21
+# An axis takes a pass over all cells, so saving one is worth this many more slots.
+_SLOTS_PER_AXIS = 64
 # One side of a split is `members[start:end]`: the side that the value 0 is not on.
 _SPLIT = np.dtype(
     [("feature", int), ("threshold", float), ("axis", int), ("start", int), ("end", int)]
@@ -66,7 +68,8 @@ class Grid:
         for no, (features, hashes, values) in enumerate(tables):
             rows = zip(features.tolist(), values)
             own = {f: (len(levels), row) for f, row in rows if f in thresholds and f not in by_slot}
-            if own and len(hashes) <= sum(len(thresholds[f]) + 1 for f in own):
+            apart = sum(len(thresholds[f]) + 1 + _SLOTS_PER_AXIS for f in own)
+            if own and len(hashes) + _SLOTS_PER_AXIS <= apart:
                 levels[no] = hashes
                 by_slot.update(own)
         binned = {f: cuts for f, cuts in sorted(thresholds.items()) if f not in by_slot}

@@ -67,3 +67,8 @@ def test_one_array_totals_weights_and_labels(spark, monkeypatch):
     tree = growth.grow_trees(examples, {0: grid.Grid({0: np.array([0.5])}, [])}, depth=1)[0]
     assert found[0][0].tolist() == [[2 + 8j, 10 + 10j]]
     assert tree.predict(block[0]) == pytest.approx([4, 1, 1])
+
+
+def test_a_few_flags_of_one_column_share_an_axis():
+    flags = np.arange(3), np.arange(9), np.eye(3, 9)
+    assert list(grid.Grid(dict.fromkeys(range(3), np.array([0.5])), [flags]).starts) == [0, 9]
