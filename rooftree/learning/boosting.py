@@ -45,7 +45,7 @@ log = logging.getLogger(__name__)
 MAX_DEPTH = 8
 MAX_STAGE_TREES = 20
 # A task with fewer cells than this, over all models, takes longer to start than to run.
-_MIN_CELLS_PER_TASK = 160_000
+_MIN_CELLS_PER_TASK = 50_000
 _MAX_SLOTS_PER_TASK = 16_000_000
 _LABEL = "_label"
 
@@ -209,7 +209,13 @@ def _residuals(
     n_cells, cores = data.folded.cells.n_rows, examples.context.defaultParallelism
     to_use_cores = min(cores, n_cells * len(fits) // _MIN_CELLS_PER_TASK)
     to_bound_tasks = math.ceil(n_cells * sum(len(own.starts) for own in axes) / _MAX_SLOTS_PER_TASK)
-    return examples.coalesce(max(2, to_use_cores, to_bound_tasks)).mapPartitions(join)
+    n_tasks = _even_tasks(data.n_partitions, max(2, to_use_cores, to_bound_tasks))
+    return examples.coalesce(n_tasks).mapPartitions(join)
+
+
+def _even_tasks(n_partitions: int, at_least: int) -> int:
+    """Give a number of tasks at which none gets more partitions than its share of `at_least`."""
+    return math.ceil(n_partitions / max(1, n_partitions // at_least))
 
 
 def _subtract(trees: Mapping[int, Tree], rate: float, block: tuple[int, Examples]) -> Iterator:

@@ -69,6 +69,15 @@ def test_one_array_totals_weights_and_labels(spark, monkeypatch):
     assert tree.predict(block[0]) == pytest.approx([4, 1, 1])
 
 
+def test_the_tasks_of_one_model_are_evenly_loaded(spark, grown, monkeypatch):
+    monkeypatch.setattr(cells, "_MAX_VALUES_PER_TASK", 1000)
+    monkeypatch.setattr(boosting, "_MAX_SLOTS_PER_TASK", 3000)
+    rows = spark.range(4000).selectExpr("id", "id AS x", "id % 9 AS y")
+    cross_validate(rows, "y", "id", BoostedTrees(depth=1, max_trees=1), Holdout())
+    sizes = [task[0] for task in grown[0]]
+    assert sum(sizes) == 3200 and max(sizes) < 1.3 * min(sizes)
+
+
 def test_a_few_flags_of_one_column_share_an_axis():
     flags = np.arange(3), np.arange(9), np.eye(3, 9)
     assert list(grid.Grid(dict.fromkeys(range(3), np.array([0.5])), [flags]).starts) == [0, 9]
