@@ -24,21 +24,18 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.columns import column
 from rooftree.learning.blocks import CachedBlocks, map_batches, sum_by_key
-from rooftree.learning.cells import WEIGHT, Parts, outside_folds
+from rooftree.learning.cells import Parts
 from rooftree.learning.curves import (
     METRICS,
     SQUARED_METRICS,
-    add_up,
     follow_patience,
     mean_losses,
     total_losses,
 )
-from rooftree.learning.features import FEATURES
 from rooftree.learning.grid import Axes, learn_grids, with_levels
 from rooftree.learning.growth import Examples, Tree, examples_of, grow_trees
 from rooftree.learning.training import TrainingData, predict_by_fold
-from rooftree.learning.trees import leaves, split_gains
-from rooftree.workspace import concurrently
+from rooftree.learning.trees import leaves
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +44,6 @@ MAX_STAGE_TREES = 20
 # A task with fewer cells than this, over all models, takes longer to start than to run.
 _MIN_CELLS_PER_TASK = 50_000
 _MAX_SLOTS_PER_TASK = 16_000_000
-_LABEL = "_label"
 
 
 class _Fit(NamedTuple):
@@ -128,7 +124,7 @@ class BoostedTrees:
                 stage.append(grow_trees(residuals.rdd, growing, self.depth))
                 residuals.update(partial(_subtract, stage[-1], self.learning_rate))
                 for no, tree in stage[-1].items():
-                    trees[no].append(tree.nodes)
+                    trees[no].append(tree)
                 n_grown += 1
                 # Before this, some model is sure to go on, and the others share its jobs.
                 earliest_end = max(min(ends[no], best[no] + self.patience) for no in growing)
@@ -142,7 +138,7 @@ class BoostedTrees:
                         ends[no] = stop or ends[no]
                 stage = []
         return [
-            Booster(bases[no], self.learning_rate, np.stack(trees[no][:end]), curves[no][:end], at)
+            Booster.of(bases[no], self.learning_rate, trees[no][:end], curves[no][:end], at)
             for no, (end, at) in enumerate(zip(ends, best))
         ]
 
@@ -232,13 +228,27 @@ def as_points(rows: DataFrame, label: str, stages: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Booster:
-    """One fold's trees up to the stop, with a row of held-out metrics for each."""
+    """One fold's trees up to the stop, with a row of held-out metrics for each.
+
+    `gains` has the squared error that each feature's splits remove, up to the best iteration.
+    """
 
     base: float
     learning_rate: float
     trees: np.ndarray
     curve: np.ndarray
     best_iteration: int
+    gains: np.ndarray | None = None
+
+    @classmethod
+    def of(
+        cls, base: float, rate: float, trees: Sequence[Tree], curve: np.ndarray, best: int
+    ) -> Booster:
+        """Keep what predictions and reports need of the grown trees."""
+        nodes = np.stack([tree.nodes for tree in trees])
+        by_node = np.concatenate([tree.gains for tree in trees[:best]])
+        gains = np.bincount(nodes[:best]["feature"].ravel(), by_node)
+        return cls(base, rate, nodes, curve, best, gains)
 
     def predict(self, vectors: pa.StructArray) -> np.ndarray:
         """Predict sparse feature vectors as of the best iteration."""
@@ -247,17 +257,10 @@ class Booster:
             scores += self.learning_rate * tree["value"].take(nodes)
         return scores
 
-    def importances(self, examples: DataFrame) -> dict[int, float]:
-        """Give each used feature's share of the error reduction on the weighted cells."""
-        trees = self.trees[: self.best_iteration]
-
-        def leaf_weights(batch: pa.RecordBatch) -> np.ndarray:
-            weights, reached = batch[WEIGHT].to_numpy(), leaves(trees, batch[FEATURES])
-            return np.array([np.bincount(nodes, weights, trees.shape[1]) for nodes in reached])
-
-        weights = add_up(examples.select(FEATURES, WEIGHT), leaf_weights, trees.shape)
-        gains = np.bincount(trees["feature"].ravel(), split_gains(trees, weights).ravel())
-        return {int(no): float(gains[no] / gains.sum()) for no in np.flatnonzero(gains)}
+    def importances(self) -> dict[int, float]:
+        """Give each used feature's share of the error reduction."""
+        total = self.gains.sum()
+        return {int(no): float(self.gains[no] / total) for no in np.flatnonzero(self.gains)}
 
 
 @dataclass(frozen=True)
@@ -275,8 +278,4 @@ class BoostedModels:
 
     def importances(self, data: TrainingData) -> list[dict[int, float]]:
         """Give each model's shares of the error reduction; none for a model without splits."""
-        steps = [
-            partial(booster.importances, outside_folds(data.cells, [fold], _LABEL))
-            for fold, booster in zip(self.folds, self.boosters)
-        ]
-        return concurrently(data.cells.sparkSession, steps)
+        return [booster.importances() for booster in self.boosters]

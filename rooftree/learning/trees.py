@@ -49,16 +49,3 @@ def leaves(trees: np.ndarray, vectors: pa.StructArray) -> Iterator[np.ndarray]:
             goes_right = dense.take(starts.take(nodes) + rows) > tree["threshold"].take(nodes)
             nodes = 2 * nodes + 1 + goes_right
         yield nodes
-
-
-def split_gains(trees: np.ndarray, leaf_weights: np.ndarray) -> np.ndarray:
-    """Give the squared error that each node's split removes, from the weight in each leaf."""
-    weights, means, gains = leaf_weights.copy(), trees["value"].copy(), np.zeros(trees.shape)
-    for node in reversed(range(trees.shape[1] // 2)):
-        left, right = 2 * node + 1, 2 * node + 2
-        weights[:, node] = weights[:, left] + weights[:, right]
-        share = weights[:, right] / np.maximum(weights[:, node], 1)
-        step = means[:, right] - means[:, left]
-        means[:, node] = means[:, left] + share * step
-        gains[:, node] = weights[:, left] * share * step**2
-    return gains

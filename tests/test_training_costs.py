@@ -78,6 +78,13 @@ def test_the_tasks_of_one_model_are_evenly_loaded(spark, grown, monkeypatch):
     assert sum(sizes) == 3200 and max(sizes) < 1.3 * min(sizes)
 
 
+def test_importances_need_no_further_pass_over_the_cells(spark):
+    rows = spark.range(400).selectExpr("id", "id % 2 AS a", "id div 2 % 2 AS b", "3 * a + b AS y")
+    fitted = cross_validate(rows, "y", "id", BoostedTrees(depth=2, max_trees=3), KFold(2))
+    (member,) = fitted.ensemble.members
+    assert member.models.importances(data=None) == [pytest.approx({0: 0.9, 1: 0.1})] * 2
+
+
 def test_a_few_flags_of_one_column_share_an_axis():
     flags = np.arange(3), np.arange(9), np.eye(3, 9)
     assert list(grid.Grid(dict.fromkeys(range(3), np.array([0.5])), [flags]).starts) == [0, 9]
