@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions import aggregates
-from rooftree.functions.columns import null_non_finite
+from rooftree.functions.columns import column, null_non_finite
 from rooftree.learning.boosting import BoostedModels, as_points
 from rooftree.learning.cells import PARTS, WEIGHT, FoldedRows, outside_folds
 from rooftree.learning.curves import measure_stages
@@ -22,7 +22,6 @@ from rooftree.learning.presets import ModelChoice, learner_for
 from rooftree.learning.training import FoldPredictors, TrainingData
 from rooftree.operators.lookup import Lookup
 from rooftree.operators.ordering import number_rows
-from rooftree.operators.relational import align_columns
 from rooftree.operators.scalers import SCALERS
 from rooftree.operators.splits import FOLD, KFold, Split
 from rooftree.workspace import concurrently, small_table
@@ -145,9 +144,14 @@ class Validation:
 
     def held_out_predictions(self) -> DataFrame:
         """Give the held-out rows, each with the `prediction` of the model that did not see it."""
-        keys = [*self.folded.input_cols, FOLD]
-        predictions = align_columns(self._held_out_parts(), [*keys, PREDICTION])
-        return Lookup.of(predictions, keys, match_nulls=True).attach(self.folded.rows, "inner")
+        keys, folds = self.folded.input_cols, list(self.totals)
+        # One entry per cell: repeating its inputs for every fold would multiply the broadcast.
+        each = F.array(*(F.max(F.when(F.col(FOLD) == fold, F.col(PREDICTION))) for fold in folds))
+        cells = self._held_out_parts().groupBy(*map(column, keys)).agg(each.alias("_each"))
+        held_out = self.folded.rows.where(F.col(FOLD).isin(folds))
+        rows = Lookup.of(cells, keys, match_nulls=True).attach(held_out, "inner")
+        slot = _by_fold({fold: slot for slot, fold in enumerate(folds)})
+        return rows.withColumn(PREDICTION, F.col("_each")[slot]).drop("_each")
 
     def fold_predictions(self) -> DataFrame:
         """Give every model's `prediction` for every row, marked `is_validation` if held out."""

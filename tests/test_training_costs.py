@@ -85,6 +85,21 @@ def test_importances_need_no_further_pass_over_the_cells(spark):
     assert member.models.importances(data=None) == [pytest.approx({0: 0.9, 1: 0.1})] * 2
 
 
+def test_held_out_rows_look_up_one_entry_per_cell(rows, monkeypatch):
+    model = BoostedTrees(depth=2, max_trees=2, watch=["mape"])
+    fitted = cross_validate(rows, "y", "id", model, KFold(5))
+    expected = fitted.fold_predictions().where("is_validation").drop("is_validation").collect()
+    sizes, attach = [], Lookup.attach
+
+    def record(lookup, *arguments):
+        sizes.append(lookup.table.count())
+        return attach(lookup, *arguments)
+
+    monkeypatch.setattr(Lookup, "attach", record)
+    assert sorted(fitted.held_out_predictions().collect()) == sorted(expected)
+    assert sizes == [7 * 4]
+
+
 def test_a_few_flags_of_one_column_share_an_axis():
     flags = np.arange(3), np.arange(9), np.eye(3, 9)
     assert list(grid.Grid(dict.fromkeys(range(3), np.array([0.5])), [flags]).starts) == [0, 9]
