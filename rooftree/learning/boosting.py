@@ -11,7 +11,7 @@ import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -32,10 +32,11 @@ from rooftree.learning.curves import (
     mean_losses,
     total_losses,
 )
-from rooftree.learning.grid import Axes, learn_grids, with_levels
+from rooftree.learning.grid import Axes, Grid, learn_grids, with_levels
 from rooftree.learning.growth import Examples, Tree, examples_of, grow_trees
-from rooftree.learning.training import TrainingData, predict_by_fold
+from rooftree.learning.training import DataByFold, TrainingData, predict_by_fold
 from rooftree.learning.trees import leaves
+from rooftree.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +48,22 @@ _MAX_SLOTS_PER_TASK = 16_000_000
 
 
 class _Fit(NamedTuple):
-    """The folds that one model does not learn from, the one it stops on, and its most trees."""
+    """The folds that a model leaves out, its own first; the one it stops on; its most trees."""
 
     left_out: Sequence[int]
     watched: int | None
     max_trees: int
 
 
+class _Start(NamedTuple):
+    """What tasks need to lay out a model's cells: its number, fit, axes and first guess."""
+
+    no: int
+    fit: _Fit
+    axes: Axes
+    base: float
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Squared-error boosting.
@@ -91,7 +101,7 @@ class BoostedTrees:
         """All recorded metrics, the watched ones first."""
         return list(dict.fromkeys([*self.watch, *self.track]))
 
-    def fit_folds(self, data: TrainingData) -> BoostedModels:
+    def fit_folds(self, data: TrainingData | DataByFold) -> BoostedModels:
         """Fit one model per fold, all in step, each on the rows outside that fold."""
         folds = data.folded.folds
         if self.nested:
@@ -108,19 +118,27 @@ class BoostedTrees:
         log.info("%s kept %s trees", self, [booster.best_iteration for booster in boosters])
         return BoostedModels(data.folds, self.metrics, boosters)
 
-    def _boost(self, data: TrainingData, fits: Sequence[_Fit]) -> list[Booster]:
-        grids = learn_grids(data, [fit.left_out for fit in fits], self.max_bins)
-        axes = [grid.axes for grid in grids]
+    def _boost(self, data: TrainingData | DataByFold, fits: Sequence[_Fit]) -> list[Booster]:
+        by_source = {}
+        for no, fit in enumerate(fits):
+            by_source.setdefault(data.of(fit.left_out[0]), {})[no] = fit
+        grids = self._grids(by_source)
         bases = [data.folded.totals_outside(fit.left_out)[1] for fit in fits]
+        sources = [
+            (source, [_Start(no, fit, grids[no].axes, bases[no]) for no, fit in own.items()])
+            for source, own in by_source.items()
+        ]
+        examples = [_residuals(*source, n_sources=len(sources)) for source in sources]
+        labels = [self._held_out(*source) for source in sources]
         trees, curves = [[] for _ in fits], [np.zeros((0, len(self.metrics))) for _ in fits]
         ends = [fit.max_trees for fit in fits]
         best = [1 if fit.watched else fit.max_trees for fit in fits]
         with (
-            CachedBlocks(_residuals(data, fits, axes, bases)) as residuals,
-            CachedBlocks(self._held_out(data, fits, axes, bases)) as held_out,
+            CachedBlocks(reduce(RDD.union, examples)) as residuals,
+            CachedBlocks(reduce(RDD.union, labels)) as held_out,
         ):
             n_grown, stage = 0, []
-            while growing := {no: grid for no, grid in enumerate(grids) if n_grown < ends[no]}:
+            while growing := {no: grid for no, grid in grids.items() if n_grown < ends[no]}:
                 stage.append(grow_trees(residuals.rdd, growing, self.depth))
                 residuals.update(partial(_subtract, stage[-1], self.learning_rate))
                 for no, tree in stage[-1].items():
@@ -142,23 +160,29 @@ class BoostedTrees:
             for no, (end, at) in enumerate(zip(ends, best))
         ]
 
-    def _held_out(
-        self, data: TrainingData, fits: Sequence[_Fit], axes: Sequence[Axes], bases: Sequence[float]
-    ) -> RDD:
+    def _grids(self, by_source: Mapping[TrainingData, Mapping[int, _Fit]]) -> dict[int, Grid]:
+        steps = [
+            partial(learn_grids, source, [fit.left_out for fit in own.values()], self.max_bins)
+            for source, own in by_source.items()
+        ]
+        found = concurrently(next(iter(by_source)).cells.sparkSession, steps)
+        return dict(pair for own in zip(by_source.values(), found) for pair in zip(*own))
+
+    def _held_out(self, data: TrainingData, starts: Sequence[_Start]) -> RDD:
         """Give the watched folds' cells, with the label of every row if a metric needs them."""
-        cells = data.cells
-        if any(fit.watched for fit in fits) and not set(self.metrics) <= set(SQUARED_METRICS):
+        cells, is_watched = data.cells, any(start.fit.watched for start in starts)
+        if is_watched and not set(self.metrics) <= set(SQUARED_METRICS):
             cells = data.features.sparse(data.folded.cells_with_labels(data.n_partitions))
 
         def blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
             parts = Parts.of(batch)
-            for no, fit in enumerate(fits):
+            for no, fit, axes, base in starts:
                 if fit.watched:
                     own = parts.inside(fit.watched)
                     present, n_parts = np.unique(own.cell, return_counts=True)
-                    slots = axes[no].slots(batch).take(present, axis=1)
+                    slots = axes.slots(batch).take(present, axis=1)
                     figures = n_parts, own.n_rows, own.mean, own.scatter.sum()
-                    yield no, (slots, figures, np.full(len(present), bases[no]), None)
+                    yield no, (slots, figures, np.full(len(present), base), None)
 
         return map_batches(with_levels(cells, data.folded.input_cols), blocks)
 
@@ -185,17 +209,15 @@ class BoostedTrees:
         return {no: mean_losses(metrics, own) for no, own in totals.items()}
 
 
-def _residuals(
-    data: TrainingData, fits: Sequence[_Fit], axes: Sequence[Axes], bases: Sequence[float]
-) -> RDD:
+def _residuals(data: TrainingData, starts: Sequence[_Start], n_sources: int) -> RDD:
     """Give each model's training cells, with what its first guess leaves of their labels."""
 
     def blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, Examples]]:
         parts = Parts.of(batch)
-        for no, fit in enumerate(fits):
+        for no, fit, axes, base in starts:
             own = parts.outside(fit.left_out)
-            totals = own._replace(mean=own.mean - bases[no]).per_cell(len(batch))
-            yield no, examples_of(axes[no].slots(batch), *totals)
+            totals = own._replace(mean=own.mean - base).per_cell(len(batch))
+            yield no, examples_of(axes.slots(batch), *totals)
 
     def join(blocks: Iterator[tuple[int, Examples]]) -> Iterator[tuple[int, Examples]]:
         for no, own in groupby(sorted(blocks, key=itemgetter(0)), itemgetter(0)):
@@ -203,8 +225,9 @@ def _residuals(
 
     examples = map_batches(with_levels(data.cells, data.folded.input_cols), blocks)
     n_cells, cores = data.folded.cells.n_rows, examples.context.defaultParallelism
-    to_use_cores = min(cores, n_cells * len(fits) // _MIN_CELLS_PER_TASK)
-    to_bound_tasks = math.ceil(n_cells * sum(len(own.starts) for own in axes) / _MAX_SLOTS_PER_TASK)
+    n_axes = sum(len(start.axes.starts) for start in starts)
+    to_use_cores = min(cores // n_sources, n_cells * len(starts) // _MIN_CELLS_PER_TASK)
+    to_bound_tasks = math.ceil(n_cells * n_axes / _MAX_SLOTS_PER_TASK)
     n_tasks = _even_tasks(data.n_partitions, max(2, to_use_cores, to_bound_tasks))
     return examples.coalesce(n_tasks).mapPartitions(join)
 
@@ -271,6 +294,11 @@ class BoostedModels:
     metrics: Sequence[str]
     boosters: Sequence[Booster]
 
+    def only(self, folds: Sequence[int]) -> BoostedModels:
+        """Keep the boosters of some folds."""
+        boosters = dict(zip(self.folds, self.boosters))
+        return BoostedModels(folds, self.metrics, [boosters[fold] for fold in folds])
+
     def predict(self, df: DataFrame, output: str, wanted: Column | None = None) -> DataFrame:
         """Add an array with one prediction per fold, which is NaN for folds outside `wanted`."""
         predictors = {fold: booster.predict for fold, booster in zip(self.folds, self.boosters)}

@@ -30,6 +30,24 @@ class TrainingData:
         self.cells = pin(features.sparse(narrow)).frame
         self.n_partitions = self.cells.rdd.getNumPartitions()
 
+    def of(self, fold: int) -> TrainingData:
+        """Give what a fold's model learns from, which here is the same for all."""
+        return self
+
+
+class DataByFold:
+    """The training data of folds that cut the same rows, but each have their own features."""
+
+    def __init__(self, parts: Sequence[TrainingData]) -> None:
+        self._parts = {fold: part for part in parts for fold in part.folds}
+        self.folded = parts[0].folded
+        self.totals = {fold: part.totals[fold] for fold, part in self._parts.items()}
+        self.folds = list(self.totals)
+
+    def of(self, fold: int) -> TrainingData:
+        """Give what a fold's model learns from."""
+        return self._parts[fold]
+
 
 class FoldPredictors(Protocol):
     """One fitted model for each of `folds`, all on the same features."""

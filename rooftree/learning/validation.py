@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from rooftree.functions import aggregates
 from rooftree.functions.columns import column, null_non_finite
-from rooftree.learning.boosting import BoostedModels, as_points
+from rooftree.learning.boosting import BoostedModels, BoostedTrees, as_points
 from rooftree.learning.cells import PARTS, WEIGHT, FoldedRows, outside_folds
 from rooftree.learning.curves import measure_stages
 from rooftree.learning.ensemble import PREDICTION, FoldEnsemble, Member
 from rooftree.learning.features import ColumnFeatures, FeatureSet, ScaledFeatures
 from rooftree.learning.presets import ModelChoice, learner_for
-from rooftree.learning.training import FoldPredictors, TrainingData
+from rooftree.learning.training import DataByFold, FoldPredictors, TrainingData
 from rooftree.operators.lookup import Lookup
 from rooftree.operators.ordering import number_rows
 from rooftree.operators.scalers import SCALERS
@@ -82,8 +82,11 @@ class Experiment:
             self._data = concurrently(self._spark, [partial(prepare, fold) for fold in totals])
 
     def run(self, model: ModelChoice) -> Validation:
-        """Fit the model once per fold."""
+        """Fit the model once per fold. Boosted folds share their jobs, whatever their features."""
         learner = learner_for(model)
+        if isinstance(learner, BoostedTrees):
+            models = learner.fit_folds(DataByFold(self._data))
+            return Validation(self._data, [models.only(data.folds) for data in self._data])
         steps = [partial(learner.fit_folds, data) for data in self._data]
         return Validation(self._data, concurrently(self._spark, steps))
 

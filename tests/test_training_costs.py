@@ -103,3 +103,10 @@ def test_held_out_rows_look_up_one_entry_per_cell(rows, monkeypatch):
 def test_a_few_flags_of_one_column_share_an_axis():
     flags = np.arange(3), np.arange(9), np.eye(3, 9)
     assert list(grid.Grid(dict.fromkeys(range(3), np.array([0.5])), [flags]).starts) == [0, 9]
+
+
+def test_folds_with_their_own_scalers_share_each_round(rows, grown):
+    cross_validate(rows, "y", "id", BoostedTrees(depth=2, max_trees=3), KFold(3), "minmax")
+    assert len(grown) == 3
+    assert {model for task in grown[0] for model in task} == {0, 1, 2}
+    assert max(size for task in grown[0] for size in task.values()) < 7 * 4
