@@ -110,3 +110,17 @@ def test_folds_with_their_own_scalers_share_each_round(rows, grown):
     assert len(grown) == 3
     assert {model for task in grown[0] for model in task} == {0, 1, 2}
     assert max(size for task in grown[0] for size in task.values()) < 7 * 4
+
+
+def test_nested_folds_with_their_own_features_learn_together_what_they_would_alone(rows, grown):
+    def fit_features(outside, weight_col):
+        return ScaledFeatures.learn(ColumnFeatures(["a", "b"]), "standard", outside, weight_col)
+
+    folded = FoldedRows.of(rows, ["a", "b"], "y", "id", KFold(3))
+    model = BoostedTrees(depth=2, max_trees=2, nested=True)
+    fitted = Experiment(folded, fit_features).run(model)
+    assert len(grown) == 2 + 2
+    for (fold, totals), member in zip(fitted.totals.items(), fitted.ensemble.members, strict=True):
+        (alone,) = model.fit_folds(TrainingData(folded, member.features, {fold: totals})).boosters
+        for field in ("feature", "threshold", "value"):
+            assert member.models.boosters[0].trees[field] == pytest.approx(alone.trees[field])
