@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,13 +247,13 @@ def scaled_submission(
     def submit(scaler: str) -> DataFrame:
         models = Experiment(folded, features, scaler).run("fast_boost").ensemble
         write_predictions(models, test, f"{folder}/{scaler}")
-        each = models.predict_each(test, mean_col=LABEL)
-        kept = [FOLD, KEY, PREDICTION]
-        shown = [
-            member.features.table(each.where(F.col(FOLD) == fold), kept, LABEL, scaled)
+        each = features.prepare(models.predict_each(test, mean_col=LABEL))
+        by_fold = [
+            [F.when(F.col(FOLD) == fold, F.expr(sql)) for _, sql in member.features.features]
             for fold, member in zip(models.folds, models.members, strict=True)
         ]
-        return reduce(DataFrame.union, shown).select(FOLD, KEY, *scaled, PREDICTION, LABEL)
+        shown = [F.coalesce(*values).alias(name) for name, *values in zip(scaled, *by_fold)]
+        return each.select(FOLD, KEY, *shown, PREDICTION, LABEL)
 
     results = concurrently(spark, [partial(submit, scaler) for scaler in scalers])
     return stack_tables(dict(zip(scalers, results)), "scaler")

@@ -124,3 +124,9 @@ def test_nested_folds_with_their_own_features_learn_together_what_they_would_alo
         (alone,) = model.fit_folds(TrainingData(folded, member.features, {fold: totals})).boosters
         for field in ("feature", "threshold", "value"):
             assert member.models.boosters[0].trees[field] == pytest.approx(alone.trees[field])
+
+
+def test_scaled_prices_scan_the_test_listings_once(spark, awkward_dir, brief_boosting, tmp_path):
+    brief_boosting.max_trees = 1
+    prices = submissions.scaled_submission(spark, awkward_dir, str(tmp_path), ["minmax"])
+    assert plan_of(prices).count("FileScan") == 1
