@@ -1,13 +1,17 @@
-"""Growing many squared-error trees at once, with one Spark job for each level of all of them.
+"""Growing many squared-error trees at once, with one Spark job for a level or two of all of them.
 
 The tasks add up their cells' weights and labels by node and slot. Only these totals, whose size
 does not depend on the number of rows, reach the application, which picks each node's split.
 A total is one complex number, weight + label sum * 1j, so that one pass adds up both parts.
+
+Where axes are few and short, the tasks add up by pairs of slots. Whichever split a node then takes,
+its children's totals are among these, so that one job settles two levels.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -17,9 +21,13 @@ from pyspark import RDD
 
 from rooftree.learning.blocks import sum_by_key
 from rooftree.learning.grid import Grid
+from rooftree.learning.tallies import PairTally, SlotTally, remainder
 from rooftree.learning.trees import unsplit_tree
 
 _MAX_TOTALS_BYTES = 16 << 20
+# Beyond these sizes, totals by pairs of slots take longer than the job that they save.
+_MAX_PAIR_BYTES = 8 << 20
+_MAX_PAIRED_AXES = 6
 # The totals of this many splits stay in the processor's cache while they are compared.
 _SPLITS_AT_ONCE = 20_000
 # Gains closer than this share differ only by rounding. The first feature and threshold then win.
@@ -73,55 +81,93 @@ class Tree(NamedTuple):
 def grow_trees(examples: RDD, grids: Mapping[int, Grid], depth: int) -> dict[int, Tree]:
     """Grow a tree for each key of `grids`, on the blocks of `Examples` that have this key."""
     tree_bytes = 16 * 2 ** max(depth - 2, 0) * max(grid.n_slots for grid in grids.values())
-    trees = {}
+    in_pairs, trees = _pairs_pay_off(grids.values(), depth), {}
     for keys in batched(grids, max(1, _MAX_TOTALS_BYTES // tree_bytes)):
-        growing = {key: _GrowingTree(grids[key], depth) for key in keys}
-        for level in range(depth):
-            asked = {no: (t.routes, t.is_counted, grids[no].starts) for no, t in growing.items()}
-            n_bytes = max(1, len(keys) * tree_bytes >> depth - 1 - level)
+        growing = {key: _GrowingTree(grids[key], depth, in_pairs) for key in keys}
+        while asked := {key: each.request() for key, each in growing.items() if not each.is_grown}:
+            n_bytes = sum(16 * math.prod(request.shape) for request in asked.values())
             found = sum_by_key(examples.flatMap(partial(_node_totals, asked)), n_bytes)
-            for key, each in growing.items():
-                each.split_level(found[key])
+            for key in asked:
+                growing[key].grow(found[key])
         trees |= {key: Tree(each.nodes, each.gains, each.routes) for key, each in growing.items()}
     return trees
 
 
-def _node_totals(asked: Mapping[int, tuple], block: tuple[int, Examples]) -> Iterator[tuple]:
-    """Total the root, or the lighter child of each node. The other has the rest of its parent."""
+def _pairs_pay_off(grids: Collection[Grid], depth: int) -> bool:
+    if depth < 2 or not all(2 <= len(grid.starts) - 1 <= _MAX_PAIRED_AXES for grid in grids):
+        return False
+    width = sum(PairTally(grid.starts).width for grid in grids)
+    return 16 * 4 ** ((depth - 1) // 2) * width <= _MAX_PAIR_BYTES
+
+
+class _Request(NamedTuple):
+    """The levels of a tree so far, which of the nodes below them to total, and by what."""
+
+    routes: Routes
+    is_counted: np.ndarray
+    tally: SlotTally | PairTally
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return int(self.is_counted.sum()), self.tally.width
+
+
+def _node_totals(asked: Mapping[int, _Request], block: tuple[int, Examples]) -> Iterator[tuple]:
     key, examples = block
     if key in asked:
-        routes, is_counted, starts = asked[key]
+        routes, is_counted, tally = asked[key]
         nodes = routes.follow(examples[0])
-        if len(routes.axes):
+        if not is_counted.all():
             cells = np.flatnonzero(is_counted.take(nodes))
             nodes, *examples = (own.take(cells, axis=-1) for own in (nodes, *examples))
         slots, weights, sums = examples
-        figures, rows = np.empty(len(nodes), complex), (nodes >> 1) * starts[-1]
+        figures, totals = np.empty(len(nodes), complex), np.zeros(asked[key].shape, complex)
         figures.real, figures.imag = weights, sums
-        totals = np.zeros(is_counted.sum() * starts[-1], complex)
-        for own, start in zip(slots, starts):
-            np.add.at(totals[start:], rows + own, figures)
-        yield key, totals.reshape(-1, starts[-1])
+        rows = ((is_counted.cumsum() - 1) * tally.width).take(nodes)
+        tally.add(totals.reshape(-1), rows, slots, figures)
+        yield key, totals
 
 
 class _GrowingTree:
-    def __init__(self, grid: Grid, depth: int) -> None:
+    def __init__(self, grid: Grid, depth: int, in_pairs: bool = False) -> None:
         self.nodes = unsplit_tree(depth)
         self.gains = np.zeros(len(self.nodes))
         no_bits = np.zeros((0, (grid.longest_axis + 7) // 8), np.uint8)
         self.routes = Routes(np.zeros(0, int), no_bits)
-        self.is_counted = np.ones(1, bool)
-        self._grid, self._totals = grid, None
-
-    def split_level(self, totals: np.ndarray) -> None:
+        self._tally = (PairTally if in_pairs else SlotTally)(grid.starts)
+        self._grid, self._totals, self._sizes = grid, None, None
+
+    @property
+    def is_grown(self) -> bool:
+        return len(self.routes.axes) == len(self.nodes) // 2
+
+    def request(self) -> _Request:
+        """Ask for the root, or for all but the heaviest node below each one last totalled."""
+        is_counted = np.ones(len(self.routes.axes) + 1, bool)
+        if self._totals is not None:
+            sizes = self._sizes.reshape(len(self._totals), -1)
+            is_counted = (sizes.argmax(axis=1, keepdims=True) != range(sizes.shape[1])).ravel()
+        return _Request(self.routes, is_counted, self._tally)
+
+    def grow(self, counted: np.ndarray) -> None:
+        """Add the levels that the requested totals settle. A node left out has the remainder."""
+        totals = counted
+        if self._totals is not None:
+            families = counted.reshape(len(self._totals), -1, counted.shape[1])
+            rest = remainder(self._totals, families.sum(axis=1))
+            totals = rest.repeat(families.shape[1] + 1, axis=0)
+            totals[self.request().is_counted] = counted
+        self._totals = totals
+        by_slot = self._tally.by_slot(totals)
+        self._split_level(by_slot)
+        if isinstance(self._tally, PairTally) and not self.is_grown:
+            axes, bits = (part[-len(totals) :] for part in self.routes)
+            goes_right = np.unpackbits(bits, axis=1)
+            self._split_level(self._tally.children(totals, by_slot, axes, goes_right))
+
+    def _split_level(self, totals: np.ndarray) -> None:
         """Split each node of the lowest level where that removes the most squared error."""
         grid, first = self._grid, len(self.routes.axes)
-        if first:
-            rest = self._totals - totals
-            rest.imag *= rest.real > 0
-            counted, totals = totals, rest.repeat(2, axis=0)
-            totals[self.is_counted] = counted
-        self._totals = totals
         whole, centred = totals[:, : grid.starts[1]].sum(axis=1), totals.copy()
         weight, mean = whole.real, whole.imag / np.maximum(whole.real, 1)
         centred.imag -= mean[:, None] * totals.real
@@ -139,7 +185,7 @@ class _GrowingTree:
         values[parted, listed], sizes[parted, listed] = mean[parted] + step / own, own
         values[parted, 1 - listed], sizes[parted, 1 - listed] = mean[parted] - step / others, others
         self.nodes["value"][2 * first + 1 : 4 * first + 3] = values.ravel()
-        self.is_counted = (sizes.argmin(axis=1, keepdims=True) == [0, 1]).ravel()
+        self._sizes = sizes
 
         axes = np.zeros(first + 1, int)
         goes_right = np.zeros((first + 1, grid.longest_axis), bool)
