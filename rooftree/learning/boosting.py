@@ -33,7 +33,7 @@ from rooftree.learning.curves import (
     total_losses,
 )
 from rooftree.learning.grid import Axes, Grid, learn_grids, with_levels
-from rooftree.learning.growth import Examples, Tree, examples_of, grow_trees
+from rooftree.learning.growth import Examples, Series, Tree, examples_of, grow_trees
 from rooftree.learning.training import DataByFold, TrainingData, predict_by_fold
 from rooftree.learning.trees import leaves
 from rooftree.workspace import concurrently
@@ -131,6 +131,7 @@ class BoostedTrees:
         examples = [_residuals(*source, n_sources=len(sources)) for source in sources]
         labels = [self._held_out(*source) for source in sources]
         trees, curves = [[] for _ in fits], [np.zeros((0, len(self.metrics))) for _ in fits]
+        series = {no: Series(grid, self.learning_rate) for no, grid in grids.items()}
         ends = [fit.max_trees for fit in fits]
         best = [1 if fit.watched else fit.max_trees for fit in fits]
         with (
@@ -138,7 +139,7 @@ class BoostedTrees:
             CachedBlocks(reduce(RDD.union, labels)) as held_out,
         ):
             n_grown, stage = 0, []
-            while growing := {no: grid for no, grid in grids.items() if n_grown < ends[no]}:
+            while growing := {no: own for no, own in series.items() if n_grown < ends[no]}:
                 stage.append(grow_trees(residuals.rdd, growing, self.depth))
                 residuals.update(partial(_subtract, stage[-1], self.learning_rate))
                 for no, tree in stage[-1].items():

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -28,6 +29,7 @@ _MAX_TOTALS_BYTES = 16 << 20
 # Beyond these sizes, totals by pairs of slots take longer than the job that they save.
 _MAX_PAIR_BYTES = 8 << 20
 _MAX_PAIRED_AXES = 6
+_MAX_FORECAST_LEVELS = 3
 # The totals of this many splits stay in the processor's cache while they are compared.
 _SPLITS_AT_ONCE = 20_000
 # Gains closer than this share differ only by rounding. The first feature and threshold then win.
@@ -49,6 +51,10 @@ class Routes(NamedTuple):
     axes: np.ndarray
     bits: np.ndarray
 
+    def begins_with(self, top: Routes) -> bool:
+        """Tell whether the first levels are those of `top`."""
+        return all(np.array_equal(own[: len(other)], other) for own, other in zip(self, top))
+
     def follow(self, slots: np.ndarray) -> np.ndarray:
         """Give the node that each cell ends in, counted from the left of the lowest level."""
         n_nodes, n_cells = len(self.axes), slots.shape[1]
@@ -78,18 +84,37 @@ class Tree(NamedTuple):
         return self.nodes["value"][len(self.routes.axes) :].take(self.routes.follow(slots))
 
 
-def grow_trees(examples: RDD, grids: Mapping[int, Grid], depth: int) -> dict[int, Tree]:
+@dataclass
+class Series:
+    """A grid for one tree after another, each on the labels less `rate` times the one before.
+
+    Each tree leaves a forecast of the next one's first splits in `likely`. The first job totals
+    the nodes below these, which puts the forecast to the test: it saves jobs, but decides nothing.
+    """
+
+    grid: Grid
+    rate: float
+    likely: Routes | None = None
+
+
+def grow_trees(examples: RDD, grids: Mapping[int, Grid | Series], depth: int) -> dict[int, Tree]:
     """Grow a tree for each key of `grids`, on the blocks of `Examples` that have this key."""
+    series = {key: each for key, each in grids.items() if isinstance(each, Series)}
+    likely = {key: each.likely for key, each in series.items()}
+    grids = {**grids, **{key: each.grid for key, each in series.items()}}
     tree_bytes = 16 * 2 ** max(depth - 2, 0) * max(grid.n_slots for grid in grids.values())
     in_pairs, trees = _pairs_pay_off(grids.values(), depth), {}
     for keys in batched(grids, max(1, _MAX_TOTALS_BYTES // tree_bytes)):
-        growing = {key: _GrowingTree(grids[key], depth, in_pairs) for key in keys}
+        growing = {key: _GrowingTree(grids[key], depth, in_pairs, likely.get(key)) for key in keys}
         while asked := {key: each.request() for key, each in growing.items() if not each.is_grown}:
             n_bytes = sum(16 * math.prod(request.shape) for request in asked.values())
             found = sum_by_key(examples.flatMap(partial(_node_totals, asked)), n_bytes)
             for key in asked:
                 growing[key].grow(found[key])
-        trees |= {key: Tree(each.nodes, each.gains, each.routes) for key, each in growing.items()}
+        for key, each in growing.items():
+            trees[key] = Tree(each.nodes, each.gains, each.routes)
+            if key in series and not in_pairs:
+                series[key].likely = each.forecast(series[key].rate)
     return trees
 
 
@@ -129,28 +154,33 @@ def _node_totals(asked: Mapping[int, _Request], block: tuple[int, Examples]) ->
 
 
 class _GrowingTree:
-    def __init__(self, grid: Grid, depth: int, in_pairs: bool = False) -> None:
+    def __init__(self, grid: Grid, depth: int, in_pairs: bool, likely: Routes | None) -> None:
         self.nodes = unsplit_tree(depth)
         self.gains = np.zeros(len(self.nodes))
         no_bits = np.zeros((0, (grid.longest_axis + 7) // 8), np.uint8)
         self.routes = Routes(np.zeros(0, int), no_bits)
         self._tally = (PairTally if in_pairs else SlotTally)(grid.starts)
-        self._grid, self._totals, self._sizes = grid, None, None
+        self._grid, self._depth, self._likely = grid, depth, likely
+        self._totals = self._sizes = None
 
     @property
     def is_grown(self) -> bool:
         return len(self.routes.axes) == len(self.nodes) // 2
 
     def request(self) -> _Request:
-        """Ask for the root, or for all but the heaviest node below each one last totalled."""
-        is_counted = np.ones(len(self.routes.axes) + 1, bool)
-        if self._totals is not None:
-            sizes = self._sizes.reshape(len(self._totals), -1)
-            is_counted = (sizes.argmax(axis=1, keepdims=True) != range(sizes.shape[1])).ravel()
+        """Ask for all likely nodes, and then for all but the heaviest below each totalled one."""
+        if self._totals is None:
+            routes = self._likely or self.routes
+            return _Request(routes, np.ones(len(routes.axes) + 1, bool), self._tally)
+        sizes = self._sizes.reshape(len(self._totals), -1)
+        is_counted = (sizes.argmax(axis=1, keepdims=True) != range(sizes.shape[1])).ravel()
         return _Request(self.routes, is_counted, self._tally)
 
     def grow(self, counted: np.ndarray) -> None:
         """Add the levels that the requested totals settle. A node left out has the remainder."""
+        if self._totals is None and self._likely:
+            self._grow_while_likely(counted)
+            return
         totals = counted
         if self._totals is not None:
             families = counted.reshape(len(self._totals), -1, counted.shape[1])
@@ -165,6 +195,34 @@ class _GrowingTree:
             goes_right = np.unpackbits(bits, axis=1)
             self._split_level(self._tally.children(totals, by_slot, axes, goes_right))
 
+    def forecast(self, rate: float) -> Routes | None:
+        """Estimate the first splits of a tree on what `rate` times this one leaves of the labels.
+
+        How the last splits share out the slots of other axes is not known, and taken to be even.
+        """
+        if self._depth == 1:
+            return None
+        starts, totals = self._grid.starts, self._totals.copy()
+        leaves = self.nodes["value"][len(self.routes.axes) :].reshape(-1, 2)
+        means = (leaves * self._sizes).sum(axis=1) / np.maximum(self._sizes.sum(axis=1), 1)
+        steps = means[:, None].repeat(starts[-1], axis=1)
+        axes, bits = (part[-len(totals) :] for part in self.routes)
+        for own, pair, axis, sides in zip(steps, leaves, axes, np.unpackbits(bits, axis=1)):
+            start, end = starts[axis : axis + 2]
+            own[start:end] = pair.take(sides[: end - start])
+        totals.imag -= rate * steps * totals.real
+        n_levels = min(self._depth - 1, _MAX_FORECAST_LEVELS)
+        trial = _GrowingTree(self._grid, n_levels, in_pairs=False, likely=self.routes)
+        trial.grow(totals)
+        return trial.routes
+
+    def _grow_while_likely(self, lowest: np.ndarray) -> None:
+        """Add levels from the totals of the likely nodes, until a split turns out otherwise."""
+        while not self.is_grown and self._likely.begins_with(self.routes):
+            n_nodes = len(self.routes.axes) + 1
+            self._totals = lowest.reshape(n_nodes, -1, lowest.shape[1]).sum(axis=1)
+            self._split_level(self._totals)
+
     def _split_level(self, totals: np.ndarray) -> None:
         """Split each node of the lowest level where that removes the most squared error."""
         grid, first = self._grid, len(self.routes.axes)
