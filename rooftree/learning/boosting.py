@@ -162,10 +162,11 @@ class BoostedTrees:
         ]
 
     def _grids(self, by_source: Mapping[TrainingData, Mapping[int, _Fit]]) -> dict[int, Grid]:
-        steps = [
-            partial(learn_grids, source, [fit.left_out for fit in own.values()], self.max_bins)
-            for source, own in by_source.items()
-        ]
+        def learn(source: TrainingData) -> list[Grid]:
+            left_out = tuple(tuple(fit.left_out) for fit in by_source[source].values())
+            return source.once(learn_grids, left_out, self.max_bins)
+
+        steps = [partial(learn, source) for source in by_source]
         found = concurrently(next(iter(by_source)).cells.sparkSession, steps)
         return dict(pair for own in zip(by_source.values(), found) for pair in zip(*own))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Protocol, runtime_checkable
+import threading
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from typing import Any, Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,14 @@ class TrainingData:
         narrow = spread(folded.cells, folded.input_cols, self.n_features)
         self.cells = pin(features.sparse(narrow)).frame
         self.n_partitions = self.cells.rdd.getNumPartitions()
+        self._derived, self._lock = {}, threading.RLock()
+
+    def once(self, derive: Callable[..., Any], *settings: Hashable) -> Any:
+        """Give `derive(self, *settings)`, which is computed once for all models that ask for it."""
+        with self._lock:
+            if (derive, settings) not in self._derived:
+                self._derived[derive, settings] = derive(self, *settings)
+            return self._derived[derive, settings]
 
     def of(self, fold: int) -> TrainingData:
         """Give what a fold's model learns from, which here is the same for all."""

@@ -39,6 +39,19 @@ def grown(monkeypatch):
     return rounds
 
 
+@pytest.fixture
+def searches(monkeypatch):
+    """Record the number of bins of every search for thresholds."""
+    bins = []
+
+    def record(data, left_out, max_bins):
+        bins.append(max_bins)
+        return grid.learn_grids(data, left_out, max_bins)
+
+    monkeypatch.setattr(boosting, "learn_grids", record)
+    return bins
+
+
 def test_tasks_talk_to_their_executor_without_delay(spark):
     def count_connections(_):
         counts = np.zeros(2)
@@ -130,3 +143,11 @@ def test_scaled_prices_scan_the_test_listings_once(spark, awkward_dir, brief_boo
     brief_boosting.max_trees = 1
     prices = submissions.scaled_submission(spark, awkward_dir, str(tmp_path), ["minmax"])
     assert plan_of(prices).count("FileScan") == 1
+
+
+def test_compared_models_share_their_search_for_thresholds(rows, searches):
+    folded = FoldedRows.of(rows, ["a", "b"], "y", "id", KFold(2))
+    models = {f"depth {depth}": BoostedTrees(depth=depth, max_trees=1) for depth in (1, 2)}
+    coarse = BoostedTrees(depth=1, max_trees=1, max_bins=2)
+    Experiment(folded, ColumnFeatures(["a", "b"])).run_all({**models, "coarse": coarse})
+    assert sorted(searches) == [2, 256]
