@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -28,9 +28,9 @@ from rooftree.learning.cells import Parts
 from rooftree.learning.curves import (
     METRICS,
     SQUARED_METRICS,
+    CellLosses,
     follow_patience,
     mean_losses,
-    total_losses,
 )
 from rooftree.learning.grid import Axes, Grid, learn_grids, with_levels
 from rooftree.learning.growth import Examples, Series, Tree, examples_of, grow_trees
@@ -195,15 +195,19 @@ class BoostedTrees:
         metrics, rate = self.metrics, self.learning_rate
 
         def advance(block: tuple) -> Iterator[tuple]:
-            no, (slots, figures, predictions, _) = block
-            (n_parts, n_rows, actual, scatter), losses = figures, []
-            weights = n_rows.astype(float)
-            for tree in (trees[no] for trees in stage if no in trees):
-                predictions = predictions + rate * tree.predict(slots)
-                by_part = predictions.repeat(n_parts)[:, None]
-                losses.append(total_losses(metrics, by_part, weights, actual, scatter))
-            if losses:
-                yield no, (slots, figures, predictions, np.hstack(losses))
+            no, (slots, figures, predictions, earlier) = block
+            steps = [rate * trees[no].predict(slots) for trees in stage if no in trees]
+            if not steps:
+                return
+            course = list(accumulate(steps, initial=predictions))
+            span = reduce(np.minimum, course[1:]), reduce(np.maximum, course[1:])
+            by_cell = CellLosses(metrics, *span, *figures)
+            losses = [None if earlier is None else earlier[:, -1:]]
+            for before, after in pairwise(course):
+                # Rounding must not let unchanged predictions pass for an improvement.
+                is_known = losses[-1] is not None and np.array_equal(before, after)
+                losses.append(losses[-1] if is_known else by_cell.at(after))
+            yield no, (slots, figures, course[-1], np.hstack(losses[1:]))
 
         held_out.update(advance)
         losses = held_out.rdd.mapValues(itemgetter(-1))

@@ -50,6 +50,63 @@ def total_losses(
     return sums
 
 
+class CellLosses:
+    """The `total_losses` of cells whose predictions stay from `low` to `high`, at a cost per cell.
+
+    Each cell has `n_parts` consecutive points. Squared errors follow from its mean and scatter.
+    Any other loss of a label well outside the cell's range is linear in the prediction, so those
+    labels add up to one slope per cell, and only the labels near the range are visited again.
+    """
+
+    def __init__(
+        self,
+        metrics: Sequence[str],
+        low: np.ndarray,
+        high: np.ndarray,
+        n_parts: np.ndarray,
+        n_rows: np.ndarray,
+        actual: np.ndarray,
+        scatter: float,
+    ) -> None:
+        self._metrics, self._low, self._lines = metrics, low, {}
+        starts, n_rows = n_parts.cumsum() - n_parts, n_rows.astype(float)
+        self._sizes, first = np.add.reduceat(n_rows, starts), actual[starts]
+        excess = np.add.reduceat(n_rows * (actual - first.repeat(n_parts)), starts)
+        self._means = first + excess / self._sizes
+        self._scatter = scatter + _dot(n_rows, (actual - self._means.repeat(n_parts)) ** 2)
+
+        margin, offsets = max(HUBER_THRESHOLDS.values()), actual - low.repeat(n_parts)
+        sides = 1.0 * (offsets < -margin) - (actual - high.repeat(n_parts) > margin)
+        near = np.flatnonzero(sides == 0)
+        self._near_cells, self._near_actual = starts.searchsorted(near, "right") - 1, actual[near]
+        for metric in set(metrics).difference(SQUARED_METRICS):
+            weights = n_rows * (actual != 0) if metric == "mape" else n_rows
+            at_low = _dot(weights * np.abs(sides), _losses(metric, np.abs(offsets), actual))
+            limit = HUBER_THRESHOLDS.get(metric)
+            per_unit = limit * sides if limit else _losses(metric, sides, actual)
+            slopes = np.add.reduceat(weights * per_unit, starts)
+            self._lines[metric] = at_low, slopes, weights[near], weights.sum()
+
+    def at(self, predicted: np.ndarray) -> np.ndarray:
+        """Give the totals of one stage, which has a prediction for each cell."""
+        sums = np.zeros((2, 1, len(self._metrics)))
+        misses = np.abs(predicted.take(self._near_cells) - self._near_actual)
+        for slot, metric in enumerate(self._metrics):
+            if metric in SQUARED_METRICS:
+                loss = _dot(self._sizes, (predicted - self._means) ** 2) + self._scatter
+                sums[:, 0, slot] = loss, self._sizes.sum()
+            else:
+                at_low, slopes, near_weights, weight = self._lines[metric]
+                near = _dot(near_weights, _losses(metric, misses, self._near_actual))
+                sums[:, 0, slot] = at_low + _dot(slopes, predicted - self._low) + near, weight
+        return sums
+
+
+def _dot(first: np.ndarray, second: np.ndarray) -> float:
+    """Multiply and add without BLAS, whose threads would compete with the other tasks."""
+    return (first * second).sum()
+
+
 def mean_losses(metrics: Sequence[str], totals: np.ndarray) -> np.ndarray:
     """Turn the sum of all `total_losses` into each stage's metrics."""
     losses, weights = totals
