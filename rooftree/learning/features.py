@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.ml.linalg import VectorUDT
@@ -56,6 +56,30 @@ class Family:
         )
         return cls(width, f"transform(array_repeat(0D, {width}), {each})", indices, values)
 
+    @property
+    def is_dense(self) -> bool:
+        """Whether every row lists all of these features, rather than at most one."""
+        return self.values_sql == self.dense_sql
+
+    def entries(self, start: int, values: str, without: Iterable[int]) -> tuple[str, str]:
+        """SQL for the positions from `start` on and for their `values`, without some positions."""
+        gone = {no - start for no in without if start <= no < start + self.width}
+        if self.is_dense:
+            positions = without_items(f"sequence({start}, {start + self.width})", self.width, gone)
+            return positions, without_items(values, self.width, gone) if gone else values
+        positions = f"transform({self.indices_sql}, no -> no + {start})"
+        if not gone:
+            return positions, values
+        is_gone = f"get({self.indices_sql}, 0) IN ({', '.join(map(str, sorted(gone)))})"
+        return f"if({is_gone}, array(), {positions})", f"if({is_gone}, array(), {values})"
+
+
+def without_items(array_sql: str, size: int, gone: Iterable[int]) -> str:
+    """SQL for an array's first `size` items but some. Spark compiles slices, unlike a filter."""
+    runs = [(low + 2, high - low - 1) for low, high in pairwise([-1, *sorted(gone), size])]
+    slices = [f"slice({array_sql}, {first}, {length})" for first, length in runs if length]
+    return f"concat({', '.join(slices)})" if slices else f"slice({array_sql}, 1, 0)"
+
 
 class FeatureSet(Fitted):
     """An ordered list of features that depend on nothing but `input_cols`.
@@ -92,14 +116,18 @@ class FeatureSet(Fitted):
         named = small_table(spark, numbered, "position int, feature string")
         return named if self.level_layout is None else named.union(self.level_layout)
 
-    def sparse(self, df: DataFrame) -> DataFrame:
-        """Add the features in the form `SPARSE`, which is what models are given."""
-        parts = self._parts()
-        starts = accumulate((part.width for part in parts), initial=0)
-        indices = [f"transform({p.indices_sql}, no -> no + {at})" for p, at in zip(parts, starts)]
-        values = [part.values_sql for part in parts]
-        both = f"concat({', '.join(indices)}) AS indices, concat({', '.join(values)}) AS values"
-        return self._with_features(df, f"struct({both})")
+    def sparse(self, df: DataFrame, without: Sequence[int] = ()) -> DataFrame:
+        """Add the features in the form `SPARSE`, which is what models are given.
+
+        Those at the positions `without` are left out.
+        """
+        parts = {f"_family_{no}": part for no, part in enumerate(self._parts())}
+        starts = accumulate((part.width for part in parts.values()), initial=0)
+        entries = [parts[name].entries(at, name, without) for name, at in zip(parts, starts)]
+        indices, values = (", ".join(entry[side] for entry in entries) for side in (0, 1))
+        both = f"struct(concat({indices}) AS indices, concat({values}) AS values)"
+        arrays = {name: F.expr(part.values_sql) for name, part in parts.items()}
+        return self._with_features(df, both, **arrays)
 
     def table(
         self,
@@ -133,11 +161,12 @@ class FeatureSet(Fitted):
         named = [Family.of_values(len(self.features), finite)] if self.features else []
         return [*named, *self.families]
 
-    def _with_features(self, df: DataFrame, sql: str) -> DataFrame:
+    def _with_features(self, df: DataFrame, sql: str, **helpers: Column) -> DataFrame:
         require_columns(df, self.input_cols)
         if FEATURES in df.columns:
             raise ValueError(f"the column name {FEATURES!r} is reserved")
-        return self.prepare(df).selectExpr(*map(quoted, df.columns), f"{sql} AS {FEATURES}")
+        rows = self.prepare(df).withColumns(helpers)
+        return rows.selectExpr(*map(quoted, df.columns), f"{sql} AS {FEATURES}")
 
 
 def as_vector(size: int, indices: Column, values: Column) -> Column:
@@ -210,9 +239,6 @@ class PrunedFeatures(_Variant):
 
     dropped: Sequence[int]
 
-    def sparse(self, df: DataFrame) -> DataFrame:
+    def sparse(self, df: DataFrame, without: Sequence[int] = ()) -> DataFrame:
         """Add the features that are left. They keep their positions."""
-        entries = F.arrays_zip(F.col(FEATURES)["indices"], F.col(FEATURES)["values"])
-        kept = F.filter(entries, lambda entry: ~entry["indices"].isin(*self.dropped))
-        fields = [kept[name].alias(name) for name in ("indices", "values")]
-        return self.original.sparse(df).withColumn(FEATURES, F.struct(*fields))
+        return self.original.sparse(df, [*self.dropped, *without])

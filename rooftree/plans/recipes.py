@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions import rowwise
 from rooftree.functions.columns import distinct_names, null_non_finite, portable_name
-from rooftree.learning.features import Family, Feature, FeatureSet
+from rooftree.learning.features import Family, Feature, FeatureSet, without_items
 from rooftree.operators.encoders import OrdinalEncoder, RankEncoder, TargetEncoder, hot_value_sql
 from rooftree.operators.group_features import GroupLevelCounts, GroupMeans
 from rooftree.operators.levels import Vocabulary
@@ -286,7 +286,7 @@ def _family(kind: str, name: str, width: int, gone: Sequence[int]) -> Family:
         return Family.of_indicators(width, _place_among_kept(f"{name}_level_no", gone), value)
     counts = f"CAST({name}_by_{kind.removesuffix('_sum')} AS array<double>)"
     if gone:
-        counts = f"filter({counts}, (count, no) -> no NOT IN ({', '.join(map(str, gone))}))"
+        counts = without_items(counts, width + len(gone), gone)
     return Family.of_values(width, f"coalesce({counts}, array_repeat(double(NULL), {width}))")
 
 
