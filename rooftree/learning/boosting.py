@@ -12,7 +12,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -108,34 +108,35 @@ class BoostedTrees:
             if len(folds) < 3:
                 raise ValueError("nested stopping needs at least three folds")
             pairs = [(fold, folds[folds.index(fold) - 1]) for fold in data.folds]
-            trials = self._boost(data, [_Fit(pair, pair[1], self.max_trees) for pair in pairs])
-            sizes = [trial.best_iteration for trial in trials]
-            fits = [_Fit([fold], None, size) for fold, size in zip(data.folds, sizes)]
+            trials = [_Fit(pair, pair[1], self.max_trees) for pair in pairs]
+            fits = [_Fit([fold], None, self.max_trees) for fold in data.folds]
+            trial_grids, grids = batched(self._grids(data, trials + fits), len(fits))
+            sizes = [trial.best_iteration for trial in self._boost(data, trials, trial_grids)]
+            fits = [fit._replace(max_trees=size) for fit, size in zip(fits, sizes)]
         else:
             watched = [fold if data.totals[fold].n_held_out else None for fold in data.folds]
             fits = [_Fit([fold], own, self.max_trees) for fold, own in zip(data.folds, watched)]
-        boosters = self._boost(data, fits)
+            grids = self._grids(data, fits)
+        boosters = self._boost(data, fits, grids)
         log.info("%s kept %s trees", self, [booster.best_iteration for booster in boosters])
         return BoostedModels(data.folds, self.metrics, boosters)
 
-    def _boost(self, data: TrainingData | DataByFold, fits: Sequence[_Fit]) -> list[Booster]:
-        by_source = {}
-        for no, fit in enumerate(fits):
-            by_source.setdefault(data.of(fit.left_out[0]), {})[no] = fit
-        grids = self._grids(by_source)
+    def _boost(
+        self, data: TrainingData | DataByFold, fits: Sequence[_Fit], grids: Sequence[Grid]
+    ) -> list[Booster]:
         bases = [data.folded.totals_outside(fit.left_out)[1] for fit in fits]
         sources = [
             (source, [_Start(no, fit, grids[no].axes, bases[no]) for no, fit in own.items()])
-            for source, own in by_source.items()
+            for source, own in _by_source(data, fits).items()
         ]
         examples = [_residuals(*source, n_sources=len(sources)) for source in sources]
         labels = [self._held_out(*source) for source in sources]
         trees, curves = [[] for _ in fits], [np.zeros((0, len(self.metrics))) for _ in fits]
-        series = {no: Series(grid, self.learning_rate) for no, grid in grids.items()}
+        series = {no: Series(grid, self.learning_rate) for no, grid in enumerate(grids)}
         ends = [fit.max_trees for fit in fits]
         best = [1 if fit.watched else fit.max_trees for fit in fits]
         with (
-            CachedBlocks(reduce(RDD.union, examples)) as residuals,
+            CachedBlocks(_side_by_side(examples)) as residuals,
             CachedBlocks(reduce(RDD.union, labels)) as held_out,
         ):
             n_grown, stage = 0, []
@@ -161,14 +162,17 @@ class BoostedTrees:
             for no, (end, at) in enumerate(zip(ends, best))
         ]
 
-    def _grids(self, by_source: Mapping[TrainingData, Mapping[int, _Fit]]) -> dict[int, Grid]:
+    def _grids(self, data: TrainingData | DataByFold, fits: Sequence[_Fit]) -> list[Grid]:
+        by_source = _by_source(data, fits)
+
         def learn(source: TrainingData) -> list[Grid]:
             left_out = tuple(tuple(fit.left_out) for fit in by_source[source].values())
             return source.once(learn_grids, left_out, self.max_bins)
 
         steps = [partial(learn, source) for source in by_source]
         found = concurrently(next(iter(by_source)).cells.sparkSession, steps)
-        return dict(pair for own in zip(by_source.values(), found) for pair in zip(*own))
+        grids = dict(pair for own in zip(by_source.values(), found) for pair in zip(*own))
+        return [grids[no] for no in range(len(fits))]
 
     def _held_out(self, data: TrainingData, starts: Sequence[_Start]) -> RDD:
         """Give the watched folds' cells, with the label of every row if a metric needs them."""
@@ -215,6 +219,28 @@ class BoostedTrees:
         return {no: mean_losses(metrics, own) for no, own in totals.items()}
 
 
+def _by_source(
+    data: TrainingData | DataByFold, fits: Sequence[_Fit]
+) -> dict[TrainingData, dict[int, _Fit]]:
+    """Group the numbered fits by what they learn from."""
+    by_source = {}
+    for no, fit in enumerate(fits):
+        by_source.setdefault(data.of(fit.left_out[0]), {})[no] = fit
+    return by_source
+
+
+def _side_by_side(sources: Sequence[RDD]) -> RDD:
+    """Put the n-th partitions of all sources into one, so that more sources take no more tasks."""
+    if len(sources) == 1:
+        return sources[0]
+
+    def number(task: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        return ((task, block) for block in blocks)
+
+    numbered = reduce(RDD.union, (source.mapPartitionsWithIndex(number) for source in sources))
+    return numbered.partitionBy(max(source.getNumPartitions() for source in sources), int).values()
+
+
 def _residuals(data: TrainingData, starts: Sequence[_Start], n_sources: int) -> RDD:
     """Give each model's training cells, with what its first guess leaves of their labels."""
 
@@ -230,9 +256,9 @@ def _residuals(data: TrainingData, starts: Sequence[_Start], n_sources: int) ->
             yield no, tuple(map(np.hstack, zip(*map(itemgetter(1), own))))
 
     examples = map_batches(with_levels(data.cells, data.folded.input_cols), blocks)
-    n_cells, cores = data.folded.cells.n_rows, examples.context.defaultParallelism
+    n_cells, cores = n_sources * data.folded.cells.n_rows, examples.context.defaultParallelism
     n_axes = sum(len(start.axes.starts) for start in starts)
-    to_use_cores = min(cores // n_sources, n_cells * len(starts) // _MIN_CELLS_PER_TASK)
+    to_use_cores = min(cores, n_cells * len(starts) // _MIN_CELLS_PER_TASK)
     to_bound_tasks = math.ceil(n_cells * n_axes / _MAX_SLOTS_PER_TASK)
     n_tasks = _even_tasks(data.n_partitions, max(2, to_use_cores, to_bound_tasks))
     return examples.coalesce(n_tasks).mapPartitions(join)

@@ -151,3 +151,10 @@ def test_compared_models_share_their_search_for_thresholds(rows, searches):
     coarse = BoostedTrees(depth=1, max_trees=1, max_bins=2)
     Experiment(folded, ColumnFeatures(["a", "b"])).run_all({**models, "coarse": coarse})
     assert sorted(searches) == [2, 256]
+
+
+def test_nested_folds_share_their_tasks_and_search_thresholds_once(rows, grown, searches):
+    model = BoostedTrees(depth=1, max_trees=1, nested=True)
+    cross_validate(rows, "y", "id", model, KFold(3), "minmax")
+    assert len(searches) == 3
+    assert [list(map(set, tasks)) for tasks in grown] == [[{0, 1, 2}] * 2] * 2
