@@ -113,11 +113,12 @@ class FoldedRows:
         large = Lookup.of(pieces.where("_pieces > 1"), self.input_cols, match_nulls=True)
         piece = F.pmod(F.xxhash64(*map(column, self.rows.columns)), "_pieces").alias("_piece")
         part = F.struct(FOLD, column(self.label).cast("double").alias("mean"))
-        grouped = large.attach(self.rows).groupBy(*keys, piece)
-        listed = grouped.agg(F.sort_array(F.collect_list(part)).alias(PARTS))
         n_tasks = max(min_partitions, math.ceil(self.totals_outside([])[0] / _LABELS_PER_TASK))
-        spread_out = listed.repartition(n_tasks, *keys, "_piece")
-        return spread_out.sortWithinPartitions(*keys, "_piece").drop("_piece")
+        # Grouping keeps these partitions. Its own would be as many whatever the number of rows.
+        rows = large.attach(self.rows).select(*keys, piece, part.alias("_part"))
+        grouped = rows.repartition(n_tasks, *keys, "_piece").groupBy(*keys, "_piece")
+        listed = grouped.agg(F.sort_array(F.collect_list("_part")).alias(PARTS))
+        return listed.sortWithinPartitions(*keys, "_piece").drop("_piece")
 
     @cached_property
     def _sums(self) -> dict[int, tuple[int, float]]:

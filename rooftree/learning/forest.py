@@ -6,6 +6,7 @@ rows are visited for the draws alone, and not again for every level.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from rooftree.learning.trees import leaves
 
 # Trees are stored complete, so each further level doubles their size.
 MAX_FOREST_DEPTH = 10
+# A task holds each of its cells once per tree.
+_MAX_DRAWN_CELLS_PER_TASK = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,9 @@ class RandomForest:
         def number(partition: int, blocks: Iterable[tuple]) -> Iterator[tuple]:
             return (((partition, no), block) for no, block in enumerate(blocks))
 
-        cells = data.features.sparse(data.folded.cells_with_labels(data.n_partitions))
+        n_drawn_cells = data.folded.cells.n_rows * self.n_trees
+        n_tasks = max(data.n_partitions, math.ceil(n_drawn_cells / _MAX_DRAWN_CELLS_PER_TASK))
+        cells = data.features.sparse(data.folded.cells_with_labels(n_tasks))
         labelled = map_batches(with_levels(cells, data.folded.input_cols), blocks)
         with CachedBlocks(labelled.mapPartitionsWithIndex(number)) as cached:
             forests = [self._fit(cached.rdd, fold, grid) for fold, grid in zip(data.folds, grids)]

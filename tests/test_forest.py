@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from rooftree.learning import cells, forest
 from rooftree.learning.presets import random_forest
 from rooftree.learning.validation import cross_validate
 from rooftree.operators.splits import Holdout
+from tests.support import plan_of
 
 
 def test_each_tree_draws_single_rows_and_is_grown_on_their_cells(spark, monkeypatch):
@@ -38,3 +41,24 @@ def test_the_rows_of_one_large_cell_are_shared_among_tasks(spark, monkeypatch):
     found = sizes.toPandas()
     assert found["n"].sum() == 600_000 and found["n"].max() < 11_000
     assert found.groupby("task")["n"].sum().max() < 200_000
+
+
+def test_labels_are_shuffled_once_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_LABELS_PER_TASK", 100)
+    rows = spark.range(2300).selectExpr("id", "double(id % 50) AS x", "1D AS y")
+    pieces = cells.FoldedRows.of(rows, ["x"], "y", "id", Holdout()).cells_with_labels(1)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(pieces)) == ["23"]
+
+
+def test_more_trees_are_shared_among_more_tasks(spark, monkeypatch):
+    sizes, grow_trees = [], forest.grow_trees
+
+    def watch(examples, grids, depth):
+        sizes.extend(examples.map(lambda block: len(block[1][1])).glom().map(sum).collect())
+        return grow_trees(examples, grids, depth)
+
+    monkeypatch.setattr(forest, "grow_trees", watch)
+    monkeypatch.setattr(forest, "_MAX_DRAWN_CELLS_PER_TASK", 2000)
+    rows = spark.range(1000).selectExpr("id", "id AS x", "id % 7 AS y")
+    cross_validate(rows, "y", "id", random_forest(n_trees=12, depth=1), Holdout())
+    assert 0 < max(sizes) <= 2000
