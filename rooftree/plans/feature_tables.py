@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftree.learning.features import FEATURES, FeatureSet
 from rooftree.learning.screening import correlate_with_label
@@ -70,7 +71,8 @@ def engineered_matrix(
     """
     listings = read_stacked(spark, data_dir)
     features = learn_features(listings, "pruned" if prune else "unpruned")
-    train, test = build_feature_tables(on_all_cores(listings), features, written_names(features))
+    in_runs = _in_runs(listings, features.input_cols)
+    train, test = build_feature_tables(in_runs, features, written_names(features))
     names = small_table(
         spark,
         [(no, *pair) for no, pair in enumerate(zip(train.columns[1:-1], features.names), start=1)],
@@ -84,6 +86,19 @@ def engineered_matrix(
     return stack_tables({TRAIN: written["train_features"], TEST: written["test_features"]}, DATASET)
 
 
+def _in_runs(listings: DataFrame, input_cols: Sequence[str]) -> DataFrame:
+    """Put each task's like listings side by side, so that Parquet stores their features as runs.
+
+    The rows are sorted while they are narrow. Observing them keeps Spark from dropping that sort
+    as needless below the joins that widen them.
+    """
+    parts = {}
+    for tag, part in zip([TRAIN, TEST], split_by_tag(listings, DATASET, [TRAIN, TEST])):
+        ordered = on_all_cores(part).sortWithinPartitions(*input_cols)
+        parts[tag] = ordered.observe(f"{tag} listings", F.count("*").alias("n_rows"))
+    return stack_tables(parts, DATASET)
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the 27 fixed features by their correlation with the training price."""
     features = learn_features(read_stacked(spark, data_dir), "fixed")

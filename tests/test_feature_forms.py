@@ -1,8 +1,12 @@
 """The sparse and the tabular form of features hold what the dense one does."""
 
+from itertools import groupby
+
+import pyarrow.parquet as pq
 import pytest
 
 from rooftree.learning.features import FEATURES, PrunedFeatures
+from rooftree.plans.feature_tables import engineered_matrix
 from rooftree.plans.listings import read_stacked
 from rooftree.plans.recipes import learn_features
 from tests.support import plan_of
@@ -37,3 +41,16 @@ def test_pruning_tests_no_entry_of_any_row(listings, features, dense, step):
         key: [0 if no in dropped else value for no, value in enumerate(values)]
         for key, values in dense.items()
     }
+
+
+def test_like_listings_are_written_side_by_side(spark, tmp_path):
+    counts = (f"double(id % 2) AS {name}" for name in ("bedroom", "bathroom", "parking_space"))
+    rows = spark.range(600).selectExpr("id", "string(id % 3) AS loc", "'Flat' AS title", *counts)
+    rows.write.parquet(f"{tmp_path}/housing_test.parquet")
+    rows.selectExpr("*", "id + 1D AS price").write.parquet(f"{tmp_path}/housing_train.parquet")
+    assert engineered_matrix(spark, str(tmp_path), f"{tmp_path}/out").count() == 1200
+    files = list(tmp_path.glob("out/*_features.parquet/part-*"))
+    assert len(files) >= 2
+    for file in files:
+        written = [tuple(row.values())[1:-1] for row in pq.read_table(file).to_pylist()]
+        assert len(list(groupby(written))) == len(set(written))
